@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ from riskfold.models.trees import (
     margin_loss,
     probability,
 )
-from riskfold.schema import INT, RECORD_ID, TREE_NODES, doubles, struct
+from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
 from riskfold.session import map_jobs
 from riskfold.sources.storage import checkpoint, read_json, write_json
 from riskfold.sources.tables import small_table
@@ -58,6 +59,7 @@ _PARALLEL_FITS = 16
 
 _LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
 _TREES = struct(tree_no=INT, nodes=TREE_NODES)
+_CURVE = struct(round_no=INT, fit_loss=DOUBLE, eval_loss=DOUBLE, is_best=BOOLEAN)
 _PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -82,6 +84,12 @@ class BoostedModel:
 
         return rows.withColumn("probabilities", probabilities(numbers(self.inputs)))
 
+    def loss_curve(self, spark: SparkSession) -> DataFrame:
+        """One row per round that was tried; ``is_best`` marks the one at which the model ends."""
+        losses = enumerate(zip_longest(self.fit_losses, self.eval_losses), start=1)
+        rounds = [(no, fit, watched, no == len(self.trees)) for no, (fit, watched) in losses]
+        return small_table(spark, rounds, _CURVE)
+
     def tree_table(self, spark: SparkSession) -> DataFrame:
         """The trees as rows of ``tree_no`` and ``nodes``."""
         return small_table(spark, enumerate(self.trees), _TREES)

@@ -46,6 +46,16 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _auc_of_parts(slices, by, SLICE)
 
 
+def rank_by_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's ``auc`` and its ``auc_rank`` from 1, which equal groups share.
+
+    The groups are experiment runs, so the ranking sees one row per run and no scores.
+    """
+    place = F.rank().over(Window.partitionBy(F.isnull("auc")).orderBy(F.desc("auc")))
+    groups = roc_auc(scored, by).withColumnRenamed("metric", "auc")
+    return groups.withColumn("auc_rank", F.when(F.isnotnull("auc"), place))
+
+
 def approximate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 1e-3) -> DataFrame:
     """Like :func:`roc_auc`, but from a histogram of the scores, and off by at most ``tolerance``.
 

@@ -13,9 +13,10 @@ from fractions import Fraction
 from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.documents import from_document, to_document
 from riskfold.functions.numeric import (
     double_array_sql,
     double_sql,
@@ -28,6 +29,7 @@ from riskfold.operators.features import floating_columns, replace_infinite, requ
 from riskfold.operators.ordering import with_position
 from riskfold.operators.quantiles import QUARTILES, column_quantiles, even_levels
 from riskfold.session import map_jobs
+from riskfold.sources.storage import read_json, write_json
 
 # Characters that a category loses when it becomes part of a column name.
 DROPPED_FROM_NAMES = "([]>< "
@@ -104,27 +106,20 @@ def count_gaps(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Scaling:
-    """Maps x to ``(x - centre) / scale``."""
+    """Centres each column on the middle one of its ``quartiles`` and divides by their range."""
 
-    centres: Mapping[str, float | None]
-    scales: Mapping[str, float | None]
+    quartiles: Mapping[str, Sequence[float | None]]
 
-    @classmethod
-    def from_quartiles(cls, quartiles: Mapping[str, Sequence[float | None]]) -> Scaling:
-        """Centre on the median and divide by the interquartile range, or by 1 if that is 0."""
-        return cls(
-            centres={name: median for name, (_, median, _) in quartiles.items()},
-            scales={
-                name: None if low is None else high - low or 1.0
-                for name, (low, _, high) in quartiles.items()
-            },
-        )
+    def scale(self, name: str) -> float | None:
+        """The interquartile range, or 1 where that is 0."""
+        low, _, high = self.quartiles[name]
+        return None if low is None else high - low or 1.0
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: self._scaled(name) for name in self.centres})
+        return rows.withColumns({name: self._scaled(name) for name in self.quartiles})
 
     def _scaled(self, name: str) -> Column:
-        centre, scale = double_sql(self.centres[name]), double_sql(self.scales[name])
+        centre, scale = double_sql(self.quartiles[name][1]), double_sql(self.scale(name))
         return F.expr(f"({number_sql(name)} - {centre}) / {scale}")
 
 
@@ -135,7 +130,7 @@ class RobustScaler:
     rank_error: float = 0.0
 
     def fit(self, train: DataFrame, columns: Sequence[str]) -> Scaling:
-        return Scaling.from_quartiles(column_quantiles(train, columns, QUARTILES, self.rank_error))
+        return Scaling(column_quantiles(train, columns, QUARTILES, self.rank_error))
 
 
 @dataclass(frozen=True)
@@ -284,6 +279,15 @@ class Preprocessing:
             rows = step.transform(rows)
         return rows
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write all fitted parameters as a new JSON file."""
+        write_json(spark, to_document(self), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Preprocessing:
+        """Read what :meth:`save` wrote; it applies without the train rows."""
+        return from_document(read_json(spark, path))
+
 
 @dataclass(frozen=True)
 class Preprocessor:

@@ -20,6 +20,7 @@ from riskfold.operators.ordering import with_position
 from riskfold.schema import INT, LABEL, LONG, RECORD_ID, struct
 from riskfold.sources.tables import small_table
 
+HOLDOUT_SHARE = 0.2
 MAX_CLASSES = 1_000
 
 _TURNS = struct(group_size=LONG, _start=LONG, _end=LONG, _cycle=ArrayType(INT))

@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskfold.functions.decisions import DEFAULT_CUTOFF, SEGMENT_CUTOFFS, cutoff_by
@@ -64,8 +64,7 @@ def cross_validation_report(out_of_fold: DataFrame, metric: Metric = roc_auc) ->
 
     sections: dict[bool, dict[str, Any]] = {False: {}}
     for row in sorted(summaries.collect(), key=lambda row: row.repeat_no):
-        summary = {name: row[column] for column, name in _SUMMARY_NAMES.items()}
-        summary["fold_scores"] = {str(fold): value for fold, value in row.fold_metrics}
+        summary = _summary(row)
         if row.repeat_no == _ALL_REPEATS:
             sections[row.masked] = {**summary, "repeats": []}
         else:
@@ -73,6 +72,12 @@ def cross_validation_report(out_of_fold: DataFrame, metric: Metric = roc_auc) ->
     return {**sections[False], "masked": sections.get(True)}
 
 
+def segment_reports(scored: DataFrame) -> dict[str, dict[str, Any]]:
+    """Each segment's unweighted AUCs, from one ``score`` per record with its fold and ``label``."""
+    folds = score_folds(scored.withColumn("weight", F.lit(1.0)), ["segment"], pooled=True)
+    return {row.segment: _summary(row) for row in summarize_folds(folds, ["segment"]).collect()}
+
+
 def report_scored_runs(
     holdout_scores: DataFrame,
     oof_scores: DataFrame,
@@ -91,13 +96,10 @@ def report_scored_runs(
     counts = confusion_counts(held_out, ["run_name"], cutoff_by("run_name", cutoffs, DEFAULT_CUTOFF))
 
     means = average_repeats(oof_scores.where(F.col("segment").isin(*segments.values())), ["segment"])
-    scored = with_outcomes(means, labels).withColumn("weight", F.lit(1.0))
-    summaries = summarize_folds(score_folds(scored, ["segment"], pooled=True), ["segment"])
-
     by_run, by_segment = run_together(
         spark,
         lambda: {row.run_name: row.asDict() for row in decision_metrics(counts).collect()},
-        lambda: {row.segment: row.asDict() for row in summaries.collect()},
+        lambda: segment_reports(with_outcomes(means, labels)),
     )
     reports = []
     for run, segment in segments.items():
@@ -105,8 +107,13 @@ def report_scored_runs(
         report = {
             "run_name": run,
             **{name: holdout.get(name) for name in _HOLDOUT_METRICS},
-            **{name: summary.get(column) for column, name in _SUMMARY_NAMES.items()},
+            **{name: summary.get(name) for name in _SUMMARY_NAMES.values()},
         }
         write_json(spark, report, posixpath.join(folder, run, REPORT_FILE))
         reports.append(list(report.values()))
     return small_table(spark, reports, _RUN_REPORTS)
+
+
+def _summary(folds: Row) -> dict[str, Any]:
+    summary = {name: folds[column] for column, name in _SUMMARY_NAMES.items()}
+    return summary | {"fold_scores": {str(fold): value for fold, value in folds.fold_metrics}}

@@ -20,11 +20,12 @@ from riskfold.operators.features import is_train, round_inputs, stack
 from riskfold.operators.fold_scores import average_scores
 from riskfold.operators.metrics import Metric, roc_auc
 from riskfold.operators.settings import SETTING_TYPES, count_folds, with_settings
-from riskfold.operators.splits import GroupFolds, Splitter, with_holdout
+from riskfold.operators.splits import HOLDOUT_SHARE, GroupFolds, Splitter, with_holdout
 from riskfold.plans.reports import cross_validation_report
-from riskfold.schema import LABEL, RECORD_ID, TEST_FLAG
+from riskfold.schema import BOOLEAN, INT, LABEL, LONG, RECORD_ID, TEST_FLAG, struct
 from riskfold.session import map_jobs
 from riskfold.sources.storage import materialize, new_folder, write_table
+from riskfold.sources.tables import small_table
 
 DEFAULT_SEED = 45657
 
@@ -34,6 +35,7 @@ SEED_STEP = 10
 # The fold number of the one model that is fitted against a hold-out.
 HOLDOUT_FOLD = 0
 
+_MODELS = struct(repeat_no=INT, seed=INT, fold=INT, reused=BOOLEAN, heldout_rows=LONG)
 _RECORD_COLUMNS = (TEST_FLAG, RECORD_ID, "label", *SETTING_TYPES)
 
 
@@ -47,7 +49,7 @@ class Validation:
     """
 
     cutoff: float = DEFAULT_CUTOFF
-    holdout_share: float = 0.2
+    holdout_share: float = HOLDOUT_SHARE
     splitter: Splitter = GroupFolds()
     repeats: int = 3
     metric: Metric = roc_auc
@@ -67,17 +69,21 @@ class Validation:
 
 
 def holdout_rows(
-    train: DataFrame, share: float = 0.2, seed: int = DEFAULT_SEED, label: str = LABEL
+    train: DataFrame,
+    inputs: Sequence[str],
+    share: float = HOLDOUT_SHARE,
+    seed: int = DEFAULT_SEED,
+    label: str = LABEL,
 ) -> DataFrame:
     """``train`` as learning rows with ``is_holdout``."""
-    return with_settings(with_holdout(train, share, seed, label)).withColumn("label", F.col(label))
+    return with_holdout(_learning_rows(train, inputs, label), share, seed, "label")
 
 
 def fit_against_holdout(
     rows: DataFrame,
     inputs: Sequence[str],
     learner: Learner,
-    validation: Validation = Validation(),
+    validation: Validation = Validation(stopping_share=None),
     seed: int = DEFAULT_SEED,
 ) -> Model:
     """Fit one model on the :func:`holdout_rows` that are not held out."""
@@ -86,6 +92,18 @@ def fit_against_holdout(
     return model
 
 
+def fit_on_all(
+    train: DataFrame,
+    inputs: Sequence[str],
+    learner: Learner,
+    seed: int = DEFAULT_SEED,
+    label: str = LABEL,
+) -> Model:
+    """Fit one model without holding rows out; one that stops early sets some aside itself."""
+    rows = _learning_rows(train, inputs, label).withColumn("is_holdout", F.lit(False))
+    return fit_against_holdout(rows, inputs, learner, Validation(), seed)
+
+
 def score_holdout(rows: DataFrame, model: Model) -> DataFrame:
     """``record_id``, ``label`` and ``score`` of the held-out ones among :func:`holdout_rows`."""
     scored = model.transform(rows.where("is_holdout"))
@@ -96,9 +114,13 @@ def fold_rows(
     train: DataFrame, inputs: Sequence[str], splitter: Splitter, label: str = LABEL
 ) -> DataFrame:
     """``train`` as learning rows with their ``fold``, settings and rounded inputs."""
-    rows = round_inputs(with_settings(splitter.assign(train, label)), inputs)
-    return rows.select(
-        RECORD_ID, "fold", F.col(label).alias("label"), *SETTING_TYPES, *map(quoted, inputs)
+    folded = _learning_rows(splitter.assign(train, label), inputs, label, "fold")
+    return round_inputs(folded, inputs)
+
+
+def _learning_rows(train: DataFrame, inputs: Sequence[str], label: str, *keep: str) -> DataFrame:
+    return with_settings(train).selectExpr(
+        RECORD_ID, *keep, f"{quoted(label)} AS label", *SETTING_TYPES, *map(quoted, inputs)
     )
 
 
@@ -143,6 +165,17 @@ class CrossValidation:
             "in_mask",
         )
 
+    def model_metrics(self) -> DataFrame:
+        """Per ``seed`` and ``fold``: whether it was ``reused``, its ``heldout_rows`` and ``metric``."""
+        models = [
+            (no, seed, fold["fold"], (seed, fold["fold"]) in self.reused, fold["heldout_rows"])
+            for no, seed in enumerate(self.seeds, start=1)
+            for fold in self.fold_counts
+        ]
+        metrics = self.metric(self.out_of_fold(), ["repeat_no", "fold"])
+        described = small_table(metrics.sparkSession, models, _MODELS)
+        return metrics.join(described, ["repeat_no", "fold"]).select(*_MODELS.names[1:], "metric")
+
     def report(self, positive_class: int = 1) -> dict[str, Any]:
         """The metric per fold and pooled, for all rows and the mask, and the folds' row counts."""
         metrics = cross_validation_report(self.out_of_fold(positive_class), self.metric)

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 RECORD_ID = "record_id"
 LABEL = "default_12m"
+OUTCOME = "outcome_class"
+TARGET = "target"
 TEST_FLAG = "test_flg"
 REVENUE = "ar_revenue"
 STAFF_RANGE = "ul_staff_range"
@@ -79,6 +81,9 @@ FIN_INPUTS = (
 NO_FIN_INPUTS = ("ul_capital_sum", "ul_founders_cnt", "ogrn_age", "adr_actual_age")
 SEGMENT_INPUTS = {FIN: FIN_INPUTS, NO_FIN: NO_FIN_INPUTS}
 
+# A record id is unique only within train or test.
+RECORD_KEY = (TEST_FLAG, RECORD_ID)
+
 # The columns that name one fold model.
 MODEL_KEY = ("segment", "repeat_no", "fold")
 

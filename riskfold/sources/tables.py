@@ -19,9 +19,14 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table with a declared schema, which saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The standard table ``name`` of ``folder``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), TABLES[name])
 
 
 def read_stream(
