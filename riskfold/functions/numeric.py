@@ -1,4 +1,4 @@
-"""Missing values, infinities, rounding and the normal quantile.
+"""Missing values, infinities and rounding.
 
 Helpers that are applied to dozens of columns take a column name and build one SQL expression,
 which costs a single call into the JVM instead of one per operator.
@@ -6,49 +6,14 @@ which costs a single call into the JVM instead of one per operator.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INFINITY = "double('inf')"
 
-# Coefficients of P. J. Acklam's rational approximation of the standard normal quantile, highest
-# power first. Its relative error is below 1.2e-9.
-_CENTRE_NUMERATOR = (
-    -3.969683028665376e01,
-    2.209460984245205e02,
-    -2.759285104469687e02,
-    1.383577518672690e02,
-    -3.066479806614716e01,
-    2.506628277459239e00,
-)
-_CENTRE_DENOMINATOR = (
-    -5.447609879822406e01,
-    1.615858368580409e02,
-    -1.556989798598866e02,
-    6.680131188771972e01,
-    -1.328068155288572e01,
-    1.0,
-)
-_TAIL_NUMERATOR = (
-    -7.784894002430293e-03,
-    -3.223964580411365e-01,
-    -2.400758277161838e00,
-    -2.549732539343734e00,
-    4.374664141464968e00,
-    2.938163982698783e00,
-)
-_TAIL_DENOMINATOR = (
-    7.784695709041462e-03,
-    3.224671290700398e-01,
-    2.445134137142996e00,
-    3.754408661907416e00,
-    1.0,
-)
-_TAIL_PROBABILITY = 0.02425
-
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier; encoded categories put dashes and dots into column names."""
@@ -57,12 +22,16 @@ def quoted(name: str) -> str:
 
 def double_sql(value: float | None) -> str:
     """A SQL literal of exactly this double."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
-def double_array_sql(values: Iterable[float | None]) -> str:
-    """A SQL literal of exactly these doubles."""
-    return f"array({', '.join(map(double_sql, values))})"
+def double_array_sql(values: Iterable[float]) -> str:
+    """A SQL constant of exactly these doubles; it is one node of a plan, however long it is."""
+    text = ",".join(repr(float(value)) for value in values)
+    texts = f"split('{text}', ',')" if text else "array()"
+    return f"CAST({texts} AS ARRAY<DOUBLE>)"
 
 
 def number_sql(name: str) -> str:
@@ -97,20 +66,8 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def normal_quantile(name: str) -> Column:
-    """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
-    level = quoted(name)
-    offset = f"({level} - 0.5D)"
-    tail = f"least({level}, 1 - {level})"
-    in_tail = _rational(_TAIL_NUMERATOR, _TAIL_DENOMINATOR, f"sqrt(-2 * ln({tail}))")
-    in_centre = _rational(_CENTRE_NUMERATOR, _CENTRE_DENOMINATOR, f"({offset} * {offset})")
-    return F.expr(
-        f"if({tail} < {_TAIL_PROBABILITY}D, -sign({offset}) * {in_tail}, {offset} * {in_centre})"
-    )
-
-
-def _rational(numerator: Sequence[float], denominator: Sequence[float], x: str) -> str:
-    def polynomial(coefficients: Sequence[float]) -> str:
-        return reduce(lambda sql, term: f"({sql} * {x} + {term})", map(double_sql, coefficients))
-
-    return f"({polynomial(numerator)} / {polynomial(denominator)})"
+def clipped(name: str, low: float, high: float) -> Column:
+    """The column held within two bounds; a missing value stays null."""
+    value = number_sql(name)
+    inside = f"least(greatest({value}, {double_sql(low)}), {double_sql(high)})"
+    return F.expr(f"nvl2({value}, {inside}, NULL)")

@@ -1,11 +1,12 @@
 """Boosted trees on log loss, with early stopping by patience.
 
-MLlib's ``GBTClassifier`` cannot wait out a plateau or continue a fitted model, and it spends one
-job per tree level. So the boosting loop is written here, while MLlib still grows every tree:
+MLlib's ``GBTClassifier`` cannot wait out a plateau or continue a fitted model, and it scans the data
+once per level of every tree. So the boosting loop is written here, while MLlib still grows every
+tree. The inputs are binned once, and then each *step* adds several rounds to all models:
 
-1. Each model's Newton targets are handed to a ``RandomForestRegressor``, which grows the trees of
-   several rounds in one go. They share their gradients, and each is shrunk to the learning rate
-   times the part of the step that the trees before it have left.
+1. A model's Newton targets are handed to a ``RandomForestRegressor``, which grows the step's trees
+   in the same scans. They share their gradients, and each is shrunk to the learning rate times the
+   part of the Newton step that the trees before it have left.
 2. One scan, shared by all models, sums the losses after each new tree and the rows in each leaf.
 3. The rows' margins move on, and a model whose patience has run out is cut at its best round.
 
@@ -31,37 +32,33 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import double_array_sql, double_sql, number_sql, numbers
 from riskfold.models.learning import FITTED, WATCHED, Fit, in_learning_layout, role_in
-from riskfold.models.trees import (
-    Tree,
-    TreeArrays,
-    as_lists,
-    as_matrix,
-    child_positions,
-    margin_loss,
-    probability,
-)
+from riskfold.models.trees import Node, Tree, TreeArrays, as_lists, as_matrix, margin_loss, probability
+from riskfold.operators.quantiles import bin_edges
 from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
 from riskfold.session import map_jobs
 from riskfold.sources.storage import checkpoint, read_json, write_json
 from riskfold.sources.tables import small_table
 
-# MLlib takes only finite numbers, so values are held within this bound while trees grow. A missing
-# value counts as the lowest, which the stored trees express by always sending it left.
-_FINITE_BOUND = 1e300
+# Thresholds stay within this bound. Missing values share the lowest bin with minus infinity, which
+# the stored trees express by always sending them left.
+_THRESHOLD_BOUND = 1e300
 
 # Newton targets divide by p(1 - p), which this keeps away from zero.
 _MIN_CURVATURE = 1e-6
 
-# Gradients change fastest at the start, so the first steps are short.
-_FIRST_STEP_ROUNDS = 5
+# Gradients change fastest at the start, so steps begin this short and then double.
+_FIRST_STEP_ROUNDS = 10
 _STEPS_PER_CHECKPOINT = 8
 _PARALLEL_FITS = 16
 
+_MODEL_FILE = "trees.json"
 _LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
 _TREES = struct(tree_no=INT, nodes=TREE_NODES)
 _CURVE = struct(round_no=INT, fit_loss=DOUBLE, eval_loss=DOUBLE, is_best=BOOLEAN)
 _PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+_Edges = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -95,22 +92,21 @@ class BoostedModel:
         return small_table(spark, enumerate(self.trees), _TREES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees as a Parquet table, and the inputs and losses beside it."""
-        self.tree_table(spark).coalesce(1).write.parquet(posixpath.join(folder, "trees"))
-        about = {name: getattr(self, name) for name in ("inputs", "fit_losses", "eval_losses")}
-        write_json(spark, about, posixpath.join(folder, "fit.json"))
+        """Write the model as one JSON document."""
+        write_json(spark, vars(self), posixpath.join(folder, _MODEL_FILE), indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
         """Read what :meth:`save` wrote."""
-        table = spark.read.schema(_TREES).parquet(posixpath.join(folder, "trees")).toArrow()
-        about = read_json(spark, posixpath.join(folder, "fit.json"))
-        return cls(trees=table.sort_by("tree_no")["nodes"].to_pylist(), **about)
+        return cls(**read_json(spark, posixpath.join(folder, _MODEL_FILE)))
 
 
 @dataclass
 class _Progress:
-    """One model in the making. ``slot`` is its place in the rows' ``roles`` and ``margins``."""
+    """One model in the making, whose trees still split on bins.
+
+    ``slot`` is its place in the rows' ``roles`` and ``margins``.
+    """
 
     fit: Fit
     slot: int
@@ -137,14 +133,19 @@ class _Progress:
             if self.watched_weight:
                 self.eval_losses.append(math.fsum(eval_loss) / self.watched_weight)
 
-    def finish(self, inputs: Sequence[str]) -> BoostedModel:
-        """The model up to its best round, with the prior folded into the first tree."""
-        first = [
-            node if node["feature"] else node | {"leaf_value": node["leaf_value"] + self.prior}
-            for node in self.trees[0]
+    def finish(self, edges: _Edges) -> BoostedModel:
+        """The model up to its best round, on real values and with the prior in its first tree."""
+
+        def restated(node: Node, shift: float) -> Node:
+            if node["feature"] is None:
+                return node | {"leaf_value": node["leaf_value"] + shift}
+            return node | {"threshold": edges[node["feature"]][int(node["threshold"])]}
+
+        kept = [
+            [restated(node, 0.0 if no else self.prior) for node in tree]
+            for no, tree in enumerate(self.trees[: self.best_round])
         ]
-        kept = [first, *self.trees[1 : self.best_round]]
-        return BoostedModel(list(inputs), kept, self.fit_losses, self.eval_losses)
+        return BoostedModel(list(edges), kept, self.fit_losses, self.eval_losses)
 
 
 @dataclass(frozen=True)
@@ -164,16 +165,17 @@ class BoostedTrees:
     feature_share: float = 0.8
     max_rounds: int = 2000
     patience: int = 100
-    max_bins: int = 64
-    rounds_per_step: int = 20
+    max_bins: int = 32
+    rounds_per_step: int = 40
 
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
     ) -> Iterator[tuple[Fit, BoostedModel]]:
-        """Boost all models side by side over one cached copy of the rows."""
+        """Boost all models side by side over one cached copy of the binned rows."""
         if classes != 2:
             raise ValueError("Boosted trees are binary; use a forest for more than two classes.")
-        state = _learning_state(rows, inputs, fits)
+        edges = self._edges(rows, inputs)
+        state = _binned(rows, edges, fits)
         active = _start(state, fits)
         priors = F.expr(double_array_sql(model.prior for model in active))
         state = previous = state.withColumn("margins", priors).persist()
@@ -190,7 +192,7 @@ class BoostedTrees:
                     model.record(trees, leaf_sums[model.slot])
                     if not self._rounds_due(model):
                         del step[model.slot]
-                        yield model.fit, model.finish(inputs)
+                        yield model.fit, model.finish(edges)
 
                 active = [model for model in active if model.slot in step]
                 steps += 1
@@ -202,6 +204,15 @@ class BoostedTrees:
             state.unpersist()
             previous.unpersist()
 
+    def _edges(self, rows: DataFrame, inputs: Sequence[str]) -> _Edges:
+        """The upper edges of each input's bins, the first of which holds its missing values."""
+        found = bin_edges(rows.where("NOT (kicked OR is_holdout)"), inputs, self.max_bins - 1)
+        bound = _THRESHOLD_BOUND
+        return {
+            name: np.unique(np.clip([-bound, *found[name]], -bound, bound)).tolist()
+            for name in inputs
+        }
+
     def _rounds_due(self, model: _Progress) -> int:
         """The length of the model's next step, which never runs past the end of its patience."""
         done = len(model.trees)
@@ -213,13 +224,14 @@ class BoostedTrees:
         score = f"(1 / (1 + exp(-margins[{model.slot}])))"
         curvature = f"greatest({score} * (1 - {score}), {double_sql(_MIN_CURVATURE)})"
         targets = state.where(f"roles[{model.slot}] = {FITTED}").select(
-            array_to_vector("inputs").alias("features"),
+            array_to_vector("bins").alias("features"),
             F.expr(f"(label - {score}) / {curvature} AS label"),
             F.expr(f"fit_weight * {curvature} AS weight"),
         )
+        rounds, rate = self._rounds_due(model), self.learning_rate
         forest = RandomForestRegressor(
             weightCol="weight",
-            numTrees=self._rounds_due(model),
+            numTrees=rounds,
             maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
@@ -228,8 +240,7 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=int(np.random.default_rng([model.fit.seed, len(model.trees)]).integers(2**31)),
         ).fit(targets)
-        rate = self.learning_rate
-        return read_trees(forest, inputs, [rate * (1 - rate) ** no for no in range(forest.getNumTrees)])
+        return read_trees(forest, inputs, [rate * (1 - rate) ** no for no in range(rounds)])
 
 
 def read_trees(
@@ -257,12 +268,15 @@ def read_trees(
     return [read_subtree([], factor) for factor in factors]
 
 
-def _learning_state(rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit]) -> DataFrame:
-    bound = double_sql(_FINITE_BOUND)
-    finite = ", ".join(f"least(greatest({number_sql(name)}, -{bound}), {bound})" for name in inputs)
+def _binned(rows: DataFrame, edges: _Edges, fits: Sequence[Fit]) -> DataFrame:
+    """The rows with the ``bins`` of their inputs and their ``roles`` in the fits."""
+    bins = ", ".join(
+        f"size(filter({double_array_sql(upper)}, edge -> edge < {number_sql(name)}))"
+        for name, upper in edges.items()
+    )
     packed = rows.select(
         RECORD_ID,
-        F.expr(f"array({finite}) AS inputs"),
+        F.expr(f"CAST(array({bins}) AS ARRAY<SMALLINT>) AS bins"),
         F.col("label").cast("double"),
         "fit_weight",
         F.array(*map(role_in, fits)).alias("roles"),
@@ -276,9 +290,9 @@ def _start(state: DataFrame, fits: Sequence[Fit]) -> list[_Progress]:
         state.select(F.posexplode("roles").alias("slot", "role"), "label", "fit_weight")
         .groupBy("slot")
         .agg(
-            F.expr(f"sum(fit_weight) FILTER (WHERE role = {FITTED})"),
-            F.expr(f"sum(fit_weight * label) FILTER (WHERE role = {FITTED})"),
-            F.expr(f"sum(fit_weight) FILTER (WHERE role = {WATCHED})"),
+            _repeatable_sum(f"if(role = {FITTED}, fit_weight, NULL)"),
+            _repeatable_sum(f"if(role = {FITTED}, fit_weight * label, NULL)"),
+            _repeatable_sum(f"if(role = {WATCHED}, fit_weight, NULL)"),
         )
     )
     by_slot = {slot: sums for slot, *sums in totals.collect()}
@@ -292,6 +306,11 @@ def _start(state: DataFrame, fits: Sequence[Fit]) -> list[_Progress]:
     return models
 
 
+def _repeatable_sum(term: str) -> Column:
+    """A sum of doubles that is the same in whatever order the tasks' results arrive."""
+    return F.expr(f"double(sum(CAST({term} AS DECIMAL(38, 15))))")
+
+
 def _sum_by_leaf(
     state: DataFrame, step: Mapping[int, TreeArrays], width: int, slots: int
 ) -> dict[int, np.ndarray]:
@@ -300,14 +319,14 @@ def _sum_by_leaf(
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {slot: np.zeros((len(_LEAF_SUMS), len(trees.value))) for slot, trees in step.items()}
         for batch in batches:
-            values = as_matrix(batch["inputs"], width)
+            bins = as_matrix(batch["bins"], width)
             roles, margins = (as_matrix(batch[name], slots).T for name in ("roles", "margins"))
             labels, weights = (batch[name].to_numpy() for name in ("label", "fit_weight"))
             for slot, trees in step.items():
                 fitted, watched = 1.0 * (roles[slot] == FITTED), weights * (roles[slot] == WATCHED)
                 weight, margin, score = fitted * weights, margins[slot], probability(margins[slot])
                 newton = (fitted, weight * (labels - score), weight * score * (1 - score))
-                for leaf in trees.leaves(values):
+                for leaf in trees.leaves(bins):
                     margin = margin + trees.value[leaf]
                     loss = margin_loss(margin, labels)
                     for total, terms in zip(sums[slot], (*newton, weight * loss, watched * loss)):
@@ -335,25 +354,30 @@ def _moved_margins(step: Mapping[int, TreeArrays], width: int, slots: int) -> Co
     """The rows' ``margins`` after the trees of a step."""
 
     @F.arrow_udf("array<double>")
-    def moved(inputs: pa.Array, margins: pa.Array) -> pa.Array:
-        values, result = as_matrix(inputs, width), as_matrix(margins, slots).copy()
+    def moved(bins: pa.Array, margins: pa.Array) -> pa.Array:
+        values, result = as_matrix(bins, width), as_matrix(margins, slots).copy()
         for slot, trees in step.items():
             result[:, slot] += trees.margins(values)
         return as_lists(result)
 
-    return moved("inputs", "margins")
+    return moved("bins", "margins")
 
 
 def _fill_covers_and_gains(
     tree: Tree, cover: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
 ) -> None:
     """Sum the leaves' statistics up the tree; a split's gain is its second-order loss reduction."""
+    sums = [values.tolist() for values in (cover, gradient, curvature)]
+    rows, slope, bend = sums
+
+    def reduction(position: int) -> float:
+        return slope[position] ** 2 / bend[position] / 2 if bend[position] else 0.0
+
     for position in reversed(range(len(tree))):
-        node, children = tree[position], list(child_positions(tree[position]))
-        if children:
-            for sums in (cover, gradient, curvature):
-                sums[position] = sums[children].sum()
-            family = [position, *children]
-            parent, left, right = gradient[family] ** 2 / np.maximum(curvature[family], 1e-300)
-            node["gain"] = max(float(left + right - parent) / 2, 0.0)
-        node["cover"] = round(cover[position])
+        node = tree[position]
+        if node["feature"] is not None:
+            left, right = node["left_child"], node["right_child"]
+            for values in sums:
+                values[position] = values[left] + values[right]
+            node["gain"] = max(reduction(left) + reduction(right) - reduction(position), 0.0)
+        node["cover"] = round(rows[position])

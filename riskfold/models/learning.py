@@ -1,8 +1,8 @@
 """What validation needs from any way of fitting models.
 
-A learner gets *learning rows*, with the columns ``record_id``, ``label`` and ``fit_weight`` beside
-the inputs, and several :class:`Fit` orders at once. That lets it prepare the rows a single time for
-all folds and seeds.
+A learner gets *learning rows*, with the columns ``record_id``, ``label``, ``fit_weight``, ``kicked``
+and ``is_holdout`` beside the inputs, and several :class:`Fit` orders at once. That lets it prepare
+the rows a single time for all folds and seeds, though never from kicked or hold-out rows.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ UNUSED, FITTED, WATCHED = 0, 1, 2
 
 # Learning rows are cut into partitions of about this many rows once there are millions of them.
 ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_PER_PARTITION = 15_000
+_MIN_ROWS_PER_PARTITION = 6_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -123,6 +123,8 @@ class RandomForest(MLlibLearner):
             impurity=self.impurity,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
+            # Otherwise every task of every level is sent all the trees grown so far.
+            cacheNodeIds=True,
             seed=seed,
         )
 
@@ -138,7 +140,7 @@ class Logistic(MLlibLearner):
     penalty: str = "l2"
     c: float = 1.0
     max_iterations: int = 200
-    tolerance: float = 1e-8
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
         if self.penalty not in _L1_SHARES:

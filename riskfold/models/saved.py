@@ -45,17 +45,17 @@ class SavedModels:
         table = known.limit(MAX_TREES + 1).toArrow()
         if len(table) > MAX_TREES:
             raise ValueError(f"A checkpoint of over {MAX_TREES} trees is too large to broadcast.")
-        models = defaultdict(dict)
-        for tree in table.sort_by([(name, "ascending") for name in order]).to_pylist():
-            models[tuple(tree[name] for name in MODEL_KEY)][tree["tree_no"]] = tree["nodes"]
+        table = table.sort_by([(name, "ascending") for name in order])
+        models = table.select(order).to_pandas().groupby(list(MODEL_KEY))["tree_no"]
+        nodes = table["nodes"].combine_chunks()
 
         self.segment_inputs = segment_inputs
         self.inputs = tuple(dict.fromkeys(n for names in segment_inputs.values() for n in names))
-        self._tree_numbers = {key: list(numbered) for key, numbered in models.items()}
+        self._tree_numbers = {key: own.tolist() for key, own in models}
         self._arrays = trees.sparkSession.sparkContext.broadcast(
             {
-                key: tuple(TreeArrays.of(list(numbered.values()), segment_inputs[key[0]]))
-                for key, numbered in models.items()
+                key: tuple(TreeArrays.of(nodes.take(own.index.to_numpy()), segment_inputs[key[0]]))
+                for key, own in models
             }
         )
 

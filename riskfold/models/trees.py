@@ -12,6 +12,10 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_type
+
+from riskfold.schema import TREE_NODES
 
 Node = dict[str, Any]
 Tree = list[Node]
@@ -30,39 +34,45 @@ class TreeArrays(NamedTuple):
     value: np.ndarray
 
     @classmethod
-    def of(cls, trees: Sequence[Tree], inputs: Sequence[str]) -> TreeArrays:
+    def of(cls, trees: pa.Array | Sequence[Tree], inputs: Sequence[str]) -> TreeArrays:
         """Flatten stored trees; features become positions in ``inputs``."""
-        roots = np.cumsum([0, *map(len, trees)])[:-1]
-        nodes = [node for tree in trees for node in tree]
-        unknown = {node["feature"] for node in nodes} - {None, *inputs}
+        trees = trees if isinstance(trees, pa.Array) else pa.array(trees, to_arrow_type(TREE_NODES))
+        sizes, nodes = trees.value_lengths().to_numpy(), trees.flatten()
+        unknown = set(nodes.field("feature").unique().to_pylist()) - {None, *inputs}
         if unknown:
             raise KeyError(f"The trees split on {sorted(unknown)}, but the inputs are {inputs}.")
-        children = [
-            [root + child for child in child_positions(node) or (position, position)]
-            for root, tree in zip(roots, trees)
-            for position, node in enumerate(tree)
-        ]
+
+        def filled(name: str, blank: Any) -> np.ndarray:
+            return nodes.field(name).fill_null(blank).to_numpy(zero_copy_only=False)
+
+        roots = np.cumsum(sizes) - sizes
+        sides = np.column_stack([filled("left_child", -1), filled("right_child", -1)])
+        own = np.arange(len(nodes))[:, None]
+        children = np.where(sides < 0, own, sides + np.repeat(roots, sizes)[:, None])
+        feature = pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(0)
         return cls(
             roots=roots,
-            depths=np.array([tree_depth(tree) for tree in trees]),
-            feature=np.array([inputs.index(node["feature"] or inputs[0]) for node in nodes]),
-            threshold=np.array([node["threshold"] or 0.0 for node in nodes]),
-            missing_left=np.array([bool(node["missing_left"]) for node in nodes]),
-            children=np.array(children),
-            cover=np.array([node["cover"] for node in nodes], dtype=float),
-            value=np.array([node["leaf_value"] or 0.0 for node in nodes]),
+            depths=_heights(children)[roots],
+            feature=feature.to_numpy().astype(np.intp),
+            threshold=filled("threshold", 0.0),
+            missing_left=filled("missing_left", False),
+            children=children,
+            cover=filled("cover", 0),
+            value=filled("leaf_value", 0.0),
         )
 
     def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf that every row of ``values`` reaches."""
-        row_starts = np.arange(len(values)) * values.shape[1]
-        flat, children = values.ravel(), self.children.ravel()
+        # NaN fails the comparison and goes right; splits that send it left read it as -inf.
+        readings = np.hstack([values, np.where(np.isnan(values), -np.inf, values)])
+        column = self.feature + values.shape[1] * self.missing_left
+        row_starts = np.arange(len(values)) * readings.shape[1]
+        right_then_left = self.children[:, ::-1].ravel()
         for root, depth in zip(self.roots, self.depths):
             node = np.full(len(values), root)
             for _ in range(depth):
-                value = flat[row_starts + self.feature[node]]
-                left = (value <= self.threshold[node]) | (np.isnan(value) & self.missing_left[node])
-                node = children[2 * node + ~left]
+                left = readings.take(row_starts + column.take(node)) <= self.threshold.take(node)
+                node = right_then_left.take(node + node + left)
             yield node
 
     def margins(self, values: np.ndarray) -> np.ndarray:
@@ -70,14 +80,14 @@ class TreeArrays(NamedTuple):
         return sum((self.value[leaf] for leaf in self.leaves(values)), np.zeros(len(values)))
 
 
-def child_positions(node: Node) -> tuple[int, ...]:
-    """Where the node's left and right child lie in their tree; nothing for a leaf."""
-    return () if node["feature"] is None else (node["left_child"], node["right_child"])
-
-
-def tree_depth(tree: Tree, position: int = 0) -> int:
-    """The most splits between the node at ``position`` and a leaf."""
-    return max((1 + tree_depth(tree, child) for child in child_positions(tree[position])), default=0)
+def _heights(children: np.ndarray) -> np.ndarray:
+    """For each node, the most splits between it and a leaf."""
+    is_split = children[:, 0] != np.arange(len(children))
+    heights, above_leaf = np.zeros(len(children), dtype=int), is_split
+    while above_leaf.any():
+        heights += above_leaf
+        above_leaf = is_split & above_leaf[children].any(axis=1)
+    return heights
 
 
 def probability(margins: np.ndarray) -> np.ndarray:

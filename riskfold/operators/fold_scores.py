@@ -25,11 +25,6 @@ METRIC_DECIMALS = 5
 MEAN_DECIMALS = 9
 
 
-def distinct_scores(scores: DataFrame) -> DataFrame:
-    """Each row once, partitioned by record so that a join with the labels needs no new shuffle."""
-    return scores.repartition(RECORD_ID).distinct()
-
-
 def average_scores(
     scores: DataFrame, by: Sequence[str], columns: Sequence[str] = ("score",)
 ) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import number
-from riskfold.operators.ordering import SLICE, sliced, with_running_totals
-from riskfold.sources.storage import materialize
+from riskfold.operators.ordering import SLICE, sliced, sum_before, with_running_totals
+from riskfold.sources.storage import checkpoint
 
 # A metric maps scored rows and group columns to one row per group with the column ``metric``.
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -23,7 +23,7 @@ Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 # Probabilities stay this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_MARGIN = 1e-15
 
-_SCORE_CELLS = 4096
+_SCORE_CELLS = 2**18
 _TALLIES = ("records", "defaults", "positive", "negative")
 
 
@@ -36,7 +36,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     pairs across slices follow from the slices' totals.
     """
     points = _present(scored).groupBy(*by, "score").agg(*_tallies())
-    below = _sum_before("negative", Window.partitionBy(*by, SLICE).orderBy("score"))
+    below = sum_before("negative", Window.partitionBy(*by, SLICE).orderBy("score"))
     slices = (
         sliced(points, *by, "score")
         .withColumn("won", F.col("positive") * (below + F.col("negative") / 2))
@@ -70,7 +70,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float =
     )
     cell = F.expr(f"floor((score - low) / (high - low) * {_SCORE_CELLS})")
     grouped = _present(scored).select(_as_group(by), "score", "label", "weight")
-    rows = materialize(grouped, "scored").withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
+    rows = checkpoint(grouped).withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
     place = ["_group", "span", "cell"]
     settled = []
     while True:
@@ -78,7 +78,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float =
         cells = rows.groupBy(*place).agg(
             *_tallies(), F.min("score").alias("low"), F.max("score").alias("high")
         )
-        cells = materialize(cells.withColumn("crowded", crowded.eqNullSafe(True)), "score-cells")
+        cells = checkpoint(cells.withColumn("crowded", crowded.eqNullSafe(True)))
         settled.append(cells.where("NOT crowded"))
         if cells.where("crowded").isEmpty():
             break
@@ -148,14 +148,9 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(name).over(earlier), F.lit(0.0))
-
-
 def _auc_of_parts(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Combine parts of the score order, each with the weight of the pairs ``won`` inside it."""
-    below = _sum_before("negative", Window.partitionBy(*by).orderBy(order))
+    below = sum_before("negative", Window.partitionBy(*by).orderBy(order))
     auc = F.try_divide(F.sum("won"), F.sum("positive") * F.sum("negative"))
     return (
         parts.withColumn("won", F.col("won") + F.col("positive") * below)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskfold.sources.storage import checkpoint
@@ -49,36 +49,34 @@ def with_running_totals(
 ) -> DataFrame:
     """Add running sums along ``order``, in which no two rows of a ``within`` group may tie.
 
-    ``totals`` maps each new column to the column that it sums, the row's own value included.
-    ``<new column>_end`` holds the value that it reaches at the end of the group.
+    ``totals`` maps each new column to the non-negative column that it sums, the row's own value
+    included. ``<new column>_end`` holds exactly the value that it reaches at the end of the group.
     """
-    stored = checkpoint(sliced(rows, *within, order))
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slices = checkpoint(
+        sliced(rows, *within, order)
+        .withColumn("_part", F.struct(*within, SLICE))
+        .withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
+    )
     group = Window.partitionBy(*within).orderBy(SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slice_sums = stored.groupBy(*within, SLICE).agg(
-        *[F.sum(source).alias(name) for name, source in totals.items()]
-    )
-    # One opening row per slice carries the sums of the earlier slices in, which saves a join.
-    openings = slice_sums.select(
-        *within,
-        SLICE,
-        F.lit(True).alias("_opening"),
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals],
-        *[F.sum(name).over(whole).alias(f"{name}_end") for name in totals],
-    )
-    so_far = (
-        Window.partitionBy(*within, SLICE)
-        .orderBy(F.desc_nulls_last("_opening"), order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = (
+        in_slices.groupBy("_part", *within, SLICE)
+        .agg(*[F.max(name).alias(name) for name in totals])
+        .select(
+            "_part",
+            F.struct(*[sum_before(name, group).alias(name) for name in totals]).alias("_before"),
+            *[F.sum(name).over(whole).alias(f"{name}_end") for name in totals],
+        )
     )
-    columns = {}
-    for name, source in totals.items():
-        columns[name] = F.first(name).over(so_far) + F.sum(source).over(so_far)
-        columns[f"{name}_end"] = F.first(f"{name}_end").over(so_far)
     return (
-        stored.unionByName(openings, allowMissingColumns=True)
-        .withColumns(columns)
-        .where(F.isnull("_opening"))
-        .drop("_opening", SLICE)
+        in_slices.join(offsets, "_part")
+        .withColumns({name: F.col("_before")[name] + F.col(name) for name in totals})
+        .drop("_part", "_before", SLICE)
     )
+
+
+def sum_before(name: str, window: WindowSpec) -> Column:
+    """The sum of a column over the earlier rows of an ordered window; 0 in its first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(name).over(earlier), F.lit(0.0))

@@ -12,15 +12,17 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.documents import from_document, to_document
+from riskfold.functions.normal import to_normal_quantiles
 from riskfold.functions.numeric import (
+    clipped,
     double_array_sql,
     double_sql,
-    normal_quantile,
     number,
     number_sql,
     quoted,
@@ -145,43 +147,43 @@ class QuantileMap:
     normal: bool = True
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        for name, grid in self.grids.items():
-            rows = _to_levels(rows, name, grid)
+        varying = {name: grid for name, grid in self.grids.items() if grid[0] != grid[-1]}
+        steps = {
+            name: F.expr(f"double({number_sql(name)} > {double_sql(grid[0])})")
+            for name, grid in self.grids.items()
+            if name not in varying
+        }
+        levels = (_interpolated(rows, varying) if varying else rows).withColumns(steps)
         if not self.normal:
-            return rows
-        inner = {name: _clipped(name, LEVEL_MARGIN, 1 - LEVEL_MARGIN) for name in self.grids}
-        return rows.withColumns(inner).withColumns({name: normal_quantile(name) for name in inner})
-
-
-def _clipped(name: str, low: float, high: float) -> Column:
-    value, bounds = number_sql(name), (double_sql(low), double_sql(high))
-    return F.expr(f"nvl2({value}, least(greatest({value}, {bounds[0]}), {bounds[1]}), NULL)")
-
+            return levels
+        inner = {name: clipped(name, LEVEL_MARGIN, 1 - LEVEL_MARGIN) for name in self.grids}
+        return to_normal_quantiles(levels.withColumns(inner), list(inner))
+
+
+def _interpolated(rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Replace values by their levels; a binary search finds the knot at or below each value."""
+    knot_columns = {name: f"_knot_{no}" for no, name in enumerate(grids)}
+    values = {f"{knot_columns[name]}_value": clipped(name, g[0], g[-1]) for name, g in grids.items()}
+    search = Bucketizer(
+        splitsArray=[[*sorted(set(grid)), math.inf] for grid in grids.values()],
+        inputCols=list(values),
+        outputCols=list(knot_columns.values()),
+    )
+    levels = {name: _level(grids[name], knot, f"{knot}_value") for name, knot in knot_columns.items()}
+    located = search.transform(rows.withColumns(values))
+    return located.withColumns(levels).drop(*values, *knot_columns.values())
 
-def _to_levels(rows: DataFrame, name: str, grid: Sequence[float | None]) -> DataFrame:
-    if grid[0] == grid[-1]:
-        return rows.withColumn(name, F.expr(f"double({number_sql(name)} > {double_sql(grid[0])})"))
-    if not all(map(math.isfinite, grid)):
-        raise ValueError(f"{name} holds infinite values; replace them before normalising it.")
 
-    knots = sorted(set(grid))
-    first = [grid.index(knot) / (len(grid) - 1) for knot in knots]
-    last = [(grid.index(knot) + grid.count(knot) - 1) / (len(grid) - 1) for knot in knots]
-    on_knot = [0.0, *[(low + high) / 2 for low, high in zip(first[1:-1], last[1:-1])], 1.0]
-    slopes = [
-        (first[no + 1] - last[no]) / (knots[no + 1] - knots[no]) for no in range(len(knots) - 1)
-    ]
+def _level(grid: Sequence[float], knot_no: str, value: str) -> Column:
+    knots, first, ties = np.unique(grid, return_index=True, return_counts=True)
+    first_level, last_level = first / (len(grid) - 1), (first + ties - 1) / (len(grid) - 1)
+    on_knot = [0.0, *((first_level + last_level) / 2)[1:-1], 1.0]
+    slopes = [*((first_level[1:] - last_level[:-1]) / np.diff(knots)), 0.0]
     knot, level, start, slope = (
-        f"{double_array_sql(values)}[int(_knot)]" for values in (knots, on_knot, last, [*slopes, 0])
-    )
-    search = Bucketizer(splits=[*knots, math.inf], inputCol="_value", outputCol="_knot")
-    return (
-        search.transform(rows.withColumn("_value", _clipped(name, knots[0], knots[-1])))
-        .withColumn(
-            name, F.expr(f"if(_value = {knot}, {level}, {start} + (_value - {knot}) * {slope})")
-        )
-        .drop("_value", "_knot")
+        f"get({double_array_sql(table)}, int({knot_no}))"
+        for table in (knots, on_knot, last_level, slopes)
     )
+    return F.expr(f"if({value} = {knot}, {level}, {start} + ({value} - {knot}) * {slope})")
 
 
 @dataclass(frozen=True)
@@ -194,6 +196,9 @@ class QuantileNormalizer:
 
     def fit(self, train: DataFrame, columns: Sequence[str]) -> QuantileMap:
         grids = column_quantiles(train, columns, even_levels(self.points), self.rank_error)
+        for name, grid in grids.items():
+            if not all(point is None or math.isfinite(point) for point in grid):
+                raise ValueError(f"{name} holds infinite values; replace them before normalising.")
         return QuantileMap({name: tuple(grid) for name, grid in grids.items()}, self.normal)
 
 
@@ -214,20 +219,24 @@ class OneHot:
             taken.add(name.lower())
         return names
 
-    def indicators(self, column: str) -> list[Column]:
-        """One expression per category of ``column``."""
-        value = F.col(quoted(column)).cast("string")
-        return [value.eqNullSafe(category).cast("double") for category in self.categories[column]]
+    def vector(self, column: str) -> Column:
+        """All indicators of ``column`` as one array."""
+        categories = F.lit(list(self.categories[column])).cast("array<string>")
+        return F.transform(categories, lambda category: _indicator(column, category))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         encoded = {
-            name: indicator
-            for column in self.categories
-            for name, indicator in zip(self.names(column), self.indicators(column))
+            name: _indicator(column, category)
+            for column, categories in self.categories.items()
+            for name, category in zip(self.names(column), categories)
         }
         return rows.withColumns(encoded).drop(*self.categories)
 
 
+def _indicator(column: str, category: Column | str | None) -> Column:
+    return F.col(quoted(column)).cast("string").eqNullSafe(category).cast("double")
+
+
 def indicator_name(column: str, category: str | None) -> str:
     """The name of the 0/1 column for one category."""
     text = NULL_CATEGORY_NAME if category is None else category
@@ -239,7 +248,7 @@ class OneHotEncoder:
     """Encodes the given ``categories``, or else those of train: ascending, with null last."""
 
     categories: Sequence[str | None] | None = None
-    max_categories: int = 1_000
+    max_categories: int = 10_000
 
     def fit(self, train: DataFrame, columns: Sequence[str]) -> OneHot:
         return OneHot({name: self.categories or self._seen(train, name) for name in columns})

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,16 @@ _BAND_SQL = "floor(sign(value) * least(log1p(abs(value)), 711) * 32)"
 _CELLS_PER_SPAN = 1024
 _SPANS = struct(span=INT, column_no=INT, band=LONG, low=DOUBLE, high=DOUBLE)
 
+# One task merges all sketches of a column, so no more than this many are made.
+_MAX_SKETCHES = 8192
+
+
+class Estimate(NamedTuple):
+    """The exact number of values that are ``present`` in a column, and its estimated quantiles."""
+
+    present: int
+    quantiles: list[float | None]
+
 
 @dataclass
 class OrderStatistics:
@@ -76,31 +87,45 @@ def column_quantiles(
     They are exact by default. A positive ``rank_error`` allows estimates from a single scan.
     """
     if rank_error:
-        estimates = approximate_quantiles(rows, columns, levels, rank_error).collect()
-        return {row.feature: row.quantiles or [None] * len(levels) for row in estimates}
+        estimates = approximate_quantiles(rows, columns, levels, rank_error)
+        return {name: estimate.quantiles for name, estimate in estimates.items()}
 
     def neighbours(count: int) -> list[int]:
-        return [nearest(level * (count - 1)) for level in levels for nearest in (math.floor, math.ceil)]
+        positions = [level * (count - 1) for level in levels]
+        return [*map(math.floor, positions), *map(math.ceil, positions)]
 
     found = order_statistics(rows, columns, neighbours)
     return {name: [found[name].quantile(level) for level in levels] for name in columns}
 
 
+def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """The exact upper edges of all but the last of each column's ``bins`` equally full bins.
+
+    A value belongs to the bin numbered by the edges strictly below it, so equal values share one.
+    """
+
+    def last_ranks(count: int) -> list[int]:
+        return [(count * no - 1) // bins for no in range(1, bins) if count]
+
+    return {
+        name: [found.at_rank[rank] for rank in last_ranks(found.count)]
+        for name, found in order_statistics(rows, columns, last_ranks).items()
+    }
+
+
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], rank_error: float
-) -> DataFrame:
-    """One row per column: ``feature``, the exact count ``present``, and estimated ``quantiles``."""
+) -> dict[str, Estimate]:
+    """Sketch each column in a single scan; a rank is off by at most the share ``rank_error``."""
     # Half the allowed error is kept in reserve for merging the tasks' sketches.
-    arguments = f"{double_array_sql(levels)}, {math.ceil(2 / rank_error)}"
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(f"count({number_sql(name)}) AS present"),
-            F.expr(f"percentile_approx({number_sql(name)}, {arguments}) AS quantiles"),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    sketch = f"percentile_approx(value, {double_array_sql(levels)}, {math.ceil(2 / rank_error)})"
+    summaries = (
+        _values_by_column(rows.coalesce(_MAX_SKETCHES), columns)
+        .groupBy("column_no")
+        .agg(F.count("*"), F.expr(sketch))
+    )
+    found = {columns[no]: Estimate(count, values) for no, count, values in summaries.collect()}
+    return {name: found.get(name, Estimate(0, [None] * len(levels))) for name in columns}
 
 
 def order_statistics(
@@ -110,11 +135,7 @@ def order_statistics(
 
     ``rows`` is scanned a few times, so it should be a stored table or a cheap view of one.
     """
-    values = (
-        rows.select(F.posexplode(numbers(columns)).alias("column_no", "value"))
-        .where(F.isnotnull("value"))
-        .withColumn("band", F.expr(_BAND_SQL))
-    )
+    values = _values_by_column(rows, columns).withColumn("band", F.expr(_BAND_SQL))
     found = [OrderStatistics() for _ in columns]
     spans: list[_Span] = []
     for column_no, cells in _histograms(values, F.col("column_no"), F.col("band")):
@@ -136,7 +157,14 @@ def order_statistics(
     return dict(zip(columns, found))
 
 
-def _histograms(values: DataFrame, span: Column, cell: Column) -> Iterable[tuple[int, pd.DataFrame]]:
+def _values_by_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = rows.select(F.posexplode(numbers(columns)).alias("column_no", "value"))
+    return values.where("value IS NOT NULL")
+
+
+def _histograms(
+    values: DataFrame, span: Column, cell: Column
+) -> Iterable[tuple[int, pd.DataFrame]]:
     """The filled cells of each span, in ascending order. Their number is bounded by the grid."""
     cells = values.groupBy(span.alias("span"), cell.alias("cell")).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")

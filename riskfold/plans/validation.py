@@ -119,9 +119,8 @@ def fold_rows(
 
 
 def _learning_rows(train: DataFrame, inputs: Sequence[str], label: str, *keep: str) -> DataFrame:
-    return with_settings(train).selectExpr(
-        RECORD_ID, *keep, f"{quoted(label)} AS label", *SETTING_TYPES, *map(quoted, inputs)
-    )
+    roles = [f"{quoted(label)} AS label", *SETTING_TYPES, "false AS is_holdout"]
+    return with_settings(train).selectExpr(RECORD_ID, *keep, *roles, *map(quoted, inputs))
 
 
 @dataclass(frozen=True)

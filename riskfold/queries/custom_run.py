@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +111,7 @@ CUSTOM_RUN = RunConfig(
         imputer=MeanImputer(),
         scaler=StandardScaler(),
     ),
-    model=AnyClassifier(DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=50), treatment=()),
+    model=AnyClassifier(LogisticRegression(regParam=0.01, maxIter=20), treatment=()),
     validation=Validation(splitter=HashedFolds(), repeats=1, metric=brier_score),
 )
 

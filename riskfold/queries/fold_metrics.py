@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskfold.operators.fold_scores import (
     METRIC_DECIMALS,
     average_repeats,
-    distinct_scores,
     only_where,
     score_folds,
     summarize_folds,
@@ -83,7 +82,7 @@ def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    scores = distinct_scores(read_table(spark, sf_dir, "oof_scores"))
+    scores = read_table(spark, sf_dir, "oof_scores").distinct()
     return with_outcomes(scores, read_table(spark, sf_dir, "past_labels"))
 
 

@@ -6,7 +6,6 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import numbers
 from riskfold.functions.ratios import DERIVED_FEATURES
@@ -60,6 +59,7 @@ COLUMN_ROLES = Preprocessor(
 )
 
 _SCALER_TABLE = struct(feature=STRING, missing=LONG, **doubles(["median", "q25", "q75", "scale"]))
+_ESTIMATE_TABLE = struct(feature=STRING, present=LONG, **doubles(["q25", "median", "q75"]))
 _GRID_TABLE = struct(feature=STRING, point=INT, quantile=DOUBLE)
 
 
@@ -113,9 +113,9 @@ def approx_scaler_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quartiles of all numeric attributes and derived features, sketched in a single scan."""
     train = replace_infinite(with_derived_features(train_rows(spark, sf_dir, FIN)), 0.0)
     columns = [*NUMERIC_ATTRIBUTES, *DERIVED_FEATURES]
-    return approximate_quantiles(train, columns, QUARTILES, rank_error=0.001).selectExpr(
-        "feature", "present", "quantiles[0] AS q25", "quantiles[1] AS median", "quantiles[2] AS q75"
-    )
+    estimates = approximate_quantiles(train, columns, QUARTILES, rank_error=0.001)
+    rows = [(name, found.present, *found.quantiles) for name, found in estimates.items()]
+    return small_table(spark, rows, _ESTIMATE_TABLE)
 
 
 def category_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def category_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def one_hot_staff_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's staff range as indicators of the categories that train holds."""
     encoder = OneHotEncoder().fit(train_rows(spark, sf_dir), [STAFF_RANGE])
-    one_hot = F.array(*encoder.indicators(STAFF_RANGE)).cast("array<double>")
-    return all_rows(spark, sf_dir).select(*RECORD_KEY, one_hot.alias("one_hot"))
+    return all_rows(spark, sf_dir).select(*RECORD_KEY, encoder.vector(STAFF_RANGE).alias("one_hot"))
 
 
 def column_group_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,7 +134,7 @@ def column_group_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows, roles = with_missing_flags(all_rows(spark, sf_dir, FIN)), COLUMN_ROLES
     fitted = _stored(spark, roles.fit(rows.where(is_train())))
     plain = [*roles.continuous, *roles.skewed, *roles.other]
-    one_hot = numbers(name for name in fitted.features if name not in plain)
+    one_hot = numbers(name for name in fitted.features if name not in plain).cast("array<double>")
     transformed = fitted.transform(rows).withColumn("staff_one_hot", one_hot)
     return select_features(transformed, plain, keep=[*RECORD_KEY, "staff_one_hot"])
 

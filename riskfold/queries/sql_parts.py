@@ -86,7 +86,7 @@ COMPANIES = profiles("""(
     UNION ALL BY NAME SELECT 1 AS test_flg, * FROM test_companies
 )""")
 
-LABELLED_SCORES = """(
+LABELLED_SCORES = f"""(
     SELECT scores.*, default_12m, coalesce({present("weight")}, 1) AS weight, in_mask
     FROM (SELECT DISTINCT * FROM oof_scores WHERE NOT isnan(score)) AS scores
     JOIN past_labels USING (record_id)

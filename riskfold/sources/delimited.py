@@ -28,15 +28,20 @@ _FORMAT = {
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, separator: str = SEMICOLON
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    separator: str = SEMICOLON,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the columns that ``schema`` declares, wherever the header puts them.
 
     Other columns are ignored. An absent column, a broken line or a value of the wrong type fails
     the job; :mod:`riskfold.sources.deliveries` is the reader for files that need cleaning first.
+    ``multiline`` allows line breaks in quoted texts, at the price that a file cannot be split.
     """
     # With a null spelling other than "", Spark tells a quoted empty text from an empty field.
-    options = {**_FORMAT, "sep": separator, "nullValue": MISSING_SPELLINGS[0]}
+    options = {**_FORMAT, "sep": separator, "multiLine": multiline, "nullValue": "NA"}
     header = spark.read.options(**options).csv(path).schema
     absent = [name for name in schema.names if name not in header.names]
     if absent:

@@ -113,9 +113,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def write_json(spark: SparkSession, document: Any, path: str) -> None:
+def write_json(spark: SparkSession, document: Any, path: str, indent: int | None = 2) -> None:
     """Write ``document`` as a new JSON file."""
-    content = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
+    content = json.dumps(document, indent=indent, ensure_ascii=False) + "\n"
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:

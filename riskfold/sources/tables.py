@@ -54,10 +54,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *order: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 
-    A large table has more splits than the cluster has cores, and is returned as it is.
+    With an ``order``, each share is a stretch of it. A large table has more splits than the cluster
+    has cores, and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionByRange(cores, *order) if order else scan.repartition(cores)
