@@ -99,24 +99,26 @@ def brier_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by).agg(error.alias("metric"))
 
 
-CUSTOM_RUN = RunConfig(
-    name="custom",
-    features=Features(generators=(with_missing_flags, with_derived_features, with_stability)),
-    preprocessor=Preprocessor(
-        categorical=(STAFF_RANGE,),
-        continuous=(*AGES, "address_stability", "head_stability", "r_9_a", "r_25_a", "r_26_a"),
-        other=("has_fin", "ul_capital_sum", "ul_founders_cnt"),
-        replace_infinite=0.0,
-        encoder=OrdinalEncoder(STAFF_RANGES),
-        imputer=MeanImputer(),
-        scaler=StandardScaler(),
-    ),
-    model=AnyClassifier(LogisticRegression(regParam=0.01, maxIter=20), treatment=()),
-    validation=Validation(splitter=HashedFolds(), repeats=1, metric=brier_score),
-)
+def custom_config() -> RunConfig:
+    """One model for all companies, with the parts above. An MLlib estimator needs a live session."""
+    return RunConfig(
+        name="custom",
+        features=Features(generators=(with_missing_flags, with_derived_features, with_stability)),
+        preprocessor=Preprocessor(
+            categorical=(STAFF_RANGE,),
+            continuous=(*AGES, "address_stability", "head_stability", "r_9_a", "r_25_a", "r_26_a"),
+            other=("has_fin", "ul_capital_sum", "ul_founders_cnt"),
+            replace_infinite=0.0,
+            encoder=OrdinalEncoder(STAFF_RANGES),
+            imputer=MeanImputer(),
+            scaler=StandardScaler(),
+        ),
+        model=AnyClassifier(LogisticRegression(regParam=0.01, maxIter=20), treatment=()),
+        validation=Validation(splitter=HashedFolds(), repeats=1, metric=brier_score),
+    )
 
 
 def configured_train_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The score and decision of every train and test record from a run of ``CUSTOM_RUN``."""
+    """The score and decision of every train and test record from a run of :func:`custom_config`."""
     places = {"work_dir": new_folder(spark, "runs"), "dataset": standard_dataset(sf_dir)}
-    return train(spark, CUSTOM_RUN, places).predictions
+    return train(spark, custom_config(), places).predictions
