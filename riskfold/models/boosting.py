@@ -5,8 +5,8 @@ once per level of every tree. So the boosting loop is written here, while MLlib
 tree. The inputs are binned once, and then each *step* adds several rounds to all models:
 
 1. A model's Newton targets are handed to a ``RandomForestRegressor``, which grows the step's trees
-   in the same scans. They share their gradients, and each is shrunk to the learning rate times the
-   part of the Newton step that the trees before it have left.
+   in the same scans. They differ in their rows and inputs but share their gradients, so a step is
+   limited to one whole Newton step, and to a bounded change of any row's log odds.
 2. One scan, shared by all models, sums the losses after each new tree and the rows in each leaf.
 3. The rows' margins move on, and a model whose patience has run out is cut at its best round.
 
@@ -26,7 +26,7 @@ from itertools import zip_longest
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +46,9 @@ _THRESHOLD_BOUND = 1e300
 # Newton targets divide by p(1 - p), which this keeps away from zero.
 _MIN_CURVATURE = 1e-6
 
-# Gradients change fastest at the start, so steps begin this short and then double.
+# Gradients change fastest at the start, so the first step is short.
 _FIRST_STEP_ROUNDS = 10
+_MAX_MARGIN_CHANGE = 2.0
 _STEPS_PER_CHECKPOINT = 8
 _PARALLEL_FITS = 16
 
@@ -55,6 +56,7 @@ _MODEL_FILE = "trees.json"
 _LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
 _TREES = struct(tree_no=INT, nodes=TREE_NODES)
 _CURVE = struct(round_no=INT, fit_loss=DOUBLE, eval_loss=DOUBLE, is_best=BOOLEAN)
+_PRINTED_TREE = re.compile(r"Tree \d+ \(weight")
 _PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 _Edges = Mapping[str, Sequence[float]]
@@ -166,7 +168,7 @@ class BoostedTrees:
     max_rounds: int = 2000
     patience: int = 100
     max_bins: int = 32
-    rounds_per_step: int = 40
+    rounds_per_step: int = 20
 
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
@@ -217,7 +219,8 @@ class BoostedTrees:
         """The length of the model's next step, which never runs past the end of its patience."""
         done = len(model.trees)
         last = min(self.max_rounds, model.best_round + self.patience)
-        return min(last - done, self.rounds_per_step, done + _FIRST_STEP_ROUNDS)
+        newton_step = math.ceil(1 / self.learning_rate)
+        return min(last - done, self.rounds_per_step, newton_step, done + _FIRST_STEP_ROUNDS)
 
     def _grow(self, state: DataFrame, inputs: Sequence[str], model: _Progress) -> list[Tree]:
         """Have MLlib grow the trees of the model's next step."""
@@ -228,8 +231,8 @@ class BoostedTrees:
             F.expr(f"(label - {score}) / {curvature} AS label"),
             F.expr(f"fit_weight * {curvature} AS weight"),
         )
-        rounds, rate = self._rounds_due(model), self.learning_rate
-        forest = RandomForestRegressor(
+        rounds = self._rounds_due(model)
+        printed = _PrintedForest(
             weightCol="weight",
             numTrees=rounds,
             maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
@@ -240,32 +243,37 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=int(np.random.default_rng([model.fit.seed, len(model.trees)]).integers(2**31)),
         ).fit(targets)
-        return read_trees(forest, inputs, [rate * (1 - rate) ** no for no in range(rounds)])
+        return _read_trees(printed, inputs, self.learning_rate, _MAX_MARGIN_CHANGE / rounds)
 
 
-def read_trees(
-    forest: RandomForestRegressionModel, inputs: Sequence[str], factors: Sequence[float]
-) -> list[Tree]:
-    """The forest's trees in the stored form, each with its leaf values times its factor.
+class _PrintedForest(RandomForestRegressor):
+    """Fits to the forest's description, which is the only way that PySpark shows a tree's nodes.
 
-    PySpark shows a tree's nodes only in the printed description, which lists them in preorder.
+    The usual Python model would also wrap each tree, at dozens of calls into the JVM per tree.
     """
-    printed = iter(_PRINTED_NODE.findall(forest.toDebugString))
 
-    def read_subtree(tree: Tree, factor: float) -> Tree:
-        feature, threshold, prediction = next(printed)
+    def _fit(self, dataset: DataFrame) -> str:
+        return self._fit_java(dataset).toDebugString()
+
+
+def _read_trees(printed: str, inputs: Sequence[str], rate: float, limit: float) -> list[Tree]:
+    """Printed trees in the stored form, with leaf values shrunk by ``rate`` and held to ``limit``."""
+
+    def read_subtree(in_preorder: Iterator[re.Match], tree: Tree) -> Tree:
+        feature, threshold, prediction = next(in_preorder).groups()
         node = dict.fromkeys(TREE_NODES.elementType.names)
         tree.append(node)
         if prediction:
-            node["leaf_value"] = factor * float(prediction)
+            node["leaf_value"] = min(max(rate * float(prediction), -limit), limit)
             return tree
         node.update(feature=inputs[int(feature)], threshold=float(threshold), missing_left=True)
         for child in ("left_child", "right_child"):
             node[child] = len(tree)
-            read_subtree(tree, factor)
+            read_subtree(in_preorder, tree)
         return tree
 
-    return [read_subtree([], factor) for factor in factors]
+    _, *texts = _PRINTED_TREE.split(printed)
+    return [read_subtree(_PRINTED_NODE.finditer(text), []) for text in texts]
 
 
 def _binned(rows: DataFrame, edges: _Edges, fits: Sequence[Fit]) -> DataFrame:
