@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that are ever broadcast here. They are narrow, so this is a few tens of megabytes.
@@ -29,17 +29,12 @@ def attach_by_key(
 
     largest = key_sizes.orderBy(F.desc("size"), key).limit(min(limit, HOT_KEYS)).select(key)
     hot = facts.join(F.broadcast(largest), key).select(key, F.struct(*names).alias("_hot"))
-    cold = facts.select(_route(key, F.lit(0)).alias("_route"), F.struct(*names).alias("_cold"))
-    salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(row_id))
+    cold = facts.select(F.xxhash64(key).alias("_route"), key, F.struct(*names).alias("_cold"))
+    route = F.when(F.isnull("_hot"), F.xxhash64(key)).otherwise(F.xxhash64(row_id))
     return (
         rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_route", _route(key, salt))
-        .join(cold, "_route", "left")
+        .withColumn("_route", route)
+        .join(cold, ["_route", key], "left")
         .withColumns({name: F.coalesce("_hot", "_cold")[name] for name in names})
         .drop("_route", "_hot", "_cold")
     )
-
-
-def _route(key: str, salt: Column) -> Column:
-    """Key and salt as one value; Spark would drop a constant salt column from the join keys."""
-    return F.struct(key, salt.cast("long").alias("salt"))

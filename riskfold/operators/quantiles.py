@@ -3,7 +3,7 @@
 Spark's own exact ``percentile`` gathers all distinct values of a column in one task. The exact
 quantiles here never move the values at all. A histogram shows which cell holds each wanted rank,
 and the next scan cuts only those cells finer, until the rank is a cell's minimum or maximum. Every
-scan narrows the search a thousandfold, and ties make it end sooner.
+scan narrows the search by orders of magnitude, and ties make it end sooner.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 # The first histogram is logarithmic, so that it needs no knowledge of the data. The logarithm of a
 # finite double is below 710, which bounds the number of bands and gives infinities their own.
 _BAND_SQL = "floor(sign(value) * least(log1p(abs(value)), 711) * 32)"
-_CELLS_PER_SPAN = 1024
+
+# A later scan shares this many cells among the ranges that are still searched.
+_CELLS_PER_SCAN = 2**21
+_MIN_CELLS_PER_SPAN = 256
 _SPANS = struct(span=INT, column_no=INT, band=LONG, low=DOUBLE, high=DOUBLE)
 
 # One task merges all sketches of a column, so no more than this many are made.
@@ -143,8 +146,9 @@ def order_statistics(
         whole = _Span(column_no, sorted(set(ranks_for(found[column_no].count))))
         spans += _narrow(whole, cells, found)
 
-    cell = F.expr(f"floor((value - low) / (high - low) * {_CELLS_PER_SPAN})")
     while spans:
+        parts = max(_CELLS_PER_SCAN // len(spans), _MIN_CELLS_PER_SPAN)
+        cell = F.expr(f"floor((value - low) / (high - low) * {parts})")
         bounds = [(no, s.column_no, s.band, s.low, s.high) for no, s in enumerate(spans)]
         inside = values.join(
             F.broadcast(small_table(rows.sparkSession, bounds, _SPANS)), ["column_no", "band"]

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfold.functions.decisions import in_segment
 from riskfold.models.saved import SavedModels
 from riskfold.operators.features import stack
+from riskfold.session import tuned
 from riskfold.sources.tables import read_table
 
 
 def train_rows(spark: SparkSession, sf_dir: str, segment: str | None = None) -> DataFrame:
     """The labelled company records, or those of one segment."""
-    return _of_segment(read_table(spark, sf_dir, "train_companies"), segment)
+    return _companies(spark, sf_dir, "train_companies", segment)
 
 
 def unlabelled_rows(spark: SparkSession, sf_dir: str, segment: str | None = None) -> DataFrame:
     """The company records that are to be scored, or those of one segment."""
-    return _of_segment(read_table(spark, sf_dir, "test_companies"), segment)
+    return _companies(spark, sf_dir, "test_companies", segment)
 
 
 def all_rows(spark: SparkSession, sf_dir: str, segment: str | None = None) -> DataFrame:
@@ -30,5 +31,6 @@ def saved_models(spark: SparkSession, sf_dir: str) -> SavedModels:
     return SavedModels(read_table(spark, sf_dir, "model_trees"))
 
 
-def _of_segment(companies: DataFrame, segment: str | None) -> DataFrame:
+def _companies(spark: SparkSession, sf_dir: str, table: str, segment: str | None) -> DataFrame:
+    companies = read_table(tuned(spark), sf_dir, table)
     return companies if segment is None else companies.where(in_segment(segment))

@@ -21,6 +21,7 @@ from riskfold.schema import (
 )
 from riskfold.sources.delimited import MISSING_SPELLINGS_SQL, SEMICOLON
 from riskfold.sources.storage import checkpoint
+from riskfold.sources.tables import spread
 
 TRAIN_ENDING = "_train.csv"
 TEST_ENDING = "_test.csv"
@@ -100,7 +101,7 @@ def _with_ordered_fields(lines: DataFrame) -> DataFrame:
         text -> if(text IN ('', {MISSING_SPELLINGS_SQL}), NULL, text))"""
     return (
         attach_by_key(
-            lines.where(_is_data_line()),
+            spread(lines.where(_is_data_line())),
             checkpoint(layouts),
             key="file_name",
             row_id="line_no",
