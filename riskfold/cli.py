@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": [], "type": _setting}
     for own in (train, both):
         own.add_argument("--set", dest="settings", metavar="NAME=VALUE", **repeated)
-    train.add_argument("--grid", metavar="NAME=[VALUES]", help="one run per combination", **repeated)
+    train.add_argument("--grid", metavar="NAME=[VALUES]", help="run each combination", **repeated)
     return parser
 
 

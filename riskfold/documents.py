@@ -52,5 +52,6 @@ def _parameters(value: Any) -> dict[str, Any]:
     if dataclasses.is_dataclass(value):
         return {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
     if isinstance(value, Estimator):
-        return {param.name: value.getOrDefault(param) for param in value.params if value.isSet(param)}
+        chosen = filter(value.isSet, value.params)
+        return {param.name: value.getOrDefault(param) for param in chosen}
     return {name: item for name, item in vars(value).items() if not name.startswith("_")}

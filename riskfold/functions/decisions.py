@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def by_segment(values: Mapping[str, Column]) -> Column:
     return chosen
 
 
+def names_by_segment(names: Mapping[str, Sequence[str]]) -> Column:
+    """The array of the names that belong to the row's ``segment``."""
+    return by_segment({segment: F.lit(list(own)) for segment, own in names.items()})
+
+
 def cutoff_by(key: str, cutoffs: Mapping[str, float], otherwise: float) -> Column:
     """The cutoff that ``cutoffs`` names for the value of column ``key``."""
     listed = [F.when(F.col(key) == value, cutoff) for value, cutoff in cutoffs.items()]

@@ -1,8 +1,8 @@
 """Boosted trees on log loss, with early stopping by patience.
 
-MLlib's ``GBTClassifier`` cannot wait out a plateau or continue a fitted model, and it scans the data
-once per level of every tree. So the boosting loop is written here, while MLlib still grows every
-tree. The inputs are binned once, and then each *step* adds several rounds to all models:
+MLlib's ``GBTClassifier`` cannot wait out a plateau or continue a fitted model, and it scans the
+data once per level of every tree. So the boosting loop is written here, while MLlib still grows
+every tree. The inputs are binned once, and then each *step* adds several rounds to all models:
 
 1. A model's Newton targets are handed to a ``RandomForestRegressor``, which grows the step's trees
    in the same scans. They differ in their rows and inputs but share their gradients, so a step is
@@ -31,8 +31,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import double_array_sql, double_sql, number_sql, numbers
-from riskfold.models.learning import FITTED, WATCHED, Fit, in_learning_layout, role_in
-from riskfold.models.trees import Node, Tree, TreeArrays, as_lists, as_matrix, margin_loss, probability
+from riskfold.models.learning import FITTED, WATCHED, Fit, derived_seed, in_learning_layout, role_in
+from riskfold.models.trees import (
+    Node,
+    Tree,
+    TreeArrays,
+    as_lists,
+    as_matrix,
+    margin_loss,
+    probability,
+)
 from riskfold.operators.quantiles import bin_edges
 from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
 from riskfold.session import map_jobs
@@ -241,7 +249,7 @@ class BoostedTrees:
             bootstrap=False,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=int(np.random.default_rng([model.fit.seed, len(model.trees)]).integers(2**31)),
+            seed=derived_seed(model.fit.seed, len(model.trees)),
         ).fit(targets)
         return _read_trees(printed, inputs, self.learning_rate, _MAX_MARGIN_CHANGE / rounds)
 
@@ -257,7 +265,7 @@ class _PrintedForest(RandomForestRegressor):
 
 
 def _read_trees(printed: str, inputs: Sequence[str], rate: float, limit: float) -> list[Tree]:
-    """Printed trees in the stored form, with leaf values shrunk by ``rate`` and held to ``limit``."""
+    """Printed trees in the stored form; leaf values are shrunk by ``rate``, within ``limit``."""
 
     def read_subtree(in_preorder: Iterator[re.Match], tree: Tree) -> Tree:
         feature, threshold, prediction = next(in_preorder).groups()

@@ -1,13 +1,14 @@
 """What validation needs from any way of fitting models.
 
-A learner gets *learning rows*, with the columns ``record_id``, ``label``, ``fit_weight``, ``kicked``
-and ``is_holdout`` beside the inputs, and several :class:`Fit` orders at once. That lets it prepare
-the rows a single time for all folds and seeds, though never from kicked or hold-out rows.
+A learner gets *learning rows*, with ``record_id``, ``label``, ``fit_weight``, ``kicked`` and
+``is_holdout`` beside the inputs, and several :class:`Fit` orders at once. That lets it prepare the
+rows a single time for all folds and seeds, though never from kicked or hold-out rows.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -61,6 +62,11 @@ class Learner(Protocol):
         """Yield each order with its model, as soon as that is finished."""
 
 
+def derived_seed(seed: int, number: int) -> int:
+    """One of many unrelated seeds that follow from ``seed``."""
+    return random.Random(f"{seed}/{number}").getrandbits(31)
+
+
 def role_in(fit: Fit) -> Column:
     """``WATCHED`` for the rows that stop the fit, ``FITTED`` for its other rows, or ``UNUSED``."""
     fitted = fit.learns_from & (F.col("fit_weight") > 0)

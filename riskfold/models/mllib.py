@@ -1,12 +1,14 @@
-"""Learners that fit one MLlib classifier per order: a forest, logistic regression, or any other."""
+"""Learners that fit MLlib classifiers: a forest, logistic regression, or any other."""
 
 from __future__ import annotations
 
+import math
 import pkgutil
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -20,52 +22,64 @@ from pyspark.sql import functions as F
 
 from riskfold.documents import from_document, import_path, to_document
 from riskfold.functions.numeric import number_sql, quoted
-from riskfold.models.learning import Fit, in_learning_layout
+from riskfold.models.learning import Fit, derived_seed, in_learning_layout
 from riskfold.operators.features import replace_infinite
 from riskfold.operators.preprocessing import MedianImputer, Preprocessing, Step, fit_steps
 from riskfold.schema import RECORD_ID
-from riskfold.session import PARALLEL_JOBS, map_jobs
+from riskfold.session import PARALLEL_JOBS, map_jobs, run_together
 from riskfold.sources.storage import read_json, write_json
 
 _L1_SHARES = {"l1": 1.0, "l2": 0.0}
+_ABOUT_FILE = "fit.json"
 
 
 @dataclass(frozen=True)
 class MLlibModel:
-    """A fitted classifier with the fitted ``treatment`` that makes its ``inputs`` finite."""
+    """The mean of fitted ``classifiers``, with the ``treatment`` that makes ``inputs`` finite."""
 
     inputs: Sequence[str]
     treatment: Preprocessing
-    classifier: ProbabilisticClassificationModel
+    classifiers: Sequence[ProbabilisticClassificationModel]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, and leave the input columns as they were."""
         packed = rows.withColumn("_row", F.struct("*"))
-        scored = self.classifier.transform(_with_features(packed, self.inputs, self.treatment))
-        probabilities = vector_to_array(F.col(self.classifier.getProbabilityCol()))
-        return scored.select("_row.*", probabilities.alias("probabilities"))
+        scored = _with_features(packed, self.inputs, self.treatment).select("_row", "features")
+        parts = [f"_part_{no}" for no in range(len(self.classifiers))]
+        for part, classifier in zip(parts, self.classifiers):
+            own = vector_to_array(F.col(classifier.getProbabilityCol())).alias(part)
+            scored = classifier.transform(scored).select(*scored.columns, own)
+        means = [
+            f"({' + '.join(f'{part}[{no}]' for part in parts)}) / {len(parts)}"
+            for no in range(self.classifiers[0].numClasses)
+        ]
+        return scored.selectExpr("_row.*", f"array({', '.join(means)}) AS probabilities")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the classifier in MLlib's format, and its treatment of the inputs beside it."""
-        self.classifier.save(posixpath.join(folder, "classifier"))
+        """Write the classifiers in MLlib's format, and the treatment of the inputs beside them."""
+        parts = {f"classifier-{no}": own for no, own in enumerate(self.classifiers)}
+        run_together(spark, *[partial(parts[n].save, posixpath.join(folder, n)) for n in parts])
         about = {
-            "classifier": import_path(type(self.classifier)),
             "inputs": self.inputs,
             "treatment": self.treatment,
+            "classifiers": {name: import_path(type(own)) for name, own in parts.items()},
         }
-        write_json(spark, to_document(about), posixpath.join(folder, "fit.json"))
+        write_json(spark, to_document(about), posixpath.join(folder, _ABOUT_FILE))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> MLlibModel:
         """Read what :meth:`save` wrote."""
-        about = from_document(read_json(spark, posixpath.join(folder, "fit.json")))
-        kind = pkgutil.resolve_name(about.pop("classifier"))
-        return cls(classifier=kind.load(posixpath.join(folder, "classifier")), **about)
+        about = from_document(read_json(spark, posixpath.join(folder, _ABOUT_FILE)))
+        loads = [
+            partial(pkgutil.resolve_name(kind).load, posixpath.join(folder, name))
+            for name, kind in about["classifiers"].items()
+        ]
+        return cls(about["inputs"], about["treatment"], run_together(spark, *loads))
 
 
 @dataclass(frozen=True, kw_only=True)
 class MLlibLearner(ABC):
-    """Fits ``parallel_fits`` classifiers at a time, none of which stops early.
+    """Fits ``parallel_fits`` models at a time, none of which stops early.
 
     MLlib takes only finite numbers. So infinite inputs become 0, the ``treatment`` steps are fitted
     on each order's own rows, and what is still missing after them becomes 0 as well.
@@ -75,58 +89,68 @@ class MLlibLearner(ABC):
     parallel_fits: int = PARALLEL_JOBS
 
     @abstractmethod
-    def classifier(self, examples: DataFrame, seed: int) -> Estimator:
-        """The estimator for ``examples``, which have ``features``, ``label`` and ``fit_weight``."""
+    def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
+        """What to fit on ``examples``, which have ``features``, ``label`` and ``fit_weight``."""
 
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
     ) -> Iterator[tuple[Fit, MLlibModel]]:
         """Fit all orders over one stored copy of the rows."""
+        spark = rows.sparkSession
         # Declaring the classes keeps the output's width when an order's rows lack one of them.
-        label = F.col("label").cast("double")
         declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
         stored = in_learning_layout(
             rows.where("fit_weight > 0").select(
                 RECORD_ID,
                 *map(quoted, inputs),
-                label.alias("label", metadata=declared),
+                F.col("label").cast("double").alias("label", metadata=declared),
                 "fit_weight",
                 F.array(*[fit.learns_from for fit in fits]).alias("_used"),
             )
         )
 
         def fit_one(slot: int) -> tuple[Fit, MLlibModel]:
-            own = stored.where(F.col("_used")[slot])
+            own = stored.where(f"_used[{slot}]")
             treatment = fit_steps(replace_infinite(own, 0.0, inputs), inputs, self.treatment)
-            examples = _with_features(own, inputs, treatment).select("features", "label", "fit_weight")
-            classifier = self.classifier(examples, fits[slot].seed).fit(examples)
-            return fits[slot], MLlibModel(tuple(inputs), treatment, classifier)
+            examples = _with_features(own, inputs, treatment)["features", "label", "fit_weight"]
+            estimators = self.estimators(examples, fits[slot].seed)
+            classifiers = map_jobs(spark, lambda estimator: estimator.fit(examples), estimators)
+            return fits[slot], MLlibModel(tuple(inputs), treatment, tuple(classifiers))
 
-        return map_jobs(rows.sparkSession, fit_one, range(len(fits)), self.parallel_fits)
+        return map_jobs(spark, fit_one, range(len(fits)), self.parallel_fits)
 
 
 @dataclass(frozen=True)
 class RandomForest(MLlibLearner):
-    """A random forest; it also takes more than two classes."""
+    """A random forest; it also takes more than two classes.
+
+    Executors wait between the levels of a deep forest, so up to ``parts`` equal shares of the trees
+    are grown at the same time.
+    """
 
     trees: int = 120
     max_depth: int = 15
     impurity: str = "gini"
     min_leaf_rows: int = 1
     max_bins: int = 32
-
-    def classifier(self, examples: DataFrame, seed: int) -> Estimator:
-        return RandomForestClassifier(
-            weightCol="fit_weight",
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            impurity=self.impurity,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            # Otherwise every task of every level is sent all the trees grown so far.
-            cacheNodeIds=True,
-            seed=seed,
-        )
+    parts: int = 4
+
+    def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
+        parts = math.gcd(self.trees, self.parts)
+        return [
+            RandomForestClassifier(
+                weightCol="fit_weight",
+                numTrees=self.trees // parts,
+                maxDepth=self.max_depth,
+                impurity=self.impurity,
+                minInstancesPerNode=self.min_leaf_rows,
+                maxBins=self.max_bins,
+                # Otherwise every task of every level is sent all the trees grown so far.
+                cacheNodeIds=True,
+                seed=derived_seed(seed, part),
+            )
+            for part in range(parts)
+        ]
 
 
 @dataclass(frozen=True)
@@ -146,10 +170,12 @@ class Logistic(MLlibLearner):
         if self.penalty not in _L1_SHARES:
             raise ValueError(f"The penalty is 'l1' or 'l2', not {self.penalty!r}.")
 
-    def classifier(self, examples: DataFrame, seed: int) -> Estimator:
+    def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
         # MLlib sets the penalty against the mean loss, not the sum.
         (total_weight,) = examples.agg(F.sum("fit_weight")).first()
-        return LogisticRegression(
+        if not total_weight:
+            raise ValueError("There are no rows to fit on.")
+        regression = LogisticRegression(
             weightCol="fit_weight",
             regParam=1 / (self.c * total_weight),
             elasticNetParam=_L1_SHARES[self.penalty],
@@ -157,18 +183,19 @@ class Logistic(MLlibLearner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
+        return [regression]
 
 
 @dataclass(frozen=True)
 class AnyClassifier(MLlibLearner):
-    """Any MLlib ``estimator`` that predicts probabilities; it gets the seed and weights it takes."""
+    """Any MLlib ``estimator`` of class probabilities; it gets the seed and weights it can take."""
 
     estimator: Estimator
 
-    def classifier(self, examples: DataFrame, seed: int) -> Estimator:
+    def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
         offered = {"seed": seed, "weightCol": "fit_weight"}
         taken = filter(self.estimator.hasParam, offered)
-        return self.estimator.copy({self.estimator.getParam(name): offered[name] for name in taken})
+        return [self.estimator.copy({self.estimator.getParam(n): offered[n] for n in taken})]
 
 
 def _with_features(rows: DataFrame, inputs: Sequence[str], treatment: Preprocessing) -> DataFrame:

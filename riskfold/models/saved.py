@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.decisions import by_segment, predict, segment_cutoff
+from riskfold.functions.decisions import by_segment, names_by_segment, predict, segment_cutoff
 from riskfold.functions.numeric import numbers
 from riskfold.models.shapley import ShapleyTables
 from riskfold.models.trees import TreeArrays, as_matrix, margin_loss, probability
@@ -84,7 +84,7 @@ class SavedModels:
 
     def input_names(self) -> Column:
         """The names of the inputs of the row's segment."""
-        return by_segment({name: F.lit(list(inputs)) for name, inputs in self.segment_inputs.items()})
+        return names_by_segment(self.segment_inputs)
 
     def input_values(self) -> Column:
         """The row's values of those inputs."""
@@ -120,7 +120,8 @@ class SavedModels:
 
         Each task sends on one sum per tree, not one loss per row and tree.
         """
-        arrays, models, tree_numbers = self._arrays, self._models_by(["segment"]), self._tree_numbers
+        arrays, tree_numbers = self._arrays, self._tree_numbers
+        models = self._models_by(["segment"])
 
         def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             losses, counts = defaultdict(float), defaultdict(int)

@@ -6,7 +6,8 @@ leaf then contributes its value times a product with one factor per input on its
 (1 or 0) if the input is known, and its ``share`` of the cover if it is left out. The Shapley value
 of input j in such a product is
 
-    (passes_j - share_j) * integral over t in [0, 1] of prod_{k != j} (share_k + t (passes_k - share_k))
+    (passes_j - share_j) * integral over t in [0, 1] of
+        the product over k != j of (share_k + t * (passes_k - share_k))
 
 which Gauss-Legendre quadrature gives exactly. It depends on a row only through the conditions that
 the row passes, so it is tabulated once per leaf and then merely looked up.

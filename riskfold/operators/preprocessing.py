@@ -162,16 +162,16 @@ class QuantileMap:
 
 def _interpolated(rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace values by their levels; a binary search finds the knot at or below each value."""
-    knot_columns = {name: f"_knot_{no}" for no, name in enumerate(grids)}
-    values = {f"{knot_columns[name]}_value": clipped(name, g[0], g[-1]) for name, g in grids.items()}
+    knots = {name: f"_knot_{no}" for no, name in enumerate(grids)}
+    values = {f"{knots[name]}_x": clipped(name, grid[0], grid[-1]) for name, grid in grids.items()}
     search = Bucketizer(
         splitsArray=[[*sorted(set(grid)), math.inf] for grid in grids.values()],
         inputCols=list(values),
-        outputCols=list(knot_columns.values()),
+        outputCols=list(knots.values()),
     )
-    levels = {name: _level(grids[name], knot, f"{knot}_value") for name, knot in knot_columns.items()}
+    levels = {name: _level(grids[name], knot, f"{knot}_x") for name, knot in knots.items()}
     located = search.transform(rows.withColumns(values))
-    return located.withColumns(levels).drop(*values, *knot_columns.values())
+    return located.withColumns(levels).drop(*values, *knots.values())
 
 
 def _level(grid: Sequence[float], knot_no: str, value: str) -> Column:

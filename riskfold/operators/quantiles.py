@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.numeric import double_array_sql, number_sql, numbers
+from riskfold.functions.numeric import double_array_sql, numbers
 from riskfold.schema import DOUBLE, INT, LONG, struct
 from riskfold.sources.tables import small_table
 

@@ -122,7 +122,8 @@ def with_holdout(train: DataFrame, share: float, seed: int, label: str = LABEL)
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes; is it really a label?")
     quotas = holdout_quotas([row.size for row in found], share)
     chosen = [
-        f"_place BETWEEN {row.start} AND {row.start + quota - 1}" for row, quota in zip(found, quotas)
+        f"_place BETWEEN {row.start} AND {row.start + quota - 1}"
+        for row, quota in zip(found, quotas)
     ]
     return placed.withColumn("is_holdout", F.expr(" OR ".join(chosen) or "false")).drop("_place")
 

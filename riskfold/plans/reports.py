@@ -92,10 +92,12 @@ def report_scored_runs(
     """
     spark = labels.sparkSession
     cutoffs = {run: SEGMENT_CUTOFFS[segment] for run, segment in segments.items()}
-    held_out = holdout_scores.where(F.col("run_name").isin(*segments)).withColumnRenamed(LABEL, "label")
-    counts = confusion_counts(held_out, ["run_name"], cutoff_by("run_name", cutoffs, DEFAULT_CUTOFF))
+    cutoff = cutoff_by("run_name", cutoffs, DEFAULT_CUTOFF)
+    held_out = holdout_scores.where(F.col("run_name").isin(*segments))
+    counts = confusion_counts(held_out.withColumnRenamed(LABEL, "label"), ["run_name"], cutoff)
 
-    means = average_repeats(oof_scores.where(F.col("segment").isin(*segments.values())), ["segment"])
+    out_of_fold = oof_scores.where(F.col("segment").isin(*segments.values()))
+    means = average_repeats(out_of_fold, ["segment"])
     by_run, by_segment = run_together(
         spark,
         lambda: {row.run_name: row.asDict() for row in decision_metrics(counts).collect()},

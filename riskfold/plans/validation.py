@@ -165,7 +165,7 @@ class CrossValidation:
         )
 
     def model_metrics(self) -> DataFrame:
-        """Per ``seed`` and ``fold``: whether it was ``reused``, its ``heldout_rows`` and ``metric``."""
+        """Per seed and fold: whether it was ``reused``, its ``heldout_rows`` and ``metric``."""
         models = [
             (no, seed, fold["fold"], (seed, fold["fold"]) in self.reused, fold["heldout_rows"])
             for no, seed in enumerate(self.seeds, start=1)

@@ -75,7 +75,8 @@ FROM {with_mean_score(_FOLDED, "record_id", ["segment", "fold"])}
 
 STAGED_LOG_LOSS_SQL = f"""
 WITH stages AS (
-    SELECT *, sum(leaf_value) OVER (PARTITION BY row_key, repeat_no, fold ORDER BY tree_no) AS margin
+    SELECT *,
+        sum(leaf_value) OVER (PARTITION BY row_key, repeat_no, fold ORDER BY tree_no) AS margin
     FROM {leaves_reached(TRAIN, "record_id")}
 )
 SELECT segment, repeat_no, fold, tree_no,

@@ -100,7 +100,7 @@ def brier_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def custom_config() -> RunConfig:
-    """One model for all companies, with the parts above. An MLlib estimator needs a live session."""
+    """One model for all companies, of the parts above. An MLlib estimator needs a live session."""
     return RunConfig(
         name="custom",
         features=Features(generators=(with_missing_flags, with_derived_features, with_stability)),

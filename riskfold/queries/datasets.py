@@ -42,7 +42,7 @@ def split_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_dataset_fin(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the model inputs of the companies with statements as comma files, and read them back."""
+    """Write the model inputs of the companies with statements as comma files; read them back."""
     folder = new_folder(spark, "dataset")
     train = with_model_inputs(train_rows(spark, sf_dir, FIN), FIN_INPUTS)
     test = with_model_inputs(unlabelled_rows(spark, sf_dir, FIN), FIN_INPUTS)
@@ -51,7 +51,7 @@ def export_dataset_fin(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_heldout_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the rounded inputs that each fold and seed holds out of the companies with statements."""
+    """For the companies with statements, write the rounded inputs that each model holds out."""
     validation = Validation()
     train = with_model_inputs(with_group_key(train_rows(spark, sf_dir, FIN)), FIN_INPUTS)
     folded = fold_rows(train, FIN_INPUTS, validation.splitter)

@@ -42,8 +42,8 @@ def derived_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replace_infinite_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The derived features with 0 for each infinity, and how many a record had ``replaced``."""
-    counted = derived_features(spark, sf_dir).withColumn("replaced", count_infinite(DERIVED_FEATURES))
-    return replace_infinite(counted, 0.0)
+    derived = derived_features(spark, sf_dir)
+    return replace_infinite(derived.withColumn("replaced", count_infinite(DERIVED_FEATURES)), 0.0)
 
 
 def select_renamed_features(spark: SparkSession, sf_dir: str) -> DataFrame:

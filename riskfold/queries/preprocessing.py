@@ -158,7 +158,10 @@ def _stored(spark: SparkSession, fitted: Preprocessing) -> Preprocessing:
     return Preprocessing.load(spark, path)
 
 
-def _imputed(columns: Sequence[str], rows: str = f"(FROM {COMPANIES} WHERE segment = 'fin')") -> str:
+_WITH_STATEMENTS = f"(FROM {COMPANIES} WHERE segment = 'fin')"
+
+
+def _imputed(columns: Sequence[str], rows: str = _WITH_STATEMENTS) -> str:
     """One row per record and ``feature``, with its value ``x`` or else the train median."""
     return f"""(
         SELECT test_flg, record_id, feature, raw IS NULL AS gap,

@@ -41,7 +41,7 @@ def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stratified_folds_by_outcome(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five shuffled folds with equal shares of each finer outcome, the unknown one included."""
-    rows = train_rows(spark, sf_dir).join(read_table(spark, sf_dir, "row_settings"), RECORD_ID, "left")
+    rows = train_rows(spark, sf_dir).join(_settings(spark, sf_dir), RECORD_ID, "left")
     strata = rows.select(RECORD_ID, F.coalesce(OUTCOME, F.lit(UNKNOWN_OUTCOME)).alias("stratum"))
     return StratifiedFolds(stratum="stratum").assign(strata)
 
@@ -56,7 +56,11 @@ def fold_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per segment and fold: what is held out, what is kicked, and what is left to fit on."""
     rows = with_group_key(train_rows(spark, sf_dir)).withColumn("segment", segment())
     folded = GroupFolds(within=["segment"]).assign(rows)
-    return count_folds(with_settings(folded, read_table(spark, sf_dir, "row_settings")), ["segment"])
+    return count_folds(with_settings(folded, _settings(spark, sf_dir)), ["segment"])
+
+
+def _settings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "row_settings")
 
 
 def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:

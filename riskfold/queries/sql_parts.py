@@ -168,7 +168,7 @@ def leaves_reached(rows: str, row_key: str, by: Sequence[str] = ("segment",)) ->
 
 
 def with_mean_score(rows: str, row_key: str, by: Sequence[str] = ("segment",)) -> str:
-    """Rows with the number of ``models`` that agree with them in ``by``, and their mean ``score``."""
+    """Rows with the number of ``models`` that agree with them in ``by``, and their mean score."""
     return f"""(
         WITH judged AS MATERIALIZED (FROM {rows}), by_model AS (
             SELECT row_key, 1 / (1 + exp(-sum(leaf_value))) AS score

@@ -11,11 +11,13 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfold.session import map_jobs
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setting_lock = threading.RLock()
@@ -51,6 +53,16 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return written.select(*rows.columns) if partition_by else written
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several new tables at the same time, each under its name in ``folder``."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], posixpath.join(folder, name))
+
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, map_jobs(spark, write, tables)))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table whose readers can prune columns and push filters."""
     return write_table(rows, new_folder(rows.sparkSession, purpose))

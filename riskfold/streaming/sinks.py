@@ -74,7 +74,8 @@ class KeyedTable:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current row of every key."""
         versions = _read_rows(spark, self.folder, StructType([*schema, StructField(_BATCH, LONG)]))
-        latest = [F.max_by(name, _BATCH).alias(name) for name in schema.names if name not in self.key]
+        values = [name for name in schema.names if name not in self.key]
+        latest = [F.max_by(name, _BATCH).alias(name) for name in values]
         return versions.groupBy(*self.key).agg(*latest).select(*schema.names)
 
 

@@ -10,7 +10,8 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tests.portfolio import Record
+from riskfold.schema import NUMERIC_ATTRIBUTES
+from tests.portfolio import INF, Record
 
 
 def records(result: DataFrame) -> list[Record]:
@@ -37,7 +38,8 @@ def assert_same_rows(
 
 def _same(found: Any, wanted: Any, tolerance: float) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
-        return len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(found, wanted))
+        pairs = zip(found, wanted)
+        return len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in pairs)
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-12, abs_tol=tolerance)
     return found == wanted
@@ -55,7 +57,7 @@ def segment_of(company: Mapping[str, Any]) -> str:
 
 def with_ratios(company: Mapping[str, Any]) -> Record:
     """The company with the ratios that models read."""
-    x = {name: np.float64(value) + 0 for name, value in company.items() if name[:3] in ("ar_", "ab_")}
+    x = {name: np.float64(company[name]) + 0 for name in NUMERIC_ATTRIBUTES}
     assets = x["ab_own_capital"] + x["ab_borrowed_capital"]
     debts = x["ab_long_term_liabilities"] + x["ab_other_borrowings"] + x["ab_short_term_borrowing"]
     with np.errstate(all="ignore"):
@@ -95,7 +97,7 @@ def greedy_folds(sizes: Iterable[int], folds: int) -> list[int]:
 
 
 def margin(trees: Iterable[list], row: Record, known: Iterable[str] | None = None) -> float:
-    """The row's margin; a split on an input that is not ``known`` averages its children by cover."""
+    """The row's margin; a split on an input outside ``known`` averages its children by cover."""
 
     def below(nodes: list[Record], node: Record) -> float:
         if node["feature"] is None:
@@ -130,4 +132,4 @@ def shapley_values(trees: Sequence[list], row: Record, inputs: Sequence[str]) ->
 
 def as_explained(row: Record, inputs: Sequence[str]) -> Record:
     """The inputs as explanations see them: infinities as 0 and NaN as None."""
-    return {name: 0.0 if row[name] in (math.inf, -math.inf) else present(row[name]) for name in inputs}
+    return {name: 0.0 if row[name] in (INF, -INF) else present(row[name]) for name in inputs}

@@ -61,7 +61,8 @@ def test_lines_go_to_train_test_or_quarantine(spark, lines, tmp_path, large_tabl
     ]
     assert test.select("record_id", "ar_revenue").collect() == [(8, None)]
     rejected = {line: status for line, status in STATUS_OF_LINE.items() if status != "ok"}
-    assert dict(quarantine.select("line_text", "reason").collect()) == {**rejected, "1;1": "no_header"}
+    rejected["1;1"] = "no_header"
+    assert dict(quarantine.select("line_text", "reason").collect()) == rejected
 
 
 def test_headers_are_compared_exactly(lines):

@@ -31,9 +31,8 @@ def rows(spark):
 
 def test_dropping_keeps_the_last_record_and_tells_minus_one_from_missing(rows):
     kept = keep_last(rows, PROFILE)
-    assert {row.record_id: row.default_12m for row in kept.collect()} == {
-        2: 1, 3: 0, 4: 0, 5: 0, 6: 0, 8: 0
-    }
+    labels = {row.record_id: row.default_12m for row in kept.collect()}
+    assert labels == {2: 1, 3: 0, 4: 0, 5: 0, 6: 0, 8: 0}
     assert sorted(keep_last(kept, PROFILE).collect()) == sorted(kept.collect())
 
 
@@ -51,7 +50,7 @@ def test_estimated_company_counts_are_near_the_exact_ones(spark, portfolio):
     profiles = defaultdict(list)
     for flag, table in enumerate([portfolio.train, portfolio.test]):
         for row in table:
-            values = [-1 if present(row[name]) is None else row[name] for name in NUMERIC_ATTRIBUTES]
+            values = [-1 if present(x) is None else x for x in map(row.get, NUMERIC_ATTRIBUTES)]
             profiles[flag, segment_of(row)].append((*values, row["ul_staff_range"]))
     found = approx_company_counts(spark, portfolio.folder).collect()
     assert len(found) == len(profiles)

@@ -76,7 +76,8 @@ def test_a_score_has_to_exceed_the_cutoff(spark):
 
 def test_selection_uses_new_names_and_lists_them_when_one_is_absent(spark):
     rows = frame(spark, [(1, True, NAN)], "id int, flag boolean, old double")
-    assert select_features(rows, ["a.b", "flag"], {"old": "a.b"}, ["id"]).collect() == [(1, None, 1.0)]
+    selected = select_features(rows, ["a.b", "flag"], {"old": "a.b"}, keep=["id"])
+    assert selected.collect() == [(1, None, 1.0)]
     with pytest.raises(KeyError, match=r"\['old'\].*\['id', 'flag', 'new'\]"):
         select_features(rows, ["old"], {"old": "new"})
 

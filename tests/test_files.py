@@ -35,7 +35,8 @@ def test_written_files_read_back_to_the_same_values(spark, tmp_path, multiline):
 def test_columns_are_found_by_the_header_and_an_absent_one_is_named(spark, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text("x;extra;id\nN/A;a;1\n2.5;b;2\n")
-    assert read_delimited(spark, str(path), struct(id=LONG, **doubles("x"))).collect() == [(1, None), (2, 2.5)]
+    found = read_delimited(spark, str(path), struct(id=LONG, **doubles("x")))
+    assert found.collect() == [(1, None), (2, 2.5)]
     with pytest.raises(ValueError, match=r"lacks the columns \['y'\]"):
         read_delimited(spark, str(path), struct(**doubles("xy")))
 
@@ -55,10 +56,12 @@ def test_scores_become_a_file_per_segment_and_a_merged_one(spark, tmp_path):
 
 
 def test_each_segment_and_heldout_set_can_be_read_on_its_own(spark, tmp_path):
-    rows = frame(spark, [(1, 0.0, 1, 1), (2, NAN, 2, 0)], "record_id long, ar_revenue double, fold int, default_12m int")
+    schema = "record_id long, ar_revenue double, fold int, default_12m int"
+    rows = frame(spark, [(1, 0.0, 1, 1), (2, NAN, 2, 0)], schema)
     write_segments(rows, rows.drop("default_12m"), str(tmp_path / "segments"))
     write_heldout_sets(rows, ["ar_revenue"], [5, 15], str(tmp_path / "sets"))
-    assert spark.read.parquet(f"{tmp_path}/segments/segment=fin/test_flg=0").collect() == [(1, 0.0, 1, 1)]
+    labelled = spark.read.parquet(f"{tmp_path}/segments/segment=fin/test_flg=0")
+    assert labelled.collect() == [(1, 0.0, 1, 1)]
     assert spark.read.parquet(f"{tmp_path}/sets/seed=15/fold=1").collect() == [(1, 0.0)]
 
 

@@ -7,7 +7,13 @@ import pytest
 
 from riskfold.operators.classification import confusion_counts, decision_metrics, sweep_cutoffs
 from riskfold.operators.fold_scores import decide_from_scores
-from riskfold.operators.metrics import approximate_roc_auc, log_loss, rank_by_auc, roc_auc, roc_points
+from riskfold.operators.metrics import (
+    approximate_roc_auc,
+    log_loss,
+    rank_by_auc,
+    roc_auc,
+    roc_points,
+)
 from riskfold.plans.reports import cross_validation_report
 from riskfold.queries.fold_metrics import approx_pooled_auc
 from riskfold.schema import FOLD_SCORES
@@ -69,7 +75,7 @@ def test_the_roc_curve_never_falls_and_ends_at_exactly_one(runs, scored):
     points = roc_points(scored, ["run"]).orderBy("threshold", ascending=False).collect()
     for name in ("smooth", "tied", "crowded"):
         rows, curve = with_score(runs[name]), [point for point in points if point.run == name]
-        assert [point.threshold for point in curve] == sorted({row[0] for row in rows}, reverse=True)
+        assert [point.threshold for point in reversed(curve)] == sorted({row[0] for row in rows})
         for rate, label in (("tpr", 1), ("fpr", 0)):
             flagged = [sum(w for s, y, w in rows if y == label and s >= p.threshold) for p in curve]
             rates = [point[rate] for point in curve]
@@ -80,8 +86,8 @@ def test_the_roc_curve_never_falls_and_ends_at_exactly_one(runs, scored):
 
 def test_log_loss_stays_finite_for_a_certain_mistake(spark):
     rows = frame(spark, [("a", 0.0, 1, 1.0), ("a", 0.5, 0, 3.0), ("b", 0.5, 0, 0.0)], SCORED)
-    expected = [("a", 4.0, pytest.approx((15 * math.log(10) + 3 * math.log(2)) / 4)), ("b", 0.0, None)]
-    assert sorted(log_loss(rows, ["run"]).collect()) == expected
+    mean = pytest.approx((15 * math.log(10) + 3 * math.log(2)) / 4)
+    assert sorted(log_loss(rows, ["run"]).collect()) == [("a", 4.0, mean), ("b", 0.0, None)]
 
 
 def test_equal_runs_share_a_rank_and_a_lone_class_has_none(spark):
@@ -119,8 +125,9 @@ def test_the_report_rescores_the_mean_of_the_repeats_and_the_mask(spark, runs):
         for no, (score, label, weight) in enumerate(runs["smooth"])
         for repeat in (1, 2)
     ]
-    schema = "record_id long, repeat_no int, fold int, score double, label int, weight double, in_mask boolean"
-    report = cross_validation_report(frame(spark, rows, schema))
+    place = "record_id long, repeat_no int, fold int"
+    outcome = "score double, label int, weight double, in_mask boolean"
+    report = cross_validation_report(frame(spark, rows, f"{place}, {outcome}"))
 
     def auc(rows):
         return pytest.approx(pairwise_auc(*zip(*rows)), abs=1e-5)

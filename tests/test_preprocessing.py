@@ -74,7 +74,9 @@ def test_every_column_is_treated_by_its_role(spark, portfolio, companies, train)
     filled = {name: imputed(companies, name, train) for name in (*roles.continuous, *roles.skewed)}
     expected = table(
         companies,
-        staff_one_hot=[[float(row["ul_staff_range"] == c) for c in categories] for row in companies],
+        staff_one_hot=[
+            [float(row["ul_staff_range"] == text) for text in categories] for row in companies
+        ],
         **{name: scaled(filled[name], train) for name in roles.continuous},
         **{name: scaled(normalized(filled[name], train), train) for name in roles.skewed},
         ul_founders_cnt=[present(row["ul_founders_cnt"]) for row in companies],
@@ -87,7 +89,9 @@ def test_sketched_levels_rise_with_the_value_and_stay_near_its_rank(spark, portf
     found = records(queries.approx_quantile_levels(spark, portfolio.folder))
     found.sort(key=lambda row: (row["test_flg"], row["record_id"]))
     for name in queries.SKEWED_AMOUNTS:
-        pairs = [(present(row[name]), levels[name]) for row, levels in zip(companies, found, strict=True)]
+        pairs = [
+            (present(row[name]), levels[name]) for row, levels in zip(companies, found, strict=True)
+        ]
         assert all((value is None) == (level is None) for value, level in pairs)
         known = sorted(
             row[name] for row in companies if not row["test_flg"] and present(row[name]) is not None
@@ -101,10 +105,12 @@ def test_sketched_levels_rise_with_the_value_and_stay_near_its_rank(spark, portf
 
 
 def test_sketched_quartiles_count_infinite_ratios_as_zero(spark, portfolio, companies):
-    found = {row.feature: row for row in queries.approx_scaler_parameters(spark, portfolio.folder).collect()}
+    estimates = queries.approx_scaler_parameters(spark, portfolio.folder).collect()
+    found = {row.feature: row for row in estimates}
+    labelled = [with_ratios(row) for row in companies if not row["test_flg"]]
     assert len(found) == 66
     for name in ("r_1_a", "ogrn_age"):
-        values = np.array([with_ratios(row)[name] for row in companies if not row["test_flg"]], float)
+        values = np.array([row[name] for row in labelled], dtype=float)
         ordered = np.sort(np.where(np.isinf(values), 0, values)[~np.isnan(values)])
         assert found[name].present == len(ordered)
         for level, estimate in zip((0.25, 0.5, 0.75), found[name][2:]):

@@ -41,7 +41,8 @@ def test_exact_quantiles_equal_those_of_numpy(rows, columns):
     assert found.pop("empty") == [None] * 13
     for name, values in columns.items():
         expected = np.nanquantile(values, [float(level) for level in levels])
-        assert found[name] == pytest.approx(expected, rel=1e-15 if name == "crowded" else 1e-9, abs=0)
+        error = 1e-15 if name == "crowded" else 1e-9
+        assert found[name] == pytest.approx(expected, rel=error, abs=0)
 
 
 def test_infinities_take_their_place_in_the_order(spark):

@@ -1,6 +1,7 @@
 """Whole training runs with small models: their folders, restarts, reuse and the command line."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,8 @@ def settings(spark, portfolio, tmp_path_factory):
 @pytest.fixture(scope="module")
 def final_submission(settings):
     path = f"{settings['work_dir']}/final"
-    main(["train-both", path, *[f"--set={name}={v}" for name, v in (settings | SMALL_BOOSTING).items()]])
+    options = [f"--set={name}={value}" for name, value in (settings | SMALL_BOOSTING).items()]
+    main(["train-both", path, *options])
     return path
 
 
@@ -53,27 +55,32 @@ def test_both_segments_together_decide_on_every_test_company(spark, portfolio, f
     assert {row.predict for row in submitted} == {0, 1}
 
 
-def test_the_report_and_files_of_a_run_agree_with_its_predictions(spark, portfolio, settings, fin_run):
+def test_a_run_keeps_its_configuration_with_the_overrides(spark, settings, fin_run):
+    kept = load_config(spark, str(fin_run / "config.json"))
+    assert kept == BOOST_FIN.override(settings | SMALL_BOOSTING)
+
+
+def test_the_report_and_the_submission_agree_with_the_predictions(spark, fin_run):
     predictions = spark.read.parquet(str(fin_run / "predictions"))
+    labelled, unlabelled = (predictions.where(f"test_flg = {flag}") for flag in (0, 1))
     report = json.loads((fin_run / "report.json").read_text())
-    labelled = [row for row in portfolio.train if segment_of(row) == "fin"]
+    held_out = sum(report["holdout"][cell] for cell in ("tp", "fp", "tn", "fn"))
+    auc = auc_of(records(labelled))
 
-    assert load_config(spark, str(fin_run / "config.json")) == BOOST_FIN.override(settings | SMALL_BOOSTING)
     assert (report["run_name"], report["seed"]) == ("boost_fin", 45657)
-    assert sum(report["holdout"][cell] for cell in ("tp", "fp", "tn", "fn")) == -(-len(labelled) // 5)
-    auc = auc_of(records(predictions))
+    assert held_out == math.ceil(labelled.count() / 5)
     assert report["cross_validation"]["train_score"] == pytest.approx(auc, abs=1e-5) and auc > 0.75
-    assert_same_rows(
-        read_submission(spark, str(fin_run / "submission")),
-        records(predictions.where("test_flg = 1").selectExpr("record_id AS id", "int(score > 0.05) AS predict")),
-    )
-    assert_same_rows(
-        read_data_files(spark, str(fin_run), FIN_INPUTS).where("test_flg = 0").select("record_id", "r_1_a", "target"),
-        [
-            {"record_id": row["record_id"], "r_1_a": expected.present(row["r_1_a"]), "target": row["default_12m"]}
-            for row in map(expected.with_ratios, labelled)
-        ],
-    )
+    decided = unlabelled.selectExpr("record_id AS id", "int(score > 0.05) AS predict")
+    assert_same_rows(read_submission(spark, str(fin_run / "submission")), records(decided))
+
+
+def test_the_data_files_hold_the_unrounded_inputs_and_the_target(spark, portfolio, fin_run):
+    written = read_data_files(spark, str(fin_run), FIN_INPUTS).where("test_flg = 0")
+    assert sorted(written.select("record_id", "r_1_a", "target").collect()) == [
+        (row["record_id"], expected.present(row["r_1_a"]), row["default_12m"])
+        for row in map(expected.with_ratios, portfolio.train)
+        if segment_of(row) == "fin"
+    ]
 
 
 def test_a_saved_run_scores_companies_as_it_did_while_training(spark, settings, fin_run, tmp_path):
@@ -122,7 +129,8 @@ def test_a_stopped_run_is_finished_without_fitting_its_folds_again(
     run = training.resume(spark, str(folder))
     assert set((folder / "models").rglob("*")) == models
     assert run.report["cross_validation"]["masked"]["train_score"] > 0.7
-    assert read_submission(spark, str(folder / "submission")).count() == run.report["submission"]["records"]
+    submitted = read_submission(spark, str(folder / "submission"))
+    assert submitted.count() == run.report["submission"]["records"]
 
 
 def test_an_absent_feature_fails_the_run_with_the_available_columns(spark, settings, tmp_path):

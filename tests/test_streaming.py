@@ -61,7 +61,8 @@ def test_an_interrupted_stream_of_scores_equals_the_batch(spark, tmp_path):
     streamed = stream_with_a_crash(
         spark, tmp_path, "test_scores", rows, decide_from_scores, ["id", "segment"]
     )
-    assert_same_rows(streamed, records(decide_from_scores(frame(spark, rows, TABLES["test_scores"]))))
+    batch = decide_from_scores(frame(spark, rows, TABLES["test_scores"]))
+    assert_same_rows(streamed, records(batch))
 
 
 def test_streamed_explanations_are_the_exact_shapley_values(spark, portfolio):

@@ -16,7 +16,9 @@ from tests.expected import assert_same_rows, records
 LEARNER = BoostedTrees(learning_rate=0.3, max_rounds=10, max_depth=3, min_leaf_rows=20)
 TWO_FOLDS = Validation(splitter=GroupFolds(2), repeats=2)
 
-validate = partial(cross_validate, inputs=NO_FIN_INPUTS, learner=LEARNER, validation=TWO_FOLDS, seed=5)
+validate = partial(
+    cross_validate, inputs=NO_FIN_INPUTS, learner=LEARNER, validation=TWO_FOLDS, seed=5
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +46,8 @@ def test_labels_of_heldout_and_kicked_rows_never_reach_a_model(train, uninterrup
     folds = uninterrupted.folded.selectExpr("record_id", "fold = 1 AS held_out")
     flipped = F.expr("if(held_out OR kicked, 1 - default_12m, default_12m)")
     other = validate(train.join(folds, "record_id").withColumn("default_12m", flipped))
-    found, wanted = (run.out_of_fold().where("fold = 1").drop("label") for run in (other, uninterrupted))
-    assert_same_rows(found, records(wanted))
+    found, wanted = (run.out_of_fold().where("fold = 1") for run in (other, uninterrupted))
+    assert_same_rows(found.drop("label"), records(wanted.drop("label")))
 
 
 def test_a_restart_reuses_whole_models_and_refits_half_written_ones(
