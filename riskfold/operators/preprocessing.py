@@ -163,9 +163,12 @@ class QuantileMap:
 def _interpolated(rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace values by their levels; a binary search finds the knot at or below each value."""
     knots = {name: f"_knot_{no}" for no, name in enumerate(grids)}
-    values = {f"{knots[name]}_x": clipped(name, grid[0], grid[-1]) for name, grid in grids.items()}
+    # The search tells -0.0 from 0.0, so both sides have zero added, which leaves only the latter.
+    values = {
+        f"{knots[name]}_x": clipped(name, grid[0], grid[-1]) + 0.0 for name, grid in grids.items()
+    }
     search = Bucketizer(
-        splitsArray=[[*sorted(set(grid)), math.inf] for grid in grids.values()],
+        splitsArray=[[*sorted({knot + 0.0 for knot in grid}), math.inf] for grid in grids.values()],
         inputCols=list(values),
         outputCols=list(knots.values()),
     )

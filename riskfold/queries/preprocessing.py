@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,12 +82,13 @@ def fit_scaler_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def robust_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balance sheets, centred on the train median and divided by its interquartile range."""
-    return _transformed(spark, sf_dir, FIN, BALANCE_SHEET, [MedianImputer(), RobustScaler()])
+    return _transformed(spark, sf_dir, BALANCE_SHEET, [MedianImputer(), RobustScaler()])
 
 
 def impute_with_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five ages with the train median in their gaps, and a flag wherever there was a gap."""
-    return _transformed(spark, sf_dir, None, AGES, [MedianImputer(add_indicator=True)])
+    imputation = replace(MedianImputer().fit(train_rows(spark, sf_dir), AGES), flagged=AGES)
+    return imputation.transform(all_rows(spark, sf_dir).select(*RECORD_KEY, *AGES))
 
 
 def quantile_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,13 +102,13 @@ def quantile_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quantile_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skewed amounts, mapped to a normal shape through their train quantiles."""
-    return _transformed(spark, sf_dir, FIN, SKEWED_AMOUNTS, [MedianImputer(), QuantileNormalizer()])
+    return _transformed(spark, sf_dir, SKEWED_AMOUNTS, [MedianImputer(), QuantileNormalizer()])
 
 
 def approx_quantile_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skewed amounts on a scale from 0 to 1, by train quantiles sketched in a single scan."""
     sketched = QuantileNormalizer(points=201, normal=False, rank_error=0.005)
-    return _transformed(spark, sf_dir, FIN, SKEWED_AMOUNTS, [sketched])
+    return _transformed(spark, sf_dir, SKEWED_AMOUNTS, [sketched])
 
 
 def approx_scaler_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,15 +142,11 @@ def column_group_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _transformed(
-    spark: SparkSession,
-    sf_dir: str,
-    segment: str | None,
-    columns: Sequence[str],
-    steps: Sequence[Step],
+    spark: SparkSession, sf_dir: str, columns: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
-    fitted = fit_steps(train_rows(spark, sf_dir, segment), columns, steps)
-    rows = all_rows(spark, sf_dir, segment).selectExpr(*RECORD_KEY, *columns)
-    return fitted.transform(rows)
+    """``columns`` of the companies with statements, after steps fitted on those in train."""
+    fitted = fit_steps(train_rows(spark, sf_dir, FIN), columns, steps)
+    return fitted.transform(all_rows(spark, sf_dir, FIN).selectExpr(*RECORD_KEY, *columns))
 
 
 def _stored(spark: SparkSession, fitted: Preprocessing) -> Preprocessing:

@@ -11,6 +11,7 @@ from riskfold.operators.preprocessing import (
     OneHotEncoder,
     Preprocessing,
     Preprocessor,
+    QuantileMap,
     QuantileNormalizer,
 )
 from riskfold.queries import preprocessing as queries
@@ -118,6 +119,12 @@ def test_sketched_quartiles_count_infinite_ratios_as_zero(spark, portfolio, comp
             assert bisect_right(ordered, estimate) >= (level - 0.001) * len(ordered) - 1
 
 
+def test_both_signs_of_zero_get_the_level_of_zero(spark):
+    grids = {"inner": [-1.0, -0.0, -0.0, 0.0, 2.0], "lowest": [0.0, 0.0, 1.0]}
+    rows = frame(spark, [(-0.0, -0.0), (0.0, 0.0)], "inner double, lowest double")
+    assert QuantileMap(grids, normal=False).transform(rows).collect() == [(0.5, 0.0)] * 2
+
+
 def test_stored_steps_handle_constant_empty_and_unseen_values(spark, tmp_path):
     schema = "kind string, flat double, empty double, same double, blank double"
     train = frame(spark, [("> 500", 2.0, None, 5.0, NAN), (">500", NAN, NAN, 5.0, None)], schema)
