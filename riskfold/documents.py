@@ -1,8 +1,8 @@
 """Configurations and fitted parameters as JSON documents.
 
-An object is written as ``{"type": "package.Class", "params": {...}}`` and a plain function as
-``{"type": "package.function"}``. Reading a document imports what it names, so a document is as
-trusted as code.
+An object is written as ``{"type": "package.Class", "params": {...}}``. A function is written the
+same way, with ``params`` only for keyword arguments that are bound to it. Reading a document
+imports what it names, so a document is as trusted as code.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import dataclasses
 import inspect
 import pkgutil
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -26,6 +27,8 @@ def to_document(value: Any) -> Any:
         return value
     if inspect.isfunction(value):
         return {"type": import_path(value)}
+    if isinstance(value, partial) and not value.args:
+        return {"type": import_path(value.func), "params": to_document(value.keywords)}
     return {"type": import_path(type(value)), "params": to_document(_parameters(value))}
 
 
@@ -38,9 +41,10 @@ def from_document(document: Any) -> Any:
     if not (isinstance(document.get("type"), str) and document.keys() <= {"type", "params"}):
         return {key: from_document(item) for key, item in document.items()}
     named = pkgutil.resolve_name(document["type"])
-    if inspect.isclass(named) or document.get("params"):
-        return named(**from_document(document.get("params") or {}))
-    return named
+    params = from_document(document.get("params") or {})
+    if inspect.isclass(named):
+        return named(**params)
+    return partial(named, **params) if params else named
 
 
 def import_path(named: Any) -> str:

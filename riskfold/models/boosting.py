@@ -58,7 +58,6 @@ _MIN_CURVATURE = 1e-6
 _FIRST_STEP_ROUNDS = 10
 _MAX_MARGIN_CHANGE = 2.0
 _STEPS_PER_CHECKPOINT = 8
-_PARALLEL_FITS = 16
 
 _MODEL_FILE = "trees.json"
 _LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
@@ -165,6 +164,9 @@ class BoostedTrees:
     Trees grow level by level, as deep as both ``max_depth`` and ``max_leaves`` allow. Each sees the
     ``row_share`` of the rows, and each split the ``feature_share`` of the inputs. Fitting ends when
     ``patience`` rounds in a row bring no new lowest loss on the watched rows.
+
+    MLlib caches a working copy of the rows for each of the ``parallel_fits`` models that grow at a
+    time, so choose fewer where a single fit already fills the cluster.
     """
 
     learning_rate: float = 0.05
@@ -177,6 +179,7 @@ class BoostedTrees:
     patience: int = 100
     max_bins: int = 32
     rounds_per_step: int = 20
+    parallel_fits: int = 16
 
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
@@ -193,7 +196,7 @@ class BoostedTrees:
         try:
             while active:
                 grow = partial(self._grow, state, inputs)
-                grown = list(map_jobs(rows.sparkSession, grow, active, _PARALLEL_FITS))
+                grown = list(map_jobs(rows.sparkSession, grow, active, self.parallel_fits))
                 if previous is not state:
                     previous.unpersist()
                 step = {m.slot: TreeArrays.of(trees, inputs) for m, trees in zip(active, grown)}

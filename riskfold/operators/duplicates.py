@@ -60,9 +60,8 @@ def number_groups(
     :func:`with_group_key` is enough and costs no shuffle.
     """
     groups = rows.groupBy(_sort_key(rows, profile).alias("profile")).agg(F.count("*").alias("size"))
-    numbered = with_position(groups, ["profile"], name).withColumn(
-        GROUP_KEY, fingerprint(F.col("profile"))
-    )
+    keyed = groups.withColumn(GROUP_KEY, fingerprint(F.col("profile")))
+    numbered = with_position(keyed, ["profile"], name, drop=["profile"])
     return attach_by_key(
         with_group_key(rows, profile),
         numbered.select(GROUP_KEY, name),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The most rows that are ever broadcast here. They are narrow, so this is a few tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.riskfold.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
-HOT_KEYS = 20_000
 
 
 def attach_by_key(
@@ -16,19 +15,20 @@ def attach_by_key(
 ) -> DataFrame:
     """Left-join ``facts``, which has one row per ``key`` and is already stored, to ``rows``.
 
-    Few facts are broadcast. Otherwise only the facts of the largest keys are, and their rows are
-    scattered by ``row_id`` while all other rows meet their facts in a shuffle join. A key outside
-    the n largest holds at most 1/n of the rows, so no task is overloaded.
+    Up to n facts are broadcast. Beyond that, only the facts of the keys that hold over 1/n of the
+    rows are, of which there are fewer than n. Their rows are scattered by ``row_id``, while all
+    other rows meet their facts in a shuffle join, so no task is overloaded.
 
     ``key_sizes`` has the columns ``key`` and ``size``. It is computed only in the second case.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    names = [name for name in facts.columns if name != key]
     if facts.count() <= limit:
         return rows.join(F.broadcast(facts), key, "left")
 
-    largest = key_sizes.orderBy(F.desc("size"), key).limit(min(limit, HOT_KEYS)).select(key)
-    hot = facts.join(F.broadcast(largest), key).select(key, F.struct(*names).alias("_hot"))
+    names = [name for name in facts.columns if name != key]
+    (total,) = key_sizes.agg(F.sum("size")).first()
+    dominant = key_sizes.where(F.col("size") > total // limit).select(key)
+    hot = facts.join(F.broadcast(dominant), key).select(key, F.struct(*names).alias("_hot"))
     cold = facts.select(F.xxhash64(key).alias("_route"), key, F.struct(*names).alias("_cold"))
     route = F.when(F.isnull("_hot"), F.xxhash64(key)).otherwise(F.xxhash64(row_id))
     return (

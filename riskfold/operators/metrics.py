@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import number
+from riskfold.operators.joins import attach_by_key
 from riskfold.operators.ordering import SLICE, sliced, sum_before, with_running_totals
 from riskfold.sources.storage import checkpoint
 
@@ -68,21 +69,25 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float =
         Column.__and__,
         [F.col(side) > tolerance * F.sum(side).over(group) for side in ("positive", "negative")],
     )
-    cell = F.expr(f"floor((score - low) / (high - low) * {_SCORE_CELLS})")
+    # A cell is named by its group, the start of the range that was cut, and its place in that.
+    cell = F.expr(f"struct(_group, low, floor((score - low) / (high - low) * {_SCORE_CELLS}))")
     grouped = _present(scored).select(_as_group(by), "score", "label", "weight")
-    rows = checkpoint(grouped).withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
-    place = ["_group", "span", "cell"]
+    rows = checkpoint(grouped).withColumns(
+        {"_row": F.monotonically_increasing_id(), "low": F.lit(0.0), "high": F.lit(1.0)}
+    )
     settled = []
     while True:
-        rows = rows.withColumns({"span": F.col("low"), "cell": cell}).drop("low", "high")
-        cells = rows.groupBy(*place).agg(
+        rows = rows.withColumn("_cell", cell).drop("low", "high")
+        cells = rows.groupBy("_group", "_cell").agg(
             *_tallies(), F.min("score").alias("low"), F.max("score").alias("high")
         )
         cells = checkpoint(cells.withColumn("crowded", crowded.eqNullSafe(True)))
         settled.append(cells.where("NOT crowded"))
-        if cells.where("crowded").isEmpty():
+        unsettled = cells.where("crowded").selectExpr("_cell", "low", "high", "records AS size")
+        if unsettled.isEmpty():
             break
-        rows = rows.join(cells.where("crowded").select(*place, "low", "high"), place)
+        ranges = attach_by_key(rows, unsettled.drop("size"), "_cell", "_row", key_sizes=unsettled)
+        rows = ranges.where("low IS NOT NULL")
 
     parts = reduce(DataFrame.union, settled).selectExpr(
         "_group.*", "low", *_TALLIES, "positive * negative / 2 AS won"

@@ -30,11 +30,17 @@ def sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows 0, 1, 2 and so on along ``order``, in which no two rows may tie."""
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows 0, 1, 2 and so on along ``order``, in which no two rows may tie.
+
+    The result is stored, without the columns in ``drop``, which served only to sort.
+    """
     ranked = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .drop(*drop)
         .withColumn(name, F.monotonically_increasing_id())
     )
     slice_no = F.shiftright(name, _SERIAL_BITS).cast("int")

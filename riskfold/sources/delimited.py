@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from riskfold.functions.numeric import quoted
 from riskfold.schema import SUBMISSION
+from riskfold.sources.storage import is_file
 
 SEMICOLON = ";"
 COMMA = ","
@@ -46,7 +47,9 @@ def read_delimited(
     absent = [name for name in schema.names if name not in header.names]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; its header has {header.names}.")
-    texts = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, header)
+    # Several files must all have that header. A single one may also have unnamed columns.
+    reader = spark.read.options(**options, enforceSchema=is_file(spark, path), mode="FAILFAST")
+    texts = reader.csv(path, header)
     return texts.selectExpr(*map(_typed_sql, schema.fields))
 
 

@@ -90,6 +90,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files and folders in ``folder``, ascending; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], Any]) -> None:
     """Have ``write`` produce the new ``path`` completely or not at all.
 

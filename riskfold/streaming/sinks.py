@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from riskfold.schema import LONG
-from riskfold.sources.storage import exists
-from riskfold.sources.tables import small_table
+from riskfold.sources.storage import exists, names_in, publish
+from riskfold.sources.tables import read_parquet, small_table
 
 # Repeats are recognised however late they come, so state never expires and has to live off the
 # heap. These settings apply to a stream unless the session has chosen otherwise.
@@ -46,7 +46,7 @@ class AppendTable:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all committed batches."""
-        return _read_rows(spark, self.folder, schema)
+        return _read_rows(spark, _rows_path(self.folder), schema)
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,14 @@ class KeyedTable:
     A batch writes only the keys that it changed, stamped with its number, and readers take each
     key's latest row. So an upsert costs as much as its changes, not as the table, and a batch that
     is replayed after a stop merely writes the same rows under the same stamp.
+
+    Every ``compact_every`` batches the current rows start a new generation, so that reading does
+    not slow down with the stream's age. Only the last generation is read; older ones may expire.
     """
 
     folder: str
     key: Sequence[str]
+    compact_every: int = 100
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or with an interval such as "1 minute" keep going."""
@@ -68,12 +72,17 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch_no: int) -> None:
         """Make ``changed`` the current rows of their keys."""
-        stamped = changed.withColumn(_BATCH, F.lit(batch_no).cast("long"))
-        stamped.write.mode("append").parquet(_rows_path(self.folder))
+        spark = changed.sparkSession
+        generation = _rows_path(self.folder, f"{batch_no // self.compact_every:09}")
+        if batch_no >= self.compact_every and not exists(spark, generation):
+            current = _stamped(self.read(spark, changed.schema), batch_no - 1)
+            publish(spark, generation, current.write.parquet)
+        _stamped(changed, batch_no).write.mode("append").parquet(generation)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current row of every key."""
-        versions = _read_rows(spark, self.folder, StructType([*schema, StructField(_BATCH, LONG)]))
+        last = _rows_path(self.folder, *names_in(spark, _rows_path(self.folder))[-1:])
+        versions = _read_rows(spark, last, StructType([*schema, StructField(_BATCH, LONG)]))
         values = [name for name in schema.names if name not in self.key]
         latest = [F.max_by(name, _BATCH).alias(name) for name in values]
         return versions.groupBy(*self.key).agg(*latest).select(*schema.names)
@@ -85,14 +94,18 @@ def catch_up(stream: DataFrame, table: AppendTable | KeyedTable) -> DataFrame:
     return table.read(stream.sparkSession, stream.schema)
 
 
-def _rows_path(folder: str) -> str:
-    return posixpath.join(folder, "rows")
+def _rows_path(folder: str, *below: str) -> str:
+    return posixpath.join(folder, "rows", *below)
 
 
-def _read_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    if not exists(spark, _rows_path(folder)):
+def _read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(_rows_path(folder))
+    return read_parquet(spark, path, schema)
+
+
+def _stamped(rows: DataFrame, batch_no: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_no).cast("long"))
 
 
 def _start(

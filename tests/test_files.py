@@ -34,13 +34,20 @@ def test_written_files_read_back_to_the_same_values(spark, tmp_path, multiline):
 
 def test_columns_are_found_by_the_header_and_an_absent_one_is_named(spark, tmp_path):
     path = tmp_path / "rows.csv"
-    path.write_text("x;extra;id\nN/A;a;1\n2.5;b;2\n")
+    path.write_text(";x;extra;id\n0;N/A;a;1\n1;2.5;b;2\n")
     found = read_delimited(spark, str(path), struct(id=LONG, **doubles("x")))
     assert found.collect() == [(1, None), (2, 2.5)]
     with pytest.raises(ValueError, match=r"lacks the columns \['y'\]"):
         read_delimited(spark, str(path), struct(**doubles("xy")))
 
 
+def test_files_whose_headers_differ_are_not_read_as_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x;y\n1;2\n")
+    (tmp_path / "b.csv").write_text("y;x\n2;1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delimited(spark, str(tmp_path), struct(**doubles("xy"))).collect()
+
+
 def test_merged_submissions_ascend_by_number_and_lose_no_row(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;predict\n100;1\n9;\n9;\n")
     (tmp_path / "b.csv").write_text("id;predict\n20;0\n100;1\n-3;0\n")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskfold.models import boosting
 from riskfold.models.boosting import BoostedModel, BoostedTrees
 from riskfold.models.learning import Fit
 from riskfold.models.mllib import MLlibModel, RandomForest
@@ -51,6 +52,19 @@ def test_recorded_losses_and_covers_are_those_of_the_stored_trees(rows, boosted)
         assert len(leaves) <= IMPATIENT.max_leaves and min(leaves) >= IMPATIENT.min_leaf_rows
 
 
+def test_losing_all_cached_blocks_midway_changes_no_model(spark, rows, boosted, monkeypatch):
+    sum_by_leaf = boosting._sum_by_leaf
+
+    def after_a_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return sum_by_leaf(*arguments)
+
+    monkeypatch.setattr(boosting, "_sum_by_leaf", after_a_loss)
+    again = fit_against_holdout(rows, INPUTS, IMPATIENT)
+    assert again.eval_losses == pytest.approx(boosted.eval_losses, rel=1e-12)
+
+
 def test_single_round_steps_are_newton_boosting_on_weights_gaps_and_infinities(spark):
     weight_of_defaults = {NAN: 3.0, 1.0: 0.25, INF: 1.0}
     examples = [(x, y, w if y else 1.0) for x, w in weight_of_defaults.items() for y in (0, 1)] * 10

@@ -65,6 +65,18 @@ def test_an_interrupted_stream_of_scores_equals_the_batch(spark, tmp_path):
     assert_same_rows(streamed, records(batch))
 
 
+def test_a_keyed_table_needs_only_its_last_generation(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["id"], compact_every=2)
+    batches = {0: [(1, "old"), (2, "old"), (3, "old")], 1: [(2, "new")], 2: [(3, None)]}
+    for batch_no in (0, 1, 2, 2):
+        changed = frame(spark, batches[batch_no], "id int, state string")
+        table.upsert(changed, batch_no)
+    for part in min((tmp_path / "rows").iterdir()).iterdir():
+        part.unlink()
+    current = table.read(spark, changed.schema)
+    assert sorted(current.collect()) == [(1, "old"), (2, "new"), (3, None)]
+
+
 def test_streamed_explanations_are_the_exact_shapley_values(spark, portfolio):
     found = stream_explain_applications(spark, portfolio.folder)
     wanted = []
