@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import number
@@ -51,13 +51,16 @@ def count_folds(folded: DataFrame, by: Sequence[str] = (), label: str = LABEL) -
         F.expr("count_if(NOT kicked) AS fit_rows"),
         F.expr("sum(if(kicked, 0D, fit_weight)) AS fit_weight"),
     )
-    folds = Window.partitionBy(*by).orderBy("fold")
-
-    def of_other_folds(name: str) -> Column:
-        before = F.sum(name).over(folds.rowsBetween(Window.unboundedPreceding, -1))
-        after = F.sum(name).over(folds.rowsBetween(1, Window.unboundedFollowing))
-        return F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))
-
-    return own.withColumns(
-        {name: of_other_folds(name) for name in ("kicked_rows", "fit_rows", "fit_weight")}
+    folds = F.sort_array(F.collect_list(F.struct(*own.drop(*by).columns)))
+    others = "filter(folds, other -> other.fold != fold)"
+    of_other_folds = {
+        name: F.expr(f"aggregate({others}.{name}, {zero}, (total, one) -> total + one)")
+        for name, zero in {"kicked_rows": "0L", "fit_rows": "0L", "fit_weight": "0D"}.items()
+    }
+    return (
+        own.groupBy(*by)
+        .agg(folds.alias("folds"))
+        .select("*", F.inline("folds"))
+        .withColumns(of_other_folds)
+        .drop("folds")
     )

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.documents import to_document
 from riskfold.functions.decisions import DEFAULT_CUTOFF
 from riskfold.functions.hashing import uniform_draw
 from riskfold.functions.numeric import quoted
@@ -177,8 +178,12 @@ class CrossValidation:
 
     def report(self, positive_class: int = 1) -> dict[str, Any]:
         """The metric per fold and pooled, for all rows and the mask, and the folds' row counts."""
-        metrics = cross_validation_report(self.out_of_fold(positive_class), self.metric)
-        return {**metrics, "seeds": list(self.seeds), "fold_counts": list(self.fold_counts)}
+        return {
+            "metric": to_document(self.metric),
+            **cross_validation_report(self.out_of_fold(positive_class), self.metric),
+            "seeds": list(self.seeds),
+            "fold_counts": list(self.fold_counts),
+        }
 
 
 def cross_validate(
