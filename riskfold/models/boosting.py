@@ -43,7 +43,7 @@ from riskfold.models.trees import (
 )
 from riskfold.operators.quantiles import bin_edges
 from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
-from riskfold.session import map_jobs
+from riskfold.session import map_jobs, run_together
 from riskfold.sources.storage import checkpoint, read_json, write_json
 from riskfold.sources.tables import small_table
 
@@ -56,8 +56,9 @@ _MIN_CURVATURE = 1e-6
 
 # Gradients change fastest at the start, so the first step is short.
 _FIRST_STEP_ROUNDS = 10
+
+# A Newton step overshoots where defaults are rare, so no step moves a margin by more than this.
 _MAX_MARGIN_CHANGE = 2.0
-_STEPS_PER_CHECKPOINT = 8
 
 _MODEL_FILE = "trees.json"
 _LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
@@ -81,11 +82,11 @@ class BoostedModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``: that of paying, then that of defaulting."""
         arrays = tuple(TreeArrays.of(self.trees, self.inputs))
-        shared, width = rows.sparkSession.sparkContext.broadcast(arrays), len(self.inputs)
+        shared = rows.sparkSession.sparkContext.broadcast(arrays)
 
         @F.arrow_udf("array<double>")
         def probabilities(values: pa.Array) -> pa.Array:
-            scores = probability(TreeArrays(*shared.value).margins(as_matrix(values, width)))
+            scores = probability(TreeArrays(*shared.value).margins(as_matrix(values)))
             return as_lists(np.column_stack([1 - scores, scores]))
 
         return rows.withColumn("probabilities", probabilities(numbers(self.inputs)))
@@ -187,35 +188,28 @@ class BoostedTrees:
         """Boost all models side by side over one cached copy of the binned rows."""
         if classes != 2:
             raise ValueError("Boosted trees are binary; use a forest for more than two classes.")
-        edges = self._edges(rows, inputs)
+        spark, edges = rows.sparkSession, self._edges(rows, inputs)
         state = _binned(rows, edges, fits)
         active = _start(state, fits)
         priors = F.expr(double_array_sql(model.prior for model in active))
-        state = previous = state.withColumn("margins", priors).persist()
-        steps = 0
+        state = state.withColumn("margins", priors).persist()
         try:
             while active:
                 grow = partial(self._grow, state, inputs)
-                grown = list(map_jobs(rows.sparkSession, grow, active, self.parallel_fits))
-                if previous is not state:
-                    previous.unpersist()
-                step = {m.slot: TreeArrays.of(trees, inputs) for m, trees in zip(active, grown)}
-                leaf_sums = _sum_by_leaf(state, step, len(inputs), len(fits))
-                for model, trees in zip(active, grown):
+                grown = list(zip(active, map_jobs(spark, grow, active, self.parallel_fits)))
+                step = {model.slot: TreeArrays.of(trees, inputs) for model, trees in grown}
+                leaf_sums, moved = run_together(
+                    spark, partial(_sum_by_leaf, state, step), partial(_move_margins, state, step)
+                )
+                state.unpersist()
+                state = moved.persist()
+                for model, trees in grown:
                     model.record(trees, leaf_sums[model.slot])
                     if not self._rounds_due(model):
-                        del step[model.slot]
                         yield model.fit, model.finish(edges)
-
-                active = [model for model in active if model.slot in step]
-                steps += 1
-                moved = state.withColumn("margins", _moved_margins(step, len(inputs), len(fits)))
-                if active and steps % _STEPS_PER_CHECKPOINT == 0:
-                    moved = checkpoint(moved)
-                previous, state = state, moved.persist()
+                active = list(filter(self._rounds_due, active))
         finally:
             state.unpersist()
-            previous.unpersist()
 
     def _edges(self, rows: DataFrame, inputs: Sequence[str]) -> _Edges:
         """The upper edges of each input's bins, the first of which holds its missing values."""
@@ -330,16 +324,14 @@ def _repeatable_sum(term: str) -> Column:
     return F.expr(f"double(sum(CAST({term} AS DECIMAL(38, 15))))")
 
 
-def _sum_by_leaf(
-    state: DataFrame, step: Mapping[int, TreeArrays], width: int, slots: int
-) -> dict[int, np.ndarray]:
+def _sum_by_leaf(state: DataFrame, step: Mapping[int, TreeArrays]) -> dict[int, np.ndarray]:
     """For each model of a step, the ``_LEAF_SUMS`` over the rows in each of its new leaves."""
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {slot: np.zeros((len(_LEAF_SUMS), len(trees.value))) for slot, trees in step.items()}
         for batch in batches:
-            bins = as_matrix(batch["bins"], width)
-            roles, margins = (as_matrix(batch[name], slots).T for name in ("roles", "margins"))
+            bins = as_matrix(batch["bins"])
+            roles, margins = (as_matrix(batch[name]).T for name in ("roles", "margins"))
             labels, weights = (batch[name].to_numpy() for name in ("label", "fit_weight"))
             for slot, trees in step.items():
                 fitted, watched = 1.0 * (roles[slot] == FITTED), weights * (roles[slot] == WATCHED)
@@ -369,17 +361,17 @@ def _sum_by_leaf(
     }
 
 
-def _moved_margins(step: Mapping[int, TreeArrays], width: int, slots: int) -> Column:
-    """The rows' ``margins`` after the trees of a step."""
+def _move_margins(state: DataFrame, step: Mapping[int, TreeArrays]) -> DataFrame:
+    """The rows after the trees of a step, stored so that a lost executor replays no earlier one."""
 
     @F.arrow_udf("array<double>")
     def moved(bins: pa.Array, margins: pa.Array) -> pa.Array:
-        values, result = as_matrix(bins, width), as_matrix(margins, slots).copy()
+        values, result = as_matrix(bins), as_matrix(margins).copy()
         for slot, trees in step.items():
             result[:, slot] += trees.margins(values)
         return as_lists(result)
 
-    return moved("bins", "margins")
+    return checkpoint(state.withColumn("margins", moved("bins", "margins")))
 
 
 def _fill_covers_and_gains(

@@ -30,6 +30,11 @@ MAX_TREES = 100_000
 _STAGE_SUMS = struct(segment=STRING, repeat_no=INT, fold=INT, tree_no=INT, loss=DOUBLE, rows=LONG)
 
 
+def by_model(rows: DataFrame, by: Sequence[str] = MODEL_KEY) -> DataFrame:
+    """Sort within each task, without a shuffle, so that a batch holds the rows of one model."""
+    return rows.sortWithinPartitions(*by)
+
+
 class SavedModels:
     """The models of a table with ``segment``, ``repeat_no``, ``fold``, ``tree_no`` and ``nodes``.
 
@@ -186,7 +191,7 @@ def _split_by_key(keys: pa.Array, values: pa.Array) -> Iterator[tuple[str, np.nd
         rows = np.flatnonzero(codes == code)
         lists = values.take(rows)
         if lists[0].is_valid:
-            yield key, rows, as_matrix(lists, len(lists[0]))
+            yield key, rows, as_matrix(lists)
 
 
 def _stage_losses(trees: TreeArrays, values: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -42,7 +42,7 @@ class ShapleyTables:
         self._trees = trees
         self._leaves_by_tree: list[list[_Leaf]] = []
         self.base_value = 0.0
-        points, weights = np.polynomial.legendre.leggauss(max(trees.depths, default=0) // 2 + 1)
+        points, weights = np.polynomial.legendre.leggauss(MAX_PATH_INPUTS // 2)
         for root in trees.roots:
             leaves = []
             for node, path in self._paths(int(root), {}):
@@ -70,12 +70,11 @@ class ShapleyTables:
         return result.T
 
     def _paths(self, node: int, path: _Path) -> Iterator[tuple[int, _Path]]:
-        children = self._trees.children[node].tolist()
-        if children[0] == node:
+        feature = int(self._trees.feature[node])
+        if feature < 0:
             yield node, path
             return
-        feature = int(self._trees.feature[node])
-        for side, child in enumerate(children):
+        for side, child in enumerate(self._trees.children[node].tolist()):
             yield from self._paths(child, path | {feature: (*path.get(feature, ()), (node, side))})
 
     def _share(self, splits: tuple[tuple[int, int], ...]) -> float:
@@ -83,9 +82,7 @@ class ShapleyTables:
         return math.prod(cover[children[node, side]] / cover[node] for node, side in splits)
 
     def _sides(self, node: int, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which rows go left at ``node``, and which go right. NaN fails every comparison."""
-        value, threshold = columns[self._trees.feature[node]], self._trees.threshold[node]
-        left = ~(value > threshold) if self._trees.missing_left[node] else value <= threshold
+        left = self._trees.goes_left(node, columns)
         return left, ~left
 
 

@@ -22,10 +22,9 @@ Tree = list[Node]
 
 
 class TreeArrays(NamedTuple):
-    """The nodes of several trees. A leaf is its own child, so a walk simply stays there."""
+    """The nodes of several trees, one after the other. A leaf has -1 as ``feature``."""
 
     roots: np.ndarray
-    depths: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     missing_left: np.ndarray
@@ -45,51 +44,44 @@ class TreeArrays(NamedTuple):
         def filled(name: str, blank: Any) -> np.ndarray:
             return nodes.field(name).fill_null(blank).to_numpy(zero_copy_only=False)
 
-        roots = np.cumsum(sizes) - sizes
+        roots = np.cumsum(sizes, dtype=np.int32) - sizes
         sides = np.column_stack([filled("left_child", -1), filled("right_child", -1)])
-        own = np.arange(len(nodes))[:, None]
-        children = np.where(sides < 0, own, sides + np.repeat(roots, sizes)[:, None])
-        feature = pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(0)
         return cls(
             roots=roots,
-            depths=_heights(children)[roots],
-            feature=feature.to_numpy().astype(np.intp),
+            feature=pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(-1).to_numpy(),
             threshold=filled("threshold", 0.0),
             missing_left=filled("missing_left", False),
-            children=children,
+            children=np.where(sides < 0, sides, sides + np.repeat(roots, sizes)[:, None]),
             cover=filled("cover", 0),
             value=filled("leaf_value", 0.0),
         )
 
+    def goes_left(self, node: int, columns: np.ndarray) -> np.ndarray:
+        """Which rows a split sends left, given their values by input. NaN fails all comparisons."""
+        value, threshold = columns[self.feature[node]], self.threshold[node]
+        return ~(value > threshold) if self.missing_left[node] else value <= threshold
+
     def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the leaf that every row of ``values`` reaches."""
-        # NaN fails the comparison and goes right; splits that send it left read it as -inf.
-        readings = np.hstack([values, np.where(np.isnan(values), -np.inf, values)])
-        column = self.feature + values.shape[1] * self.missing_left
-        row_starts = np.arange(len(values)) * readings.shape[1]
-        right_then_left = self.children[:, ::-1].ravel()
-        for root, depth in zip(self.roots, self.depths):
-            node = np.full(len(values), root)
-            for _ in range(depth):
-                left = readings.take(row_starts + column.take(node)) <= self.threshold.take(node)
-                node = right_then_left.take(node + node + left)
-            yield node
+        columns = np.ascontiguousarray(values.T, dtype=float)
+        position = np.min_scalar_type(np.diff([*self.roots, len(self.value)]).max()).type
+
+        # Testing all rows at every split, and choosing between narrow integers by bit operations,
+        # is faster in numpy than following each row's own path.
+        def reached(node: int, root: int) -> np.ndarray | np.integer:
+            left, right = self.children[node].tolist()
+            if left < 0:
+                return position(node - root)
+            otherwise = reached(right, root)
+            return otherwise ^ self.goes_left(node, columns) * (reached(left, root) ^ otherwise)
+
+        return (np.full(len(values), root) + reached(root, root) for root in self.roots.tolist())
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The margin of every row of ``values``."""
         return sum((self.value[leaf] for leaf in self.leaves(values)), np.zeros(len(values)))
 
 
-def _heights(children: np.ndarray) -> np.ndarray:
-    """For each node, the most splits between it and a leaf."""
-    is_split = children[:, 0] != np.arange(len(children))
-    heights, above_leaf = np.zeros(len(children), dtype=int), is_split
-    while above_leaf.any():
-        heights += above_leaf
-        above_leaf = is_split & above_leaf[children].any(axis=1)
-    return heights
-
-
 def probability(margins: np.ndarray) -> np.ndarray:
     """The default probability that belongs to each margin."""
     with np.errstate(over="ignore"):
@@ -102,9 +94,9 @@ def margin_loss(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
 
 
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix, with NaN for null."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

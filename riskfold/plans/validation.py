@@ -202,7 +202,8 @@ def cross_validate(
 
     ``train`` has ``record_id``, the label, the inputs, what the splitter needs, and optionally the
     columns of :func:`~riskfold.operators.settings.with_settings`. With a ``models_folder``, each
-    model is saved as soon as it is fitted, and one that is there already is loaded instead.
+    model is saved as soon as it is fitted, and one that is there already is loaded instead,
+    provided that the learner, the inputs and the records' folds and labels are still the same.
     """
     spark = train.sparkSession
     folded = materialize(fold_rows(train, inputs, validation.splitter, label), "folds")
@@ -215,14 +216,16 @@ def cross_validate(
         for model_seed in seeds
         for count in counts
     ]
-    store = ModelStore(spark, models_folder, learner, inputs) if models_folder else None
+
+    store = ModelStore(spark, models_folder) if models_folder else None
+    if store:
+        (checksum,) = folded.selectExpr(f"bit_xor(xxhash64({RECORD_ID}, fold, label))").first()
+        store.require_recipe({"learner": learner, "inputs": inputs, "folds": checksum})
     saved = [fit for fit in orders if store and store.has(fit.seed, fit.fold)]
     unsaved = [fit for fit in orders if fit not in saved]
 
-    if test is None:
-        records = folded.withColumn(TEST_FLAG, F.lit(0))
-    else:
-        records = stack(folded, round_inputs(test.select(RECORD_ID, *map(quoted, inputs)), inputs))
+    unlabelled = folded.limit(0) if test is None else round_inputs(test, inputs)
+    records = stack(folded, unlabelled.select(RECORD_ID, *map(quoted, inputs)))
     scores_folder = new_folder(spark, "fold-scores")
 
     def use(fitted: tuple[Fit, Model | None]) -> DataFrame:
@@ -232,12 +235,7 @@ def cross_validate(
             model = store.load(fit.seed, fit.fold)
         elif store:
             store.save(fit.seed, fit.fold, model)
-        scored = model.transform(records.where(f"{TEST_FLAG} = 1 OR fold = {fit.fold}")).selectExpr(
-            *_RECORD_COLUMNS,
-            f"{seeds.index(fit.seed) + 1} AS repeat_no",
-            f"{fit.fold} AS fold",
-            *[f"probabilities[{no}] AS pred_cl{no}" for no in range(classes)],
-        )
+        scored = _fold_scores(records, model, seeds.index(fit.seed) + 1, fit.fold, classes)
         return write_table(scored, posixpath.join(scores_folder, f"{fit.seed}-{fit.fold}"))
 
     models = chain(
@@ -245,8 +243,18 @@ def cross_validate(
         learner.fit_all(folded, inputs, unsaved, classes) if unsaved else [],
     )
     written = list(map_jobs(spark, use, models))
-    reader = spark.read.schema(written[0].schema).option("recursiveFileLookup", True)
+    scores = spark.read.schema(written[0].schema).parquet(scores_folder, recursiveFileLookup=True)
     reused = frozenset((fit.seed, fit.fold) for fit in saved)
-    return CrossValidation(
-        folded, reader.parquet(scores_folder), counts, seeds, reused, validation.metric
+    return CrossValidation(folded, scores, counts, seeds, reused, validation.metric)
+
+
+def _fold_scores(
+    records: DataFrame, model: Model, repeat_no: int, fold: int, classes: int
+) -> DataFrame:
+    """One model's class probabilities for the fold that it held out and for all test records."""
+    return model.transform(records.where(f"{TEST_FLAG} = 1 OR fold = {fold}")).selectExpr(
+        *_RECORD_COLUMNS,
+        f"{repeat_no} AS repeat_no",
+        f"{fold} AS fold",
+        *[f"probabilities[{no}] AS pred_cl{no}" for no in range(classes)],
     )

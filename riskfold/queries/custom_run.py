@@ -19,9 +19,8 @@ from riskfold.operators.preprocessing import Imputation, Preprocessor
 from riskfold.plans.config import Features, RunConfig
 from riskfold.plans.training import train
 from riskfold.plans.validation import Validation
-from riskfold.queries.training import standard_dataset
+from riskfold.queries.populations import on_standard_tables
 from riskfold.schema import AGES, STAFF_RANGE, STAFF_RANGES
-from riskfold.sources.storage import new_folder
 
 
 def with_stability(companies: DataFrame) -> DataFrame:
@@ -120,5 +119,4 @@ def custom_config() -> RunConfig:
 
 def configured_train_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The score and decision of every train and test record from a run of :func:`custom_config`."""
-    places = {"work_dir": new_folder(spark, "runs"), "dataset": standard_dataset(sf_dir)}
-    return train(spark, custom_config(), places).predictions
+    return train(spark, on_standard_tables(spark, sf_dir, custom_config())).predictions

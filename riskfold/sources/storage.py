@@ -12,6 +12,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +145,11 @@ def write_json(spark: SparkSession, document: Any, path: str, indent: int | None
         stream.close()
 
 
+def keep_json(spark: SparkSession, document: Any, path: str) -> None:
+    """Write ``document`` completely or not at all, unless an earlier attempt has written it."""
+    write_once(spark, path, partial(write_json, spark, document))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -67,10 +67,14 @@ def profile(draw: random.Random) -> Record:
     return found | {name: draw.choice([None, NAN]) for name in gaps}
 
 
+def is_young(company: Mapping[str, Any]) -> bool:
+    """Whether the company is known to have registered less than 30 months ago."""
+    return company["ogrn_age"] is not None and company["ogrn_age"] < 30
+
+
 def defaults(draw: random.Random, company: Mapping[str, Any]) -> int:
     """Young companies default often and others seldom; the best possible ROC AUC is about 0.84."""
-    age = company["ogrn_age"]
-    return int(draw.random() < (0.4 if age is not None and age < 30 else 0.02))
+    return int(draw.random() < (0.4 if is_young(company) else 0.02))
 
 
 def tree(draw: random.Random, inputs: Sequence[str], depth: int) -> list[Record]:

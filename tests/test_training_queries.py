@@ -5,11 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from riskfold.queries import training
+from riskfold.queries import saved_runs, training
 from riskfold.queries.custom_run import configured_train_run
 from riskfold.queries.streams import stream_score_fitted_model
 from riskfold.schema import ATTRIBUTES
 from tests.expected import auc_of, pairwise_auc, present, records, segment_of
+from tests.portfolio import is_young
 
 pytestmark = pytest.mark.slow
 
@@ -112,5 +113,18 @@ def test_a_reloaded_forest_tells_young_applicants_from_old_ones(spark, portfolio
     found = records(stream_score_fitted_model(spark, portfolio.folder))
     forms = by_id(portfolio.applications, "fin", key="application_id")
     assert sorted(row["application_id"] for row in found) == sorted(forms)
-    young = [(forms[row["application_id"]]["ogrn_age"] or 0) < 30 for row in found]
+    young = [is_young(forms[row["application_id"]]) for row in found]
     assert pairwise_auc([row["score"] for row in found], young) > 0.85
+
+
+def test_a_reloaded_run_tells_young_test_companies_from_old_ones(spark, portfolio):
+    found = sorted(saved_runs.score_with_saved_run(spark, portfolio.folder).collect())
+    assert [row.record_id for row in found] == list(by_id(portfolio.test))
+    assert pairwise_auc([row.score for row in found], [*map(is_young, portfolio.test)]) > 0.85
+
+
+def test_a_reloaded_run_is_explained_by_the_age_that_decides_defaults(spark, portfolio):
+    ranked = saved_runs.explain_saved_run(spark, portfolio.folder)
+    (first,) = ranked.where("importance_rank = 1").collect()
+    assert first.feature == "ogrn_age"
+    assert first.explained_rows == len(by_id(portfolio.train, "no_fin"))

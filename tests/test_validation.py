@@ -71,8 +71,10 @@ def test_a_restart_reuses_whole_models_and_refits_half_written_ones(
     assert {row[:3] for row in restarted.model_metrics().collect()} == {
         (seed, fold, seed == 5) for seed in (5, 15) for fold in (1, 2)
     }
-    with pytest.raises(ValueError, match="another learner"):
+    with pytest.raises(ValueError, match=r"\['learner'\]"):
         validate(train, learner=BoostedTrees(), models_folder=str(tmp_path))
+    with pytest.raises(ValueError, match=r"\['folds'\]"):
+        validate(train.where("record_id > 0"), models_folder=str(tmp_path))
 
 
 def test_one_company_alone_cannot_be_cross_validated(train):
