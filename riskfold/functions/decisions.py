@@ -1,4 +1,4 @@
-"""Which models judge a company, and when a score counts as a predicted default."""
+"""Which models score a company, and when a score counts as a predicted default."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ they are computed, and the same functions serve batches and streams.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +59,17 @@ def count_missing(rows: DataFrame, columns: Sequence[str]) -> Column:
     """How many of a row's ``columns`` are null or NaN."""
     floating = floating_columns(rows)
     values = [number_sql(name) if name in floating else quoted(name) for name in columns]
-    return F.expr(" + ".join(f"int({value} IS NULL)" for value in values))
+    return _count_true(f"{value} IS NULL" for value in values)
 
 
 def count_infinite(columns: Sequence[str]) -> Column:
     """How many of a row's ``columns`` are infinite."""
-    return F.expr(" + ".join(f"int(abs({quoted(name)}) <=> {INFINITY})" for name in columns))
+    return _count_true(f"abs({quoted(name)}) <=> {INFINITY}" for name in columns)
+
+
+def _count_true(conditions: Iterable[str]) -> Column:
+    """Spark can split the code for an array into small methods, but not that for a long sum."""
+    return F.expr(f"size(array_remove(array({', '.join(conditions)}), false))")
 
 
 def with_missing_flags(rows: DataFrame, marker: str = REVENUE) -> DataFrame:

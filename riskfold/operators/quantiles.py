@@ -17,8 +17,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskfold.functions.numeric import double_array_sql, numbers
 from riskfold.schema import DOUBLE, INT, LONG, struct
@@ -33,7 +34,15 @@ _BAND_SQL = "floor(sign(value) * least(log1p(abs(value)), 711) * 32)"
 # A later scan shares this many cells among the ranges that are still searched.
 _CELLS_PER_SCAN = 2**21
 _MIN_CELLS_PER_SPAN = 256
-_SPANS = struct(span=INT, column_no=INT, band=LONG, low=DOUBLE, high=DOUBLE)
+_SPANS = struct(
+    span=INT,
+    column_no=INT,
+    ranks=ArrayType(LONG),
+    first_rank=LONG,
+    band=LONG,
+    low=DOUBLE,
+    high=DOUBLE,
+)
 
 # One task merges all sketches of a column, so no more than this many are made.
 _MAX_SKETCHES = 8192
@@ -62,8 +71,7 @@ class OrderStatistics:
         return low if low == high or math.isinf(low) else low + float(position % 1) * (high - low)
 
 
-@dataclass(frozen=True)
-class _Span:
+class _Span(NamedTuple):
     """A range of one column's values that holds ranks which are still sought."""
 
     column_no: int
@@ -141,21 +149,14 @@ def order_statistics(
     values = _values_by_column(rows, columns).withColumn("band", F.expr(_BAND_SQL))
     found = [OrderStatistics() for _ in columns]
     spans: list[_Span] = []
-    for column_no, cells in _histograms(values, F.col("column_no"), F.col("band")):
+    for column_no, cells in _by_span(_histogram(values, "column_no", "band")):
         found[column_no].count = int(cells["count"].sum())
         whole = _Span(column_no, sorted(set(ranks_for(found[column_no].count))))
-        spans += _narrow(whole, cells, found)
-
+        spans += _narrow(whole, cells.assign(end=cells["count"].cumsum()), found)
     while spans:
-        parts = max(_CELLS_PER_SCAN // len(spans), _MIN_CELLS_PER_SPAN)
-        cell = F.expr(f"floor((value - low) / (high - low) * {parts})")
-        bounds = [(no, s.column_no, s.band, s.low, s.high) for no, s in enumerate(spans)]
-        inside = values.join(
-            F.broadcast(small_table(rows.sparkSession, bounds, _SPANS)), ["column_no", "band"]
-        ).where("value BETWEEN low AND high")
         spans = [
             narrower
-            for no, cells in _histograms(inside, F.col("span"), cell)
+            for no, cells in _by_span(_cells_with_ranks(values, spans))
             for narrower in _narrow(spans[no], cells, found)
         ]
     return dict(zip(columns, found))
@@ -166,26 +167,41 @@ def _values_by_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.where("value IS NOT NULL")
 
 
-def _histograms(
-    values: DataFrame, span: Column, cell: Column
-) -> Iterable[tuple[int, pd.DataFrame]]:
-    """The filled cells of each span, in ascending order. Their number is bounded by the grid."""
-    cells = values.groupBy(span.alias("span"), cell.alias("cell")).agg(
+def _histogram(values: DataFrame, span: str, cell: str) -> DataFrame:
+    return values.groupBy(F.expr(f"{span} AS span"), F.expr(f"{cell} AS cell")).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
+
+
+def _cells_with_ranks(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+    """Cut the spans into cells and keep those with a sought rank; ``end`` is the next rank."""
+    numbered = [(no, *span) for no, span in enumerate(spans)]
+    sought = F.broadcast(small_table(values.sparkSession, numbered, _SPANS))
+    inside = values.join(sought, ["column_no", "band"]).where("value BETWEEN low AND high")
+    parts = max(_CELLS_PER_SCAN // len(spans), _MIN_CELLS_PER_SPAN)
+    return (
+        _histogram(inside, "span", f"floor((value - low) / (high - low) * {parts})")
+        .join(sought.select("span", "ranks", "first_rank"), "span")
+        .withColumn("end", F.expr("first_rank + sum(count) OVER (PARTITION BY span ORDER BY cell)"))
+        .where("exists(ranks, rank -> rank >= `end` - count AND rank < `end`)")
+    )
+
+
+def _by_span(cells: DataFrame) -> Iterable[tuple[int, pd.DataFrame]]:
+    """Fetch cells in ascending order; there is at most one per band, or one per sought rank."""
     return cells.toArrow().to_pandas().sort_values("cell").groupby("span")
 
 
 def _narrow(span: _Span, cells: pd.DataFrame, found: list[OrderStatistics]) -> Iterator[_Span]:
-    """Record the ranks that a span's histogram settles, and yield the cells that hold the rest."""
-    cell, count, low, high = (cells[name].tolist() for name in ("cell", "count", "low", "high"))
-    starts = np.cumsum([span.first_rank, *count]).tolist()
+    """Record the ranks that a span's cells settle, and yield the cells that hold the rest."""
+    cell, low, high, end = (cells[name].tolist() for name in ("cell", "low", "high", "end"))
+    starts = (cells["end"] - cells["count"]).tolist()
     at_rank = found[span.column_no].at_rank
     unsettled = defaultdict(list)
-    for rank, place in zip(span.ranks, np.searchsorted(starts, span.ranks, side="right") - 1):
+    for rank, place in zip(span.ranks, np.searchsorted(end, span.ranks, side="right")):
         if rank == starts[place] or low[place] == high[place]:
             at_rank[rank] = low[place]
-        elif rank == starts[place + 1] - 1:
+        elif rank == end[place] - 1:
             at_rank[rank] = high[place]
         else:
             unsettled[place].append(rank)
