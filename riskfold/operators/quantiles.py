@@ -1,7 +1,7 @@
 """Exact and approximate quantiles of many columns at once.
 
 Spark's own exact ``percentile`` gathers all distinct values of a column in one task. The exact
-quantiles here never move the values at all. A histogram shows which cell holds each wanted rank,
+quantiles here shuffle only counts per cell. A histogram shows which cell holds each wanted rank,
 and the next scan cuts only those cells finer, until the rank is a cell's minimum or maximum. Every
 scan narrows the search by orders of magnitude, and ties make it end sooner.
 """
