@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -144,6 +145,8 @@ def _splits_before_spaces(settings: dict) -> bool:
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and Spark runs the others' tasks beside it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in text_slices(batches, _SLICE_BYTES):
         encoder = encoder or Encoder(definition.value)
