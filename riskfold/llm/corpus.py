@@ -17,6 +17,9 @@ from riskfold.sources.storage import materialize
 # The columns of :func:`row_key`.
 ROW_KEY = ("row_id", "variant")
 
+# Runs of blanks other than a single space, which needs no replacing.
+_BLANKS = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+
 _LARGEST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,6 +34,11 @@ def doc_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def single_spaced(text: Column) -> Column:
+    """A text with one space for every run of blanks."""
+    return F.regexp_replace(text, _BLANKS, " ")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, which is never null."""
     return docs.select(doc_id().alias("doc_id"), doc_text().alias("text"))
@@ -39,12 +47,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def row_key() -> list[Column]:
     """Two columns without nulls that name a document, even if its id is null or used twice.
 
-    They sort like the id, with null last. Rows that agree in id and text have the same key.
+    They sort like the id, with null last. Rows that agree in id and text have the same key. Beside
+    an id, half of the text's hash is enough and takes less room in shuffles.
     """
-    return [
-        F.coalesce(doc_id(), F.lit(_LARGEST_ID)).alias(ROW_KEY[0]),
-        F.hash(doc_text()).alias(ROW_KEY[1]),
-    ]
+    content = F.xxhash64(doc_text())
+    variant = F.when(F.isnull(doc_id()), content).otherwise(F.shiftrightunsigned(content, 32))
+    return [F.coalesce(doc_id(), F.lit(_LARGEST_ID)).alias(ROW_KEY[0]), variant.alias(ROW_KEY[1])]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -75,12 +83,15 @@ def text_slices(
 
 
 def map_slices(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a kernel, which returns columns by name, to bounded slices of rows with a ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(kernel(batch)) for batch in text_slices(batches))
+        return (pa.record_batch(kernel(batch)) for batch in text_slices(batches, slice_bytes))
 
     return rows.mapInArrow(apply, schema)
 

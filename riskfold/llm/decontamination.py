@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.corpus import doc_text, ids_and_texts, share, text_function, unused_name
 from riskfold.llm.fm_index import FmIndex
-from riskfold.llm.text import LETTERS_AND_DIGITS, Words, distinct, grouped, ranges, records
+from riskfold.llm.spans import SPANS, covered_spans, merged, without_spans
+from riskfold.llm.text import LETTERS_AND_DIGITS, Words, ranges, records, sets_of
 from riskfold.sources.storage import checkpoint
 
-_SPANS = "array<struct<first_word long, end_word long, start long, end long>>"
-_FINDINGS = f"n_words long, spans {_SPANS}, item_ids array<string>"
+_FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>"
 
 # In a shard this symbol ends each document, and the words follow it.
 _SEPARATOR = 1
@@ -63,7 +63,7 @@ def find_contamination(
         hit.alias("n_hit"),
         F.array_sort(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
         "spans",
-        _without_spans(F.col("text"), F.col("spans")).alias("clean_text"),
+        F.arrow_udf(without_spans, "string")("text", "spans").alias("clean_text"),
     )
 
 
@@ -148,60 +148,22 @@ def _search_shard(block: Broadcast, sample_every: int, texts: pa.Array) -> pa.Ar
     text_starts = words.bounds + np.arange(len(texts) + 1)
     text = np.searchsorted(text_starts, positions, "right") - 1
 
-    items_of_match = _sets(match_of, phrases.items[found], len(matches))
-    matches_of_text = _sets(text, match, len(texts))
+    items_of_match = sets_of(match_of, phrases.items[found], len(matches))
+    matches_of_text = sets_of(text, match, len(texts))
     items = items_of_match.take(matches_of_text.values)
     item_text = pc.list_parent_indices(matches_of_text).take(pc.list_parent_indices(items))
-    items = _sets(item_text.to_numpy(), items.flatten().to_numpy(), len(texts))
+    items = sets_of(item_text.to_numpy(), items.flatten().to_numpy(), len(texts))
     return records(
         n_words=words.counts,
-        spans=_merged_spans(words, text_starts, positions, lengths[match]),
+        spans=covered_spans(words, positions - text, lengths[match]),
         item_ids=pa.ListArray.from_arrays(items.offsets, phrases.item_ids.take(items.values)),
     )
 
 
-def _sets(owners: np.ndarray, members: np.ndarray, count: int) -> pa.Array:
-    """The distinct members of each of ``count`` owners."""
-    pairs = distinct(owners.astype(np.int64) << 32 | members)
-    return grouped(pairs & 0xFFFFFFFF, pairs >> 32, count)
-
-
-def _merged_spans(
-    words: Words, text_starts: np.ndarray, positions: np.ndarray, lengths: np.ndarray
-) -> pa.Array:
-    """For each text, the maximal runs of words that occurrences in the shard cover."""
-    size = text_starts[-1] + 1
-    depth = np.bincount(positions, minlength=size) - np.bincount(positions + lengths, minlength=size)
-    edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
-    text = np.searchsorted(text_starts, edges[0::2], "right") - 1
-    first, end = edges[0::2] - text, edges[1::2] - text
-    start, stop = words.character_spans(first, end)
-    origin = words.bounds[text]
-    spans = records(first_word=first - origin, end_word=end - origin, start=start, end=stop)
-    return grouped(spans, text, len(words.counts))
-
-
 def _combined(findings: Column) -> Column:
     """The findings of several benchmark blocks as one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        joined = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        joined = joined.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), joined)
-        touching = span.first_word <= last.end_word
-        return F.when(touching, extended).otherwise(F.array_append(merged, span))
-
-    spans = F.array_sort(F.flatten(findings["spans"]))
     return F.struct(
         findings[0]["n_words"].alias("n_words"),
-        F.aggregate(spans, F.array().cast(_SPANS), add).alias("spans"),
+        merged(F.flatten(findings["spans"])).alias("spans"),
         F.flatten(findings["item_ids"]).alias("item_ids"),
     )
-
-
-def _without_spans(text: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
-    ends = F.array_append(spans["start"].cast("array<int>"), F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
-    return F.array_join(kept, "")

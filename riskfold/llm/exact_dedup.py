@@ -21,16 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.corpus import doc_id, doc_text, store
+from riskfold.llm.corpus import doc_id, doc_text, single_spaced, store
 from riskfold.llm.patricia import Entry, PatriciaTrie
 from riskfold.llm.text import SLICE_BYTES, slices
 from riskfold.operators.joins import attach_by_key
 
 TRIE_BYTES = 64 << 20
 
-# Runs of blanks other than a single space, which needs no replacing.
-_BLANKS = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
-
 # A trie key is this header of content hash and length, followed by the text.
 _HEADER = ">qi"
 _ENTRIES = "hash long, length int, content binary, keep_id long, group_size long, digest binary"
@@ -65,7 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> Data
 
 def _with_owners(docs: DataFrame, trie_bytes: int, *carried: Column) -> DataFrame:
     """Hand each row its owner. Only texts that have copies are looked up, by their SHA-256."""
-    content = F.regexp_replace(doc_text(), _BLANKS, " ").cast("binary")
+    content = single_spaced(doc_text()).cast("binary")
     owners = _elect_owners(docs.select(content.alias("content"), doc_id().alias("id")), trie_bytes)
     rows = docs.select(
         doc_id().alias("doc_id"), F.unhex(F.sha2(content, 256)).alias("digest"), *carried

@@ -4,19 +4,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.llm.chat import format_conversations
+from riskfold.llm.corpus import single_spaced
 from riskfold.llm.decontamination import find_contamination
 from riskfold.llm.exact_dedup import exact_duplicates
+from riskfold.llm.language_model import ClassModelLearner
+from riskfold.llm.licenses import scan_licenses
 from riskfold.llm.packing import pack_pieces
+from riskfold.llm.simhash import near_duplicates
+from riskfold.llm.substring_dedup import remove_repeated_passages
 from riskfold.llm.tokenizing import token_pieces
+from riskfold.llm.toxicity import ToxicityLearner, ToxicityModel, score_toxicity
+from riskfold.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from riskfold.sources.tables import spread, table_path
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Verdict, host and path.
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
+# Models hold out one of so many folds of the documents, on which they can be evaluated.
+TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder, with the columns that it has."""
@@ -35,6 +55,18 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document lies in the fold that models do not learn from; never for a null id."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return fold.eqNullSafe(1).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ToxicityModel:
+    """The model of those documents that the folder has labels for, except the held-out fold."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return ToxicityLearner().fit(docs, labels)
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 1,024 tokens."""
     pieces = training_pieces(read_documents(spark, sf_dir))
@@ -57,3 +89,48 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one that stays of all with the same text."""
     return exact_duplicates(read_documents(spark, sf_dir))
+
+
+def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document in its group of near copies."""
+    groups = near_duplicates(read_documents(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed, and by which rule."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), rule_table(spark, URL_RULES)).drop("url")
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 20 earlier words, and a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_documents(spark, sf_dir))
+    digest = F.sha2(F.trim(single_spaced(F.col("clean_text"))), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_documents(spark, sf_dir)
+    scores = score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    return scores.select("doc_id", is_held_out(TOXICITY_FOLDS), "score", "predicted")
+
+
+def license_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document states, and where."""
+    return scan_licenses(read_documents(spark, sf_dir))
+
+
+def chat_formatting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversations that no other continues, as training texts."""
+    return format_conversations(read_table(spark, sf_dir, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under a class model of the corpus, and under word counts."""
+    docs, held_out = read_documents(spark, sf_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = ClassModelLearner().fit(docs.where(~held_out))
+    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    )

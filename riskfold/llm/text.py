@@ -49,9 +49,13 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most ``size`` bytes besides its last text."""
-    before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(before // size)) + 1
-    return (slice(*ends) for ends in pairwise([0, *firsts.tolist(), len(texts)]))
+    return runs_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of things with the given sizes, each of at most ``limit`` besides its last thing."""
+    firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit)) + 1
+    return (slice(*ends) for ends in pairwise([0, *firsts.tolist(), len(sizes)]))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -82,6 +86,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def sets_of(owners: np.ndarray, members: np.ndarray, count: int) -> pa.Array:
+    """The distinct members, which are below 2**31, of each of ``count`` owners."""
+    pairs = distinct(owners.astype(np.int64) << 32 | members)
+    return grouped(pairs.astype(np.int32), pairs >> 32, count)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> 30)) * _MIX_FIRST
@@ -100,7 +110,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def window_minima(hashes: np.ndarray, length: int) -> np.ndarray:
-    """For every ``length`` consecutive hashes, the position of the first with the least top half."""
+    """For every ``length`` consecutive hashes, the place of the first with the least top half."""
     least = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < length:
@@ -136,6 +146,10 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text of each of some words."""
+        return np.searchsorted(self.bounds, words, "right") - 1
+
     def values(self) -> pa.Array:
         """The bytes of each word."""
         words_and_gaps = cut_bytes(self.data, np.append(self._edges, len(self.data)))
@@ -170,8 +184,7 @@ class Words:
         def characters_before(byte: np.ndarray) -> np.ndarray:
             return byte - np.searchsorted(trailing, byte)
 
-        text = np.searchsorted(self.bounds, first, "right") - 1
-        origin = characters_before(self._text_starts[text])
+        origin = characters_before(self._text_starts[self.text_of(first)])
         return (
             characters_before(self.starts[first]) - origin,
             characters_before(self.ends[end - 1]) - origin,
