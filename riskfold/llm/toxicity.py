@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-The terms of a text are its words and their first few bytes, which inflected forms share. Besides a
-weight per term, the machine learns what two terms mean together, such as a slur beside the name of
-a group, which no sum of weights can express.
+The terms of a text are its words and their stems, the first few bytes that inflected forms share. A
+stem that several of its words have is a further term. Besides a weight per term, the machine learns
+what two terms mean together, such as a slur beside the name of a group, which no sum of weights can
+express.
 
 Spark hashes the labelled documents and tests every term against the label. The machine is fitted on
 the telling terms of a bounded sample, and then scores whole texts without any shuffle.
@@ -22,12 +23,20 @@ from pyspark.sql import functions as F
 from riskfold.functions.hashing import shuffle_key
 from riskfold.llm.corpus import doc_id, doc_text, ids_and_texts, store, text_function
 from riskfold.llm.factorization import FactorizationMachine, FeatureSets, MachineLearner
-from riskfold.llm.text import LETTERS_AND_DIGITS, Words, bounds_of, records, sets_of, window_hashes
+from riskfold.llm.text import (
+    LETTERS_AND_DIGITS,
+    Words,
+    bounds_of,
+    mix,
+    records,
+    sets_of,
+    window_hashes,
+)
 
 THRESHOLD = 0.7
 
-_STEM_BYTES = 5
-_TERM_BITS = 31
+_STEM_BYTES = (4, 5, 6, 7)
+_TERM_BITS = 30
 _SIGNATURE_WORDS = 5
 
 
@@ -114,8 +123,8 @@ class ToxicityLearner:
         )
         best = tested.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
         best = best.limit(self.max_terms).toArrow()
-        # About the most that any of so many terms would reach if none depended on the label.
-        chance = 2 * math.log(max(tested.count(), 1))
+        # Of so many terms, only a handful would reach this if none depended on the label.
+        chance = 1.5 * math.log(max(tested.count(), 1))
         telling = np.count_nonzero(best["evidence"].to_numpy() > chance)
         return best["term"].to_numpy()[: max(telling, self.min_terms)]
 
@@ -141,10 +150,21 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the stem of every longer word."""
-    owners, stemmed = words.owners(), words.ends - words.starts > _STEM_BYTES
-    hashes = np.concatenate([words.hashes(), words.hashes(_STEM_BYTES)[stemmed]])
-    return np.concatenate([owners, owners[stemmed]]), (hashes >> 64 - _TERM_BITS).astype(np.int32)
+    """The text and the hash of every word, every stem, and every stem that two words share."""
+    encoded = words.values().dictionary_encode()
+    used = sets_of(words.owners(), encoded.indices.to_numpy(), len(words.counts))
+    owners, entries = pc.list_parent_indices(used).to_numpy(), used.values.to_numpy()
+    vocabulary = Words(encoded.dictionary)
+    sizes = (vocabulary.ends - vocabulary.starts)[entries]
+
+    def with_owners(hashes: np.ndarray) -> np.ndarray:
+        return owners << 32 | (hashes >> 64 - _TERM_BITS).astype(np.int64)[entries]
+
+    stems = [with_owners(mix(vocabulary.hashes(size)))[sizes > size] for size in _STEM_BYTES]
+    stems = np.sort(np.concatenate(stems))
+    shared = stems[1:][stems[1:] == stems[:-1]] | 1 << _TERM_BITS
+    terms = np.concatenate([with_owners(vocabulary.hashes()), stems, shared])
+    return terms >> 32, terms.astype(np.int32)
 
 
 def _describe(texts: pa.Array) -> pa.Array:
