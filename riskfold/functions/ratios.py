@@ -7,10 +7,14 @@ missing operand is null.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import INFINITY
+from riskfold.schema import ATTRIBUTES
 
 
 def ratio_sql(numerator: str, denominator: str) -> str:
@@ -68,6 +72,12 @@ _FORMULAS = {
 DERIVED_FEATURES = tuple(_FORMULAS)
 
 
+def derivable_from(columns: Collection[str]) -> list[str]:
+    """The derived features that need no attribute besides ``columns``."""
+    absent = set(ATTRIBUTES).difference(columns)
+    return [name for name, sql in _FORMULAS.items() if absent.isdisjoint(re.findall(r"\w+", sql))]
+
+
 def derived_feature(name: str) -> Column:
     """The derived feature of this name; never NaN."""
     return F.expr(f"nanvl({_FORMULAS[name]}, NULL)")

@@ -1,104 +1,91 @@
-"""Boosted trees on log loss, with early stopping by patience.
+"""Newton boosting of trees on log loss, with early stopping by patience.
 
-MLlib's ``GBTClassifier`` cannot wait out a plateau or continue a fitted model, and it scans the
-data once per level of every tree. So the boosting loop is written here, while MLlib still grows
-every tree. The inputs are binned once, and then each *step* adds several rounds to all models:
+MLlib's ``GBTClassifier`` is binary, and cannot wait out a plateau. So the boosting loop is written
+here, while MLlib grows every tree. The inputs are binned once. Then, in each round:
 
-1. A model's Newton targets are handed to a ``RandomForestRegressor``, which grows the step's trees
-   in the same scans. They differ in their rows and inputs but share their gradients, so a step is
-   limited to one whole Newton step, and to a bounded change of any row's log odds.
-2. One scan, shared by all models, sums the losses after each new tree and the rows in each leaf.
-3. The rows' margins move on, and a model whose patience has run out is cut at its best round.
+1. One scan, shared by all models, brings the rows' margins up to date, sums their losses, draws the
+   round's rows and gives them their Newton targets.
+2. A model whose patience has run out is cut at its best round.
+3. MLlib fits a tree to the targets of each other model, or one per class if there are over two.
 
-With ``rounds_per_step=1`` this is textbook Newton boosting.
+The margins are stored every few rounds, so a lost executor replays only the trees since then.
 """
 
 from __future__ import annotations
 
-import math
 import posixpath
-import re
+import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ShortType
 
-from riskfold.functions.numeric import double_array_sql, double_sql, number_sql, numbers
+from riskfold.functions.numeric import double_array_sql
+from riskfold.models.binning import Binning, Levels, input_values
+from riskfold.models.growing import TreeGrower, feature_vector, leaf, stored_tree
 from riskfold.models.learning import FITTED, WATCHED, Fit, derived_seed, in_learning_layout, role_in
-from riskfold.models.trees import (
-    Node,
-    Tree,
-    TreeArrays,
-    as_lists,
-    as_matrix,
-    margin_loss,
-    probability,
-)
-from riskfold.operators.quantiles import bin_edges
+from riskfold.models.trees import Node, Tree, TreeArrays, as_lists, as_matrix, log_probabilities
 from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
-from riskfold.session import map_jobs, run_together
-from riskfold.sources.storage import checkpoint, read_json, write_json
+from riskfold.session import map_jobs
+from riskfold.sources.storage import RollingCheckpoint, read_json, write_json
 from riskfold.sources.tables import small_table
 
-# Thresholds stay within this bound. Missing values share the lowest bin with minus infinity, which
-# the stored trees express by always sending them left.
-_THRESHOLD_BOUND = 1e300
-
 # Newton targets divide by p(1 - p), which this keeps away from zero.
 _MIN_CURVATURE = 1e-6
 
-# Gradients change fastest at the start, so the first step is short.
-_FIRST_STEP_ROUNDS = 10
-
-# A Newton step overshoots where defaults are rare, so no step moves a margin by more than this.
-_MAX_MARGIN_CHANGE = 2.0
-
 _MODEL_FILE = "trees.json"
-_LEAF_SUMS = ("cover", "gradient", "curvature", "fit_loss", "eval_loss")
 _TREES = struct(tree_no=INT, nodes=TREE_NODES)
 _CURVE = struct(round_no=INT, fit_loss=DOUBLE, eval_loss=DOUBLE, is_best=BOOLEAN)
-_PRINTED_TREE = re.compile(r"Tree \d+ \(weight")
-_PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-_Edges = Mapping[str, Sequence[float]]
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The trees up to the best round, and the mean losses after every round that was tried."""
+    """The trees up to the best round, and the mean losses after every round that was tried.
+
+    A model of two classes has one of its ``outputs``, the log odds. Any other has one per class,
+    and its trees take turns. A split on one of the categorical inputs, whose texts are in
+    ``levels``, sends its ``categories`` left and all else right.
+    """
 
     inputs: Sequence[str]
     trees: Sequence[Tree]
     fit_losses: Sequence[float]
     eval_losses: Sequence[float]
+    outputs: int = 1
+    levels: Levels = field(default_factory=dict)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``: that of paying, then that of defaulting."""
-        arrays = tuple(TreeArrays.of(self.trees, self.inputs))
-        shared = rows.sparkSession.sparkContext.broadcast(arrays)
+        """Add ``probabilities``, one per class."""
+        trees = [[self._with_category_places(node) for node in tree] for tree in self.trees]
+        sums = [TreeArrays.of(trees[no :: self.outputs], self.inputs) for no in range(self.outputs)]
 
         @F.arrow_udf("array<double>")
         def probabilities(values: pa.Array) -> pa.Array:
-            scores = probability(TreeArrays(*shared.value).margins(as_matrix(values)))
-            return as_lists(np.column_stack([1 - scores, scores]))
+            margins = np.stack([own.margins(as_matrix(values)) for own in sums])
+            return as_lists(np.exp(log_probabilities(margins)).T)
 
-        return rows.withColumn("probabilities", probabilities(numbers(self.inputs)))
+        values = input_values(rows, self.inputs, self.levels)
+        return rows.withColumn("probabilities", probabilities(values))
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         """One row per round that was tried; ``is_best`` marks the one at which the model ends."""
         losses = enumerate(zip_longest(self.fit_losses, self.eval_losses), start=1)
-        rounds = [(no, fit, watched, no == len(self.trees)) for no, (fit, watched) in losses]
-        return small_table(spark, rounds, _CURVE)
+        best = len(self.trees) // self.outputs
+        return small_table(spark, [(no, *both, no == best) for no, both in losses], _CURVE)
 
     def tree_table(self, spark: SparkSession) -> DataFrame:
         """The trees as rows of ``tree_no`` and ``nodes``."""
+        if self.outputs > 1 or self.levels:
+            raise ValueError("A table of trees holds only models of two classes on numbers.")
         return small_table(spark, enumerate(self.trees), _TREES)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -110,63 +97,97 @@ class BoostedModel:
         """Read what :meth:`save` wrote."""
         return cls(**read_json(spark, posixpath.join(folder, _MODEL_FILE)))
 
+    def _with_category_places(self, node: Node) -> Node:
+        if "categories" not in node:
+            return node
+        return node | {"categories": [*map(self.levels[node["feature"]].index, node["categories"])]}
+
+
+class _Sums(NamedTuple):
+    """For one output: its model's weighted losses, and what its next tree is to be fitted on."""
+
+    fit_loss: float
+    eval_loss: float
+    rows: float
+    gradient: float
+    curvature: float
+
+
+class _Turn(NamedTuple):
+    """A model's part in a round: its places in the rows' arrays, and what draws its rows."""
+
+    slot: int
+    outputs: range
+    multiplier: int
+
 
 @dataclass
 class _Progress:
     """One model in the making, whose trees still split on bins.
 
-    ``slot`` is its place in the rows' ``roles`` and ``margins``.
+    ``slot`` is its place in the rows' ``roles``, and ``outputs`` are those in their ``margins``.
     """
 
     fit: Fit
     slot: int
-    prior: float
+    outputs: range
+    priors: Sequence[float]
     fitted_weight: float
-    watched_weight: float | None
+    watched_weight: float
+    seen: Mapping[str, set[int]]
     trees: list[Tree] = field(default_factory=list)
     fit_losses: list[float] = field(default_factory=list)
     eval_losses: list[float] = field(default_factory=list)
 
+    @property
+    def rounds(self) -> int:
+        """The rounds that have been fitted."""
+        return len(self.trees) // len(self.outputs)
+
     @property
     def best_round(self) -> int:
         """The earliest round with the lowest watched loss; the latest if no row is watched."""
-        return int(np.argmin(self.eval_losses)) + 1 if self.eval_losses else len(self.trees)
-
-    def record(self, trees: Sequence[Tree], leaf_sums: np.ndarray) -> None:
-        """Take on new trees, given the ``_LEAF_SUMS`` of all their nodes in order."""
-        ends = np.cumsum([len(tree) for tree in trees])
-        for tree, sums in zip(trees, np.split(leaf_sums, ends)):
-            cover, gradient, curvature, fit_loss, eval_loss = sums.T
-            _fill_covers_and_gains(tree, cover, gradient, curvature)
-            self.trees.append(tree)
-            self.fit_losses.append(math.fsum(fit_loss) / self.fitted_weight)
-            if self.watched_weight:
-                self.eval_losses.append(math.fsum(eval_loss) / self.watched_weight)
-
-    def finish(self, edges: _Edges) -> BoostedModel:
-        """The model up to its best round, on real values and with the prior in its first tree."""
+        return int(np.argmin(self.eval_losses)) + 1 if self.eval_losses else self.rounds
+
+    def turn(self) -> _Turn:
+        """The next round, whose rows depend only on the seed, its number and the record ids."""
+        odd = random.Random(f"rows/{self.fit.seed}/{self.rounds}").getrandbits(64) | 1
+        return _Turn(self.slot, self.outputs, odd)
+
+    def record(self, sums: _Sums) -> None:
+        """Note the losses after the latest round."""
+        self.fit_losses.append(sums.fit_loss / self.fitted_weight)
+        if self.watched_weight:
+            self.eval_losses.append(sums.eval_loss / self.watched_weight)
+
+    def finish(self, binning: Binning) -> BoostedModel:
+        """The model up to its best round, on real values and with the priors in its first trees."""
 
         def restated(node: Node, shift: float) -> Node:
-            if node["feature"] is None:
+            name = node["feature"]
+            if name is None:
                 return node | {"leaf_value": node["leaf_value"] + shift}
-            return node | {"threshold": edges[node["feature"]][int(node["threshold"])]}
+            if name in binning.levels:
+                return node | {"categories": [binning.levels[name][n] for n in node["categories"]]}
+            return node | {"threshold": binning.upper_edge(name, node["threshold"])}
 
-        kept = [
-            [restated(node, 0.0 if no else self.prior) for node in tree]
-            for no, tree in enumerate(self.trees[: self.best_round])
-        ]
-        return BoostedModel(list(edges), kept, self.fit_losses, self.eval_losses)
+        outputs = len(self.outputs)
+        kept = zip_longest(self.trees[: self.best_round * outputs], self.priors, fillvalue=0.0)
+        trees = [[restated(node, shift) for node in tree] for tree, shift in kept]
+        losses = self.fit_losses, self.eval_losses
+        return BoostedModel(list(binning.inputs), trees, *losses, outputs, binning.levels)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Binary boosting that takes missing and infinite inputs as they are.
+    """Boosting that takes missing and infinite inputs as they are.
 
-    Trees grow level by level, as deep as both ``max_depth`` and ``max_leaves`` allow. Each sees the
-    ``row_share`` of the rows, and each split the ``feature_share`` of the inputs. Fitting ends when
-    ``patience`` rounds in a row bring no new lowest loss on the watched rows.
+    A tree makes its best splits first, within ``max_depth`` and ``max_leaves``. It sees the
+    ``row_share`` of the rows, and each split the ``feature_share`` of the inputs. ``categorical``
+    inputs are split by sets of values, and a value that a model never saw scores like a missing
+    one. Fitting ends when ``patience`` rounds in a row bring no new lowest loss on the watched rows.
 
-    MLlib caches a working copy of the rows for each of the ``parallel_fits`` models that grow at a
+    MLlib caches a working copy of the rows for each of the ``parallel_fits`` trees that grow at a
     time, so choose fewer where a single fit already fills the cluster.
     """
 
@@ -178,217 +199,179 @@ class BoostedTrees:
     feature_share: float = 0.8
     max_rounds: int = 2000
     patience: int = 100
-    max_bins: int = 32
-    rounds_per_step: int = 20
+    max_bins: int = 255
+    categorical: Sequence[str] = ()
+    checkpoint_every: int = 10
     parallel_fits: int = 16
 
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
     ) -> Iterator[tuple[Fit, BoostedModel]]:
-        """Boost all models side by side over one cached copy of the binned rows."""
-        if classes != 2:
-            raise ValueError("Boosted trees are binary; use a forest for more than two classes.")
-        spark, edges = rows.sparkSession, self._edges(rows, inputs)
-        state = _binned(rows, edges, fits)
-        active = _start(state, fits)
-        priors = F.expr(double_array_sql(model.prior for model in active))
-        state = state.withColumn("margins", priors).persist()
-        try:
+        """Boost all models side by side over one copy of the binned rows."""
+        spark, usable = rows.sparkSession, rows.where("NOT (kicked OR is_holdout)")
+        binning = Binning.fit(usable, inputs, self.categorical, self.max_bins)
+        features = feature_vector("bins", binning)
+        with RollingCheckpoint() as stored:
+            state = stored.replace(_binned(rows, binning, fits))
+            active = _start(state, fits, classes, binning)
+            priors = [prior for model in active for prior in model.priors]
+            state = state.withColumn("margins", F.expr(double_array_sql(priors)))
+            shape = self.max_depth, self.min_leaf_rows, self.feature_share
+            growers = [TreeGrower(spark, binning, *shape) for _ in priors]
+            # For each output, the trees that the stored margins do not include yet.
+            recent: list[list[tuple]] = [[] for _ in priors]
+
             while active:
-                grow = partial(self._grow, state, inputs)
-                grown = list(zip(active, map_jobs(spark, grow, active, self.parallel_fits)))
-                step = {model.slot: TreeArrays.of(trees, inputs) for model, trees in grown}
-                leaf_sums, moved = run_together(
-                    spark, partial(_sum_by_leaf, state, step), partial(_move_margins, state, step)
-                )
-                state.unpersist()
-                state = moved.persist()
-                for model, trees in grown:
-                    model.record(trees, leaf_sums[model.slot])
-                    if not self._rounds_due(model):
-                        yield model.fit, model.finish(edges)
-                active = list(filter(self._rounds_due, active))
-        finally:
-            state.unpersist()
-
-    def _edges(self, rows: DataFrame, inputs: Sequence[str]) -> _Edges:
-        """The upper edges of each input's bins, the first of which holds its missing values."""
-        found = bin_edges(rows.where("NOT (kicked OR is_holdout)"), inputs, self.max_bins - 1)
-        bound = _THRESHOLD_BOUND
-        return {
-            name: np.unique(np.clip([-bound, *found[name]], -bound, bound)).tolist()
-            for name in inputs
-        }
-
-    def _rounds_due(self, model: _Progress) -> int:
-        """The length of the model's next step, which never runs past the end of its patience."""
-        done = len(model.trees)
-        last = min(self.max_rounds, model.best_round + self.patience)
-        newton_step = math.ceil(1 / self.learning_rate)
-        return min(last - done, self.rounds_per_step, newton_step, done + _FIRST_STEP_ROUNDS)
-
-    def _grow(self, state: DataFrame, inputs: Sequence[str], model: _Progress) -> list[Tree]:
-        """Have MLlib grow the trees of the model's next step."""
-        score = f"(1 / (1 + exp(-margins[{model.slot}])))"
-        curvature = f"greatest({score} * (1 - {score}), {double_sql(_MIN_CURVATURE)})"
-        targets = state.where(f"roles[{model.slot}] = {FITTED}").select(
-            array_to_vector("bins").alias("features"),
-            F.expr(f"(label - {score}) / {curvature} AS label"),
-            F.expr(f"fit_weight * {curvature} AS weight"),
+                if len(recent[active[0].outputs[0]]) == self.checkpoint_every:
+                    state = stored.replace(_with_moved_margins(state, recent))
+                    recent = [[] for _ in priors]
+                with _round(state, recent, active, self.row_share, features) as (targets, sums):
+                    for model in active:
+                        if model.rounds:
+                            model.record(sums[model.outputs[0]])
+                    finished = [model for model in active if not self._goes_on(model)]
+                    active = list(filter(self._goes_on, active))
+                    orders = [(model, output) for model in active for output in model.outputs]
+                    grow = partial(self._grow, targets, sums, growers, binning)
+                    grown = list(map_jobs(spark, grow, orders, self.parallel_fits))
+                for (model, output), tree in zip(orders, grown):
+                    model.trees.append(tree)
+                    recent[output].append(tuple(TreeArrays.of([tree], inputs)))
+                yield from ((model.fit, model.finish(binning)) for model in finished)
+
+    def _goes_on(self, model: _Progress) -> bool:
+        return model.rounds < min(self.max_rounds, model.best_round + self.patience)
+
+    def _grow(
+        self,
+        targets: DataFrame,
+        sums: Sequence[_Sums],
+        growers: Sequence[TreeGrower],
+        binning: Binning,
+        order: tuple[_Progress, int],
+    ) -> Tree:
+        """The next tree of one output of a model."""
+        model, output = order
+        own = sums[output]
+        if own.rows < max(2 * self.min_leaf_rows, 2, *(len(n) + 1 for n in binning.levels.values())):
+            step = own.gradient / own.curvature if own.curvature else 0.0
+            return [leaf(self.learning_rate * step, int(own.rows))]
+        examples = targets.selectExpr(
+            "features", f"target_{output} AS label", f"weight_{output} AS weight"
         )
-        rounds = self._rounds_due(model)
-        printed = _PrintedForest(
-            weightCol="weight",
-            numTrees=rounds,
-            maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=derived_seed(model.fit.seed, len(model.trees)),
-        ).fit(targets)
-        return _read_trees(printed, inputs, self.learning_rate, _MAX_MARGIN_CHANGE / rounds)
-
-
-class _PrintedForest(RandomForestRegressor):
-    """Fits to the forest's description, which is the only way that PySpark shows a tree's nodes.
-
-    The usual Python model would also wrap each tree, at dozens of calls into the JVM per tree.
-    """
-
-    def _fit(self, dataset: DataFrame) -> str:
-        return self._fit_java(dataset).toDebugString()
-
-
-def _read_trees(printed: str, inputs: Sequence[str], rate: float, limit: float) -> list[Tree]:
-    """Printed trees in the stored form; leaf values are shrunk by ``rate``, within ``limit``."""
+        seed = derived_seed(model.fit.seed, len(model.trees) + model.outputs.index(output))
+        records = growers[output].grow(examples.where("weight > 0"), seed)
+        return stored_tree(records, binning, model.seen, self.max_leaves, self.learning_rate)
 
-    def read_subtree(in_preorder: Iterator[re.Match], tree: Tree) -> Tree:
-        feature, threshold, prediction = next(in_preorder).groups()
-        node = dict.fromkeys(TREE_NODES.elementType.names)
-        tree.append(node)
-        if prediction:
-            node["leaf_value"] = min(max(rate * float(prediction), -limit), limit)
-            return tree
-        node.update(feature=inputs[int(feature)], threshold=float(threshold), missing_left=True)
-        for child in ("left_child", "right_child"):
-            node[child] = len(tree)
-            read_subtree(in_preorder, tree)
-        return tree
 
-    _, *texts = _PRINTED_TREE.split(printed)
-    return [read_subtree(_PRINTED_NODE.finditer(text), []) for text in texts]
-
-
-def _binned(rows: DataFrame, edges: _Edges, fits: Sequence[Fit]) -> DataFrame:
-    """The rows with the ``bins`` of their inputs and their ``roles`` in the fits."""
-    bins = ", ".join(
-        f"size(filter({double_array_sql(upper)}, edge -> edge < {number_sql(name)}))"
-        for name, upper in edges.items()
-    )
+def _binned(rows: DataFrame, binning: Binning, fits: Sequence[Fit]) -> DataFrame:
+    """The rows with the ``bins`` of their inputs, their ``roles`` in the fits and a ``hash``."""
     packed = rows.select(
         RECORD_ID,
-        F.expr(f"CAST(array({bins}) AS ARRAY<SMALLINT>) AS bins"),
-        F.col("label").cast("double"),
+        binning.bins(rows).alias("bins"),
+        F.col("label").cast("int"),
         "fit_weight",
         F.array(*map(role_in, fits)).alias("roles"),
     )
-    return in_learning_layout(packed).drop(RECORD_ID)
+    return in_learning_layout(packed).withColumn("hash", F.xxhash64(RECORD_ID)).drop(RECORD_ID)
 
 
-def _start(state: DataFrame, fits: Sequence[Fit]) -> list[_Progress]:
-    """Start every model at the log odds of its own default rate."""
+def _start(state: DataFrame, fits: Sequence[Fit], classes: int, binning: Binning) -> list[_Progress]:
+    """Start every model at the shares that the classes have among its own rows."""
+    seen = [F.collect_set(F.col("bins")[binning.inputs.index(name)]) for name in binning.levels]
     totals = (
-        state.select(F.posexplode("roles").alias("slot", "role"), "label", "fit_weight")
-        .groupBy("slot")
-        .agg(
-            _repeatable_sum(f"if(role = {FITTED}, fit_weight, NULL)"),
-            _repeatable_sum(f"if(role = {FITTED}, fit_weight * label, NULL)"),
-            _repeatable_sum(f"if(role = {WATCHED}, fit_weight, NULL)"),
-        )
+        state.select(F.posexplode("roles").alias("slot", "role"), "label", "fit_weight", "bins")
+        .groupBy("slot", "role", F.expr(f"if(label BETWEEN 0 AND {classes - 1}, label, NULL)"))
+        .agg(_repeatable_sum("fit_weight"), *seen)
     )
-    by_slot = {slot: sums for slot, *sums in totals.collect()}
+    weights = np.zeros((len(fits), WATCHED + 1, classes))
+    bins = [{name: set() for name in binning.levels} for _ in fits]
+    for slot, role, label, weight, *found in totals.collect():
+        if label is None:
+            raise ValueError(f"Every label must be a class from 0 to {classes - 1}.")
+        weights[slot, role, label] = weight
+        for name, own in zip(binning.levels, found if role == FITTED else ()):
+            bins[slot][name].update(own)
+
     models = []
     for slot, fit in enumerate(fits):
-        weight, defaults, watched = by_slot.get(slot, (None, None, None))
-        if not weight:
+        _, fitted, watched = weights[slot].sum(axis=1).tolist()
+        if not fitted:
             raise ValueError(f"Fold {fit.fold} leaves no rows to fit on.")
-        rate = min(max(defaults / weight, _MIN_CURVATURE), 1 - _MIN_CURVATURE)
-        models.append(_Progress(fit, slot, math.log(rate / (1 - rate)), weight, watched))
+        shares = np.log(np.maximum(weights[slot, FITTED] / fitted, _MIN_CURVATURE))
+        priors = (shares if classes > 2 else np.diff(shares)).tolist()
+        outputs = range(slot * len(priors), (slot + 1) * len(priors))
+        models.append(_Progress(fit, slot, outputs, priors, fitted, watched, bins[slot]))
     return models
 
 
-def _repeatable_sum(term: str) -> Column:
-    """A sum of doubles that is the same in whatever order the tasks' results arrive."""
-    return F.expr(f"double(sum(CAST({term} AS DECIMAL(38, 15))))")
+@contextmanager
+def _round(
+    state: DataFrame,
+    recent: Sequence[Sequence[tuple]],
+    models: Sequence[_Progress],
+    row_share: float,
+    features: Column,
+) -> Iterator[tuple[DataFrame, list[_Sums]]]:
+    """Cache the ``features`` with each output's target and weight, and give each output's sums."""
+    trees, turns = state.sparkSession.sparkContext.broadcast(recent), [m.turn() for m in models]
+    names = [f"{kind}_{no}" for t in turns for no in t.outputs for kind in ("target", "weight")]
+    schema = struct(bins=ArrayType(ShortType()), **doubles(names), sums=ArrayType(DOUBLE))
+    scanned = state.mapInArrow(partial(_scan, trees, turns, row_share), schema)
+    targets = scanned.select("*", features).drop("bins").persist()
+    try:
+        terms = targets.selectExpr("posexplode(sums)").groupBy("pos").agg(_repeatable_sum("col"))
+        sums = np.array([total for _, total in sorted(terms.collect())])
+        yield targets, [_Sums(*own) for own in sums.reshape(len(recent), -1).tolist()]
+    finally:
+        targets.unpersist()
+        trees.destroy()
+
+
+def _scan(
+    trees: Broadcast, turns: Sequence[_Turn], row_share: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give the rows their Newton targets. The first row of a batch carries the batch's sums."""
+    for batch in batches:
+        margins = _moved(as_matrix(batch["margins"]), as_matrix(batch["bins"]), trees.value)
+        roles, hashes = as_matrix(batch["roles"]).T, batch["hash"].to_numpy().view(np.uint64)
+        labels, weights = batch["label"].to_numpy(), batch["fit_weight"].to_numpy()
+        columns, sums = {"bins": batch["bins"]}, np.zeros((len(margins), len(_Sums._fields)))
+        for slot, outputs, multiplier in turns:
+            logs = log_probabilities(margins[outputs])
+            fitted, watched = weights * (roles[slot] == FITTED), weights * (roles[slot] == WATCHED)
+            losses = -logs[labels, np.arange(len(labels))]
+            drawn = fitted * (hashes * np.uint64(multiplier) <= row_share * 2.0**64)
+            # Several margins move at once, so each takes only its part of the step.
+            damping = len(outputs) / max(len(outputs) - 1, 1)
+            for label, output in enumerate(outputs, start=len(logs) - len(outputs)):
+                score = np.exp(logs[label])
+                curvature = np.maximum(damping * score * (1 - score), _MIN_CURVATURE)
+                target, weight = ((labels == label) - score) / curvature, drawn * curvature
+                columns |= {f"target_{output}": target, f"weight_{output}": weight}
+                terms = _Sums(fitted * losses, watched * losses, weight > 0, weight * target, weight)
+                sums[output] = [term.sum() for term in terms]
+        offsets = np.minimum(np.arange(len(batch) + 1, dtype=np.int32), 1) * sums.size
+        yield pa.record_batch(columns | {"sums": pa.ListArray.from_arrays(offsets, sums.ravel())})
+
+
+def _with_moved_margins(state: DataFrame, recent: Sequence[Sequence[tuple]]) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def moved(margins: pa.Array, bins: pa.Array) -> pa.Array:
+        return as_lists(_moved(as_matrix(margins), as_matrix(bins), recent).T)
 
+    return state.withColumn("margins", moved("margins", "bins"))
 
-def _sum_by_leaf(state: DataFrame, step: Mapping[int, TreeArrays]) -> dict[int, np.ndarray]:
-    """For each model of a step, the ``_LEAF_SUMS`` over the rows in each of its new leaves."""
-
-    def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {slot: np.zeros((len(_LEAF_SUMS), len(trees.value))) for slot, trees in step.items()}
-        for batch in batches:
-            bins = as_matrix(batch["bins"])
-            roles, margins = (as_matrix(batch[name]).T for name in ("roles", "margins"))
-            labels, weights = (batch[name].to_numpy() for name in ("label", "fit_weight"))
-            for slot, trees in step.items():
-                fitted, watched = 1.0 * (roles[slot] == FITTED), weights * (roles[slot] == WATCHED)
-                weight, margin, score = fitted * weights, margins[slot], probability(margins[slot])
-                newton = (fitted, weight * (labels - score), weight * score * (1 - score))
-                for leaf in trees.leaves(bins):
-                    margin = margin + trees.value[leaf]
-                    loss = margin_loss(margin, labels)
-                    for total, terms in zip(sums[slot], (*newton, weight * loss, watched * loss)):
-                        total += np.bincount(leaf, terms, len(total))
-        for slot, totals in sums.items():
-            nodes = np.flatnonzero(totals.any(axis=0)).astype(np.int32)
-            keys = {"slot": np.full_like(nodes, slot), "node": nodes}
-            yield pa.record_batch(keys | dict(zip(_LEAF_SUMS, totals[:, nodes])))
-
-    merged = (
-        state.mapInArrow(sum_partition, struct(slot=INT, node=INT, **doubles(_LEAF_SUMS)))
-        .groupBy("slot", "node")
-        .sum(*_LEAF_SUMS)
-        .toArrow()
-        .to_pandas()
-        .set_index(["slot", "node"])
-    )
-    return {
-        slot: merged.loc[slot].reindex(range(len(trees.value)), fill_value=0.0).to_numpy(copy=True)
-        for slot, trees in step.items()
-    }
 
+def _moved(margins: np.ndarray, bins: np.ndarray, recent: Sequence[Sequence[tuple]]) -> np.ndarray:
+    """For each output, the rows' margins after its recent trees."""
+    moved, values = margins.T.copy(), np.asfortranarray(bins, dtype=float)
+    for own, trees in zip(moved, recent):
+        for tree in trees:
+            own += TreeArrays(*tree).margins(values)
+    return moved
 
-def _move_margins(state: DataFrame, step: Mapping[int, TreeArrays]) -> DataFrame:
-    """The rows after the trees of a step, stored so that a lost executor replays no earlier one."""
 
-    @F.arrow_udf("array<double>")
-    def moved(bins: pa.Array, margins: pa.Array) -> pa.Array:
-        values, result = as_matrix(bins), as_matrix(margins).copy()
-        for slot, trees in step.items():
-            result[:, slot] += trees.margins(values)
-        return as_lists(result)
-
-    return checkpoint(state.withColumn("margins", moved("bins", "margins")))
-
-
-def _fill_covers_and_gains(
-    tree: Tree, cover: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
-) -> None:
-    """Sum the leaves' statistics up the tree; a split's gain is its second-order loss reduction."""
-    sums = [values.tolist() for values in (cover, gradient, curvature)]
-    rows, slope, bend = sums
-
-    def reduction(position: int) -> float:
-        return slope[position] ** 2 / bend[position] / 2 if bend[position] else 0.0
-
-    for position in reversed(range(len(tree))):
-        node = tree[position]
-        if node["feature"] is not None:
-            left, right = node["left_child"], node["right_child"]
-            for values in sums:
-                values[position] = values[left] + values[right]
-            node["gain"] = max(reduction(left) + reduction(right) - reduction(position), 0.0)
-        node["cover"] = round(rows[position])
+def _repeatable_sum(term: str) -> Column:
+    """A sum of doubles that is the same in whatever order the tasks' results arrive."""
+    return F.expr(f"double(sum(CAST({term} AS DECIMAL(38, 15))))")

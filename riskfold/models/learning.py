@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.schema import RECORD_ID
-from riskfold.sources.storage import checkpoint
 
 # What a row is to one fit.
 UNUSED, FITTED, WATCHED = 0, 1, 2
@@ -74,11 +73,11 @@ def role_in(fit: Fit) -> Column:
 
 
 def in_learning_layout(rows: DataFrame) -> DataFrame:
-    """Store the rows in partitions and an order that follow from their record ids alone.
+    """The rows in partitions and an order that follow from their record ids alone.
 
     MLlib draws its row samples per partition, so only a fixed layout makes a fit repeatable. Small
     tables get few partitions, because a fit consists of many short jobs.
     """
     count = rows.count()
     partitions = max(math.isqrt(count // _MIN_ROWS_PER_PARTITION), count // ROWS_PER_PARTITION) + 1
-    return checkpoint(rows.repartition(partitions, RECORD_ID).sortWithinPartitions(RECORD_ID))
+    return rows.repartition(partitions, RECORD_ID).sortWithinPartitions(RECORD_ID)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import pkgutil
 import posixpath
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,12 +29,37 @@ from riskfold.operators.features import replace_infinite
 from riskfold.operators.preprocessing import MedianImputer, Preprocessing, Step, fit_steps
 from riskfold.schema import RECORD_ID
 from riskfold.session import PARALLEL_JOBS, map_jobs, run_together
-from riskfold.sources.storage import read_json, write_json
+from riskfold.sources.storage import checkpoint, read_json, write_json
 
 _L1_SHARES = {"l1": 1.0, "l2": 0.0}
 _ABOUT_FILE = "fit.json"
 
 
+class TreeBudget:
+    """Counts the trees that MLlib is growing, all of which it keeps in this process's memory."""
+
+    def __init__(self) -> None:
+        self.growing = 0
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def reserve(self, trees: int, limit: int) -> Iterator[None]:
+        """Wait until ``trees`` more stay within ``limit``, or until no others are growing."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self.growing or self.growing + trees <= limit)
+            self.growing += trees
+        try:
+            yield
+        finally:
+            with self._changed:
+                self.growing -= trees
+                self._changed.notify_all()
+
+
+# One budget serves the folds, seeds and hold-outs of all runs, as they share that memory.
+TREE_BUDGET = TreeBudget()
+
+
 @dataclass(frozen=True)
 class MLlibModel:
     """The mean of fitted ``classifiers``, with the ``treatment`` that makes ``inputs`` finite."""
@@ -92,6 +119,10 @@ class MLlibLearner(ABC):
     def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
         """What to fit on ``examples``, which have ``features``, ``label`` and ``fit_weight``."""
 
+    def room_to_fit(self) -> AbstractContextManager:
+        """Holds back the fit of a model until there is room for it."""
+        return nullcontext()
+
     def fit_all(
         self, rows: DataFrame, inputs: Sequence[str], fits: Sequence[Fit], classes: int = 2
     ) -> Iterator[tuple[Fit, MLlibModel]]:
@@ -99,23 +130,23 @@ class MLlibLearner(ABC):
         spark = rows.sparkSession
         # Declaring the classes keeps the output's width when an order's rows lack one of them.
         declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-        stored = in_learning_layout(
-            rows.where("fit_weight > 0").select(
-                RECORD_ID,
-                *map(quoted, inputs),
-                F.col("label").cast("double").alias("label", metadata=declared),
-                "fit_weight",
-                F.array(*[fit.learns_from for fit in fits]).alias("_used"),
-            )
+        weighted = rows.where("fit_weight > 0").select(
+            RECORD_ID,
+            *map(quoted, inputs),
+            F.col("label").cast("double").alias("label", metadata=declared),
+            "fit_weight",
+            F.array(*[fit.learns_from for fit in fits]).alias("_used"),
         )
+        stored = checkpoint(in_learning_layout(weighted))
 
         def fit_one(slot: int) -> tuple[Fit, MLlibModel]:
             own = stored.where(f"_used[{slot}]")
             treatment = fit_steps(replace_infinite(own, 0.0, inputs), inputs, self.treatment)
             examples = _with_features(own, inputs, treatment)["features", "label", "fit_weight"]
             estimators = self.estimators(examples, fits[slot].seed)
-            classifiers = map_jobs(spark, lambda estimator: estimator.fit(examples), estimators)
-            return fits[slot], MLlibModel(tuple(inputs), treatment, tuple(classifiers))
+            with self.room_to_fit():
+                classifiers = tuple(map_jobs(spark, lambda one: one.fit(examples), estimators))
+            return fits[slot], MLlibModel(tuple(inputs), treatment, classifiers)
 
         return map_jobs(spark, fit_one, range(len(fits)), self.parallel_fits)
 
@@ -125,7 +156,8 @@ class RandomForest(MLlibLearner):
     """A random forest; it also takes more than two classes.
 
     Executors wait between the levels of a deep forest, so up to ``parts`` equal shares of the trees
-    are grown at the same time.
+    are grown at the same time. All forests together grow at most ``trees_in_flight`` trees at once,
+    or one forest if that has more. ``max_memory_mb`` bounds the histograms of each of their tasks.
     """
 
     trees: int = 120
@@ -134,6 +166,11 @@ class RandomForest(MLlibLearner):
     min_leaf_rows: int = 1
     max_bins: int = 32
     parts: int = 4
+    trees_in_flight: int = 360
+    max_memory_mb: int = 256
+
+    def room_to_fit(self) -> AbstractContextManager:
+        return TREE_BUDGET.reserve(self.trees, self.trees_in_flight)
 
     def estimators(self, examples: DataFrame, seed: int) -> list[Estimator]:
         parts = math.gcd(self.trees, self.parts)
@@ -145,6 +182,7 @@ class RandomForest(MLlibLearner):
                 impurity=self.impurity,
                 minInstancesPerNode=self.min_leaf_rows,
                 maxBins=self.max_bins,
+                maxMemoryInMB=self.max_memory_mb,
                 # Otherwise every task of every level is sent all the trees grown so far.
                 cacheNodeIds=True,
                 seed=derived_seed(seed, part),

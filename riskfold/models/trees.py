@@ -7,7 +7,8 @@ as numbers. The leaf values that a row reaches add up to its margin, the log odd
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,7 +23,10 @@ Tree = list[Node]
 
 
 class TreeArrays(NamedTuple):
-    """The nodes of several trees, one after the other. A leaf has -1 as ``feature``."""
+    """The nodes of several trees, one after the other. A leaf has -1 as ``feature``.
+
+    ``categories`` has, for each split on a set of values, the values that go left.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -31,11 +35,16 @@ class TreeArrays(NamedTuple):
     children: np.ndarray
     cover: np.ndarray
     value: np.ndarray
+    categories: Mapping[int, Sequence[int]]
 
     @classmethod
     def of(cls, trees: pa.Array | Sequence[Tree], inputs: Sequence[str]) -> TreeArrays:
         """Flatten stored trees; features become positions in ``inputs``."""
-        trees = trees if isinstance(trees, pa.Array) else pa.array(trees, to_arrow_type(TREE_NODES))
+        categories = {}
+        if not isinstance(trees, pa.Array):
+            numbered = enumerate(chain.from_iterable(trees))
+            categories = {no: node["categories"] for no, node in numbered if "categories" in node}
+            trees = pa.array(trees, to_arrow_type(TREE_NODES))
         sizes, nodes = trees.value_lengths().to_numpy(), trees.flatten()
         unknown = set(nodes.field("feature").unique().to_pylist()) - {None, *inputs}
         if unknown:
@@ -54,11 +63,14 @@ class TreeArrays(NamedTuple):
             children=np.where(sides < 0, sides, sides + np.repeat(roots, sizes)[:, None]),
             cover=filled("cover", 0),
             value=filled("leaf_value", 0.0),
+            categories=categories,
         )
 
     def goes_left(self, node: int, columns: np.ndarray) -> np.ndarray:
         """Which rows a split sends left, given their values by input. NaN fails all comparisons."""
         value, threshold = columns[self.feature[node]], self.threshold[node]
+        if node in self.categories:
+            return np.isin(value, self.categories[node])
         return ~(value > threshold) if self.missing_left[node] else value <= threshold
 
     def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
@@ -88,7 +100,15 @@ def probability(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
-def margin_loss(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def log_probabilities(margins: np.ndarray) -> np.ndarray:
+    """One row per class, from one row of margins per class or a single row of log odds."""
+    if len(margins) == 1:
+        return -np.stack([margin_loss(margins[0], label) for label in (0, 1)])
+    shifted = margins - margins.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))
+
+
+def margin_loss(margins: np.ndarray, labels: np.ndarray | int) -> np.ndarray:
     """The log loss of each margin against its 0/1 label."""
     against = margins * (1 - 2 * labels)
     return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))

@@ -20,7 +20,7 @@ from riskfold.functions.numeric import (
     quoted,
     round_half_even,
 )
-from riskfold.functions.ratios import DERIVED_FEATURES, derived_feature
+from riskfold.functions.ratios import DERIVED_FEATURES, derivable_from, derived_feature
 from riskfold.schema import REVENUE, TEST_FLAG
 
 # Model inputs are rounded to this many decimals before cross-validation.
@@ -44,6 +44,11 @@ def floating_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("double", "float")]
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The columns that a model can only take as categories."""
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Make null the only spelling of a missing value."""
     floating = floating_columns(rows)
@@ -73,19 +78,16 @@ def _count_true(conditions: Iterable[str]) -> Column:
 
 
 def with_missing_flags(rows: DataFrame, marker: str = REVENUE) -> DataFrame:
-    """Add ``has_na`` over all present columns, and ``has_fin`` and ``no_fin`` from ``marker``."""
-    return rows.withColumns(
-        {
-            "has_na": (count_missing(rows, rows.columns) > 0).cast("int"),
-            "has_fin": has_statements(marker),
-            "no_fin": ~has_statements(marker),
-        }
-    )
+    """Add ``has_na`` over all columns, and ``has_fin`` and ``no_fin`` if ``marker`` is one."""
+    flags = {"has_na": (count_missing(rows, rows.columns) > 0).cast("int")}
+    if marker in rows.columns:
+        flags |= {"has_fin": has_statements(marker), "no_fin": ~has_statements(marker)}
+    return rows.withColumns(flags)
 
 
 def with_derived_features(rows: DataFrame) -> DataFrame:
-    """Add the 30 financial ratios and the two register features."""
-    return rows.withColumns({name: derived_feature(name) for name in DERIVED_FEATURES})
+    """Add the 30 financial ratios and the two register features, as far as the columns allow."""
+    return rows.withColumns({name: derived_feature(name) for name in derivable_from(rows.columns)})
 
 
 def with_model_inputs(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -107,8 +109,9 @@ def replace_infinite(
 def round_inputs(
     rows: DataFrame, inputs: Sequence[str], decimals: int = INPUT_DECIMALS
 ) -> DataFrame:
-    """Round model inputs, so that noise in the last bits of a ratio cannot decide a split."""
-    return rows.withColumns({name: round_half_even(name, decimals) for name in inputs})
+    """Round numeric inputs, so that noise in the last bits of a ratio cannot decide a split."""
+    texts = text_columns(rows)
+    return rows.withColumns({n: round_half_even(n, decimals) for n in inputs if n not in texts})
 
 
 def filter_incomplete(train: DataFrame, policy: str | None) -> DataFrame:
@@ -134,9 +137,9 @@ def select_features(
     renames: Mapping[str, str] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Rename columns, then return ``keep`` as it is and the ``selected`` features as doubles."""
+    """Rename columns, then return ``keep`` as it is and the ``selected`` numbers as doubles."""
     renamed = rows.toDF(*[(renames or {}).get(name, name) for name in rows.columns])
     require_columns(selected, renamed.columns)
-    return renamed.selectExpr(
-        *map(quoted, keep), *[f"{number_sql(name)} AS {quoted(name)}" for name in selected]
-    )
+    texts = text_columns(renamed)
+    features = [quoted(n) if n in texts else f"{number_sql(n)} AS {quoted(n)}" for n in selected]
+    return renamed.selectExpr(*map(quoted, keep), *features)

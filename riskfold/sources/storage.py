@@ -1,7 +1,7 @@
 """The cluster's shared folder, and small documents on any Hadoop file system.
 
-Nothing here deletes or overwrites: results go to new paths, and a result that is still being
-written is never visible under its final name.
+No result is deleted or overwritten: results go to new paths, and one that is still being written is
+never visible under its final name.
 """
 
 from __future__ import annotations
@@ -79,6 +79,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """The one checkpoint that a loop needs at a time. It removes only those that it has written."""
+
+    def __init__(self) -> None:
+        self._written: tuple[Any, Any] | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint ``rows``. What an earlier call returned can no longer be read afterwards."""
+        stored = checkpoint(rows)
+        self._remove()
+        folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._written = _locate(rows.sparkSession, folder)
+        return stored
+
+    def __enter__(self) -> RollingCheckpoint:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove()
+
+    def _remove(self) -> None:
+        if self._written:
+            file_system, location = self._written
+            file_system.delete(location, True)
+            self._written = None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -136,7 +163,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, document: Any, path: str, indent: int | None = 2) -> None:
     """Write ``document`` as a new JSON file."""
-    content = json.dumps(document, indent=indent, ensure_ascii=False) + "\n"
+    write_text(spark, json.dumps(document, indent=indent, ensure_ascii=False) + "\n", path)
+
+
+def write_text(spark: SparkSession, content: str, path: str) -> None:
+    """Write a new, small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:

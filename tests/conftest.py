@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from riskfold.models.boosting import BoostedTrees
 from riskfold.operators.joins import BROADCAST_ROWS_SETTING
 from riskfold.session import build_session
 from tests.portfolio import Portfolio
@@ -48,3 +50,15 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def brief_boosting(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Boost in a few long steps, unless ``FULL_SIZE_FITS`` is set; a full run takes minutes."""
+    fit_all = BoostedTrees.fit_all
+
+    def fit_briefly(learner: BoostedTrees, *arguments):
+        return fit_all(replace(learner, learning_rate=0.3, max_rounds=6, patience=2), *arguments)
+
+    if not os.environ.get("FULL_SIZE_FITS"):
+        monkeypatch.setattr(BoostedTrees, "fit_all", fit_briefly)

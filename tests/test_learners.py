@@ -1,20 +1,27 @@
 """Boosted trees and MLlib classifiers: what they learn, from which rows, and when they stop."""
 
 import math
+import random
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from riskfold.models import boosting
+from riskfold.models.binning import Binning
 from riskfold.models.boosting import BoostedModel, BoostedTrees
+from riskfold.models.growing import TreeGrower, feature_vector
 from riskfold.models.learning import Fit
-from riskfold.models.mllib import MLlibModel, RandomForest
+from riskfold.models.mllib import TREE_BUDGET, MLlibModel, RandomForest
 from riskfold.operators.features import with_model_inputs
 from riskfold.plans.validation import fit_against_holdout, fit_on_all, holdout_rows
 from riskfold.queries.populations import train_rows
 from riskfold.queries.training import logistic_l1_fit, logistic_l2_fit
 from riskfold.schema import AGES
+from riskfold.session import run_together
 from tests import expected
 from tests.expected import records
 from tests.portfolio import INF, NAN, frame
@@ -23,6 +30,12 @@ INPUTS = ("ogrn_age", "r_1_a", "ul_capital_sum")
 IMPATIENT = BoostedTrees(learning_rate=0.2, patience=8, min_leaf_rows=40, max_leaves=8)
 
 
+def learning_rows(spark, examples, input_column):
+    numbered = [(no, *example) for no, example in enumerate(examples)]
+    rows = frame(spark, numbered, f"record_id long, {input_column}, label int")
+    return rows.selectExpr("*", "1D AS fit_weight", "false AS kicked", "false AS is_holdout")
+
+
 @pytest.fixture(scope="module")
 def rows(spark, portfolio):
     return holdout_rows(with_model_inputs(train_rows(spark, portfolio.folder), INPUTS), INPUTS)
@@ -48,30 +61,30 @@ def test_recorded_losses_and_covers_are_those_of_the_stored_trees(rows, boosted)
             assert losses[rounds - 1] == pytest.approx(mean, rel=1e-9)
     for nodes in boosted.trees:
         leaves = [node["cover"] for node in nodes if node["feature"] is None]
-        assert sum(leaves) == nodes[0]["cover"] == len(fitted)
+        assert sum(leaves) == nodes[0]["cover"] == pytest.approx(0.8 * len(fitted), rel=0.06)
         assert len(leaves) <= IMPATIENT.max_leaves and min(leaves) >= IMPATIENT.min_leaf_rows
 
 
 def test_losing_all_cached_blocks_midway_changes_no_model(spark, rows, boosted, monkeypatch):
-    sum_by_leaf = boosting._sum_by_leaf
+    grow = TreeGrower.grow
 
     def after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return sum_by_leaf(*arguments)
+        return grow(*arguments)
 
-    monkeypatch.setattr(boosting, "_sum_by_leaf", after_a_loss)
+    monkeypatch.setattr(TreeGrower, "grow", after_a_loss)
     again = fit_against_holdout(rows, INPUTS, IMPATIENT)
     assert again.eval_losses == pytest.approx(boosted.eval_losses, rel=1e-12)
 
 
-def test_single_round_steps_are_newton_boosting_on_weights_gaps_and_infinities(spark):
+def test_every_round_is_a_newton_step_on_weights_gaps_and_infinities(spark):
     weight_of_defaults = {NAN: 3.0, 1.0: 0.25, INF: 1.0}
     examples = [(x, y, w if y else 1.0) for x, w in weight_of_defaults.items() for y in (0, 1)] * 10
     rows = frame(spark, examples, "x double, label int, fit_weight double").selectExpr(
         "*", "monotonically_increasing_id() AS record_id", "false AS kicked", "false AS is_holdout"
     )
-    learner = BoostedTrees(min_leaf_rows=1, row_share=1, max_rounds=9, rounds_per_step=1)
+    learner = BoostedTrees(min_leaf_rows=1, row_share=1, max_rounds=9)
     model = fit_against_holdout(rows, ["x"], learner)
     for value, weight in weight_of_defaults.items():
         margin = math.log(4.25 / 3)
@@ -81,14 +94,118 @@ def test_single_round_steps_are_newton_boosting_on_weights_gaps_and_infinities(s
         assert expected.margin(model.trees, {"x": value}) == pytest.approx(margin)
 
 
-def test_boosting_copes_with_one_class_and_refuses_three_or_no_rows(rows):
+def test_boosting_copes_with_one_class_and_refuses_unknown_ones_or_no_rows(rows):
     short = BoostedTrees(max_rounds=3)
     model = fit_against_holdout(rows.where("label = 0"), INPUTS, short)
     assert model.transform(rows).where("probabilities[1] > 1e-5").isEmpty()
     with pytest.raises(ValueError, match="no rows to fit on"):
         fit_against_holdout(rows.where("is_holdout"), INPUTS, short)
-    with pytest.raises(ValueError, match="binary"):
-        list(short.fit_all(rows, INPUTS, [Fit(1, 1, F.lit(True), F.lit(False))], classes=3))
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        fit_against_holdout(rows.withColumn("label", F.col("label") * 2), INPUTS, short)
+
+
+def test_a_cover_counts_the_rows_that_the_tree_was_fitted_on_and_one_checkpoint_is_kept(
+    spark, rows, monkeypatch
+):
+    grow, handed, kept = TreeGrower.grow, [], []
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.iterdir())
+
+    def counted(grower, examples, seed):
+        handed.append(examples.count())
+        kept.append(frozenset(folder.iterdir()) - earlier)
+        return grow(grower, examples, seed)
+
+    monkeypatch.setattr(TreeGrower, "grow", counted)
+    model = fit_against_holdout(rows, INPUTS, replace(IMPATIENT, max_rounds=5, checkpoint_every=2))
+    assert [tree[0]["cover"] for tree in model.trees] == handed and len(set(handed)) > 1
+    assert [*map(len, kept)] == [1] * 5 and len(set(kept)) == 3
+    assert set(folder.iterdir()) <= earlier
+
+
+@pytest.mark.parametrize(
+    ("risky", "others"),
+    [(1.0, [0.0]), (0.0, [1.0]), (-INF, [None, 1.0]), (INF, [NAN, 1.0]), (None, [INF, -INF])],
+)
+def test_a_rare_value_is_told_from_its_common_neighbours(spark, risky, others):
+    draw = random.Random(1)
+    examples = [(risky, int(no % 10 > 0)) for no in range(200)]
+    examples += [(draw.choice(others), int(no % 20 == 0)) for no in range(9800)]
+    learner = BoostedTrees(learning_rate=0.35, max_rounds=2, max_bins=8)
+    model = fit_against_holdout(learning_rows(spark, examples, "x double"), ["x"], learner)
+    assert expected.score(model.trees, {"x": risky}) > 0.8
+    assert all(expected.score(model.trees, {"x": other}) < 0.07 for other in others)
+
+
+def test_a_tree_spends_its_leaves_on_the_best_splits_however_deep(spark):
+    rates = [0] * 3 + [1, 3, 9, 27, 81]
+    examples = [(x * 1.0, int(no < rate)) for x, rate in enumerate(rates) for no in range(100)]
+    learner = BoostedTrees(max_leaves=4, max_rounds=1, row_share=1)
+    (tree,) = fit_against_holdout(learning_rows(spark, examples, "x double"), ["x"], learner).trees
+    assert [math.floor(node["threshold"]) for node in tree if node["feature"]] == [6, 5, 4]
+    rate = sum(rates) / 800
+    assert tree[0]["gain"] == pytest.approx((81 - 100 * rate) ** 2 / (rate * (1 - rate)) / 175)
+
+
+def test_categories_are_split_by_sets_and_unseen_ones_score_like_missing(spark, tmp_path):
+    risks = {"a": 1, "b": 0, "c": 1, "C": 0, None: 0, "only watched": 1}
+    rows = learning_rows(spark, list(risks.items()) * 30, "x string")
+    learner = BoostedTrees(max_leaves=2, min_leaf_rows=5, max_rounds=1, categorical=["x"])
+    ((_, model),) = learner.fit_all(rows, ["x"], [Fit(1, 1, F.lit(True), rows.x == "only watched")])
+    assert model.trees[0][0]["categories"] == ["a", "c"]
+
+    model.save(spark, str(tmp_path))
+    asked = frame(spark, zip([*risks, "new"]), "x string")
+    scores = {x: both[1] for x, both in BoostedModel.load(spark, str(tmp_path)).transform(asked).collect()}
+    assert scores["a"] == scores["c"] > scores[None]
+    assert {scores[x] for x in ("b", "C", "only watched", "new")} == {scores[None]}
+
+
+def test_three_classes_take_newton_steps_on_their_softmax(spark):
+    counts = {0.0: [6, 3, 1], 1.0: [1, 2, 7]}
+    examples = [(x, y) for x, own in counts.items() for y in np.repeat(range(3), own).tolist()]
+    rows, order = learning_rows(spark, examples, "x double"), Fit(1, 1, F.lit(True), F.lit(False))
+    learner = BoostedTrees(learning_rate=0.3, min_leaf_rows=1, row_share=1, max_rounds=3)
+    ((_, model),) = learner.fit_all(rows, ["x"], [order], 3)
+    for x, found in model.transform(frame(spark, zip(counts), "x double")).collect():
+        scores = np.array([7, 5, 8]) / 20
+        for _ in range(3):
+            scores *= np.exp(0.3 * (np.array(counts[x]) / 10 - scores) / (1.5 * scores * (1 - scores)))
+            scores /= scores.sum()
+        assert found == pytest.approx(scores)
+
+
+def test_the_nodes_that_are_read_from_mllib_are_those_that_it_saves(spark, rows, tmp_path):
+    binning = Binning.fit(rows, INPUTS, [], 16)
+    binned = rows.withColumn("bins", binning.bins(rows))
+    tree = DecisionTreeRegressor().fit(binned.select(feature_vector("bins", binning), "label"))
+    tree.save(str(tmp_path / "tree"))
+    saved = spark.read.parquet(str(tmp_path / "tree" / "data")).orderBy("id").collect()
+    read = TreeGrower(spark, binning, 5, 1, 1.0).records(tree._java_obj)
+    assert read == [node.asDict(recursive=True) for node in saved] and len(read) > 9
+
+
+def test_forests_share_one_budget_of_trees_and_score_the_same_under_it(spark, rows, monkeypatch):
+    fit, growing = RandomForestClassifier._fit, []
+    orders = [Fit(seed, 1, F.lit(True), F.lit(False)) for seed in (1, 2)]
+
+    def noted(estimator, examples):
+        growing.append(TREE_BUDGET.growing)
+        return fit(estimator, examples)
+
+    def scores(limit):
+        learner = RandomForest(trees=4, max_depth=3, parts=2, trees_in_flight=limit, treatment=())
+        folds, holdout = run_together(
+            spark,
+            lambda: [model for _, model in learner.fit_all(rows, INPUTS, orders)],
+            lambda: fit_against_holdout(rows, INPUTS, learner),
+        )
+        return [records(model.transform(rows)) for model in (*folds, holdout)]
+
+    unbounded = scores(1000)
+    monkeypatch.setattr(RandomForestClassifier, "_fit", noted)
+    assert scores(7) == unbounded
+    assert growing == [4] * 6
 
 
 def test_reloaded_models_score_exactly_like_the_fitted_ones(spark, rows, boosted, tmp_path):
