@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.numeric import number
-from riskfold.operators.joins import attach_by_key
 from riskfold.operators.ordering import SLICE, sliced, sum_before, with_running_totals
-from riskfold.sources.storage import checkpoint
+from riskfold.sources.storage import materialize
 
 # A metric maps scored rows and group columns to one row per group with the column ``metric``.
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -24,7 +23,8 @@ Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 # Probabilities stay this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_MARGIN = 1e-15
 
-_SCORE_CELLS = 2**18
+SCORE_CELLS = 2**16
+
 _TALLIES = ("records", "defaults", "positive", "negative")
 
 
@@ -44,7 +44,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, SLICE)
         .agg(*_sums(*_TALLIES, "won"))
     )
-    return _auc_of_parts(slices, by, SLICE)
+    across = F.col("positive") * sum_before("negative", Window.partitionBy(*by).orderBy(SLICE))
+    return _auc_of_parts(slices.withColumn("won", F.col("won") + across), by)
 
 
 def rank_by_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,42 +58,49 @@ def rank_by_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.withColumn("auc_rank", F.when(F.isnotnull("auc"), place))
 
 
-def approximate_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 1e-3) -> DataFrame:
+def approximate_roc_auc(
+    scored: DataFrame, by: Sequence[str], tolerance: float = 1e-3, cells: int = SCORE_CELLS
+) -> DataFrame:
     """Like :func:`roc_auc`, but from a histogram of the scores, and off by at most ``tolerance``.
 
     Pairs within one cell count as ties. That is harmless where a cell holds a single score, or at
     most the share ``tolerance`` of one class's weight. Other cells are cut finer by another scan,
     so the bound holds however closely the scores crowd together.
+
+    In every scan, the ranges of a group share one budget of ``cells``. A range knows the weight
+    below it, so no window ever sees more than the cells of one scan.
     """
+    # The cell of the first scan lets a row find its later ranges by an equi-join.
+    band = F.floor(F.col("score") * cells).alias("band")
+    rows = _present(scored).select(_as_group(by), "score", "label", "weight", band)
     group = Window.partitionBy("_group")
-    crowded = (F.col("low") < F.col("high")) & reduce(
-        Column.__and__,
-        [F.col(side) > tolerance * F.sum(side).over(group) for side in ("positive", "negative")],
-    )
-    # A cell is named by its group, the start of the range that was cut, and its place in that.
-    cell = F.expr(f"struct(_group, low, floor((score - low) / (high - low) * {_SCORE_CELLS}))")
-    grouped = _present(scored).select(_as_group(by), "score", "label", "weight")
-    rows = checkpoint(grouped).withColumns(
-        {"_row": F.monotonically_increasing_id(), "low": F.lit(0.0), "high": F.lit(1.0)}
+    totals = {f"all_{side}": F.sum(side).over(group) for side in ("positive", "negative")}
+    first = _tally_cells(rows, ["_group", "band"], F.col("band"))
+    histogram = first.withColumns(totals | {"start": F.lit(0.0), "below": F.lit(0.0)})
+    of_range = ["_group", "band", "start", "below", *totals]
+    crowded = F.expr(
+        f"""low < high AND positive > {tolerance} * all_positive
+        AND negative > {tolerance} * all_negative"""
     )
+    before = sum_before("negative", Window.partitionBy("_group", "start").orderBy("low"))
+    judged = {"below": F.col("below") + before, "crowded": crowded.eqNullSafe(True)}
+
     settled = []
     while True:
-        rows = rows.withColumn("_cell", cell).drop("low", "high")
-        cells = rows.groupBy("_group", "_cell").agg(
-            *_tallies(), F.min("score").alias("low"), F.max("score").alias("high")
-        )
-        cells = checkpoint(cells.withColumn("crowded", crowded.eqNullSafe(True)))
-        settled.append(cells.where("NOT crowded"))
-        unsettled = cells.where("crowded").selectExpr("_cell", "low", "high", "records AS size")
-        if unsettled.isEmpty():
+        histogram = materialize(histogram.withColumns(judged), "score-cells")
+        settled.append(histogram.where("NOT crowded"))
+        if histogram.where("crowded").isEmpty():
             break
-        ranges = attach_by_key(rows, unsettled.drop("size"), "_cell", "_row", key_sizes=unsettled)
-        rows = ranges.where("low IS NOT NULL")
-
-    parts = reduce(DataFrame.union, settled).selectExpr(
-        "_group.*", "low", *_TALLIES, "positive * negative / 2 AS won"
+        parts = F.greatest(F.floor(cells / F.count("*").over(group)) - 1, F.lit(1)).alias("parts")
+        ranges = histogram.where("crowded").withColumn("start", F.col("low"))
+        inside = rows.join(ranges.select(*of_range, "high", parts), ["_group", "band"])
+        cell = F.expr("floor((score - start) / (high - start) * parts)")
+        histogram = _tally_cells(inside.where("score BETWEEN start AND high"), of_range, cell)
+
+    parts = reduce(DataFrame.unionByName, settled).selectExpr(
+        "_group.*", *_TALLIES, "positive * (below + negative / 2) AS won"
     )
-    return _auc_of_parts(parts, by, "low")
+    return _auc_of_parts(parts, by)
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -125,6 +133,16 @@ def log_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def multiclass_log_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The log loss of scored rows that have one row per record and class."""
+    return log_loss(scored.where("label = 1"), by)
+
+
+def macro_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean over ``class_no`` of the ROC AUC of each class against all others."""
+    return roc_auc(scored, [*by, "class_no"]).groupBy(*by).agg(F.avg("metric").alias("metric"))
+
+
 def _present(scored: DataFrame) -> DataFrame:
     """The rows with a missing score as null, and then without weight."""
     weight = F.when(number("score").isNull(), 0.0).otherwise(F.col("weight"))
@@ -153,12 +171,13 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _auc_of_parts(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Combine parts of the score order, each with the weight of the pairs ``won`` inside it."""
-    below = sum_before("negative", Window.partitionBy(*by).orderBy(order))
+def _tally_cells(rows: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
+    extent = F.min("score").alias("low"), F.max("score").alias("high")
+    return rows.groupBy(*by, cell.alias("_cell")).agg(*_tallies(), *extent).drop("_cell")
+
+
+def _auc_of_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine parts of the score order, each with the weight of the pairs its defaults ``won``."""
     auc = F.try_divide(F.sum("won"), F.sum("positive") * F.sum("negative"))
-    return (
-        parts.withColumn("won", F.col("won") + F.col("positive") * below)
-        .groupBy(*by)
-        .agg(*_sums("records", "defaults"), F.when(auc > 1, 1.0).otherwise(auc).alias("metric"))
-    )
+    metric = F.when(auc > 1, 1.0).otherwise(auc).alias("metric")
+    return parts.groupBy(*by).agg(*_sums("records", "defaults"), metric)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import zip_longest
 from typing import Protocol
 
 import numpy as np
@@ -29,9 +30,18 @@ from riskfold.functions.numeric import (
 )
 from riskfold.operators.features import floating_columns, replace_infinite, require_columns
 from riskfold.operators.ordering import with_position
-from riskfold.operators.quantiles import QUARTILES, column_quantiles, even_levels
+from riskfold.operators.quantiles import (
+    QUARTILES,
+    OrderStatistics,
+    column_quantiles,
+    even_levels,
+    order_statistics,
+    ranks_around,
+)
+from riskfold.schema import doubles, struct
 from riskfold.session import map_jobs
 from riskfold.sources.storage import read_json, write_json
+from riskfold.sources.tables import small_table
 
 # Characters that a category loses when it becomes part of a column name.
 DROPPED_FROM_NAMES = "([]>< "
@@ -40,6 +50,8 @@ NULL_CATEGORY_NAME = "nan"
 # Levels stay this far from 0 and 1, so that their normal quantiles are finite.
 LEVEL_MARGIN = 1e-7
 
+_Quantiles = Mapping[str, Sequence[float | None]]
+
 
 class FittedStep(Protocol):
     """Fitted parameters that rewrite columns in place, and may add or replace columns."""
@@ -91,13 +103,16 @@ class MedianImputer:
     add_indicator: bool = False
     rank_error: float = 0.0
 
+    levels = (Fraction(1, 2),)
+
     def fit(self, train: DataFrame, columns: Sequence[str]) -> Imputation:
-        medians = column_quantiles(train, columns, [Fraction(1, 2)], self.rank_error)
+        fitted = self.fit_quantiles(column_quantiles(train, columns, self.levels, self.rank_error))
         gaps = count_gaps(train, columns) if self.add_indicator else {}
-        return Imputation(
-            fills={name: median for name, (median,) in medians.items()},
-            flagged=tuple(name for name, count in gaps.items() if count),
-        )
+        return replace(fitted, flagged=tuple(name for name, count in gaps.items() if count))
+
+    def fit_quantiles(self, quantiles: _Quantiles) -> Imputation:
+        """The fit from each column's quantiles at ``levels``."""
+        return Imputation({name: median for name, (median,) in quantiles.items()})
 
 
 def count_gaps(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -131,8 +146,14 @@ class RobustScaler:
 
     rank_error: float = 0.0
 
+    levels = QUARTILES
+
     def fit(self, train: DataFrame, columns: Sequence[str]) -> Scaling:
-        return Scaling(column_quantiles(train, columns, QUARTILES, self.rank_error))
+        return self.fit_quantiles(column_quantiles(train, columns, self.levels, self.rank_error))
+
+    def fit_quantiles(self, quantiles: _Quantiles) -> Scaling:
+        """The fit from each column's quantiles at ``levels``."""
+        return Scaling(quantiles)
 
 
 @dataclass(frozen=True)
@@ -197,8 +218,16 @@ class QuantileNormalizer:
     normal: bool = True
     rank_error: float = 0.0
 
+    @property
+    def levels(self) -> list[Fraction]:
+        """The levels of the grid."""
+        return even_levels(self.points)
+
     def fit(self, train: DataFrame, columns: Sequence[str]) -> QuantileMap:
-        grids = column_quantiles(train, columns, even_levels(self.points), self.rank_error)
+        return self.fit_quantiles(column_quantiles(train, columns, self.levels, self.rank_error))
+
+    def fit_quantiles(self, grids: _Quantiles) -> QuantileMap:
+        """The fit from each column's quantiles at ``levels``."""
         for name, grid in grids.items():
             if not all(point is None or math.isfinite(point) for point in grid):
                 raise ValueError(f"{name} holds infinite values; replace them before normalising.")
@@ -354,8 +383,40 @@ def fit_steps(train: DataFrame, columns: Sequence[str], steps: Sequence[Step]) -
     if not columns:
         return Preprocessing((), ())
     train = train.selectExpr(*map(quoted, columns))
+    if len(steps) > 1 and all(map(_needs_only_exact_quantiles, steps)):
+        return Preprocessing(tuple(_fit_by_one_search(train, steps)), tuple(columns))
     fitted = []
     for step in steps:
         fitted.append(step.fit(train, columns))
         train = fitted[-1].transform(train)
     return Preprocessing(tuple(fitted), tuple(train.columns))
+
+
+def _needs_only_exact_quantiles(step: Step) -> bool:
+    is_exact_normalizer = type(step) is QuantileNormalizer and not step.rank_error
+    return is_exact_normalizer or step in (MedianImputer(), RobustScaler())
+
+
+def _fit_by_one_search(train: DataFrame, steps: Sequence[Step]) -> list[FittedStep]:
+    """None of these steps reorders values, so the raw values at a few ranks tell all quantiles."""
+    ranks_for = ranks_around([level for step in steps for level in step.levels])
+    found, fitted = order_statistics(train, train.columns, ranks_for, also_filled=True), []
+    for step in steps:
+        if fitted and isinstance(fitted[-1], Imputation):
+            found = {n: own.filled(fitted[-1].fills[n], ranks_for) for n, own in found.items()}
+        elif fitted:
+            found = _transformed_statistics(train.sparkSession, found, fitted[-1])
+        quantiles = {name: [*map(own.quantile, step.levels)] for name, own in found.items()}
+        fitted.append(step.fit_quantiles(quantiles))
+    return fitted
+
+
+def _transformed_statistics(
+    spark: SparkSession, found: Mapping[str, OrderStatistics], step: FittedStep
+) -> dict[str, OrderStatistics]:
+    values = zip_longest(*(own.at_rank.values() for own in found.values()))
+    mapped = step.transform(small_table(spark, values, struct(**doubles(found)))).collect()
+    return {
+        name: replace(own, at_rank={rank: row[name] for rank, row in zip(own.at_rank, mapped)})
+        for name, own in found.items()
+    }

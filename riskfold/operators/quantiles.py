@@ -29,7 +29,8 @@ QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 # The first histogram is logarithmic, so that it needs no knowledge of the data. The logarithm of a
 # finite double is below 710, which bounds the number of bands and gives infinities their own.
-_BAND_SQL = "floor(sign(value) * least(log1p(abs(value)), 711) * 32)"
+# Missing values are counted in one beyond all others.
+_BAND_SQL = "floor(coalesce(sign(value) * least(log1p(abs(value)), 711), 712) * 32)"
 
 # A later scan shares this many cells among the ranges that are still searched.
 _CELLS_PER_SCAN = 2**21
@@ -47,6 +48,9 @@ _SPANS = struct(
 # One task merges all sketches of a column, so no more than this many are made.
 _MAX_SKETCHES = 8192
 
+# Gives the ranks that are wanted of a column with so many values.
+RankChoice = Callable[[int], Sequence[int]]
+
 
 class Estimate(NamedTuple):
     """The exact number of values that are ``present`` in a column, and its estimated quantiles."""
@@ -57,10 +61,20 @@ class Estimate(NamedTuple):
 
 @dataclass
 class OrderStatistics:
-    """How many values a column has, and those found at chosen ranks (from 0) of its order."""
+    """How many values and gaps a column has, and the values at chosen ranks (from 0)."""
 
     count: int = 0
     at_rank: dict[int, float] = field(default_factory=dict)
+    gaps: int = 0
+
+    def filled(self, fill: float | None, ranks_for: RankChoice) -> OrderStatistics:
+        """Those of the column with ``fill`` in its gaps, which pushes the greater values up."""
+        if fill is None:
+            return self
+        known = defaultdict(lambda: math.inf, self.at_rank | {-1: -math.inf})
+        ranks = ranks_for(self.count + self.gaps)
+        values = [max(known[max(rank - self.gaps, -1)], min(fill, known[rank])) for rank in ranks]
+        return OrderStatistics(self.count + self.gaps, dict(zip(ranks, values)))
 
     def quantile(self, level: Fraction) -> float | None:
         """The value at position ``level * (count - 1)``, interpolated linearly."""
@@ -100,13 +114,18 @@ def column_quantiles(
     if rank_error:
         estimates = approximate_quantiles(rows, columns, levels, rank_error)
         return {name: estimate.quantiles for name, estimate in estimates.items()}
+    found = order_statistics(rows, columns, ranks_around(levels))
+    return {name: [found[name].quantile(level) for level in levels] for name in columns}
 
-    def neighbours(count: int) -> list[int]:
-        positions = [level * (count - 1) for level in levels]
+
+def ranks_around(levels: Sequence[Fraction]) -> RankChoice:
+    """The ranks between which the quantiles at ``levels`` are interpolated."""
+
+    def ranks(count: int) -> list[int]:
+        positions = [level * (count - 1) for level in levels if count]
         return [*map(math.floor, positions), *map(math.ceil, positions)]
 
-    found = order_statistics(rows, columns, neighbours)
-    return {name: [found[name].quantile(level) for level in levels] for name in columns}
+    return ranks
 
 
 def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -132,6 +151,7 @@ def approximate_quantiles(
     sketch = f"percentile_approx(value, {double_array_sql(levels)}, {math.ceil(2 / rank_error)})"
     summaries = (
         _values_by_column(rows.coalesce(_MAX_SKETCHES), columns)
+        .where("value IS NOT NULL")
         .groupBy("column_no")
         .agg(F.count("*"), F.expr(sketch))
     )
@@ -140,18 +160,23 @@ def approximate_quantiles(
 
 
 def order_statistics(
-    rows: DataFrame, columns: Sequence[str], ranks_for: Callable[[int], Iterable[int]]
+    rows: DataFrame, columns: Sequence[str], ranks_for: RankChoice, also_filled: bool = False
 ) -> dict[str, OrderStatistics]:
     """Find in each column the values at the ranks ``ranks_for(count of its values)``.
 
-    ``rows`` is scanned a few times, so it should be a stored table or a cheap view of one.
+    ``also_filled`` adds the ranks that :meth:`OrderStatistics.filled` needs. ``rows`` is scanned a
+    few times, so it should be a stored table or a cheap view of one.
     """
     values = _values_by_column(rows, columns).withColumn("band", F.expr(_BAND_SQL))
     found = [OrderStatistics() for _ in columns]
     spans: list[_Span] = []
     for column_no, cells in _by_span(_histogram(values, "column_no", "band")):
-        found[column_no].count = int(cells["count"].sum())
-        whole = _Span(column_no, sorted(set(ranks_for(found[column_no].count))))
+        size, cells, own = int(cells["count"].sum()), cells.dropna(), found[column_no]
+        own.count = int(cells["count"].sum())
+        own.gaps = size - own.count
+        filled = ranks_for(size) if also_filled else []
+        ranks = {*ranks_for(own.count), *filled, *(rank - own.gaps for rank in filled)}
+        whole = _Span(column_no, sorted(rank for rank in ranks if 0 <= rank < own.count))
         spans += _narrow(whole, cells.assign(end=cells["count"].cumsum()), found)
     while spans:
         spans = [
@@ -163,8 +188,7 @@ def order_statistics(
 
 
 def _values_by_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = rows.select(F.posexplode(numbers(columns)).alias("column_no", "value"))
-    return values.where("value IS NOT NULL")
+    return rows.select(F.posexplode(numbers(columns)).alias("column_no", "value"))
 
 
 def _histogram(values: DataFrame, span: str, cell: str) -> DataFrame:

@@ -18,7 +18,7 @@ from riskfold.plans.config import BOOST_FIN, BOOST_NO_FIN
 from riskfold.plans.reports import report_scored_runs
 from riskfold.queries.holdouts import HOLDOUT_METRICS_SQL
 from riskfold.queries.sql_parts import LABELLED_SCORES, auc_by
-from riskfold.schema import FIN, MODEL_KEY, NO_FIN
+from riskfold.schema import FIN, MODEL_KEY, NO_FIN, RECORD_ID
 from riskfold.sources.storage import new_folder
 from riskfold.sources.tables import read_table
 
@@ -70,19 +70,20 @@ def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roc_points(_scored(spark, sf_dir), _BY_REPEAT)
 
 
-def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the report of both boosted runs from their hold-out and out-of-fold scores."""
     return report_scored_runs(
         read_table(spark, sf_dir, "holdout_scores"),
         read_table(spark, sf_dir, "oof_scores"),
         read_table(spark, sf_dir, "past_labels"),
         segments={BOOST_FIN.name: FIN, BOOST_NO_FIN.name: NO_FIN},
-        folder=new_folder(spark, "reports"),
+        folder=output or new_folder(spark, "reports"),
     )
 
 
 def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    scores = read_table(spark, sf_dir, "oof_scores").distinct()
+    # One shuffle by record serves both to drop rewritten rows and to join the labels.
+    scores = read_table(spark, sf_dir, "oof_scores").repartition(RECORD_ID).distinct()
     return with_outcomes(scores, read_table(spark, sf_dir, "past_labels"))
 
 

@@ -13,6 +13,8 @@ from riskfold.operators.preprocessing import (
     Preprocessor,
     QuantileMap,
     QuantileNormalizer,
+    RobustScaler,
+    fit_steps,
 )
 from riskfold.queries import preprocessing as queries
 from tests.expected import assert_same_rows, present, records, segment_of, with_ratios
@@ -159,3 +161,13 @@ def test_roles_that_cannot_work_are_refused(spark):
         OneHotEncoder(max_categories=2).fit(rows, ["x"])
     with pytest.raises(ValueError, match="infinite"):
         QuantileNormalizer().fit(rows, ["x"])
+
+
+def test_one_search_fits_what_a_search_for_each_step_would(spark):
+    skewed = [None if no % 5 < 2 else float(no**3 % 977 - 300) for no in range(203)]
+    columns = {"skewed": skewed, "full": [*map(float, range(203))], "empty": [None] * 203}
+    train = frame(spark, zip(*columns.values()), "skewed double, full double, empty double")
+    steps = [MedianImputer(), QuantileNormalizer(points=20), RobustScaler()]
+    for step, fitted in zip(steps, fit_steps(train, list(columns), steps).steps):
+        assert fitted == step.fit(train, list(columns))
+        train = fitted.transform(train)
