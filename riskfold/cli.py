@@ -10,11 +10,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskfold.documents import from_document
-from riskfold.plans.config import PRESETS, load_config
+from riskfold.plans.config import PRESETS, Dataset, load_config
+from riskfold.plans.model_folders import ModelFolder
 from riskfold.plans.saved_runs import SavedRun
 from riskfold.plans.submissions import merge_submission_files
 from riskfold.plans.training import resume, train_both_segments, train_grid
 from riskfold.session import build_session
+from riskfold.sources.model_files import model_names
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,13 +46,18 @@ def _merge(spark: SparkSession, first: str, second: str, output: str) -> list[st
 
 
 def _score(spark: SparkSession, run: str, companies: str, output: str) -> list[str]:
-    saved = SavedRun.load(spark, run)
-    saved.decide(saved.config.dataset.read(spark, companies)).write.parquet(output)
+    if model_names(spark, run):
+        scores = ModelFolder(spark, run).score(Dataset().read(spark, companies))
+    else:
+        saved = SavedRun.load(spark, run)
+        scores = saved.decide(saved.config.dataset.read(spark, companies))
+    scores.write.parquet(output)
     return [output]
 
 
 def _explain(spark: SparkSession, run: str, output: str) -> list[str]:
-    SavedRun.load(spark, run).explain(output)
+    models = ModelFolder(spark, run) if model_names(spark, run) else SavedRun.load(spark, run)
+    models.explain(output)
     return [output]
 
 
@@ -69,8 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     both = command("train-both", _train_both, "output", "run both segments into one submission")
     command("resume", _resume, "run", "finish the run in a folder, reusing its saved models")
     command("merge", _merge, "first second output", "merge two submissions, ascending by id")
-    command("score", _score, "run companies output", "score companies with a run's fold models")
-    command("explain", _explain, "run output", "write the tables that explain a boosted run")
+    command("score", _score, "run companies output", "score by a run or a folder of *.model files")
+    command("explain", _explain, "run output", "explain a boosted run or such a folder")
 
     repeated = {"action": "append", "default": [], "type": _setting}
     for own in (train, both):

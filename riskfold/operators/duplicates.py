@@ -18,6 +18,7 @@ from riskfold.operators.features import nan_as_null
 from riskfold.operators.joins import attach_by_key
 from riskfold.operators.ordering import with_position
 from riskfold.schema import ATTRIBUTES, LABEL, RECORD_ID, STAFF_RANGE, STAFF_RANGES
+from riskfold.sources.storage import materialize
 
 GROUP_KEY = "group_key"
 
@@ -51,6 +52,15 @@ def with_group_key(
     return rows.withColumn(GROUP_KEY, fingerprint(_sort_key(rows, profile, missing_as)))
 
 
+def with_group_size(rows: DataFrame, profile: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Add ``group_size``, the number of rows that are equal to this one in ``profile``."""
+    keyed = with_group_key(rows, profile)
+    sizes = keyed.groupBy(GROUP_KEY).agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where("size > 1"), "group-sizes")
+    sized = attach_by_key(keyed, sizes, GROUP_KEY, RECORD_ID, key_sizes=sizes)
+    return sized.withColumn("group_size", F.coalesce("size", F.lit(1))).drop(GROUP_KEY, "size")
+
+
 def number_groups(
     rows: DataFrame, profile: Sequence[str] = ATTRIBUTES, name: str = "duplicates_group"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from riskfold.operators.fold_scores import (
     with_outcomes,
 )
 from riskfold.operators.metrics import Metric, roc_auc
-from riskfold.schema import LABEL, STRING, doubles, struct
+from riskfold.schema import LABEL, RECORD_ID, STRING, doubles, struct
 from riskfold.session import run_together
 from riskfold.sources.storage import write_json
 from riskfold.sources.tables import small_table
@@ -54,7 +54,8 @@ def cross_validation_report(out_of_fold: DataFrame, metric: Metric = roc_auc) ->
     (``cv_score``) and deviation (``train_score_std``), and the pooled ``train_score``. ``repeats``
     has the same for every repeat alone. ``masked`` has all that for the mask, if any row is in it.
     """
-    averaged = average_repeats(out_of_fold, ["label", "weight", "in_mask"])
+    facts = out_of_fold.drop(RECORD_ID, "repeat_no", "fold", "score").columns
+    averaged = average_repeats(out_of_fold, facts)
     subsets = F.expr("explode(if(in_mask, array(false, true), array(false)))")
     scored = out_of_fold.unionByName(
         averaged.withColumn("repeat_no", F.lit(_ALL_REPEATS)), allowMissingColumns=True

@@ -138,6 +138,7 @@ class CrossValidation:
     seeds: Sequence[int]
     reused: frozenset[tuple[int, int]]
     metric: Metric
+    classes: int
 
     def predictions(self) -> DataFrame:
         """One row per record, with the mean class probabilities and that of class 1 as ``score``.
@@ -145,22 +146,28 @@ class CrossValidation:
         A train record has its ``fold`` and is averaged over that fold's models. A test record has
         no fold and is averaged over all models.
         """
-        classes = [name for name in self.scores.columns if name.startswith("pred_cl")]
         scores = self.scores.withColumn("own_fold", F.when(is_train(), F.col("fold")))
         return (
-            average_scores(scores, [*_RECORD_COLUMNS, "own_fold"], classes)
+            average_scores(scores, [*_RECORD_COLUMNS, "own_fold"], class_columns(self.classes))
             .withColumnRenamed("own_fold", "fold")
             .withColumn("score", F.col("pred_cl1"))
         )
 
-    def out_of_fold(self, positive_class: int = 1) -> DataFrame:
-        """Each model's held-out rows as scored rows, for one class against the rest."""
-        return self.scores.where(is_train()).selectExpr(
+    def out_of_fold(self) -> DataFrame:
+        """Each model's held-out rows as scored rows, with ``class_no`` against the other classes.
+
+        Of two classes only class 1 is scored. Of more, every record has a row for each.
+        """
+        scored = range(self.classes) if self.classes > 2 else [1]
+        entries = ", ".join(f"{no}, pred_cl{no}" for no in scored)
+        rows = self.scores.where(is_train())
+        return rows.selectExpr("*", f"explode(map({entries})) AS (class_no, score)").selectExpr(
             RECORD_ID,
             "repeat_no",
             "fold",
-            f"pred_cl{positive_class} AS score",
-            f"int(label = {positive_class}) AS label",
+            "class_no",
+            "score",
+            "int(label = class_no) AS label",
             "score_weight AS weight",
             "in_mask",
         )
@@ -176,11 +183,11 @@ class CrossValidation:
         described = small_table(metrics.sparkSession, models, _MODELS)
         return metrics.join(described, ["repeat_no", "fold"]).select(*_MODELS.names[1:], "metric")
 
-    def report(self, positive_class: int = 1) -> dict[str, Any]:
+    def report(self) -> dict[str, Any]:
         """The metric per fold and pooled, for all rows and the mask, and the folds' row counts."""
         return {
             "metric": to_document(self.metric),
-            **cross_validation_report(self.out_of_fold(positive_class), self.metric),
+            **cross_validation_report(self.out_of_fold(), self.metric),
             "seeds": list(self.seeds),
             "fold_counts": list(self.fold_counts),
         }
@@ -203,7 +210,7 @@ def cross_validate(
     ``train`` has ``record_id``, the label, the inputs, what the splitter needs, and optionally the
     columns of :func:`~riskfold.operators.settings.with_settings`. With a ``models_folder``, each
     model is saved as soon as it is fitted, and one that is there already is loaded instead,
-    provided that the learner, the inputs and the records' folds and labels are still the same.
+    provided that nothing that it was fitted on or with has changed.
     """
     spark = train.sparkSession
     folded = materialize(fold_rows(train, inputs, validation.splitter, label), "folds")
@@ -219,8 +226,9 @@ def cross_validate(
 
     store = ModelStore(spark, models_folder) if models_folder else None
     if store:
-        (checksum,) = folded.selectExpr(f"bit_xor(xxhash64({RECORD_ID}, fold, label))").first()
-        store.require_recipe({"learner": learner, "inputs": inputs, "folds": checksum})
+        settings = {"learner": learner, "inputs": inputs, "classes": classes}
+        settings["stopping_share"] = validation.stopping_share
+        store.require_recipe(settings | _checksums(folded, inputs))
     saved = [fit for fit in orders if store and store.has(fit.seed, fit.fold)]
     unsaved = [fit for fit in orders if fit not in saved]
 
@@ -245,7 +253,29 @@ def cross_validate(
     written = list(map_jobs(spark, use, models))
     scores = spark.read.schema(written[0].schema).parquet(scores_folder, recursiveFileLookup=True)
     reused = frozenset((fit.seed, fit.fold) for fit in saved)
-    return CrossValidation(folded, scores, counts, seeds, reused, validation.metric)
+    return CrossValidation(folded, scores, counts, seeds, reused, validation.metric, classes)
+
+
+def class_columns(classes: int) -> list[str]:
+    """The names of the columns with the probability of each class."""
+    return [f"pred_cl{no}" for no in range(classes)]
+
+
+def _checksums(folded: DataFrame, inputs: Sequence[str]) -> dict[str, int]:
+    """Of everything in the rows that a fit can depend on, whatever their order."""
+    parts = {
+        "folds": ["fold", "label"],
+        "input_values": inputs,
+        "fit_weights": ["fit_weight"],
+        "kicked_rows": ["kicked"],
+    }
+
+    def checksum(names: Sequence[str]) -> Column:
+        # Hashes skip nulls, so flags keep the other values in their places.
+        values = [F.col(quoted(name)) for name in names]
+        return F.bit_xor(F.xxhash64(RECORD_ID, *values, *map(F.isnull, values)))
+
+    return dict(zip(parts, folded.agg(*map(checksum, parts.values())).first()))
 
 
 def _fold_scores(
@@ -256,5 +286,5 @@ def _fold_scores(
         *_RECORD_COLUMNS,
         f"{repeat_no} AS repeat_no",
         f"{fold} AS fold",
-        *[f"probabilities[{no}] AS pred_cl{no}" for no in range(classes)],
+        *[f"probabilities[{no}] AS {name}" for no, name in enumerate(class_columns(classes))],
     )

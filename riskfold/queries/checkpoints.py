@@ -33,9 +33,11 @@ def score_heldout_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_heldout(read_table(spark, sf_dir, "heldout_sets"), saved_models(spark, sf_dir))
 
 
-def cross_validate_from_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cross_validate_from_checkpoint(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Deal train into folds again, score each with its saved models, and report their AUCs."""
-    folder = new_folder(spark, "revalidation")
+    folder = output or new_folder(spark, "revalidation")
     return cross_validate_saved(train_rows(spark, sf_dir), saved_models(spark, sf_dir), folder)
 
 

@@ -117,6 +117,6 @@ def custom_config() -> RunConfig:
     )
 
 
-def configured_train_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def configured_train_run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The score and decision of every train and test record from a run of :func:`custom_config`."""
-    return train(spark, on_standard_tables(spark, sf_dir, custom_config())).predictions
+    return train(spark, on_standard_tables(spark, sf_dir, custom_config(), output)).predictions

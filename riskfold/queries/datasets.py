@@ -35,28 +35,28 @@ def stack_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nan_as_null(stack(*numbered).selectExpr(*RECORD_KEY, "row_no", *ATTRIBUTES, LABEL))
 
 
-def split_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def split_segments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the companies with and without statements apart; give each size and default rate."""
-    folder = new_folder(spark, "segments")
+    folder = output or new_folder(spark, "segments")
     return write_segments(train_rows(spark, sf_dir), unlabelled_rows(spark, sf_dir), folder)
 
 
-def export_dataset_fin(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_dataset_fin(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the model inputs of the companies with statements as comma files; read them back."""
-    folder = new_folder(spark, "dataset")
+    folder = output or new_folder(spark, "dataset")
     train = with_model_inputs(train_rows(spark, sf_dir, FIN), FIN_INPUTS)
     test = with_model_inputs(unlabelled_rows(spark, sf_dir, FIN), FIN_INPUTS)
     write_data_files(train, test, FIN_INPUTS, folder)
     return read_data_files(spark, folder, FIN_INPUTS)
 
 
-def export_heldout_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_heldout_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """For the companies with statements, write the rounded inputs that each model holds out."""
     validation = Validation()
     train = with_model_inputs(with_group_key(train_rows(spark, sf_dir, FIN)), FIN_INPUTS)
     folded = fold_rows(train, FIN_INPUTS, validation.splitter)
-    seeds = validation.seeds(DEFAULT_SEED)
-    return write_heldout_sets(folded, FIN_INPUTS, seeds, new_folder(spark, "heldout-sets"))
+    folder = output or new_folder(spark, "heldout-sets")
+    return write_heldout_sets(folded, FIN_INPUTS, validation.seeds(DEFAULT_SEED), folder)
 
 
 STACK_TRAIN_TEST_SQL = f"""

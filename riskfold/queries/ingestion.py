@@ -18,15 +18,17 @@ def check_file_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     return check_headers(_lines(spark, sf_dir))
 
 
-def ingest_company_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_company_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered line as a typed record, or with the reason why it was quarantined."""
-    parsed = ingest_deliveries(_lines(spark, sf_dir), new_folder(spark, "deliveries"))
+    parsed = ingest_deliveries(_lines(spark, sf_dir), output or new_folder(spark, "deliveries"))
     return parsed.drop("rejected_text")
 
 
-def upsert_delivered_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_delivered_companies(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The training table after the delivered records were inserted or replaced their old rows."""
-    output = new_folder(spark, "train")
+    output = output or new_folder(spark, "train")
     merged = upsert_deliveries(train_rows(spark, sf_dir), _lines(spark, sf_dir), output)
     return merged.selectExpr(RECORD_ID, "action", *ATTRIBUTES, LABEL)
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfold.functions.decisions import in_segment
 from riskfold.models.saved import SavedModels
 from riskfold.operators.features import stack
-from riskfold.plans.config import Dataset, RunConfig
-from riskfold.session import tuned
+from riskfold.plans.config import RunConfig
 from riskfold.sources.storage import new_folder
 from riskfold.sources.tables import read_table, table_path
 
@@ -33,13 +32,18 @@ def saved_models(spark: SparkSession, sf_dir: str) -> SavedModels:
     return SavedModels(read_table(spark, sf_dir, "model_trees"))
 
 
-def on_standard_tables(spark: SparkSession, sf_dir: str, config: RunConfig) -> RunConfig:
-    """``config`` set to read the train and test tables, and to work in the shared folder."""
-    paths = (table_path(sf_dir, name) for name in ("train_companies", "test_companies"))
-    dataset = Dataset(*paths, format="parquet")
-    return config.override({"dataset": dataset, "work_dir": new_folder(tuned(spark), "runs")})
+def on_standard_tables(
+    spark: SparkSession, sf_dir: str, config: RunConfig, output: str | None = None
+) -> RunConfig:
+    """``config`` set to read the train and test tables, and to make its run folder in ``output``."""
+    dataset = {
+        "train_path": table_path(sf_dir, "train_companies"),
+        "test_path": table_path(sf_dir, "test_companies"),
+        "format": "parquet",
+    }
+    return config.override({"dataset": dataset, "work_dir": output or new_folder(spark, "runs")})
 
 
 def _companies(spark: SparkSession, sf_dir: str, table: str, segment: str | None) -> DataFrame:
-    companies = read_table(tuned(spark), sf_dir, table)
+    companies = read_table(spark, sf_dir, table)
     return companies if segment is None else companies.where(in_segment(segment))

@@ -24,9 +24,12 @@ def average_test_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return average_scores(read_table(spark, sf_dir, "test_scores"), [RECORD_ID, "segment"])
 
 
-def submission_from_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def submission_from_scores(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Decide on each test record at its segment's cutoff, and write the submission files."""
-    return submit_scores(read_table(spark, sf_dir, "test_scores"), new_folder(spark, "submission"))
+    folder = output or new_folder(spark, "submission")
+    return submit_scores(read_table(spark, sf_dir, "test_scores"), folder)
 
 
 def _averaged(scores: str) -> str:

@@ -64,7 +64,7 @@ _ESTIMATE_TABLE = struct(feature=STRING, present=LONG, **doubles(["q25", "median
 _GRID_TABLE = struct(feature=STRING, point=INT, quantile=DOUBLE)
 
 
-def fit_scaler_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_scaler_parameters(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the imputer and the robust scaler of every numeric attribute, and list them."""
     train = train_rows(spark, sf_dir, FIN)
     fitted, gaps = run_together(
@@ -72,7 +72,7 @@ def fit_scaler_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda: fit_steps(train, NUMERIC_ATTRIBUTES, [MedianImputer(), RobustScaler()]),
         lambda: count_gaps(train, NUMERIC_ATTRIBUTES),
     )
-    imputation, scaling = _stored(spark, fitted).steps
+    imputation, scaling = _stored(spark, fitted, output).steps
     parameters = [
         (name, gaps[name], imputation.fills[name], low, high, scaling.scale(name))
         for name, (low, _, high) in scaling.quartiles.items()
@@ -91,11 +91,11 @@ def impute_with_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     return imputation.transform(all_rows(spark, sf_dir).select(*RECORD_KEY, *AGES))
 
 
-def quantile_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quantile_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the normaliser of the skewed amounts, and list its 100 quantiles of each."""
     steps = [MedianImputer(), QuantileNormalizer()]
-    fitted = _stored(spark, fit_steps(train_rows(spark, sf_dir, FIN), SKEWED_AMOUNTS, steps))
-    grids = fitted.steps[-1].grids
+    fitted = fit_steps(train_rows(spark, sf_dir, FIN), SKEWED_AMOUNTS, steps)
+    grids = _stored(spark, fitted, output).steps[-1].grids
     points = [(name, *point) for name, grid in grids.items() for point in enumerate(grid)]
     return small_table(spark, points, _GRID_TABLE)
 
@@ -131,10 +131,12 @@ def one_hot_staff_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     return all_rows(spark, sf_dir).select(*RECORD_KEY, encoder.vector(STAFF_RANGE).alias("one_hot"))
 
 
-def column_group_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
+def column_group_transform(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The companies with statements after each column was treated by its role."""
     rows, roles = with_missing_flags(all_rows(spark, sf_dir, FIN)), COLUMN_ROLES
-    fitted = _stored(spark, roles.fit(rows.where(is_train())))
+    fitted = _stored(spark, roles.fit(rows.where(is_train())), output)
     plain = [*roles.continuous, *roles.skewed, *roles.other]
     one_hot = numbers(name for name in fitted.features if name not in plain).cast("array<double>")
     transformed = fitted.transform(rows).withColumn("staff_one_hot", one_hot)
@@ -149,9 +151,9 @@ def _transformed(
     return fitted.transform(all_rows(spark, sf_dir, FIN).selectExpr(*RECORD_KEY, *columns))
 
 
-def _stored(spark: SparkSession, fitted: Preprocessing) -> Preprocessing:
+def _stored(spark: SparkSession, fitted: Preprocessing, output: str | None) -> Preprocessing:
     """Keep fitted steps for later runs, and return them as such a run would find them."""
-    path = posixpath.join(new_folder(spark, "preprocessing"), "preprocessing.json")
+    path = posixpath.join(output or new_folder(spark, "preprocessing"), "preprocessing.json")
     fitted.save(spark, path)
     return Preprocessing.load(spark, path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import types as T
 
@@ -14,6 +14,9 @@ TEST_FLAG = "test_flg"
 REVENUE = "ar_revenue"
 STAFF_RANGE = "ul_staff_range"
 
+# The outcomes are paid, overdue and defaulted.
+OUTCOME_CLASSES = 3
+
 # The 35 attributes of a company, in the order of the source files.
 INCOME_STATEMENT = (
     "ar_revenue",
@@ -54,6 +57,7 @@ REGISTER = (
 )
 ATTRIBUTES = (*INCOME_STATEMENT, *BALANCE_SHEET, *AGES, *REGISTER)
 NUMERIC_ATTRIBUTES = tuple(name for name in ATTRIBUTES if name != STAFF_RANGE)
+ATTRIBUTE_TYPES = {name: "string" if name == STAFF_RANGE else "double" for name in ATTRIBUTES}
 
 # The proper spellings of the staff range, from the smallest company to the largest.
 STAFF_RANGES = ("[1-100]", "(100-500]", "> 500")
@@ -104,7 +108,15 @@ def doubles(names: Iterable[str]) -> dict[str, T.DataType]:
     return dict.fromkeys(names, DOUBLE)
 
 
-_PROFILE = {name: STRING if name == STAFF_RANGE else DOUBLE for name in ATTRIBUTES}
+def declared(types: Mapping[str, str]) -> dict[str, T.DataType]:
+    """Arguments for :func:`struct` from attributes that are each ``double`` or ``string``."""
+    known = {"double": DOUBLE, "string": STRING}
+    if unknown := set(types.values()) - known.keys():
+        raise ValueError(f"An attribute is 'double' or 'string', not {sorted(unknown)}.")
+    return {name: known[kind] for name, kind in types.items()}
+
+
+_PROFILE = declared(ATTRIBUTE_TYPES)
 
 TEST_COMPANIES = struct(record_id=LONG, **_PROFILE)
 TRAIN_COMPANIES = struct(record_id=LONG, **_PROFILE, default_12m=INT)

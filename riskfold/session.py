@@ -22,27 +22,18 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM only interprets methods of more bytes than this, and the fused code for a company's 35
+    # attributes easily has more. With this limit Spark splits such code, which doubles its speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# The JVM only interprets methods of more bytes than this, and the fused code for a company's 35
-# attributes easily has more. With this limit Spark splits such code, which then runs twice as fast.
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_COMPILED_METHOD = "8000"
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The active session, or a new one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("riskfold").config(map={**_SETTINGS, **(settings or {})})
-    return tuned((builder.master(master) if master else builder).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """The session, fit for wide rows unless its owner has chosen a method limit already."""
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def map_jobs(

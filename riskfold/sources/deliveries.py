@@ -6,19 +6,14 @@ file's header is joined to its lines, so a large file is parsed by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.numeric import INFINITY
+from riskfold.functions.numeric import INFINITY, quoted
 from riskfold.operators.joins import attach_by_key
-from riskfold.schema import (
-    LABEL,
-    NUMERIC_ATTRIBUTES,
-    RECORD_ID,
-    STAFF_RANGE,
-    TEST_COMPANIES,
-    TRAIN_COMPANIES,
-)
+from riskfold.schema import ATTRIBUTE_TYPES, LABEL, RECORD_ID, TEST_COMPANIES, TRAIN_COMPANIES
 from riskfold.sources.delimited import MISSING_SPELLINGS_SQL, SEMICOLON
 from riskfold.sources.storage import checkpoint
 from riskfold.sources.tables import spread
@@ -30,9 +25,6 @@ OK = "ok"
 _ID_PATTERN = r"^[0-9]{1,18}\z"
 _NUMBER_PATTERN = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
-# The order into which every file's fields are brought; the numbers come first, as one slice.
-_FIELDS = (*NUMERIC_ATTRIBUTES, RECORD_ID, STAFF_RANGE, LABEL)
-
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: whether it has a header, its data lines, and its absent and unknown columns."""
@@ -50,32 +42,36 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, attributes: Mapping[str, str] = ATTRIBUTE_TYPES, label: str = LABEL
+) -> DataFrame:
     """One row per data line, with its ``status`` and either a typed record or its text.
 
     The status is the first of ``no_header``, ``too_many_fields``, ``bad_id``, ``bad_label`` and
-    ``bad_number`` that applies, else ``ok``. Only lines that are ok carry the columns of a train
-    record, and only the others carry ``rejected_text``.
+    ``bad_number`` that applies, else ``ok``. Only lines that are ok carry the id, the label and
+    the ``attributes``, each a double or a string. Only the others carry ``rejected_text``.
     """
-    text = {name: f"texts[{place}]" for place, name in enumerate(_FIELDS)}
+    # Every file's fields are brought into this order; the numbers come first, as one slice.
+    numeric = [name for name, kind in attributes.items() if kind == "double"]
+    order = list(dict.fromkeys([*numeric, RECORD_ID, *attributes, label]))
+    text = {name: f"texts[{place}]" for place, name in enumerate(order)}
     # A malformed number becomes infinite, so that one test finds it and an overflow alike.
-    numbers = f"""transform(slice(texts, 1, {len(NUMERIC_ATTRIBUTES)}),
+    numbers = f"""transform(slice(texts, 1, {len(numeric)}),
         text -> if(text NOT RLIKE r'{_NUMBER_PATTERN}', {INFINITY}, double(text)))"""
     status = f"""CASE
         WHEN places IS NULL THEN 'no_header'
         WHEN size(fields) > width THEN 'too_many_fields'
         WHEN ({text[RECORD_ID]} RLIKE r'{_ID_PATTERN}') IS NOT TRUE THEN 'bad_id'
-        WHEN {text[LABEL]} NOT IN ('0', '1') THEN 'bad_label'
+        WHEN {text[label]} NOT IN ('0', '1') THEN 'bad_label'
         WHEN exists(numbers, value -> abs(value) = {INFINITY}) THEN 'bad_number'
         ELSE '{OK}' END"""
-    value = text | {name: f"numbers[{place}]" for place, name in enumerate(NUMERIC_ATTRIBUTES)}
+    value = text | {name: f"numbers[{place}]" for place, name in enumerate(numeric)}
     record = [
-        f"CAST(if(status = '{OK}', {value[field.name]}, NULL) AS {field.dataType.simpleString()})"
-        f" AS {field.name}"
-        for field in TRAIN_COMPANIES
+        f"CAST(if(status = '{OK}', {value[name]}, NULL) AS {kind}) AS {quoted(name)}"
+        for name, kind in {RECORD_ID: "bigint", **attributes, label: "int"}.items()
     ]
     return (
-        _with_ordered_fields(lines)
+        _with_ordered_fields(lines, order)
         .withColumn("numbers", F.expr(numbers))
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -88,13 +84,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_ordered_fields(lines: DataFrame) -> DataFrame:
-    """The data lines with their ``fields`` as written, and as ``texts`` in the standard order."""
+def _with_ordered_fields(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The data lines with their ``fields`` as written, and as ``texts`` in the given order."""
     layouts = _headers(lines).select(
         "file_name",
         F.size("header").alias("width"),
         F.transform(
-            _text_array(*_FIELDS), lambda name: (F.array_position("header", name) - 1).cast("int")
+            _text_array(*order), lambda name: (F.array_position("header", name) - 1).cast("int")
         ).alias("places"),
     )
     texts = f"""transform(transform(places, place -> get(fields, place)),

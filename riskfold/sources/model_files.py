@@ -1,23 +1,27 @@
 """Fold models that were fitted elsewhere, read into the tables of a checkpoint.
 
-A folder holds one segment. For each model it has ``fold<n>_seed<seed>.model``, a binary classifier
-in LightGBM's text format, and ``fold<n>_seed<seed>.csv`` with the rows that the model held out:
-their index first, then the inputs in the model's order. Repeats are numbered by ascending seed.
+A folder holds one segment. Each model is a file ``<name>.model``, a binary classifier in LightGBM's
+text format. ``<name>.csv`` may hold the rows that it held out, with their index in the first column
+and the inputs under their names. The models count as the folds of one repeat, by ascending name.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.schema import LONG, MODEL_KEY, doubles, struct
+from riskfold.functions.numeric import number, quoted
+from riskfold.schema import INT, LONG, MODEL_KEY, doubles, struct
+from riskfold.session import map_jobs
 from riskfold.sources.storage import names_in
+from riskfold.sources.tables import small_table
 
-_FILE_NAME = r"fold(\d+)_seed(\d+)\."
+_MODEL_ENDING = ".model"
+_ROWS_ENDING = ".csv"
 
 # The lines of a tree, each a list with one entry per split or per leaf.
 _TREE_LINES = {
@@ -54,10 +58,22 @@ _NODES_SQL = """concat(
 )"""
 
 
+def model_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the models in ``folder``, ascending."""
+    files = (name for name in names_in(spark, folder) if name.endswith(_MODEL_ENDING))
+    return [name.removesuffix(_MODEL_ENDING) for name in files]
+
+
+def read_model_inputs(spark: SparkSession, folder: str) -> list[str]:
+    """The inputs that the models in ``folder`` name, in the order of their first mention."""
+    texts = _model_texts(spark, folder).select("fold", _line("value", "feature_names"))
+    return list(dict.fromkeys(name for _, names in sorted(texts.collect()) for name in names))
+
+
 def read_model_files(spark: SparkSession, folder: str, segment: str) -> DataFrame:
     """The trees of all models in ``folder``, with the columns of ``model_trees``."""
-    models = spark.read.text(posixpath.join(folder, "*.model"), wholetext=True).select(
-        *_model_key(spark, folder, segment),
+    models = _model_texts(spark, folder).select(
+        *_model_key(segment),
         _line("value", "feature_names").alias("feature_names"),
         F.regexp_extract_all("value", F.lit(r"(?ms)^Tree=\d+$(.*?)^shrinkage=")).alias("trees"),
     )
@@ -72,22 +88,34 @@ def read_model_files(spark: SparkSession, folder: str, segment: str) -> DataFram
 def read_heldout_files(
     spark: SparkSession, folder: str, segment: str, inputs: Sequence[str]
 ) -> DataFrame:
-    """The held-out rows of all models in ``folder``, with the columns of ``heldout_sets``."""
-    reader = spark.read.options(header=True, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
-    rows = reader.csv(posixpath.join(folder, "fold*.csv"), struct(row_id=LONG, **doubles(inputs)))
-    return rows.select("row_id", *_model_key(spark, folder, segment), *inputs)
-
-
-def _model_key(spark: SparkSession, folder: str, segment: str) -> list[Column]:
-    """The model that a row of a file belongs to, as told by the file's name."""
-    matches = filter(None, (re.match(_FILE_NAME, name) for name in names_in(spark, folder)))
-    seeds = F.lit(sorted({int(match[2]) for match in matches}))
-    fold, seed = (F.regexp_extract("_metadata.file_name", _FILE_NAME, no) for no in (1, 2))
-    return [
-        F.lit(segment).alias("segment"),
-        F.array_position(seeds, seed.cast("long")).cast("int").alias("repeat_no"),
-        fold.cast("int").alias("fold"),
-    ]
+    """The rows that the models in ``folder`` held out, with the columns of ``heldout_sets``."""
+
+    def read(fold: int) -> DataFrame:
+        texts = spark.read.csv(posixpath.join(folder, files[fold]), header=True, mode="FAILFAST")
+        index = F.col(quoted(texts.columns[0])).cast("long")
+        return texts.select(index, F.lit(fold), *map(number, inputs))
+
+    files = {no: name + _ROWS_ENDING for no, name in enumerate(model_names(spark, folder), start=1)}
+    present = set(names_in(spark, folder))
+    sets = map_jobs(spark, read, [fold for fold, name in files.items() if name in present])
+    none = small_table(spark, [], struct(row_id=LONG, fold=INT, **doubles(inputs)))
+    rows = reduce(DataFrame.union, sets, none)
+    return rows.select("row_id", *_model_key(segment), *map(quoted, inputs))
+
+
+def _model_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``fold`` and the whole text, as ``value``, of every model."""
+    files = [name + _MODEL_ENDING for name in model_names(spark, folder)]
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no {_MODEL_ENDING} file.")
+    texts = spark.read.text([posixpath.join(folder, name) for name in files], wholetext=True)
+    # Spark gives a file's name as it stands in a URL, except that a plus is not escaped.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return texts.select(F.array_position(F.lit(files), name).cast("int").alias("fold"), "value")
+
+
+def _model_key(segment: str) -> list[Column]:
+    return [F.lit(segment).alias("segment"), F.lit(1).alias("repeat_no"), F.col("fold")]
 
 
 def _line(text: str, name: str) -> Column:

@@ -3,20 +3,25 @@
 import json
 import math
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from riskfold.cli import main
+from riskfold.models.saved import SavedModels
+from riskfold.operators.preprocessing import Preprocessor
 from riskfold.plans import training
 from riskfold.plans.config import BOOST_FIN, FOREST_FIN, load_config
 from riskfold.plans.datasets import read_data_files
 from riskfold.plans.saved_runs import SavedRun
+from riskfold.queries.declared_runs import train_run_own_columns
 from riskfold.queries.populations import train_rows, unlabelled_rows
-from riskfold.schema import FIN_INPUTS
+from riskfold.schema import ATTRIBUTE_TYPES, FIN_INPUTS
 from riskfold.sources.delimited import read_submission, write_delimited
 from riskfold.sources.tables import table_path
 from tests import expected
 from tests.expected import assert_same_rows, auc_of, records, segment_of
+from tests.portfolio import write_tables
 
 SMALL_BOOSTING = {"model.max_rounds": 10, "model.learning_rate": 0.2, "model.min_leaf_rows": 30}
 
@@ -91,8 +96,10 @@ def test_a_saved_run_scores_companies_as_it_did_while_training(spark, settings,
 
 
 def test_a_saved_run_is_explained_by_the_model_that_held_each_row_out(spark, fin_run, tmp_path):
-    run = SavedRun.load(spark, str(fin_run))
-    tables = run.explain(str(tmp_path))
+    run, compute = SavedRun.load(spark, str(fin_run)), SavedModels.shapley_values
+    with mock.patch.object(SavedModels, "shapley_values", autospec=True, side_effect=compute) as spy:
+        tables = run.explain(str(tmp_path))
+    assert spy.call_count == 1
     attributed = tables["attributions"].groupBy("row_id", "base_value").sum("attribution")
     margins = {row_id: base + total for row_id, base, total in attributed.collect()}
     predictions = spark.read.parquet(str(fin_run / "predictions")).where("test_flg = 0")
@@ -126,6 +133,7 @@ def test_a_stopped_run_is_finished_without_fitting_its_folds_again(
     models = set((folder / "models").rglob("*"))
     assert not (folder / "report.json").exists()
 
+    monkeypatch.setattr(Preprocessor, "fit", stop)
     run = training.resume(spark, str(folder))
     assert set((folder / "models").rglob("*")) == models
     assert run.report["cross_validation"]["masked"]["train_score"] > 0.7
@@ -137,3 +145,49 @@ def test_an_absent_feature_fails_the_run_with_the_available_columns(spark, setti
     own = {"work_dir": str(tmp_path), "features.selected": ["r_14_a"]}
     with pytest.raises(KeyError, match="r_14_a.*Available columns.*r_25_a"):
         training.train(spark, BOOST_FIN, settings | own)
+
+
+def test_a_run_learns_from_an_added_column_in_files_that_lack_another(
+    spark, portfolio, settings, tmp_path
+):
+    # The bureau's score is made up for the test, and nearly gives the label away.
+    for name, rows, bureau in [
+        ("train", train_rows(spark, portfolio.folder), "default_12m + record_id % 7 / 6"),
+        ("test", unlabelled_rows(spark, portfolio.folder), "0.5"),
+    ]:
+        own = rows.selectExpr("*", f"{bureau} AS bureau_score").drop("ab_losses", "ar_taxes")
+        write_delimited(own, str(tmp_path / name))
+    attributes = {name: ATTRIBUTE_TYPES.get(name, "double") for name in own.columns[1:]}
+    declared = {
+        "work_dir": str(tmp_path),
+        "dataset": {f"{name}_path": str(tmp_path / name) for name in ("train", "test")},
+        "dataset.attributes": attributes,
+        "features.selected": (),
+        "preprocessor.other": (*FIN_INPUTS, "bureau_score"),
+        "model.max_rounds": 3,
+    }
+    run = training.train(spark, BOOST_FIN, settings | SMALL_BOOSTING | declared)
+    assert run.report["cross_validation"]["train_score"] > 0.97
+    assert load_config(spark, f"{run.folder}/config.json").dataset.attributes == attributes
+
+
+def test_a_run_on_raw_lines_takes_last_lines_and_learns_the_office(spark, tmp_path, brief_boosting):
+    offices = ["north", "North", "south", "NA"]
+    header = "source_office;record_id;ogrn_age;ul_systematizing_flg;default_12m"
+    lines = [f"{offices[no % 4]};{no};{no // 8};{no % 3};{int(no % 4 == 1)}" for no in range(1200)]
+    files = {
+        "1_train.csv": [*lines, "north;2000;1;0;", "north;2001;1;broken;1"],
+        "2_train.csv": ["east;0;0;0;1", "west;0;0;0;0", "east;0;broken;0;1"],
+        "2_test.csv": ["North;0;1;0;", "unheard of;1;1;0;1"],
+    }
+    rows = [
+        {"file_name": name, "line_no": no, "line_text": text}
+        for name, own in files.items()
+        for no, text in enumerate([header, *own], start=1)
+    ]
+    found = train_run_own_columns(spark, write_tables(tmp_path, company_file_lines=rows))
+    by_key = {(row.test_flg, row.record_id): row for row in found.collect()}
+    assert sorted(by_key) == [*((0, no) for no in range(1200)), (1, 0), (1, 1)]
+    assert [by_key[0, no][2:5] for no in (0, 3, 4)] == [("west", 0, 1), (None, 0, 2), ("north", 0, 1)]
+    assert by_key[0, 3].fold == by_key[0, 7].fold and by_key[1, 1][3:6] == (None, None, None)
+    assert by_key[1, 0].score > 0.7 > 0.2 > by_key[1, 1].score

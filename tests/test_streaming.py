@@ -1,12 +1,15 @@
 """Streams give one result, however their rows are ordered, repeated, batched and interrupted."""
 
 import random
+from functools import partial
+from pathlib import Path
 
 import pytest
 
+from riskfold.models.mllib import RandomForest
 from riskfold.operators.fold_scores import decide_from_scores
+from riskfold.queries import streams
 from riskfold.queries.populations import saved_models
-from riskfold.queries.streams import stream_explain_applications
 from riskfold.schema import SEGMENT_INPUTS, TABLES
 from riskfold.sources.tables import read_stream
 from riskfold.streaming import applications as live
@@ -65,6 +68,36 @@ def test_an_interrupted_stream_of_scores_equals_the_batch(spark, tmp_path):
     assert_same_rows(streamed, records(batch))
 
 
+@pytest.mark.parametrize("name", [name for name in dir(streams) if name.startswith("stream_")])
+def test_a_stream_query_resumes_in_its_output_folder(spark, portfolio, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(streams, "RandomForest", partial(RandomForest, 4, 3, parts=1))
+    query, tables = getattr(streams, name), tmp_path / "tables"
+    arrivals = {
+        "applications": portfolio.applications,
+        "test_scores": [
+            {"record_id": no % 9, "segment": "fin", "repeat_no": 1, "fold": no, "score": no / 999}
+            for no in range(81)
+        ],
+    }
+
+    def deliver(part, some):
+        for table, rows in arrivals.items():
+            (tables / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            write_rows(tables / f"{table}.parquet" / part, table, rows[some])
+
+    deliver("first", slice(50))
+    for fixed in ("model_trees.parquet", "train_companies.parquet"):
+        (tables / fixed).symlink_to(Path(portfolio.folder, fixed))
+    early = records(query(spark, str(tables), str(tmp_path / "kept")))
+    deliver("second", slice(30, None))
+    at_once = records(query(spark, str(tables)))
+
+    # Only a stream that resumes still knows the rows of the first file.
+    deliver("first", slice(0))
+    assert_same_rows(query(spark, str(tables), str(tmp_path / "kept")), at_once)
+    assert early != at_once
+
+
 def test_a_keyed_table_needs_only_its_last_generation(spark, tmp_path):
     table = KeyedTable(str(tmp_path), ["id"], compact_every=2)
     batches = {0: [(1, "old"), (2, "old"), (3, "old")], 1: [(2, "new")], 2: [(3, None)]}
@@ -78,7 +111,7 @@ def test_a_keyed_table_needs_only_its_last_generation(spark, tmp_path):
 
 
 def test_streamed_explanations_are_the_exact_shapley_values(spark, portfolio):
-    found = stream_explain_applications(spark, portfolio.folder)
+    found = streams.stream_explain_applications(spark, portfolio.folder)
     wanted = []
     for form in portfolio.applications:
         segment = expected.segment_of(form)

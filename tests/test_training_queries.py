@@ -1,18 +1,23 @@
-"""The queries that fit models, at their full size, judged by their held-out accuracy."""
+"""The queries that fit models, judged by their held-out accuracy."""
 
+import json
 import math
 from collections import defaultdict
+from statistics import fmean, pstdev
 
 import pytest
 
-from riskfold.queries import saved_runs, training
+from riskfold.plans.saved_runs import SavedRun
+from riskfold.queries import declared_runs, saved_runs, training
 from riskfold.queries.custom_run import configured_train_run
+from riskfold.queries.populations import unlabelled_rows
 from riskfold.queries.streams import stream_score_fitted_model
 from riskfold.schema import ATTRIBUTES
-from tests.expected import auc_of, pairwise_auc, present, records, segment_of
+from tests.expected import assert_same_rows, auc_of, pairwise_auc, present, records, segment_of
 from tests.portfolio import is_young
 
 pytestmark = pytest.mark.slow
+brief = pytest.mark.usefixtures("brief_boosting")
 
 GOOD_AUC = 0.72
 
@@ -25,6 +30,16 @@ def profile_of(company):
     return tuple(present(company[name]) for name in ATTRIBUTES)
 
 
+def assert_report_agrees(folder, found):
+    report = json.loads((folder / "report.json").read_text())
+    folds = {str(no): auc_of([row for row in found if row["fold"] == no]) for no in range(1, 6)}
+    assert report["fold_scores"] == pytest.approx(folds, abs=1e-5)
+    summary = [report[name] for name in ("cv_score", "train_score_std", "train_score")]
+    wanted = [fmean(folds.values()), pstdev(folds.values()), auc_of(found)]
+    assert summary == pytest.approx(wanted, abs=2e-5)
+
+
+@brief
 def test_all_three_learners_rank_the_holdout(spark, portfolio):
     found = records(training.holdout_run(spark, portfolio.folder))
     assert by_id(found).keys() == by_id(portfolio.train, "fin").keys()
@@ -33,15 +48,18 @@ def test_all_three_learners_rank_the_holdout(spark, portfolio):
         assert auc_of(found, f"{name}_score") > GOOD_AUC
 
 
-def test_without_duplicates_each_company_is_scored_once(spark, portfolio):
-    found = records(training.cv_without_duplicates(spark, portfolio.folder))
+@brief
+def test_without_duplicates_each_company_is_scored_once(spark, portfolio, tmp_path):
+    found = records(training.cv_without_duplicates(spark, portfolio.folder, str(tmp_path)))
     last = {profile_of(row): no for no, row in by_id(portfolio.train, "no_fin").items()}
     assert sorted(row["record_id"] for row in found) == sorted(last.values())
+    assert_report_agrees(tmp_path, found)
     assert auc_of(found) > GOOD_AUC
 
 
-def test_weighted_folds_score_kicked_rows_too_and_equal_profiles_alike(spark, portfolio):
-    found = by_id(records(training.cv_weighted(spark, portfolio.folder)))
+@brief
+def test_weighted_folds_score_kicked_rows_too_and_equal_profiles_alike(spark, portfolio, tmp_path):
+    found = by_id(records(training.cv_weighted(spark, portfolio.folder, str(tmp_path))))
     settings, scores = by_id(portfolio.settings), defaultdict(set)
     for no, company in by_id(portfolio.train, "fin").items():
         own = settings.get(no, {})
@@ -53,6 +71,39 @@ def test_weighted_folds_score_kicked_rows_too_and_equal_profiles_alike(spark, po
     assert {len(own) for own in scores.values()} == {1}
     assert auc_of(found.values()) > GOOD_AUC
 
+    weights = [present(settings.get(no, {}).get("score_weight")) or 1.0 for no in found]
+    scored = zip(*((row["score"], row["default_12m"]) for row in found.values()))
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["train_score"] == pytest.approx(pairwise_auc(*scored, weights), abs=1e-5)
+
+
+@brief
+def test_models_of_categories_are_saved_and_score_every_record(spark, portfolio, tmp_path):
+    found = records(training.cv_categorical(spark, portfolio.folder, str(tmp_path)))
+    assert len(found) == len(by_id(portfolio.train, "fin")) + len(by_id(portfolio.test, "fin"))
+    assert all(0 < row["score"] < 1 for row in found) and auc_of(found) > GOOD_AUC
+    assert_report_agrees(tmp_path, found)
+    saved = [json.loads(path.read_text())["levels"] for path in tmp_path.rglob("trees.json")]
+    assert [levels["ul_founders_cnt"] for levels in saved] == [["0.0", "1.0"]] * 5
+
+
+@brief
+def test_a_run_of_three_outcomes_reports_its_log_loss_and_reloads(spark, portfolio, tmp_path):
+    found = declared_runs.train_run_multiclass(spark, portfolio.folder, str(tmp_path))
+    train, (folder,) = records(found.where("test_flg = 0")), tmp_path.iterdir()
+    known = {no for no, row in by_id(portfolio.settings).items() if row["outcome_class"] is not None}
+    assert by_id(train).keys() == known & by_id(portfolio.train, "fin").keys()
+    assert all(math.isclose(sum(row[f"pred_cl{no}"] for no in range(3)), 1) for row in train)
+    paid = [row["outcome_class"] == 0 for row in train]
+    assert pairwise_auc([row["pred_cl0"] for row in train], paid) > GOOD_AUC
+
+    loss = -fmean(math.log(row[f"pred_cl{row['outcome_class']}"]) for row in train)
+    report = json.loads((folder / "report.json").read_text())
+    assert report["cross_validation"]["train_score"] == pytest.approx(loss, abs=1e-5)
+    decided = SavedRun.load(spark, str(folder)).decide(unlabelled_rows(spark, portfolio.folder))
+    unlabelled = found.where("test_flg = 1").drop("test_flg", "fold", "outcome_class")
+    assert_same_rows(decided.drop("predict"), records(unlabelled))
+
 
 def test_three_outcomes_get_probabilities_that_sum_to_one(spark, portfolio):
     found = records(training.cv_multiclass(spark, portfolio.folder))
@@ -71,6 +122,7 @@ def test_the_curve_ends_a_hundred_rounds_after_its_best(spark, portfolio):
     assert best.eval_loss < 0.9 * curve[0].eval_loss
 
 
+@brief
 def test_saved_trees_are_well_formed_and_keep_their_limits(spark, portfolio):
     nodes = training.save_fitted_trees(spark, portfolio.folder).collect()
     children = defaultdict(list)
@@ -86,6 +138,7 @@ def test_saved_trees_are_well_formed_and_keep_their_limits(spark, portfolio):
     assert children[0, None][0].feature == "ogrn_age"
 
 
+@brief
 def test_attributions_of_a_fitted_model_add_up_to_its_log_odds(spark, portfolio):
     found = training.explain_fitted_model(spark, portfolio.folder).toPandas()
     sums = found.groupby(["record_id", "score", "base_value"])["attribution"].sum()
@@ -123,6 +176,7 @@ def test_a_reloaded_run_tells_young_test_companies_from_old_ones(spark, portfoli
     assert pairwise_auc([row.score for row in found], [*map(is_young, portfolio.test)]) > 0.85
 
 
+@brief
 def test_a_reloaded_run_is_explained_by_the_age_that_decides_defaults(spark, portfolio):
     ranked = saved_runs.explain_saved_run(spark, portfolio.folder)
     (first,) = ranked.where("importance_rank = 1").collect()

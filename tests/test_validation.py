@@ -1,5 +1,6 @@
 """Cross-validation: what each model may learn from, and restarts."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -15,6 +16,11 @@ from tests.expected import assert_same_rows, records
 
 LEARNER = BoostedTrees(learning_rate=0.3, max_rounds=10, max_depth=3, min_leaf_rows=20)
 TWO_FOLDS = Validation(splitter=GroupFolds(2), repeats=2)
+ONE_CHANGED_ROW = {
+    "input_values": ("ogrn_age", "if(record_id = 900, 0.5, ogrn_age)"),
+    "fit_weights": ("fit_weight", "if(record_id = 900, 2D, 1D)"),
+    "kicked_rows": ("kicked", "kicked OR record_id = 900"),
+}
 
 validate = partial(
     cross_validate, inputs=NO_FIN_INPUTS, learner=LEARNER, validation=TWO_FOLDS, seed=5
@@ -74,7 +80,15 @@ def test_a_restart_reuses_whole_models_and_refits_half_written_ones(
     with pytest.raises(ValueError, match=r"\['learner'\]"):
         validate(train, learner=BoostedTrees(), models_folder=str(tmp_path))
     with pytest.raises(ValueError, match=r"\['folds'\]"):
+        validate(train.withColumn("default_12m", F.lit(0)), models_folder=str(tmp_path))
+    with pytest.raises(ValueError, match="'folds'"):
         validate(train.where("record_id > 0"), models_folder=str(tmp_path))
+    with pytest.raises(ValueError, match=r"\['stopping_share'\]"):
+        otherwise = replace(TWO_FOLDS, stopping_share=0.1)
+        validate(train, validation=otherwise, models_folder=str(tmp_path))
+    for part, (column, value) in ONE_CHANGED_ROW.items():
+        with pytest.raises(ValueError, match=rf"\['{part}'\]"):
+            validate(train.withColumn(column, F.expr(value)), models_folder=str(tmp_path))
 
 
 def test_one_company_alone_cannot_be_cross_validated(train):
