@@ -55,6 +55,13 @@ def row_key() -> list[Column]:
     return [F.coalesce(doc_id(), F.lit(_LARGEST_ID)).alias(ROW_KEY[0]), variant.alias(ROW_KEY[1])]
 
 
+def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row for each :func:`row_key` in ``keys``, by a single shuffle of the documents."""
+    rows = docs.select(F.struct("*").alias("document"), *row_key())
+    kept = rows.join(keys.select(*ROW_KEY), list(ROW_KEY), "left_semi")
+    return kept.dropDuplicates(list(ROW_KEY)).select("document.*")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

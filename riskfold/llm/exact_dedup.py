@@ -18,10 +18,10 @@ from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.corpus import doc_id, doc_text, single_spaced, store
+from riskfold.llm.corpus import doc_id, doc_text, keep_rows, row_key, single_spaced, store
 from riskfold.llm.patricia import Entry, PatriciaTrie
 from riskfold.llm.text import SLICE_BYTES, slices
 from riskfold.operators.joins import attach_by_key
@@ -56,16 +56,15 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame
 
 def drop_exact_duplicates(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Exactly one row for every distinct text: that of its owner, once even if it is repeated."""
-    kept = _with_owners(docs, trie_bytes, F.struct("*").alias("document")).where("kept")
-    return kept.dropDuplicates(["digest"]).select("document.*")
+    return keep_rows(docs, _with_owners(docs, trie_bytes).where("kept"))
 
 
-def _with_owners(docs: DataFrame, trie_bytes: int, *carried: Column) -> DataFrame:
+def _with_owners(docs: DataFrame, trie_bytes: int) -> DataFrame:
     """Hand each row its owner. Only texts that have copies are looked up, by their SHA-256."""
     content = single_spaced(doc_text()).cast("binary")
     owners = _elect_owners(docs.select(content.alias("content"), doc_id().alias("id")), trie_bytes)
     rows = docs.select(
-        doc_id().alias("doc_id"), F.unhex(F.sha2(content, 256)).alias("digest"), *carried
+        doc_id().alias("doc_id"), F.unhex(F.sha2(content, 256)).alias("digest"), *row_key()
     )
     sizes = owners.select("digest", F.col("group_size").alias("size"))
     return (

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import LINKS, LINKS_PER_TASK, connected_components, unite
-from riskfold.llm.corpus import ROW_KEY, doc_id, doc_text, row_key, store, text_function
+from riskfold.llm.corpus import ROW_KEY, doc_id, doc_text, keep_rows, row_key, store, text_function
 from riskfold.llm.text import Words, bounds_of, ranges, runs_of
 from riskfold.operators.joins import attach_by_key
 
@@ -79,9 +79,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Exactly one row of every group of near duplicates: one with the group's smallest id."""
     groups = _members(docs, simhash).groupBy("component")
     firsts = groups.agg(F.min(F.struct(*ROW_KEY)).alias("first")).select("first.*")
-    rows = docs.select(F.struct("*").alias("document"), *row_key())
-    kept = rows.join(firsts, list(ROW_KEY), "left_semi").dropDuplicates(list(ROW_KEY))
-    return kept.select("document.*")
+    return keep_rows(docs, firsts)
 
 
 def close_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

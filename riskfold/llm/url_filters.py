@@ -17,11 +17,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from riskfold.operators.ordering import SLICE, sliced
 from riskfold.sources.storage import materialize
-from riskfold.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,12 +27,13 @@ ALLOW, BLOCK = "allow", "block"
 MAX_RULES_PER_HOST = 100_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_RULES = StructType([StructField(name, StringType()) for name in ("verdict", "host", "path")])
+_RULE = "struct<verdict string, host string, path string>"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules for :func:`judge_urls`, from tuples of verdict, host and path."""
-    return small_table(spark, rules, _RULES)
+    listed = F.array(*[F.struct(*map(F.lit, rule)).cast(_RULE) for rule in rules])
+    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(f"array<{_RULE}>")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
