@@ -10,6 +10,7 @@ role is ``unknown``, a null text is empty, and a repeated row counts once. Rows
 ``conv_id`` belong to no conversation and are left out.
 
 A conversation is handled in parts of ``turns_per_part`` turn numbers, so no task needs all of it.
+Where ties crowd such a part, it is cut further along the same order.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.hashing import fingerprint
 from riskfold.llm.corpus import store
+from riskfold.operators.joins import attach_by_key
 
 TURNS_PER_PART = 1024
 
+# A block of turn numbers is crowded if it has over this many times as many turns.
+_CROWDING = 4
+
 _PART = ["conv_id", "part"]
 _HASH = ["high", "low"]
 
@@ -46,16 +51,23 @@ def format_conversations(
     """One row per part of a maximal conversation; most conversations are one part.
 
     The columns are ``conv_id, part, n_turns, copies, text, loss_spans``. Of ``copies`` identical
-    conversations the one with the smallest id is rendered, and its parts in ascending order make up
+    conversations the one with the smallest id is rendered, and its parts, counted from 0, make up
     its whole text. ``loss_spans`` are the characters of the learned turns and their closing marks,
     from 0 within the part and with the end excluded.
     """
     turns = _normalized(turns, turns_per_part)
-    kept = turns.join(_maximal_parts(turns), _PART).groupBy(*_PART, "copies")
+    distinct = store(turns.drop("role", "text").distinct(), "turns")
+    sizes = distinct.groupBy("block").agg(F.count("*").alias("size"))
+    crowded = store(sizes.where(F.col("size") > _CROWDING * turns_per_part), "crowded")
+    maximal = _maximal_parts(_with_parts(distinct, crowded, turns_per_part))
+
+    kept = _with_parts(turns, crowded, turns_per_part).join(maximal, _PART)
     ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     rendered = F.transform("turns", lambda turn: F.concat(*_head_and_body(turn, template)))
-    return kept.agg(ordered.alias("turns")).select(
-        *_PART,
+    parts = kept.groupBy(*_PART, "part_no", "copies").agg(ordered.alias("turns"))
+    return parts.select(
+        "conv_id",
+        F.col("part_no").alias("part"),
         F.size("turns").alias("n_turns"),
         "copies",
         F.array_join(rendered, "").alias("text"),
@@ -65,9 +77,10 @@ def format_conversations(
 
 def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
     turn = F.col("turn").cast("long")
+    block = F.floor(F.greatest(turn, F.lit(0)) / turns_per_part)
     filled = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
+        F.struct("conv_id", block.alias("number")).alias("block"),
         turn.alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -75,10 +88,18 @@ def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return filled.withColumn("digest", fingerprint(F.struct("role", "text")))
 
 
+def _with_parts(turns: DataFrame, crowded: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add a ``part`` that ascends with the turns: their block, or a crowded block's stretch."""
+    bits = f"int(ceil(log2(size / {turns_per_part})))"
+    stretch = F.expr(f"nvl2(size, struct(turn, shiftright(digest.high, 64 - {bits})), NULL)")
+    sized = attach_by_key(turns, crowded, "block", "digest", key_sizes=crowded)
+    return sized.withColumn("part", F.struct("block.number", stretch)).drop("block", "size")
+
+
 def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """``conv_id, part, copies`` of the conversations that no other continues."""
-    distinct = store(turns.select(*_PART, "turn", "digest").distinct(), "turns")
-    numbered = _running(distinct.withColumn("position", F.lit(1)), ["position"], F.sum, operator.add)
+    """``conv_id, part, part_no, copies`` of the conversations that no other continues."""
+    ones = turns.withColumn("position", F.lit(1))
+    numbered = _running(ones, ["position"], F.sum, operator.add)
     # A prefix's hash is the XOR of these terms, so the last term can be taken off again.
     terms = {half: F.xxhash64("position", F.col("digest")[half]) for half in _HASH}
     rolled = _running(numbered.withColumns(terms), _HASH, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
@@ -94,7 +115,8 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     )
     continued = prefixes.select(F.col("previous").alias("prefix")).distinct()
     maximal = firsts.join(continued, "prefix", "left_anti").drop("prefix")
-    return prefixes.select(*_PART).distinct().join(maximal, "conv_id")
+    part_no = F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1
+    return prefixes.select(_PART).distinct().withColumn("part_no", part_no).join(maximal, "conv_id")
 
 
 def _running(

@@ -29,8 +29,9 @@ def test_only_conversations_that_no_other_continues_are_rendered(spark, turns_pe
     ]
     maximal = {log for log in logs if not any(o != log and o[: len(log)] == log for o in logs)}
 
+    found = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
     parts = defaultdict(list)
-    for row in sorted(format_conversations(turns(spark, rows), ChatTemplate(), turns_per_part).collect()):
+    for row in sorted(found.collect()):
         parts[row.conv_id].append(row)
     assert set(parts) == {logs.index(log) for log in maximal}
     for conv_id, own in parts.items():
@@ -38,7 +39,8 @@ def test_only_conversations_that_no_other_continues_are_rendered(spark, turns_pe
         whole = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log)
         assert "".join(part.text for part in own) == whole
         assert sum(part.n_turns for part in own) == len(log)
-        assert all(part.n_turns <= turns_per_part and part.copies == logs.count(log) for part in own)
+        assert all(part.n_turns <= turns_per_part for part in own)
+        assert {part.copies for part in own} == {logs.count(log)}
         learned = [part.text[start:end] for part in own for start, end in part.loss_spans]
         assert learned == [f"{text}<|im_end|>\n" for role, text in log if role == "assistant"]
 
@@ -58,5 +60,15 @@ def test_nulls_ties_repeated_rows_and_long_turns(spark):
     assert texts[2] in ("[user:x][user:y]", "[user:y][user:x]")
 
 
+def test_turns_that_share_their_numbers_are_still_cut_into_small_parts(spark):
+    rows = [(conv, [None, 0, 1][no % 3], "user", str(no)) for conv in (1, 2) for no in range(600)]
+    rows += [(3, *row[1:]) for row in rows if row[:2] == (1, None)]
+    (whole,) = format_conversations(turns(spark, rows)).collect()
+    parts = sorted(format_conversations(turns(spark, rows), turns_per_part=20).collect())
+    assert [part[:2] for part in parts] == [(1, no) for no in range(len(parts))]
+    assert max(part.n_turns for part in parts) <= 20
+    assert "".join(part.text for part in parts) == whole.text
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
