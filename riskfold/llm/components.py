@@ -37,7 +37,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     labels = rounds.pop() if rounds else links.toDF("node", "component")
     for earlier in reversed(rounds):
         sizes = earlier.groupBy("component").agg(F.count("*").alias("size"))
-        joined = attach_by_key(earlier, labels.toDF("component", "last"), "component", "node", sizes)
+        later = labels.toDF("component", "last")
+        joined = attach_by_key(earlier, later, "component", "node", sizes)
         last = F.coalesce("last", "component").alias("component")
         labels = store(joined.select("node", last), "components")
     return labels

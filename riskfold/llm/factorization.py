@@ -90,8 +90,8 @@ class MachineLearner:
             slopes = machine.gradients(rows.take(batch), labels[batch])
             rate = self.learning_rate * (1 - (step - 1) / self.steps)
             rate *= np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-            for values, slope, penalty, (mean, square) in zip(parameters, slopes, penalties, moments):
-                slope = slope + penalty / count * values
+            for values, slope, penalty, moment in zip(parameters, slopes, penalties, moments):
+                slope, (mean, square) = slope + penalty / count * values, moment
                 mean += (1 - _MEAN_DECAY) * (slope - mean)
                 square += (1 - _SQUARE_DECAY) * (slope**2 - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -75,8 +75,8 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, and of which items."""
-    found = find_contamination(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return find_contamination(read_documents(spark, sf_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -24,7 +24,8 @@ WITH texts AS (
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     count(DISTINCT hit.item_id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT hit.item_id, ',' ORDER BY hit.item_id), '')) AS items_sha256,
+    sha256(coalesce(string_agg(DISTINCT hit.item_id, ',' ORDER BY hit.item_id), ''))
+        AS items_sha256,
     n_hit > 0 AS contaminated
 FROM split LEFT JOIN hit_words hit USING (doc_id)
 WHERE doc_id IS NOT NULL
@@ -52,11 +53,12 @@ WITH split AS (
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT doc_id, place, word,
-        is_whole AND row_number() OVER (PARTITION BY sequence ORDER BY doc_id, place) > 1 AS is_later
+    SELECT doc_id, place, word, is_whole
+        AND row_number() OVER (PARTITION BY sequence ORDER BY doc_id, place) > 1 AS is_later
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+        bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -97,7 +97,7 @@ class Encoder:
         data, bounds = flat_bytes(chunks)
         second = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
         is_word = (data[bounds[:-1]] == ord(" ")) & self._opens_word[second]
-        words, others = np.flatnonzero((place < 0) & is_word), np.flatnonzero((place < 0) & ~is_word)
+        words, others = (np.flatnonzero((place < 0) & kind) for kind in (is_word, ~is_word))
         new = np.concatenate([words, others])
         place[new] = len(self._chunks) + np.arange(len(new))
         new_ids = [self._encode_joined(chunks.take(words)), self._encode_each(chunks.take(others))]
@@ -145,7 +145,7 @@ def _splits_before_spaces(settings: dict) -> bool:
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core, and Spark runs the others' tasks beside it.
+    # Each task has one core, so the tokenizer needs no threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in text_slices(batches, _SLICE_BYTES):

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     entry = F.struct("key", "rules")
     pushed = [F.last(F.when(F.col("depth") == depth, entry), True).over(sweep) for depth in depths]
     stack = F.filter("pushed", lambda interval: F.col("key").startswith(interval["key"]))
-    fitting = F.filter(F.flatten(stack["rules"]), lambda r: F.col("page.path").startswith(r["path"]))
+    active = F.flatten(stack["rules"])
+    fitting = F.filter(active, lambda rule: F.col("page.path").startswith(rule["path"]))
     return (
         events.withColumn("pushed", F.array(*pushed))
         .where(F.isnotnull("page"))
@@ -99,13 +100,17 @@ def _intervals(rules: DataFrame) -> tuple[DataFrame, list[int]]:
 def _reopened(events: DataFrame, intervals: DataFrame, depths: list[int]) -> DataFrame:
     """For each slice, the intervals that contain its first key."""
     labels = F.split(F.min("key"), r"\.")
-    domains = [F.concat(F.array_join(F.slice(labels, 1, depth), "."), F.lit(".")) for depth in depths]
+    domains = [_joined(F.slice(labels, 1, depth)) for depth in depths]
     firsts = events.groupBy(SLICE).agg(F.array_distinct(F.array(*domains)).alias("domains"))
     return firsts.select(SLICE, F.explode("domains").alias("key")).join(intervals, "key")
 
 
 def _key(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+    return _joined(F.reverse(F.split(host, r"\.")))
+
+
+def _joined(labels: Column) -> Column:
+    return F.concat(F.array_join(labels, "."), F.lit("."))
 
 
 def _lower(text: Column) -> Column:

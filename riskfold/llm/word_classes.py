@@ -1,9 +1,9 @@
 """Exchange clustering: the classes under which a class bigram model best explains a corpus.
 
 In a round, Spark sums the bigrams of the current classes. Tasks then find, for a share of the
-units, the class whose exchange for the unit's own raises the likelihood most. They all decide on the
-same sums, so their moves can work against each other. A round that does harm is therefore undone,
-and the share is halved.
+units, the class whose exchange for the unit's own raises the likelihood most. They all decide on
+the same sums, so their moves can work against each other. A round that does harm is therefore
+undone, and the share is halved.
 """
 
 from __future__ import annotations

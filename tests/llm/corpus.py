@@ -54,7 +54,8 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Words that are drawn evenly from a vocabulary, some of them outside ASCII."""
     draw = random.Random(seed).randrange
-    return " ".join(f"{'wWé'[word % 3]}{word}" for word in (draw(vocabulary) for _ in range(words)))
+    numbers = (draw(vocabulary) for _ in range(words))
+    return " ".join(f"{'wWé'[number % 3]}{number}" for number in numbers)
 
 
 def lower(text: str | None) -> str:

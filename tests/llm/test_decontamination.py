@@ -64,7 +64,8 @@ def found_by_brute_force(doc_id, text):
     clean = text or ""
     for _, _, start, end in reversed(spans):
         clean = clean[:start] + clean[end:]
-    return doc_id, len(words), len(hit), tuple(sorted(map(str, items - {None}))), tuple(spans), clean
+    item_ids = tuple(sorted(map(str, items - {None})))
+    return doc_id, len(words), len(hit), item_ids, tuple(spans), clean
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,8 @@
 """Patricia tries and exact deduplication, against dictionaries."""
 
-import hashlib
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -24,9 +24,9 @@ CORPUS = [
 
 def groups_of(corpus):
     groups = defaultdict(list)
-    for doc_id, text in corpus:
+    for doc_id, text in sorted(corpus, key=lambda row: (row[0] is None, row[0])):
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append((doc_id, text))
-    return {text: sorted(rows, key=lambda row: (row[0] is None, row[0])) for text, rows in groups.items()}
+    return groups
 
 
 @given(
@@ -46,14 +46,15 @@ def test_a_key_ends_up_whole_in_the_trie_or_whole_in_its_spill(rows, room):
     for key, count in Counter(key for key, _ in rows).items():
         own = [entry for entry in held + spilled if entry[0] == key]
         assert sum(entry[2] for entry in own) == count
-        owners = [owner for other, owner in rows if other == key and owner is not None]
-        assert min((e[1] for e in own if e[1] is not None), default=None) == min(owners, default=None)
+        given_ids = {owner for other, owner in rows if other == key} - {None}
+        kept_ids = {entry[1] for entry in own} - {None}
+        assert min(kept_ids, default=None) == min(given_ids, default=None)
 
 
 @pytest.mark.parametrize("trie_bytes", [TRIE_BYTES, 2500])
 def test_every_row_learns_the_smallest_id_with_its_text_also_if_tries_spill(spark, trie_bytes):
     expected = Counter(
-        (doc_id, rows[0][0], len(rows), doc_id == rows[0][0], hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, rows[0][0], len(rows), doc_id == rows[0][0], sha256(text.encode()).hexdigest())
         for text, rows in groups_of(CORPUS).items()
         for doc_id, _ in rows
     )

@@ -27,7 +27,7 @@ TRAINING = [
     *[(no, sentences(no)) for no in range(150)],
     *[(no, prose(no, 4, 30)) for no in range(150, 160)],
 ]
-UNSEEN = [(200, sentences(203)), (201, prose(1, 400_000, 60)), (202, "never seen"), (202, "never seen")]
+UNSEEN = [(200, sentences(203)), (201, prose(1, 400_000, 60)), *[(202, "never seen")] * 2]
 
 
 def tokens_of(text):
@@ -78,7 +78,7 @@ def test_counts_and_both_scores_are_those_of_every_single_token(spark, model):
 
 
 def test_exchange_finds_the_parts_of_speech_and_so_prefers_their_order(spark, model):
-    parts = [set(classes_of(model, [*map(lower, words)]).values()) - {BOUNDARY} for words in GRAMMAR]
+    parts = [{*classes_of(model, [*map(lower, words)]).values()} - {BOUNDARY} for words in GRAMMAR]
     assert sum(map(len, parts)) == len(set.union(*parts))
     fluent = sentences(1001)
     docs = documents(spark, [(1, fluent), (2, " ".join(reversed(fluent.split())))])

@@ -30,7 +30,8 @@ def best_local_score(pattern, words):
 @given(SEQUENCES, SEQUENCES)
 def test_a_wide_band_finds_the_best_local_alignment_and_its_span(pattern, words):
     limits = np.array([0]), np.array([len(words)])
-    ((score, matched, first, end),) = align(np.array(pattern), np.array(words), limits[0], limits, 12)
+    (aligned,) = align(np.array(pattern), np.array(words), np.array([0]), limits, band=12)
+    score, matched, first, end = aligned
     assert score == best_local_score(pattern, words)
     if score:
         assert score == best_local_score(pattern, words[first:end])

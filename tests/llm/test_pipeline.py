@@ -32,7 +32,8 @@ def write_tables(spark, folder, corpus):
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path):
-    folder, docs, left = write_tables(spark, tmp_path, CORPUS), documents(spark, CORPUS), set(CORPUS)
+    folder = write_tables(spark, tmp_path, CORPUS)
+    docs, left = documents(spark, CORPUS), set(CORPUS)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
         given, docs = docs, store(stage(spark, docs, folder), name)

@@ -55,14 +55,16 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(ask):
 
 
 def test_classes_explain_held_out_documents_better_than_word_counts(ask):
-    question = """SELECT sum(score - base_score) FILTER (held_out) / sum(n_tokens) FILTER (held_out),
+    question = """SELECT
+        sum(score - base_score) FILTER (held_out) / sum(n_tokens) FILTER (held_out),
         sum(n_known) FILTER (NOT held_out) = max(train_tokens) FROM result"""
     gain_per_token, all_counted = ask(queries.language_model_scores, question)
     assert gain_per_token > 0.2 and all_counted
 
 
 def test_exactly_the_documents_with_a_notice_have_a_license(ask):
-    question = """SELECT bool_and((len(licenses) > 0) = regexp_matches(text, '[Ll]icense|rights res')),
+    question = """SELECT
+        bool_and((len(licenses) > 0) = regexp_matches(text, '[Ll]icense|rights res')),
         count(DISTINCT licenses[1]) FROM result JOIN documents USING (doc_id)"""
     assert ask(queries.license_scans, question) == (True, 5)
 
