@@ -185,7 +185,7 @@ class BoostedTrees:
     A tree makes its best splits first, within ``max_depth`` and ``max_leaves``. It sees the
     ``row_share`` of the rows, and each split the ``feature_share`` of the inputs. ``categorical``
     inputs are split by sets of values, and a value that a model never saw scores like a missing
-    one. Fitting ends when ``patience`` rounds in a row bring no new lowest loss on the watched rows.
+    one. Fitting ends when ``patience`` rounds in a row bring no new lowest loss on watched rows.
 
     MLlib caches a working copy of the rows for each of the ``parallel_fits`` trees that grow at a
     time, so choose fewer where a single fit already fills the cluster.
@@ -253,7 +253,8 @@ class BoostedTrees:
         """The next tree of one output of a model."""
         model, output = order
         own = sums[output]
-        if own.rows < max(2 * self.min_leaf_rows, 2, *(len(n) + 1 for n in binning.levels.values())):
+        # MLlib needs more rows than an input has categories, and no split has under two leaves.
+        if own.rows <= max(2 * self.min_leaf_rows - 1, 1, *map(len, binning.levels.values())):
             step = own.gradient / own.curvature if own.curvature else 0.0
             return [leaf(self.learning_rate * step, int(own.rows))]
         examples = targets.selectExpr(
@@ -276,7 +277,9 @@ def _binned(rows: DataFrame, binning: Binning, fits: Sequence[Fit]) -> DataFrame
     return in_learning_layout(packed).withColumn("hash", F.xxhash64(RECORD_ID)).drop(RECORD_ID)
 
 
-def _start(state: DataFrame, fits: Sequence[Fit], classes: int, binning: Binning) -> list[_Progress]:
+def _start(
+    state: DataFrame, fits: Sequence[Fit], classes: int, binning: Binning
+) -> list[_Progress]:
     """Start every model at the shares that the classes have among its own rows."""
     seen = [F.collect_set(F.col("bins")[binning.inputs.index(name)]) for name in binning.levels]
     totals = (
@@ -349,8 +352,8 @@ def _scan(
                 curvature = np.maximum(damping * score * (1 - score), _MIN_CURVATURE)
                 target, weight = ((labels == label) - score) / curvature, drawn * curvature
                 columns |= {f"target_{output}": target, f"weight_{output}": weight}
-                terms = _Sums(fitted * losses, watched * losses, weight > 0, weight * target, weight)
-                sums[output] = [term.sum() for term in terms]
+                terms = fitted * losses, watched * losses, weight > 0, weight * target, weight
+                sums[output] = _Sums(*(term.sum() for term in terms))
         offsets = np.minimum(np.arange(len(batch) + 1, dtype=np.int32), 1) * sums.size
         yield pa.record_batch(columns | {"sums": pa.ListArray.from_arrays(offsets, sums.ravel())})
 

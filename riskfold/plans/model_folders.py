@@ -33,7 +33,7 @@ class ModelFolder:
         self._models = SavedModels(self.trees, {self.segment: self.inputs})
 
     def score(self, rows: DataFrame, keep: Sequence[str] = (RECORD_ID,)) -> DataFrame:
-        """The mean ``score`` of all models, for rows with their inputs or a company's attributes."""
+        """The mean ``score`` of all models, for rows with their inputs or company attributes."""
         if not set(self.inputs) <= set(rows.columns):
             rows = with_derived_features(rows)
         require_columns(self.inputs, rows.columns)

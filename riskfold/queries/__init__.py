@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of the standard Parquet tables.
 
-Every query is a function of ``(spark, sf_dir)`` that returns a DataFrame. One that writes files also
-takes an ``output`` folder for them, and otherwise makes a new one below ``spark.checkpoint.dir``.
-Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's
-dialect, and the tests compare the two.
+Every query is a function of ``(spark, sf_dir)`` that returns a DataFrame. One that writes files
+also takes an ``output`` folder, and otherwise makes a new one below ``spark.checkpoint.dir``. Where
+plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect, and
+the tests compare the two.
 """

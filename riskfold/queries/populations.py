@@ -35,7 +35,7 @@ def saved_models(spark: SparkSession, sf_dir: str) -> SavedModels:
 def on_standard_tables(
     spark: SparkSession, sf_dir: str, config: RunConfig, output: str | None = None
 ) -> RunConfig:
-    """``config`` set to read the train and test tables, and to make its run folder in ``output``."""
+    """``config`` set to read the train and test tables, with its run folder in ``output``."""
     dataset = {
         "train_path": table_path(sf_dir, "train_companies"),
         "test_path": table_path(sf_dir, "test_companies"),

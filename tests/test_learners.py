@@ -156,7 +156,8 @@ def test_categories_are_split_by_sets_and_unseen_ones_score_like_missing(spark,
 
     model.save(spark, str(tmp_path))
     asked = frame(spark, zip([*risks, "new"]), "x string")
-    scores = {x: both[1] for x, both in BoostedModel.load(spark, str(tmp_path)).transform(asked).collect()}
+    scored = BoostedModel.load(spark, str(tmp_path)).transform(asked)
+    scores = {x: both[1] for x, both in scored.collect()}
     assert scores["a"] == scores["c"] > scores[None]
     assert {scores[x] for x in ("b", "C", "only watched", "new")} == {scores[None]}
 
@@ -170,7 +171,8 @@ def test_three_classes_take_newton_steps_on_their_softmax(spark):
     for x, found in model.transform(frame(spark, zip(counts), "x double")).collect():
         scores = np.array([7, 5, 8]) / 20
         for _ in range(3):
-            scores *= np.exp(0.3 * (np.array(counts[x]) / 10 - scores) / (1.5 * scores * (1 - scores)))
+            residuals = np.array(counts[x]) / 10 - scores
+            scores *= np.exp(0.3 * residuals / (1.5 * scores * (1 - scores)))
             scores /= scores.sum()
         assert found == pytest.approx(scores)
 

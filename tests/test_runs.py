@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from riskfold.cli import main
@@ -97,9 +98,10 @@ def test_a_saved_run_scores_companies_as_it_did_while_training(spark, settings,
 
 def test_a_saved_run_is_explained_by_the_model_that_held_each_row_out(spark, fin_run, tmp_path):
     run, compute = SavedRun.load(spark, str(fin_run)), SavedModels.shapley_values
-    with mock.patch.object(SavedModels, "shapley_values", autospec=True, side_effect=compute) as spy:
+    spy = mock.patch.object(SavedModels, "shapley_values", autospec=True, side_effect=compute)
+    with spy as computed:
         tables = run.explain(str(tmp_path))
-    assert spy.call_count == 1
+    assert computed.call_count == 1
     attributed = tables["attributions"].groupBy("row_id", "base_value").sum("attribution")
     margins = {row_id: base + total for row_id, base, total in attributed.collect()}
     predictions = spark.read.parquet(str(fin_run / "predictions")).where("test_flg = 0")
@@ -140,6 +142,16 @@ def test_a_stopped_run_is_finished_without_fitting_its_folds_again(
     submitted = read_submission(spark, str(folder / "submission"))
     assert submitted.count() == run.report["submission"]["records"]
 
+    companies = [row for row in portfolio.train if segment_of(row) == "fin"]
+    ages = np.array([row["ogrn_age"] for row in companies], float)
+    ages[np.isnan(ages)] = np.nanmedian(ages)
+    low, middle, high = np.quantile(ages, [0.25, 0.5, 0.75])
+    files = read_data_files(spark, str(folder), ["ogrn_age", "ul_staff_range_500"])
+    written = sorted(files.where("test_flg = 0").collect())
+    assert [row.ogrn_age for row in written] == pytest.approx((ages - middle) / (high - low))
+    large = [row["ul_staff_range"] == "> 500" for row in companies]
+    assert [row.ul_staff_range_500 for row in written] == large
+
 
 def test_an_absent_feature_fails_the_run_with_the_available_columns(spark, settings, tmp_path):
     own = {"work_dir": str(tmp_path), "features.selected": ["r_14_a"]}
@@ -188,6 +200,7 @@ def test_a_run_on_raw_lines_takes_last_lines_and_learns_the_office(spark, tmp_pa
     found = train_run_own_columns(spark, write_tables(tmp_path, company_file_lines=rows))
     by_key = {(row.test_flg, row.record_id): row for row in found.collect()}
     assert sorted(by_key) == [*((0, no) for no in range(1200)), (1, 0), (1, 1)]
-    assert [by_key[0, no][2:5] for no in (0, 3, 4)] == [("west", 0, 1), (None, 0, 2), ("north", 0, 1)]
+    described = [by_key[0, no][2:5] for no in (0, 3, 4)]
+    assert described == [("west", 0, 1), (None, 0, 2), ("north", 0, 1)]
     assert by_key[0, 3].fold == by_key[0, 7].fold and by_key[1, 1][3:6] == (None, None, None)
     assert by_key[1, 0].score > 0.7 > 0.2 > by_key[1, 1].score

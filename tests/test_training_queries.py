@@ -91,7 +91,7 @@ def test_models_of_categories_are_saved_and_score_every_record(spark, portfolio,
 def test_a_run_of_three_outcomes_reports_its_log_loss_and_reloads(spark, portfolio, tmp_path):
     found = declared_runs.train_run_multiclass(spark, portfolio.folder, str(tmp_path))
     train, (folder,) = records(found.where("test_flg = 0")), tmp_path.iterdir()
-    known = {no for no, row in by_id(portfolio.settings).items() if row["outcome_class"] is not None}
+    known = {row["record_id"] for row in portfolio.settings if row["outcome_class"] is not None}
     assert by_id(train).keys() == known & by_id(portfolio.train, "fin").keys()
     assert all(math.isclose(sum(row[f"pred_cl{no}"] for no in range(3)), 1) for row in train)
     paid = [row["outcome_class"] == 0 for row in train]
