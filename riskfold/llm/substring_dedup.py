@@ -7,7 +7,7 @@ Only those that repeat are extended to twice their length, and only the text aro
 on. This ends when no candidate survives, or when the anchors have grown into the windows.
 
 Anchors are compared by 64-bit hashes, whose collisions merely keep a candidate too long. Whole
-windows are compared by 128 bits. Hashes are only ever aggregated and never joined, so a passage
+windows are compared by 96 bits. Hashes are only ever aggregated and never joined, so a passage
 that most documents share costs no task more than another does.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.corpus import ROW_KEY, doc_id, doc_text, map_slices, row_key, store
 from riskfold.llm.spans import SPANS, covered_spans, without_spans
-from riskfold.llm.text import Words, mix, ranges, window_hashes, window_minima
+from riskfold.llm.text import Words, mix, window_hashes, window_minima
 
 # A passage is a stretch of a document, from its word "first_word" on, whose windows are candidates.
 _PASSAGE_KEY = (*ROW_KEY, "first_word")
@@ -45,6 +45,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: in
     if not 0 < first_length <= window:
         raise ValueError("The first anchors must have between one word and a whole window.")
     rows = docs.select(doc_id().alias("doc_id"), *row_key(), doc_text().alias("text"))
+    if rows.groupBy("row_id").count().where("count > 1").isEmpty():
+        # The ids alone tell the documents apart, which makes every shuffled place shorter.
+        rows = rows.withColumn("variant", F.lit(0).cast("long"))
     passages = rows.select(*ROW_KEY, F.lit(0).cast("long").alias("first_word"), "text")
     length = first_length
     while length < window and not passages.isEmpty():
@@ -104,7 +107,7 @@ def _survivors(passages: DataFrame, level: _Level) -> DataFrame:
 def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     """Runs of ``count`` windows from a document's word ``start`` on that all occur earlier too."""
     fields = f"{_KEY_FIELDS}, offset long"
-    windows = map_slices(passages, partial(_windows, window), f"{fields}, high long, low long")
+    windows = map_slices(passages, partial(_windows, window), f"{fields}, high long, low int")
     earliest = F.min(F.struct(*_PASSAGE_KEY, "offset")).alias("place")
     originals = windows.groupBy("high", "low").agg(earliest).select("place.*")
     marked = _with_offsets(passages, originals)
@@ -127,7 +130,7 @@ def _windows(window: int, passages: pa.RecordBatch) -> dict:
     hashes, starts = words.hashes(), words.window_starts(window)
     return _places(passages, words, starts) | {
         "high": window_hashes(hashes, window)[starts].view(np.int64),
-        "low": window_hashes(mix(hashes), window)[starts].view(np.int64),
+        "low": window_hashes(mix(hashes), window)[starts].astype(np.int32),
     }
 
 
