@@ -21,7 +21,13 @@ ROW_KEY = ("row_id", "variant")
 _BLANKS = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
 _LARGEST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# These hold while a table is stored. The shuffles that lead to it are not needed again, and Python
+# gains nothing from batches that are much larger than its slices.
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def doc_id() -> Column:
@@ -76,6 +82,8 @@ def text_function(
     """A column function of texts, from a kernel that maps a slice of texts to as many values."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow would keep what their earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([kernel(texts[part]) for part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, returns)
@@ -117,14 +125,13 @@ class _Packed:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, where lost executors cannot harm it.
-
-    The shuffles that led to the table are not needed again, so Spark releases them at once.
-    """
+    """Compute ``rows`` into a table in the shared folder, where lost executors cannot harm it."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: settings.get(name) for name in _STORE_SETTINGS}
     try:
+        for name, value in _STORE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            settings.set(name, value)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Tasks work on this much text at a time, which bounds their memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # For each byte, whether it belongs to a word. Letters include everything outside ASCII.
 NON_BLANK = bytes(chr(byte) not in string.whitespace for byte in range(256))

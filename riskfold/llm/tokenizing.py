@@ -16,15 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from riskfold.llm.corpus import ids_and_texts, text_slices
+from riskfold.llm.corpus import ids_and_texts, share, text_slices
 from riskfold.llm.text import as_bytes, bounds_of, cut_bytes, flat_bytes, ranges, slices
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CALL_BYTES = 64 << 10
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_TEXT = 64
 
 # The first bytes, in UTF-8, of the white space characters outside ASCII.
@@ -42,9 +42,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    return ids_and_texts(docs).mapInArrow(partial(_cut, shared, capacity, end_id), _PIECES)
+    # A worker keeps its copy of the encoder, and so its remembered words, from task to task.
+    encoder = share(docs.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    return ids_and_texts(docs).mapInArrow(partial(_cut, encoder, capacity, end_id), _PIECES)
 
 
 class Encoder:
@@ -143,14 +143,12 @@ def _splits_before_spaces(settings: dict) -> bool:
 
 
 def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Each task has one core, so the tokenizer needs no threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
     for batch in text_slices(batches, _SLICE_BYTES):
-        encoder = encoder or Encoder(definition.value)
-        encoded = encoder.encode(batch["text"])
+        encoded = encoder.value.encode(batch["text"])
         bounds = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(_ID_TYPE, copy=False)
         sizes = np.diff(bounds) + 1
