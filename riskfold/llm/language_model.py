@@ -6,8 +6,8 @@ within its class. Exchange clustering assigns the classes: to each frequent word
 all other words, known or not, by their ending.
 
 Every word keeps its exact count. The vocabulary grows with the corpus, so it stays a table. Tasks
-hold a bounded list of its most frequent words, and only the remaining words are joined to it, none
-of which is frequent enough to crowd a partition.
+hold a bounded list of its most frequent words, and only the remaining words are joined to it, so
+the words that would crowd a partition are never shuffled for scoring.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ PSEUDO_COUNT = 0.5
 
 _LONGEST_LISTED_WORD = 64
 _SLICE_BYTES = 4 << 20
-_SLICES_COUNTED_TOGETHER = 8
+_SLICES_COUNTED_TOGETHER = 4
 _WORD_COUNTS = "word binary, ending int, count long"
 _TALLY = "n_tokens long, n_known long, log_counts double, log_steps double, unlisted array<binary>"
 
@@ -172,12 +172,14 @@ class ClassModelLearner:
         )
 
     def _lexicon(self, vocabulary: DataFrame) -> Lexicon:
-        frequent = (
-            vocabulary.where(F.length("word") <= _LONGEST_LISTED_WORD)
-            .orderBy(F.desc("count"), "word")
-            .limit(max(self.listed_words, self.clustered_words))
-            .toArrow()
-        )
+        short = vocabulary.where(F.length("word") <= _LONGEST_LISTED_WORD)
+        wanted = max(self.listed_words, self.clustered_words)
+        # Knowing the least count that can be listed spares each task from offering a full list.
+        by_count = short.groupBy("count").agg(F.count("*").alias("words"))
+        by_count = by_count.orderBy(F.desc("count")).limit(wanted).toArrow()
+        enough = by_count["count"].to_numpy()[np.cumsum(by_count["words"].to_numpy()) >= wanted]
+        frequent = short.where(F.col("count") >= int(enough.max(initial=0)))
+        frequent = frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
         words = frequent["word"].combine_chunks().cast(pa.large_binary())
         clustered = min(self.clustered_words, len(words))
         return Lexicon(words, frequent["count"].to_numpy(), clustered, self.endings)
@@ -214,7 +216,9 @@ def _steps(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(values, starts, BOUNDARY), np.insert(values, ends, BOUNDARY)
 
 
-def _unit_bigrams(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_bigrams(
+    lexicon: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def codes(texts: pa.RecordBatch) -> np.ndarray:
         words = Words(texts["text"], lower=True)
         left, right = _steps(words, lexicon.value.look_up(words.values())[0])
