@@ -19,7 +19,6 @@ from riskfold.sources.tables import small_table
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 _SLOTS = StructType([StructField(name, LongType()) for name in _SLOT_COLUMNS])
-_SALTS_PER_PARTITION = 8
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -69,7 +68,7 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     A common length is spread over all partitions by a salt, and counts line the salts up.
     """
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(partitions * _SALTS_PER_PARTITION))
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(partitions))
     salted = pieces.select(F.struct("*").alias("row"), "length", salt.alias("salt"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     starts = (
