@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.hashing import shuffle_key
+from riskfold.functions.hashing import uniform_draw
 from riskfold.llm.corpus import doc_id, doc_text, ids_and_texts, store, text_function
 from riskfold.llm.factorization import FactorizationMachine, FeatureSets, MachineLearner
 from riskfold.llm.text import (
@@ -92,14 +92,12 @@ class ToxicityLearner:
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """``signature, toxic, terms`` of the sample, with one row for a group of near copies."""
-        drawn = (
-            labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("int"))
-            .dropna()
-            .groupBy("doc_id")
-            .agg(F.max("toxic").alias("toxic"))
-            .orderBy(shuffle_key(self.machine.seed, "doc_id"))
-            .limit(self.max_examples)
-        )
+        known = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("int")).dropna()
+        known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        # Only about twice the sample reaches the task that picks it, however many labels there are.
+        draw = uniform_draw(self.machine.seed, "doc_id")
+        likely = known.where(draw * known.count() < 2 * self.max_examples)
+        drawn = likely.orderBy(draw, "doc_id").limit(self.max_examples)
         describe = text_function(_describe, "signature long, terms array<int>")
         return (
             ids_and_texts(docs)
@@ -129,7 +127,9 @@ class ToxicityLearner:
         return best["term"].to_numpy()[: max(telling, self.min_terms)]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: ``doc_id, score, predicted``. Only the text enters a score."""
     scored = docs.select(doc_id().alias("doc_id"), model.score(doc_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
