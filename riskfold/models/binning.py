@@ -52,7 +52,7 @@ class Binning:
             return [(count * no - 1) // ranges for no in range(1, ranges + 1) if count]
 
         numeric = [name for name in inputs if name not in categorical]
-        found = order_statistics(rows, numeric, last_ranks) if numeric else {}
+        found = order_statistics(rows, dict.fromkeys(numeric, last_ranks))
         edges = {
             name: _edges([own.at_rank[rank] for rank in last_ranks(own.count)])
             for name, own in found.items()

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import zip_longest
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -33,6 +33,7 @@ from riskfold.operators.ordering import with_position
 from riskfold.operators.quantiles import (
     QUARTILES,
     OrderStatistics,
+    RankChoice,
     column_quantiles,
     even_levels,
     order_statistics,
@@ -355,7 +356,7 @@ class Preprocessor:
         return (*self.categorical, *self.continuous, *self.skewed, *self.other)
 
     def fit(self, train: DataFrame) -> Preprocessing:
-        """Fit each step on what the step before it makes of ``train``; roles run side by side."""
+        """Fit each step on what the step before it makes of ``train``."""
         require_columns(self.columns, train.columns)
         if len(set(self.columns)) < len(self.columns):
             raise ValueError(f"A column can have only one role, but got {self.columns}.")
@@ -366,13 +367,13 @@ class Preprocessor:
             train = steps[0].transform(train)
 
         roles = [
-            (self.categorical, [self.encoder]),
-            (self.continuous, [self.imputer, self.scaler]),
-            (self.skewed, [self.imputer, self.normalizer, self.scaler]),
-            (self.other, []),
+            _Role(self.categorical, [self.encoder]),
+            _Role(self.continuous, [self.imputer, self.scaler]),
+            _Role(self.skewed, [self.imputer, self.normalizer, self.scaler]),
+            _Role(self.other, []),
         ]
         features: list[str] = []
-        for fitted in map_jobs(train.sparkSession, lambda role: fit_steps(train, *role), roles):
+        for fitted in _fit_roles(train, roles):
             steps += fitted.steps
             features += fitted.features
         return Preprocessing(tuple(steps), tuple(features))
@@ -380,16 +381,39 @@ class Preprocessor:
 
 def fit_steps(train: DataFrame, columns: Sequence[str], steps: Sequence[Step]) -> Preprocessing:
     """Fit a chain of steps on ``columns``. Columns that a step adds skip the later steps."""
-    if not columns:
-        return Preprocessing((), ())
-    train = train.selectExpr(*map(quoted, columns))
-    if len(steps) > 1 and all(map(_needs_only_exact_quantiles, steps)):
-        return Preprocessing(tuple(_fit_by_one_search(train, steps)), tuple(columns))
-    fitted = []
-    for step in steps:
-        fitted.append(step.fit(train, columns))
-        train = fitted[-1].transform(train)
-    return Preprocessing(tuple(fitted), tuple(train.columns))
+    return _fit_roles(train, [_Role(columns, steps)])[0]
+
+
+class _Role(NamedTuple):
+    """Columns, and the chain of steps that they go through."""
+
+    columns: Sequence[str]
+    steps: Sequence[Step]
+
+    @property
+    def needs_only_quantiles(self) -> bool:
+        """Whether there is something to fit, and all of it follows from exact quantiles."""
+        exact = all(map(_needs_only_exact_quantiles, self.steps))
+        return bool(self.columns and self.steps) and exact
+
+
+def _fit_roles(train: DataFrame, roles: Sequence[_Role]) -> list[Preprocessing]:
+    """One search serves all roles that need only quantiles. The others are fitted side by side."""
+    spark, searched = train.sparkSession, [role for role in roles if role.needs_only_quantiles]
+    ranks = {
+        name: ranks_around([level for step in role.steps for level in step.levels])
+        for role in searched
+        for name in role.columns
+    }
+    found = order_statistics(train, ranks, also_filled=True)
+
+    def fit(role: _Role) -> Preprocessing:
+        if not role.needs_only_quantiles:
+            return _fit_in_turn(train, role)
+        own = {name: found[name] for name in role.columns}
+        return Preprocessing(_fit_by_ranks(spark, own, ranks, role.steps), tuple(role.columns))
+
+    return list(map_jobs(spark, fit, roles))
 
 
 def _needs_only_exact_quantiles(step: Step) -> bool:
@@ -397,18 +421,32 @@ def _needs_only_exact_quantiles(step: Step) -> bool:
     return is_exact_normalizer or step in (MedianImputer(), RobustScaler())
 
 
-def _fit_by_one_search(train: DataFrame, steps: Sequence[Step]) -> list[FittedStep]:
+def _fit_in_turn(train: DataFrame, role: _Role) -> Preprocessing:
+    if not role.columns:
+        return Preprocessing((), ())
+    train, fitted = train.selectExpr(*map(quoted, role.columns)), []
+    for step in role.steps:
+        fitted.append(step.fit(train, role.columns))
+        train = fitted[-1].transform(train)
+    return Preprocessing(tuple(fitted), tuple(train.columns))
+
+
+def _fit_by_ranks(
+    spark: SparkSession,
+    found: Mapping[str, OrderStatistics],
+    ranks: Mapping[str, RankChoice],
+    steps: Sequence[Step],
+) -> tuple[FittedStep, ...]:
     """None of these steps reorders values, so the raw values at a few ranks tell all quantiles."""
-    ranks_for = ranks_around([level for step in steps for level in step.levels])
-    found, fitted = order_statistics(train, train.columns, ranks_for, also_filled=True), []
+    fitted = []
     for step in steps:
         if fitted and isinstance(fitted[-1], Imputation):
-            found = {n: own.filled(fitted[-1].fills[n], ranks_for) for n, own in found.items()}
+            found = {n: own.filled(fitted[-1].fills[n], ranks[n]) for n, own in found.items()}
         elif fitted:
-            found = _transformed_statistics(train.sparkSession, found, fitted[-1])
+            found = _transformed_statistics(spark, found, fitted[-1])
         quantiles = {name: [*map(own.quantile, step.levels)] for name, own in found.items()}
         fitted.append(step.fit_quantiles(quantiles))
-    return fitted
+    return tuple(fitted)
 
 
 def _transformed_statistics(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
@@ -114,7 +114,7 @@ def column_quantiles(
     if rank_error:
         estimates = approximate_quantiles(rows, columns, levels, rank_error)
         return {name: estimate.quantiles for name, estimate in estimates.items()}
-    found = order_statistics(rows, columns, ranks_around(levels))
+    found = order_statistics(rows, dict.fromkeys(columns, ranks_around(levels)))
     return {name: [found[name].quantile(level) for level in levels] for name in columns}
 
 
@@ -139,7 +139,7 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, l
 
     return {
         name: [found.at_rank[rank] for rank in last_ranks(found.count)]
-        for name, found in order_statistics(rows, columns, last_ranks).items()
+        for name, found in order_statistics(rows, dict.fromkeys(columns, last_ranks)).items()
     }
 
 
@@ -160,13 +160,15 @@ def approximate_quantiles(
 
 
 def order_statistics(
-    rows: DataFrame, columns: Sequence[str], ranks_for: RankChoice, also_filled: bool = False
+    rows: DataFrame, wanted: Mapping[str, RankChoice], also_filled: bool = False
 ) -> dict[str, OrderStatistics]:
-    """Find in each column the values at the ranks ``ranks_for(count of its values)``.
+    """Find in each column the values at the ranks ``wanted[column](count of its values)``.
 
     ``also_filled`` adds the ranks that :meth:`OrderStatistics.filled` needs. ``rows`` is scanned a
     few times, so it should be a stored table or a cheap view of one.
     """
+    if not (columns := list(wanted)):
+        return {}
     values = _values_by_column(rows, columns).withColumn("band", F.expr(_BAND_SQL))
     found = [OrderStatistics() for _ in columns]
     spans: list[_Span] = []
@@ -174,6 +176,7 @@ def order_statistics(
         size, cells, own = int(cells["count"].sum()), cells.dropna(), found[column_no]
         own.count = int(cells["count"].sum())
         own.gaps = size - own.count
+        ranks_for = wanted[columns[column_no]]
         filled = ranks_for(size) if also_filled else []
         ranks = {*ranks_for(own.count), *filled, *(rank - own.gaps for rank in filled)}
         whole = _Span(column_no, sorted(rank for rank in ranks if 0 <= rank < own.count))

@@ -47,7 +47,7 @@ def test_exact_quantiles_equal_those_of_numpy(rows, columns):
 
 def test_infinities_take_their_place_in_the_order(spark):
     values = [-INF, -1.7e308, 0.0, 1.7e308, INF, INF]
-    found = order_statistics(frame(spark, zip(values), "x double"), ["x"], range)["x"]
+    found = order_statistics(frame(spark, zip(values), "x double"), {"x": range})["x"]
     assert found.at_rank == dict(enumerate(values))
 
 
