@@ -3,7 +3,8 @@
 The terms of a text are its words and their stems, the first few bytes that inflected forms share. A
 stem that several of its words have is a further term. Besides a weight per term, the machine learns
 what two terms mean together, such as a slur beside the name of a group, which no sum of weights can
-express.
+express. It also sees the size of a text's vocabulary, because a long text has a few suspect stems by
+chance, while a single one is telling in a short text.
 
 Spark hashes the labelled documents and tests every term against the label. The machine is fitted on
 the telling terms of a bounded sample, and then scores whole texts without any shuffle.
@@ -28,6 +29,7 @@ from riskfold.llm.text import (
     Words,
     bounds_of,
     mix,
+    ranges,
     records,
     sets_of,
     window_hashes,
@@ -38,6 +40,10 @@ THRESHOLD = 0.7
 _STEM_BYTES = (4, 5, 6, 7)
 _TERM_BITS = 30
 _SIGNATURE_WORDS = 5
+_RATE_SCALE = 2**40
+
+# The terms below this stand for sizes: a text with at least 2**k distinct words has the first k.
+_FIRST_HASH = 32
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,7 @@ class ToxicityLearner:
 
     At most ``max_examples`` labelled documents are drawn, by a hash of their ids. Of their terms,
     the ``max_terms`` that depend most on the label become features, but beyond the first
-    ``min_terms`` only those whose dependence is too strong to be chance.
+    ``min_terms`` only those whose dependence is unlikely to be chance.
     """
 
     max_examples: int = 50_000
@@ -78,7 +84,7 @@ class ToxicityLearner:
         same label count once, so that a much copied text cannot make its words look telling.
         """
         examples = store(self._examples(docs, labels), "examples")
-        terms = self._telling_terms(examples)
+        terms = self._chosen_terms(examples)
 
         @F.arrow_udf("array<int>")
         def features(lists: pa.Array) -> pa.Array:
@@ -107,24 +113,18 @@ class ToxicityLearner:
             .agg(F.min("text.terms").alias("terms"))
         )
 
-    def _telling_terms(self, examples: DataFrame) -> np.ndarray:
-        """The terms with the highest G statistic of independence from the label."""
+    def _chosen_terms(self, examples: DataFrame) -> np.ndarray:
+        """The sizes that recur, and the terms that depend most on the label."""
         rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-        counts = counts.agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic"))
-        tested = store(counts.where("rows > 1"), "terms")
-        with_term, toxic_with_term = F.col("rows"), F.col("toxic")
-        evidence = 2 * (
-            _log_likelihood(toxic_with_term, with_term)
-            + _log_likelihood(toxic - toxic_with_term, rows - with_term)
-            - _log_likelihood(F.lit(toxic), F.lit(rows))
-        )
-        best = tested.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-        best = best.limit(self.max_terms).toArrow()
-        # Of so many terms, only a handful would reach this if none depended on the label.
-        chance = 1.5 * math.log(max(tested.count(), 1))
+        recurring = store(_term_counts(examples).where("rows > 1"), "terms")
+        is_size = F.col("term") < _FIRST_HASH
+        sizes, tested = recurring.agg(F.count_if(is_size), F.count_if(~is_size)).first()
+        best = recurring.where(~is_size).select("term", _evidence(rows, toxic).alias("evidence"))
+        best = best.orderBy(F.desc("evidence"), "term").limit(self.max_terms).toArrow()
+        # If no term depended on the label, fewer than the root of their number would reach this.
+        chance = math.log(max(tested, 1))
         telling = np.count_nonzero(best["evidence"].to_numpy() > chance)
-        return best["term"].to_numpy()[: max(telling, self.min_terms)]
+        return np.append(np.arange(sizes), best["term"].to_numpy()[: max(telling, self.min_terms)])
 
 
 def score_toxicity(
@@ -140,17 +140,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(doc_text()) < threshold)
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of so many hits in so many trials, at their own rate."""
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """For each term its ``rows``, the ``toxic`` ones, and those ``expected`` from their sizes.
+
+    Long texts have more of all terms. Were they more or less often toxic than short ones, every
+    common term would look telling against the overall rate.
+    """
+    sized = examples.withColumn("size", F.size(F.filter("terms", lambda term: term < _FIRST_HASH)))
+    # There is one rate per size. As whole numbers they add up alike in any order, so ties hold.
+    rates = sized.groupBy("size").agg(F.floor(F.avg("toxic") * _RATE_SCALE).alias("rate"))
+    uses = sized.join(F.broadcast(rates), "size").withColumn("term", F.explode("terms"))
+    return uses.groupBy("term").agg(
+        F.count("*").alias("rows"),
+        F.sum("toxic").alias("toxic"),
+        (F.sum("rate") / _RATE_SCALE).alias("expected"),
+    )
+
+
+def _evidence(all_rows: int, all_toxic: int) -> Column:
+    """The G statistic of a term's counts, over rows with and without it, toxic and clean."""
 
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+    def cells(toxic: Column) -> list[Column]:
+        clean = F.col("rows") - toxic
+        return [toxic, clean, all_toxic - toxic, all_rows - all_toxic - clean]
 
-    return weighted_log(hits) + weighted_log(trials - hits) - weighted_log(trials)
+    return 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+        for seen, expected in zip(cells(F.col("toxic")), cells(F.col("expected")))
+    )
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, every stem, and every stem that two words share."""
+    """The text and the term of every word, stem, stem that two words share, and size reached."""
     encoded = words.values().dictionary_encode()
     used = sets_of(words.owners(), encoded.indices.to_numpy(), len(words.counts))
     owners, entries = pc.list_parent_indices(used).to_numpy(), used.values.to_numpy()
@@ -158,12 +179,15 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     sizes = (vocabulary.ends - vocabulary.starts)[entries]
 
     def with_owners(hashes: np.ndarray) -> np.ndarray:
-        return owners << 32 | (hashes >> 64 - _TERM_BITS).astype(np.int64)[entries]
+        terms = np.maximum(hashes >> 64 - _TERM_BITS, _FIRST_HASH)
+        return owners << 32 | terms.astype(np.int64)[entries]
 
     stems = [with_owners(mix(vocabulary.hashes(size)))[sizes > size] for size in _STEM_BYTES]
     stems = np.sort(np.concatenate(stems))
     shared = stems[1:][stems[1:] == stems[:-1]] | 1 << _TERM_BITS
-    terms = np.concatenate([with_owners(vocabulary.hashes()), stems, shared])
+    doublings = np.log2(np.maximum(used.value_lengths(), 1)).astype(np.int64)
+    reached = ranges(np.arange(len(doublings)) << 32, doublings)
+    terms = np.concatenate([with_owners(vocabulary.hashes()), stems, shared, reached])
     return terms >> 32, terms.astype(np.int32)
 
 

@@ -100,6 +100,19 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     assert bag(scores, "doc_id", "predicted") == Counter([(1, 0), (2, 1)])
 
 
+def test_a_suspect_word_tells_more_in_a_short_text_than_in_a_long_one(spark):
+    def row(no):
+        is_short, is_suspect = no % 2 == 0, no % 8 in (0, 1, 2)
+        text = prose(no, 20 if is_short else 400, 10**6) + " grubby" * is_suspect
+        return no, text, int(is_short and is_suspect)
+
+    rows = [row(no) for no in range(400)]
+    docs = documents(spark, [row[:2] for row in rows])
+    fitted = ToxicityLearner().fit(docs, labels(spark, [(no, y) for no, _, y in rows[:320]]))
+    scores = score_toxicity(docs.where("doc_id >= 320"), fitted)
+    assert bag(scores, "doc_id", "predicted") == Counter((no, y) for no, _, y in rows[320:])
+
+
 def test_the_bounded_sample_does_not_depend_on_the_order_of_rows(spark, corpus, known):
     learner = ToxicityLearner(max_examples=200, machine=MachineLearner(steps=20))
     shuffled = random.Random(1).sample(corpus.select("doc_id", "text").collect(), corpus.count())
