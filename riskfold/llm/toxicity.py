@@ -3,8 +3,8 @@
 The terms of a text are its words and their stems, the first few bytes that inflected forms share. A
 stem that several of its words have is a further term. Besides a weight per term, the machine learns
 what two terms mean together, such as a slur beside the name of a group, which no sum of weights can
-express. It also sees the size of a text's vocabulary, because a long text has a few suspect stems by
-chance, while a single one is telling in a short text.
+express. It also sees the size of a text's vocabulary, because a long text has a few suspect stems
+by chance, while a single one is telling in a short text.
 
 Spark hashes the labelled documents and tests every term against the label. The machine is fitted on
 the telling terms of a bounded sample, and then scores whole texts without any shuffle.
