@@ -11,7 +11,9 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import Any
 
@@ -22,6 +24,7 @@ from riskfold.session import map_jobs
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setting_lock = threading.RLock()
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +69,24 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table whose readers can prune columns and push filters."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    folder = _scratch.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, posixpath.join(folder, unique_name(purpose)))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Gather what this thread materializes in a new folder, and remove that when the block ends.
+
+    Whatever is needed afterwards must have been written elsewhere by then.
+    """
+    folder = new_folder(spark, purpose)
+    token = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

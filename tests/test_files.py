@@ -11,7 +11,7 @@ from riskfold.plans.reports import report_scored_runs
 from riskfold.plans.submissions import merge_submission_files, submit_scores
 from riskfold.schema import FOLD_SCORES, LONG, TABLES, doubles, struct
 from riskfold.sources.delimited import read_delimited, write_delimited
-from riskfold.sources.storage import publish, shared_folder, write_once
+from riskfold.sources.storage import materialize, publish, scratch_folder, shared_folder, write_once
 from tests.portfolio import INF, NAN, frame
 
 
@@ -102,3 +102,13 @@ def test_a_cluster_has_to_name_its_shared_folder(spark):
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_scratch_folder_takes_away_its_own_tables_and_no_others(spark):
+    earlier, shared = materialize(spark.range(2), "earlier"), Path(shared_folder(spark))
+    with pytest.raises(InterruptedError), scratch_folder(spark, "passing"):
+        assert materialize(earlier, "inner").count() == 2
+        assert len(list(shared.glob("passing-*/inner-*"))) == 1
+        raise InterruptedError
+    assert materialize(earlier, "later").count() == 2
+    assert not list(shared.glob("passing-*"))
