@@ -7,11 +7,13 @@ all other words, known or not, by their ending.
 
 Every word keeps its exact count. The vocabulary grows with the corpus, so it stays a table. Tasks
 hold a bounded list of its most frequent words, and only the remaining words are joined to it, so
-the words that would crowd a partition are never shuffled for scoring.
+the words that would crowd a partition are never shuffled for scoring. A very long word, such as a
+link in the footer of many pages, goes by its SHA-256, so that it too fits into the list.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,7 +44,7 @@ from riskfold.llm.word_classes import BOUNDARY, exchange_classes
 # Added to the count of every token, and given to the unknown word.
 PSEUDO_COUNT = 0.5
 
-_LONGEST_LISTED_WORD = 64
+_LONGEST_SPELT_WORD = 64
 _SLICE_BYTES = 4 << 20
 _SLICES_COUNTED_TOGETHER = 4
 _WORD_COUNTS = "word binary, ending int, count long"
@@ -172,13 +174,12 @@ class ClassModelLearner:
         )
 
     def _lexicon(self, vocabulary: DataFrame) -> Lexicon:
-        short = vocabulary.where(F.length("word") <= _LONGEST_LISTED_WORD)
         wanted = max(self.listed_words, self.clustered_words)
         # Knowing the least count that can be listed spares each task from offering a full list.
-        by_count = short.groupBy("count").agg(F.count("*").alias("words"))
+        by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
         by_count = by_count.orderBy(F.desc("count")).limit(wanted).toArrow()
         enough = by_count["count"].to_numpy()[np.cumsum(by_count["words"].to_numpy()) >= wanted]
-        frequent = short.where(F.col("count") >= int(enough.max(initial=0)))
+        frequent = vocabulary.where(F.col("count") >= int(enough.max(initial=0)))
         frequent = frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
         words = frequent["word"].combine_chunks().cast(pa.large_binary())
         clustered = min(self.clustered_words, len(words))
@@ -201,8 +202,18 @@ def _ending_units(words: pa.Array, endings: int) -> np.ndarray:
     return (1 + mix(before_last.astype(np.uint64) << 8 | last) % endings).astype(np.int32)
 
 
+def _spellings(words: Words) -> pa.Array:
+    """The bytes of each word; for a very long one a blank, its digest and its ending."""
+    values, is_long = words.values(), pa.array(words.ends - words.starts > _LONGEST_SPELT_WORD)
+    if not is_long.true_count:
+        return values
+    long = values.filter(is_long).to_pylist()
+    digests = [b" " + hashlib.sha256(word).digest() + word[-2:] for word in long]
+    return pc.replace_with_mask(values, is_long, pa.array(digests, values.type))
+
+
 def _word_counts(endings: int, texts: pa.RecordBatch) -> dict:
-    words, counts = pc.value_counts(Words(texts["text"], lower=True).values()).flatten()
+    words, counts = pc.value_counts(_spellings(Words(texts["text"], lower=True))).flatten()
     return {
         "word": words.cast(pa.binary()),
         "ending": _ending_units(words, endings),
@@ -221,7 +232,7 @@ def _unit_bigrams(
 ) -> Iterator[pa.RecordBatch]:
     def codes(texts: pa.RecordBatch) -> np.ndarray:
         words = Words(texts["text"], lower=True)
-        left, right = _steps(words, lexicon.value.look_up(words.values())[0])
+        left, right = _steps(words, lexicon.value.look_up(_spellings(words))[0])
         return left.astype(np.int64) << 32 | right
 
     for group in batched(map(codes, text_slices(batches, _SLICE_BYTES)), _SLICES_COUNTED_TOGETHER):
@@ -235,7 +246,7 @@ def _tally(
 ) -> pa.Array:
     """All of each text's score that the lexicon can tell, and the words that it does not list."""
     words = Words(texts, lower=True)
-    values, owners, count = words.values(), words.owners(), len(texts)
+    values, owners, count = _spellings(words), words.owners(), len(texts)
     units, counts = lexicon.value.look_up(values)
     listed = counts > 0
     token_owners = np.repeat(np.arange(count), words.counts + 1)

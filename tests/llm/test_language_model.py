@@ -108,3 +108,12 @@ def test_a_model_of_no_documents_knows_no_token_but_still_scores(spark):
     assert (row.n_tokens, row.n_known, blank.tokens) == (3, 0, 0)
     assert row.base_score == pytest.approx(0) and -math.inf < row.score <= 0
     assert blank.score(documents(spark, [])).isEmpty()
+
+
+def test_a_very_long_word_that_most_documents_have_is_listed_and_so_never_shuffled(spark):
+    link = "https://example.com/" + "path/" * 1000
+    docs = documents(spark, [(no, f"{link} {link}{no}") for no in range(30)])
+    model = ClassModelLearner(classes=2, clustered_words=1, rounds=1, listed_words=1).fit(docs)
+    assert model.lexicon.counts.tolist() == [30] and model.lexicon.words.nbytes < 100
+    assert model.distinct_tokens == 32
+    assert {row.n_known for row in model.score(docs).collect()} == {3}
