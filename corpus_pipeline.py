@@ -7,15 +7,21 @@ and no documents give no sequences.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.llm import queries
-from riskfold.llm.corpus import store
 from riskfold.llm.decontamination import drop_contaminated
 from riskfold.llm.exact_dedup import drop_exact_duplicates
 from riskfold.llm.packing import pack_pieces
 from riskfold.llm.simhash import drop_near_duplicates
+from riskfold.llm.stages import claim_output, run_stages
 from riskfold.llm.toxicity import drop_toxic
+from riskfold.session import build_session
+from riskfold.sources.storage import new_folder
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, storing the result of each as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder, storing the result of each as Parquet.
+
+    The results go to ``output``, or else to a new folder. A run that gets the same ``output`` again
+    goes on after the last finished stage, and fails if the input tables have changed since.
+    """
+    if output:
+        inputs = {name: queries.read_table(spark, sf_dir, name) for name in INPUTS}
+        claim_output(spark, output, inputs)
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(STAGES, docs, sf_dir, output or new_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help=f"the folder of the Parquet tables {', '.join(INPUTS)}")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -126,12 +127,18 @@ class _Packed:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, where lost executors cannot harm it."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STORE_SETTINGS}
+    with write_settings(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory while a table is written, and then restore the session's settings."""
+    before = {name: spark.conf.get(name) for name in _STORE_SETTINGS}
     try:
         for name, value in _STORE_SETTINGS.items():
-            settings.set(name, value)
-        return materialize(rows, purpose)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)

@@ -43,6 +43,15 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     assert sorted(str(row.doc_id) for row in firsts) == sorted(str(doc_id) for doc_id, _ in left)
 
 
+def test_a_second_run_into_the_same_folder_reuses_it_only_for_the_same_tables(spark, tmp_path):
+    folder, output = write_tables(spark, tmp_path / "tables", CLEAN[:5]), str(tmp_path / "output")
+    first, second = (corpus_pipeline.run(spark, folder, output) for _ in range(2))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    assert {row.doc_id for row in second.collect()} == set(range(5))
+    with pytest.raises(ValueError, match=r"other rows of \['documents'\]"):
+        corpus_pipeline.run(spark, write_tables(spark, tmp_path / "later", CLEAN[1:6]), output)
+
+
 @pytest.mark.parametrize(("corpus", "lengths"), [([], []), ([(None, None)] * 2, [1])])
 def test_a_run_on_next_to_nothing(spark, tmp_path, corpus, lengths):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, corpus))
