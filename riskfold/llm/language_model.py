@@ -2,12 +2,13 @@
 
 A text's tokens are its words, which are runs of non-blank characters with A-Z lower-cased, and then
 one end. A token's probability is that of its class after the class before, times that of the token
-within its class. Exchange clustering assigns the classes: to each frequent word on its own, and to
-all other words, known or not, by their ending.
+within its class. Exchange clustering assigns the classes, to every word that recurs by its own
+contexts. Words that were seen only once are clustered by their ending, and so show where unknown
+words of that ending belong.
 
 Every word keeps its exact count. The vocabulary grows with the corpus, so it stays a table. Tasks
 hold a bounded list of its most frequent words, and only the remaining words are joined to it, so
-the words that would crowd a partition are never shuffled for scoring. A very long word, such as a
+the words that would crowd a partition are never the keys of a join. A very long word, such as a
 link in the footer of many pages, goes by its SHA-256, so that it too fits into the list.
 """
 
@@ -24,65 +25,54 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.llm.corpus import (
-    ROW_KEY,
-    doc_id,
-    doc_text,
-    map_slices,
-    row_key,
-    share,
-    store,
-    text_function,
-    text_slices,
+from riskfold.llm.corpus import doc_text, ids_and_texts, map_slices, share, store
+from riskfold.llm.text import Words, bounds_of, flat_bytes, mix
+from riskfold.llm.word_classes import (
+    BIGRAM_BLOCKS,
+    BOUNDARY,
+    bigram_blocks,
+    exchange_classes,
+    pack,
+    unpack,
 )
-from riskfold.llm.text import Words, flat_bytes, grouped, mix, records
-from riskfold.llm.word_classes import BOUNDARY, exchange_classes
 
 # Added to the count of every token, and given to the unknown word.
 PSEUDO_COUNT = 0.5
 
 _LONGEST_SPELT_WORD = 64
 _SLICE_BYTES = 4 << 20
-_SLICES_COUNTED_TOGETHER = 4
+_SLICES_COUNTED_TOGETHER = 3
+_GROUPS_PER_ENDING = 64
+_LEAST_BLOCKS = 512
+_TOKENS_PER_BLOCK = 1 << 21
 _WORD_COUNTS = "word binary, ending int, count long"
-_TALLY = "n_tokens long, n_known long, log_counts double, log_steps double, unlisted array<binary>"
+_ENCODED = (
+    "doc_ids array<long>, sizes binary, places binary, endings binary, unlisted array<binary>"
+)
+_TALLY = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words with their counts, and the unit in which any word is clustered.
-
-    After the boundary come ``endings`` units for hashed word endings, and then one unit for each of
-    the first ``clustered`` words.
-    """
+    """The most frequent words, with their counts and the units in which they are clustered."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
+    units: np.ndarray
     endings: int
 
-    @property
-    def units(self) -> int:
-        """The number of units."""
-        return 1 + self.endings + self.clustered
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count, or 0 if it is not listed."""
-        place = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        by_ending = _ending_units(words, self.endings)
-        units = np.where(place < self.clustered, 1 + self.endings + place, by_ending)
-        return units, np.append(self.counts, 0)[place]
-
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model.
 
-    ``vocabulary`` has each ``word`` with its ``count``. ``transitions[a, b]`` is the probability of
-    class b after class a, and ``masses`` sums the smoothed counts of each class.
+    ``vocabulary`` has each ``word`` with its ``count`` and its ``unit``, a place in ``class_of``.
+    After the boundary come the units for hashed endings, and then one for each word that recurs.
+    ``transitions[a, b]`` is the probability of class b after class a, and ``masses`` sums the
+    smoothed counts of each class.
     """
 
     vocabulary: DataFrame
@@ -102,16 +92,15 @@ class ClassModel:
         whether its id is null or repeated.
         """
         lexicon = share(docs.sparkSession, self.lexicon)
-        kernel = partial(_tally, lexicon, self.class_of, np.log10(self.transitions / self.masses))
-        tally = text_function(kernel, _TALLY, _SLICE_BYTES)(doc_text()).alias("tally")
-        tallies = docs.select(doc_id().alias("doc_id"), *row_key(), tally)
-        tallies = store(tallies.select("doc_id", *ROW_KEY, "tally.*"), "tallies")
-
-        end = math.log10(self.documents + PSEUDO_COUNT)
-        log_counts = F.col("log_counts") + F.coalesce("more_log_counts", F.lit(0.0)) + end
-        known = F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(self.documents > 0)
+        class_of = share(docs.sparkSession, self.class_of)
+        kernel = partial(_tally, lexicon, class_of, np.log10(self.transitions / self.masses))
+        tallies = _encoded(docs, lexicon, self.vocabulary).mapInArrow(kernel, _TALLY)
+        tallies = store(tallies, "tallies")
+
+        log_counts = F.col("log_counts") + math.log10(self.documents + PSEUDO_COUNT)
+        known = F.col("n_known") + int(self.documents > 0)
         total = math.log10(self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1))
-        scored = tallies.join(self._unlisted_sums(tallies), list(ROW_KEY), "left").select(
+        scored = tallies.select(
             "doc_id",
             "n_tokens",
             known.alias("n_known"),
@@ -120,24 +109,12 @@ class ClassModel:
         )
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-    def _unlisted_sums(self, tallies: DataFrame) -> DataFrame:
-        """What the words outside the lexicon add to each document, taken once of repeated rows."""
-        words = tallies.select(*ROW_KEY, F.posexplode("unlisted").alias("place", "word"))
-        counted = words.join(self.vocabulary, "word", "left")
-        log_count = F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT)
-        repeats = F.count_if(F.col("place") == 0)
-        return counted.groupBy(*ROW_KEY).agg(
-            (F.count("count") / repeats).cast("long").alias("more_known"),
-            (F.sum(log_count) / repeats).alias("more_log_counts"),
-        )
-
 
 @dataclass(frozen=True)
 class ClassModelLearner:
     """Settings of the fit. ``listed_words`` bounds the memory of tasks and changes no score."""
 
     classes: int = 64
-    clustered_words: int = 3072
     endings: int = 1024
     rounds: int = 8
     listed_words: int = 300_000
@@ -146,24 +123,25 @@ class ClassModelLearner:
         """Learn from the whole text of every row. Without rows, all words are unknown."""
         texts = docs.select(doc_text().alias("text"))
         counts = map_slices(texts, partial(_word_counts, self.endings), _WORD_COUNTS, _SLICE_BYTES)
-        vocabulary = counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-        vocabulary = store(vocabulary, "vocabulary")
+        counts = store(counts.groupBy("word", "ending").agg(F.sum("count").alias("count")), "words")
+        vocabulary, words_of, word_tokens = _numbered(counts, self.endings)
         lexicon = self._lexicon(vocabulary)
 
-        count_bigrams = partial(_unit_bigrams, share(docs.sparkSession, lexicon))
-        bigrams = texts.mapInArrow(count_bigrams, "left int, right int, count long")
-        bigrams = bigrams.groupBy("left", "right").agg(F.sum("count").alias("count"))
-        bigrams = store(bigrams, "bigrams")
-        class_of, pairs = exchange_classes(bigrams, lexicon.units, self.classes, self.rounds)
+        shared = share(docs.sparkSession, lexicon)
+        blocks = max(_LEAST_BLOCKS, word_tokens // _TOKENS_PER_BLOCK)
+        nameless = texts.withColumn("doc_id", F.lit(None))
+        encoded = _encoded(nameless, shared, vocabulary.where(F.col("unit") > self.endings))
+        bigrams = encoded.mapInArrow(partial(_unit_bigrams, shared, blocks), BIGRAM_BLOCKS)
+        class_of, pairs = exchange_classes(bigrams, len(words_of), self.classes, self.rounds)
 
         # Besides its known words, a class has an unknown one, and the boundary has just the end.
-        words = np.bincount(class_of, _words_per_unit(vocabulary, lexicon), len(pairs))
+        words = np.bincount(class_of, words_of, len(pairs))
         tokens = pairs.sum(axis=1)
         masses = tokens + PSEUDO_COUNT * (words + 1)
         # The successors of each class are smoothed towards the overall shares of the classes.
         smoothed = pairs + len(pairs) * masses / masses.sum()
         return ClassModel(
-            vocabulary=vocabulary.select("word", "count"),
+            vocabulary=vocabulary,
             lexicon=lexicon,
             class_of=class_of,
             transitions=smoothed / smoothed.sum(axis=1, keepdims=True),
@@ -174,7 +152,7 @@ class ClassModelLearner:
         )
 
     def _lexicon(self, vocabulary: DataFrame) -> Lexicon:
-        wanted = max(self.listed_words, self.clustered_words)
+        wanted = self.listed_words
         # Knowing the least count that can be listed spares each task from offering a full list.
         by_count = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
         by_count = by_count.orderBy(F.desc("count")).limit(wanted).toArrow()
@@ -182,17 +160,28 @@ class ClassModelLearner:
         frequent = vocabulary.where(F.col("count") >= int(enough.max(initial=0)))
         frequent = frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
         words = frequent["word"].combine_chunks().cast(pa.large_binary())
-        clustered = min(self.clustered_words, len(words))
-        return Lexicon(words, frequent["count"].to_numpy(), clustered, self.endings)
+        counts, units = frequent["count"].to_numpy(), frequent["unit"].to_numpy()
+        return Lexicon(words, counts, units, self.endings)
+
 
+def _numbered(counts: DataFrame, endings: int) -> tuple[DataFrame, np.ndarray, int]:
+    """The words with their units, the number of words in each unit, and the sum of all counts."""
+    salt = F.pmod(F.xxhash64("word"), F.lit(_GROUPS_PER_ENDING))
+    counts = counts.withColumn("group", F.col("ending") * _GROUPS_PER_ENDING + salt)
+    recurs = F.col("count") > 1
+    sizes = counts.groupBy("group").agg(F.count_if(recurs), F.count_if(~recurs), F.sum("count"))
+    groups, recurring, single, tokens = map(np.asarray, sizes.toArrow().sort_by("group").columns)
 
-def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    by_ending = vocabulary.groupBy("ending").count().toArrow()
-    words = np.zeros(lexicon.units, np.int64)
-    words[by_ending["ending"].to_numpy()] = by_ending["count"].to_numpy()
-    np.subtract.at(words, _ending_units(lexicon.words[: lexicon.clustered], lexicon.endings), 1)
-    words[1 + lexicon.endings :] = 1
-    return words
+    offsets = pa.table({"group": groups, "offset": endings + bounds_of(recurring)[:-1]})
+    offsets = counts.sparkSession.createDataFrame(offsets)
+    unit = F.col("offset") + F.row_number().over(Window.partitionBy("group").orderBy("word"))
+    alone = counts.where(recurs).join(F.broadcast(offsets), "group")
+    by_ending = counts.where(~recurs).select("word", "count", "ending")
+    vocabulary = alone.select("word", "count", unit.alias("unit")).union(by_ending)
+
+    ending = (groups // _GROUPS_PER_ENDING).astype(np.int32)
+    words_of = np.append(np.bincount(ending, single, 1 + endings), np.ones(recurring.sum()))
+    return store(vocabulary, "vocabulary"), words_of, int(tokens.sum())
 
 
 def _ending_units(words: pa.Array, endings: int) -> np.ndarray:
@@ -221,40 +210,83 @@ def _word_counts(endings: int, texts: pa.RecordBatch) -> dict:
     }
 
 
-def _steps(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(docs: DataFrame, lexicon: Broadcast, vocabulary: DataFrame) -> DataFrame:
+    """One row for each slice of texts, with what was ``found`` out about its unlisted words."""
+    encoded = map_slices(ids_and_texts(docs), partial(_encode, lexicon), _ENCODED, _SLICE_BYTES)
+    encoded = store(encoded.withColumn("slice", F.monotonically_increasing_id()), "encoded")
+    words = encoded.select("slice", F.posexplode("unlisted").alias("place", "word"))
+    found = words.join(vocabulary.hint("shuffle_hash"), "word").repartition("slice")
+    found = found.groupBy("slice").applyInArrow(_found, "slice long, found binary")
+    return encoded.drop("unlisted").join(found.hint("shuffle_hash"), "slice", "left")
+
+
+def _encode(lexicon: Broadcast, docs: pa.RecordBatch) -> dict:
+    """The words of a slice as places in the lexicon, or beyond it among the ``unlisted`` ones."""
+    words, listed = Words(docs["text"], lower=True), lexicon.value.words
+    used = _spellings(words).dictionary_encode()
+    entries = pc.index_in(listed, used.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(used.dictionary), -1)
+    places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+    unlisted = used.dictionary.filter(places < 0)
+    places[places < 0] = len(listed) + np.arange(len(unlisted))
+    return {
+        "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+        "sizes": [pack(words.counts)],
+        "places": [pack(places[used.indices.to_numpy()])],
+        "endings": [pack(_ending_units(unlisted, lexicon.value.endings))],
+        "unlisted": pa.ListArray.from_arrays([0, len(unlisted)], unlisted.cast(pa.binary())),
+    }
+
+
+def _found(words: pa.Table) -> pa.Table:
+    numbers = np.concatenate([words[name].to_numpy() for name in ("place", "unit", "count")])
+    return pa.table({"slice": words["slice"][:1], "found": [pack(numbers)]})
+
+
+def _decoded(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each slice the ids and sizes of its texts, and the unit and count of every word."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            sizes, places, units = (unpack(row[n].as_py()) for n in ("sizes", "places", "endings"))
+            counts = np.zeros_like(units)
+            if row["found"].is_valid:
+                known, known_units, known_counts = unpack(row["found"].as_py()).reshape(3, -1)
+                units[known], counts[known] = known_units, known_counts
+            units, counts = np.append(lexicon.units, units), np.append(lexicon.counts, counts)
+            yield row["doc_ids"].values, sizes, units[places], counts[places]
+
+
+def _steps(sizes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token of the texts, the value of the token before it and its own."""
-    starts, ends = words.bounds[:-1], words.bounds[1:]
-    return np.insert(values, starts, BOUNDARY), np.insert(values, ends, BOUNDARY)
+    bounds = bounds_of(sizes)
+    return np.insert(values, bounds[:-1], BOUNDARY), np.insert(values, bounds[1:], BOUNDARY)
 
 
 def _unit_bigrams(
-    lexicon: Broadcast, batches: Iterator[pa.RecordBatch]
+    lexicon: Broadcast, blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def codes(texts: pa.RecordBatch) -> np.ndarray:
-        words = Words(texts["text"], lower=True)
-        left, right = _steps(words, lexicon.value.look_up(_spellings(words))[0])
-        return left.astype(np.int64) << 32 | right
-
-    for group in batched(map(codes, text_slices(batches, _SLICE_BYTES)), _SLICES_COUNTED_TOGETHER):
-        pairs, counts = np.unique(np.concatenate(group), return_counts=True)
-        left, right = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"left": left, "right": right, "count": counts})
+    steps = (_steps(sizes, units) for _, sizes, units, _ in _decoded(lexicon.value, batches))
+    for group in batched(steps, _SLICES_COUNTED_TOGETHER):
+        yield bigram_blocks(*map(np.concatenate, zip(*group)), blocks)
 
 
 def _tally(
-    lexicon: Broadcast, class_of: np.ndarray, log_steps: np.ndarray, texts: pa.Array
-) -> pa.Array:
-    """All of each text's score that the lexicon can tell, and the words that it does not list."""
-    words = Words(texts, lower=True)
-    values, owners, count = _spellings(words), words.owners(), len(texts)
-    units, counts = lexicon.value.look_up(values)
-    listed = counts > 0
-    token_owners = np.repeat(np.arange(count), words.counts + 1)
-    log_counts = np.bincount(owners, np.log10(counts + PSEUDO_COUNT) * listed, count)
-    return records(
-        n_tokens=words.counts + 1,
-        n_known=np.bincount(owners[listed], minlength=count),
-        log_counts=log_counts.astype(np.float64),
-        log_steps=np.bincount(token_owners, log_steps[_steps(words, class_of[units])], count),
-        unlisted=grouped(values.filter(~listed).cast(pa.binary()), owners[~listed], count),
-    )
+    lexicon: Broadcast,
+    class_of: Broadcast,
+    log_steps: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The sums over each text's tokens that its scores are made of."""
+    for ids, sizes, units, counts in _decoded(lexicon.value, batches):
+        texts, count = np.arange(len(ids)), len(ids)
+        owners, steps = np.repeat(texts, sizes), log_steps[_steps(sizes, class_of.value[units])]
+        log_counts = np.bincount(owners, np.log10(counts + PSEUDO_COUNT), count)
+        yield pa.record_batch(
+            {
+                "doc_id": ids,
+                "n_tokens": sizes + 1,
+                "n_known": np.bincount(owners[counts > 0], minlength=count),
+                "log_counts": log_counts.astype(float),
+                "log_steps": np.bincount(np.repeat(texts, sizes + 1), steps, count).astype(float),
+            }
+        )

@@ -4,54 +4,84 @@ In a round, Spark sums the bigrams of the current classes. Tasks then find, for
 units, the class whose exchange for the unit's own raises the likelihood most. They all decide on
 the same sums, so their moves can work against each other. A round that does harm is therefore
 undone, and the share is halved.
+
+The bigrams stay a table, with one row for each unit. Only the classes travel with the tasks, as one
+byte a unit for up to 255 classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.corpus import store
-from riskfold.sources.tables import spread
+from riskfold.llm.text import cut_bytes, flat_bytes
 
 # The unit that stands between documents. It has a class to itself, of the same number.
 BOUNDARY = 0
 
+BIGRAM_BLOCKS = "block int, keys binary, counts binary"
+
 _LEAST_GAIN = 1e-6
 
+# A neighbour is twice its unit, plus one if it stands before the unit whose context it is in.
+_CONTEXT = np.dtype([("neighbour", "<u4"), ("count", "<i8")])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes. Bytes of equal weight go together, as most of them are zero."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The integers that :func:`pack` was given."""
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view("<i8").ravel()
+
+
+def bigram_blocks(left: np.ndarray, right: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Count bigrams under both of their units, in one row for each block of units."""
+    keys = np.concatenate([left << 32 | right << 1, right << 32 | left << 1 | 1])
+    keys, counts = np.unique(keys, return_counts=True)
+    block_of = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
+    order = np.argsort(block_of, kind="stable")
+    parts = [order[start:end] for start, end in pairwise(_run_bounds(block_of[order]))]
+    return pa.record_batch(
+        {
+            "block": pa.array([int(block_of[part[0]]) for part in parts], pa.int32()),
+            "keys": pa.array([pack(np.diff(keys[part], prepend=0)) for part in parts], pa.binary()),
+            "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
+        }
+    )
+
 
 def exchange_classes(
     bigrams: DataFrame, units: int, classes: int, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, from 1 to ``classes``, and how often each class follows each.
 
-    ``bigrams`` is a stored table of ``left, right, count`` with one row for a pair of units.
+    ``bigrams`` has rows of :func:`bigram_blocks`, whose counts are added up here.
     """
-    directed = F.array(
-        F.expr("named_struct('unit', left, 'other', right, 'follows', true)"),
-        F.expr("named_struct('unit', right, 'other', left, 'follows', false)"),
-    )
-    # A unit has at most two entries for every other unit.
-    contexts = bigrams.select(F.inline(directed), "count").repartition("unit").groupBy("unit")
-    contexts = contexts.agg(F.collect_list(F.struct("other", "follows", "count")).alias("context"))
+    contexts = bigrams.groupBy("block").applyInArrow(_contexts, "unit long, context binary")
     contexts = store(contexts, "contexts")
 
     class_of = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % classes])
-    pairs, turns = _class_bigrams(bigrams, class_of, classes), 2
+    class_of = class_of.astype(np.min_scalar_type(classes))
+    pairs, turns = _summed(contexts, _class_bigrams, class_of, classes), 2
     for round_no in range(rounds):
-        has_turn = F.pmod(F.xxhash64("unit"), F.lit(turns)) == round_no % turns
-        movers = spread(contexts.where(has_turn & (F.col("unit") != BOUNDARY)))
-        moves = movers.mapInArrow(partial(_moves, class_of, pairs), "unit int, to long").toArrow()
-        proposed = class_of.copy()
-        proposed[moves["unit"].to_numpy()] = moves["to"].to_numpy()
+        movers = contexts.where(F.pmod(F.xxhash64("unit"), F.lit(turns)) == round_no % turns)
+        proposed = _proposal(movers, class_of, pairs)
         if np.array_equal(proposed, class_of):
             continue
-        proposed_pairs = _class_bigrams(bigrams, proposed, classes)
+        proposed_pairs = pairs + _summed(movers, _changes, (class_of, proposed), classes)
         if log_likelihood(proposed_pairs) > log_likelihood(pairs):
             class_of, pairs = proposed, proposed_pairs
         else:
@@ -65,49 +95,145 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def exchange_gains(
-    pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
 ) -> np.ndarray:
     """By how much the log likelihood rises if a unit leaves the class ``own`` for each class.
 
     ``after`` and ``before`` count the unit's other neighbours by class, and ``doubled`` how often
-    it follows itself.
+    it follows itself. With a leading axis, they describe many units, each moving alone.
     """
-    rest = pairs.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    size, sizes = after.sum() + doubled, pairs.sum(axis=1)
-    sizes[own] -= size
-
-    across = _rise(rest, after) + _rise(rest.T, before)
-    np.fill_diagonal(across, _rise(rest.diagonal(), after + before + doubled))
-    gains = across.sum(axis=1) - 2 * _rise(sizes, size)
-    return gains - gains[own]
-
-
-def _class_bigrams(bigrams: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    lookup = F.from_json(F.lit(str(class_of.tolist())), "array<int>")
-    sums = bigrams.groupBy(lookup[F.col("left")].alias("a"), lookup[F.col("right")].alias("b"))
-    left, right, count = (column.to_numpy() for column in sums.sum("count").toArrow().columns)
-    pairs = np.zeros((classes + 1, classes + 1))
-    pairs[left, right] = count
-    return pairs
-
-
-def _moves(
-    class_of: np.ndarray, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    shape, sizes = after.shape, pairs.sum(axis=1)
+    (own, doubled), (after, before) = np.atleast_1d(own, doubled), np.atleast_2d(after, before)
+    size = after.sum(axis=1) + doubled
+
+    # Most units meet few classes, and those equally often, so each rise is worked out only once.
+    gains, staying = -2 * _rises(sizes, size), -2 * _rise(sizes[own] - size, size)
+    for cells, neighbours in ((pairs.T, after), (pairs, before)):
+        for other, counts in enumerate(neighbours.T.copy()):
+            units = np.flatnonzero(counts > 0)
+            gains[units] += _rises(cells[other], counts[units])
+            units = units[own[units] != other]
+            staying[units] += _rise(cells[other, own[units]] - counts[units], counts[units])
+
+    # Three cells change in two ways at once: the new class with itself, and with the old one.
+    home = np.arange(len(own)), own
+    unit, new = np.nonzero(
+        ((after > 0) & ((before > 0) | (before[home] > 0)[:, None]))
+        | ((before > 0) & (after[home] > 0)[:, None])
+        | (doubled > 0)[:, None]
+    )
+    old, ahead, behind, within = own[unit], after[unit, new], before[unit, new], pairs[new, new]
+    overlap = _rise(within + ahead, behind + doubled[unit]) - _rise(within, behind)
+    for cell, lost, added in (
+        (pairs[new, old], behind, after[unit, old]),
+        (pairs[old, new], ahead, before[unit, old]),
+    ):
+        overlap += _rise(cell - lost, added) - _rise(cell, added)
+    gains[unit, new] += overlap
+
+    inside = after[home] + before[home] + doubled
+    gains -= (staying + _rise(pairs[own, own] - inside, inside))[:, None]
+    gains[home] = 0
+    return gains.reshape(shape)
+
+
+def _contexts(block: pa.Table) -> pa.Table:
+    """One row for each unit of a block, with all its neighbours and their counts."""
+    keys = np.concatenate([np.cumsum(unpack(part)) for part in block["keys"].to_pylist()])
+    counts = np.concatenate([unpack(part) for part in block["counts"].to_pylist()])
+    order = np.argsort(keys)
+    firsts = _run_bounds(keys[order])[:-1]
+    keys, entries = keys[order[firsts]], np.empty(len(firsts), _CONTEXT)
+    entries["neighbour"] = keys & 0xFFFFFFFF
+    entries["count"] = np.add.reduceat(counts[order], firsts)
+    bounds = _run_bounds(keys >> 32)
+    contexts = cut_bytes(entries.view(np.uint8), bounds * _CONTEXT.itemsize)
+    return pa.table({"unit": keys[bounds[:-1]] >> 32, "context": contexts.cast(pa.binary())})
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-1))
+
+
+def _entries(contexts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For every neighbour its row, its unit, 1 if it stands before and else 0, and its count."""
+    data, bounds = flat_bytes(contexts["context"].cast(pa.large_binary()))
+    rows = np.repeat(np.arange(len(contexts)), np.diff(bounds) // _CONTEXT.itemsize)
+    entries = data.view(_CONTEXT)
+    neighbours = entries["neighbour"].astype(np.int64)
+    return rows, neighbours >> 1, neighbours & 1, entries["count"].astype(np.float64)
+
+
+def _collect(contexts: DataFrame, kernel: Callable, state: object, schema: str) -> pa.Table:
+    """What a kernel makes of the contexts, given a state that is broadcast only for that long."""
+    shared = contexts.sparkSession.sparkContext.broadcast(state)
+    try:
+        return contexts.mapInArrow(partial(kernel, shared), schema).toArrow()
+    finally:
+        shared.unpersist()
+
+
+def _summed(contexts: DataFrame, cells_of: Callable, state: object, classes: int) -> np.ndarray:
+    """The sum of the counts that ``cells_of`` gives to pairs of classes."""
+    width = classes + 1
+
+    def add_up(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(width**2)
+        for batch in batches:
+            for left, right, counts in cells_of(shared.value, batch):
+                sums += np.bincount(left.astype(np.int64) * width + right, counts, width**2)
+        yield pa.record_batch({"sums": [pack(sums)]})
+
+    parts = _collect(contexts, add_up, state, "sums binary")["sums"].to_pylist()
+    return sum(map(unpack, parts), np.zeros(width**2)).reshape(width, width)
+
+
+def _class_bigrams(class_of: np.ndarray, contexts: pa.RecordBatch) -> Iterator[tuple]:
+    rows, others, precedes, counts = _entries(contexts)
+    yield class_of[contexts["unit"].to_numpy()][rows], class_of[others], counts * (1 - precedes)
+
+
+def _changes(state: tuple[np.ndarray, np.ndarray], contexts: pa.RecordBatch) -> Iterator[tuple]:
+    """The bigrams of the units that move, taken from their old cells and given to the new ones."""
+    (old, new), units = state, contexts["unit"].to_numpy()
+    moves = old[units] != new[units]
+    rows, others, precedes, counts = _entries(contexts.filter(moves))
+    # If both units of a bigram move, it is the left one that counts it.
+    counts *= (precedes == 0) | (old[others] == new[others])
+    for class_of, signed in ((old, -counts), (new, counts)):
+        own, other = class_of[units[moves]][rows], class_of[others]
+        yield np.where(precedes, other, own), np.where(precedes, own, other), signed
+
+
+def _proposal(movers: DataFrame, class_of: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The classes after each of the movers has gone where it alone would gain most."""
+    proposed = class_of.copy()
+    for moves in _collect(movers, _moves, (class_of, pairs), "units binary, to binary").to_pylist():
+        proposed[unpack(moves["units"])] = unpack(moves["to"])
+    return proposed
+
+
+def _moves(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    class_of, pairs = shared.value
     for batch in batches:
-        chosen = []
-        for unit, context in zip(batch["unit"].to_pylist(), batch["context"]):
-            other, follows, count = (np.asarray(field) for field in context.values.flatten())
-            after = np.bincount(class_of[other], count * (follows & (other != unit)), len(pairs))
-            before = np.bincount(class_of[other], count * (~follows & (other != unit)), len(pairs))
-            doubled = count[follows & (other == unit)].sum()
-            gains = exchange_gains(pairs, class_of[unit], after, before, doubled)
-            gains[BOUNDARY] = 0
-            chosen.append(gains.argmax() if gains.max() > _LEAST_GAIN else class_of[unit])
-        yield pa.record_batch({"unit": batch["unit"], "to": np.array(chosen, np.int64)})
+        units, (rows, others, precedes, counts) = batch["unit"].to_numpy(), _entries(batch)
+        itself, doubled = np.flatnonzero(others == units[rows]), np.zeros(len(units))
+        doubled[rows[itself]] = counts[itself]
+        counts[itself] = 0
+        cells = (precedes * len(units) + rows) * len(pairs) + class_of[others]
+        sums = np.bincount(cells, counts, 2 * len(units) * len(pairs))
+        gains = exchange_gains(pairs, class_of[units], *sums.reshape(2, -1, len(pairs)), doubled)
+        gains[:, BOUNDARY] = 0
+        moves = (gains.max(axis=1) > _LEAST_GAIN) & (units != BOUNDARY)
+        best = gains[moves].argmax(axis=1)
+        yield pa.record_batch({"units": [pack(units[moves])], "to": [pack(best)]})
+
+
+def _rises(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """A row of rises of all ``counts`` for each number that is ``added``."""
+    values, places = np.unique(added, return_inverse=True)
+    return _rise(counts, values[:, None])[places]
 
 
 def _rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:

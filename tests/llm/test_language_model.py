@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskfold.llm.language_model import ClassModelLearner
+from riskfold.llm.language_model import ClassModelLearner, _ending_units
 from riskfold.llm.word_classes import BOUNDARY, exchange_gains, log_likelihood
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lower, prose, words_of
 
@@ -36,12 +36,15 @@ def tokens_of(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    learner = ClassModelLearner(classes=5, clustered_words=10, endings=3, listed_words=15)
+    learner = ClassModelLearner(classes=5, endings=3, listed_words=15)
     return learner.fit(documents(spark, TRAINING))
 
 
 def classes_of(model, words):
-    units, _ = model.lexicon.look_up(pa.array([word.encode() for word in words], pa.large_binary()))
+    known = {bytes(row.word): row.unit for row in model.vocabulary.collect()}
+    spelt = [word.encode() for word in words]
+    endings = _ending_units(pa.array(spelt, pa.large_binary()), model.lexicon.endings)
+    units = [known.get(word, ending) for word, ending in zip(spelt, endings)]
     return dict(zip(words, model.class_of[units].tolist())) | {END: BOUNDARY}
 
 
@@ -113,7 +116,16 @@ def test_a_model_of_no_documents_knows_no_token_but_still_scores(spark):
 def test_a_very_long_word_that_most_documents_have_is_listed_and_so_never_shuffled(spark):
     link = "https://example.com/" + "path/" * 1000
     docs = documents(spark, [(no, f"{link} {link}{no}") for no in range(30)])
-    model = ClassModelLearner(classes=2, clustered_words=1, rounds=1, listed_words=1).fit(docs)
+    model = ClassModelLearner(classes=2, rounds=1, listed_words=1).fit(docs)
     assert model.lexicon.counts.tolist() == [30] and model.lexicon.words.nbytes < 100
     assert model.distinct_tokens == 32
     assert {row.n_known for row in model.score(docs).collect()} == {3}
+
+
+def test_thousands_of_rare_words_of_one_ending_are_each_placed_by_their_own_contexts(spark):
+    texts = [f"the n{no}on sleeps" if no % 2 else f"we v{no}on it" for no in range(5000)]
+    model = ClassModelLearner(listed_words=100).fit(documents(spark, [*enumerate(texts * 2)]))
+    misplaced = [f"we n{no}on it" if no % 2 else f"the v{no}on sleeps" for no in range(5000)]
+    scored = sorted(model.score(documents(spark, [*enumerate(texts + misplaced)])).collect())
+    scores = [row.score for row in scored]
+    assert min(scores[:5000]) > max(scores[5000:]) + 3
