@@ -112,11 +112,15 @@ class ClassModel:
 
 @dataclass(frozen=True)
 class ClassModelLearner:
-    """Settings of the fit. ``listed_words`` bounds the memory of tasks and changes no score."""
+    """Settings of the fit. ``listed_words`` bounds the memory of tasks and changes no score.
+
+    Clustering ends when a sweep over all words gains at most ``tolerance`` nats a token, which is
+    about that share of the perplexity.
+    """
 
     classes: int = 64
     endings: int = 1024
-    rounds: int = 8
+    tolerance: float = 0.002
     listed_words: int = 300_000
 
     def fit(self, docs: DataFrame) -> ClassModel:
@@ -132,7 +136,7 @@ class ClassModelLearner:
         nameless = texts.withColumn("doc_id", F.lit(None))
         encoded = _encoded(nameless, shared, vocabulary.where(F.col("unit") > self.endings))
         bigrams = encoded.mapInArrow(partial(_unit_bigrams, shared, blocks), BIGRAM_BLOCKS)
-        class_of, pairs = exchange_classes(bigrams, len(words_of), self.classes, self.rounds)
+        class_of, pairs = exchange_classes(bigrams, len(words_of), self.classes, self.tolerance)
 
         # Besides its known words, a class has an unknown one, and the boundary has just the end.
         words = np.bincount(class_of, words_of, len(pairs))

@@ -1,9 +1,9 @@
 """Exchange clustering: the classes under which a class bigram model best explains a corpus.
 
-In a round, Spark sums the bigrams of the current classes. Tasks then find, for a share of the
-units, the class whose exchange for the unit's own raises the likelihood most. They all decide on
-the same sums, so their moves can work against each other. A round that does harm is therefore
-undone, and the share is halved.
+A sweep gives every unit a turn, half of them at a time. Tasks find for each the class whose
+exchange for the unit's own raises the likelihood most. They all decide on the same sums of bigrams,
+so their moves can work against each other. If they do harm together, only the most promising ones
+are made, and the other units choose anew in the next sweep.
 
 The bigrams stay a table, with one row for each unit. Only the classes travel with the tasks, as one
 byte a unit for up to 255 classes.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ BOUNDARY = 0
 BIGRAM_BLOCKS = "block int, keys binary, counts binary"
 
 _LEAST_GAIN = 1e-6
+_TURNS = 2
 
 # A neighbour is twice its unit, plus one if it stands before the unit whose context it is in.
 _CONTEXT = np.dtype([("neighbour", "<u4"), ("count", "<i8")])
@@ -64,29 +65,27 @@ def bigram_blocks(left: np.ndarray, right: np.ndarray, blocks: int) -> pa.Record
 
 
 def exchange_classes(
-    bigrams: DataFrame, units: int, classes: int, rounds: int
+    bigrams: DataFrame, units: int, classes: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, from 1 to ``classes``, and how often each class follows each.
 
-    ``bigrams`` has rows of :func:`bigram_blocks`, whose counts are added up here.
+    ``bigrams`` has rows of :func:`bigram_blocks`, whose counts are added up here. Sweeps go on
+    until a whole one gains at most ``tolerance`` nats a token.
     """
     contexts = bigrams.groupBy("block").applyInArrow(_contexts, "unit long, context binary")
     contexts = store(contexts, "contexts")
 
     class_of = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % classes])
     class_of = class_of.astype(np.min_scalar_type(classes))
-    pairs, turns = _summed(contexts, _class_bigrams, class_of, classes), 2
-    for round_no in range(rounds):
-        movers = contexts.where(F.pmod(F.xxhash64("unit"), F.lit(turns)) == round_no % turns)
-        proposed = _proposal(movers, class_of, pairs)
-        if np.array_equal(proposed, class_of):
-            continue
-        proposed_pairs = pairs + _summed(movers, _changes, (class_of, proposed), classes)
-        if log_likelihood(proposed_pairs) > log_likelihood(pairs):
-            class_of, pairs = proposed, proposed_pairs
-        else:
-            turns *= 2
-    return class_of, pairs
+    pairs = _summed(contexts, _class_bigrams, class_of, classes)
+    for sweep in count():
+        reached = log_likelihood(pairs)
+        for turn in range(_TURNS):
+            movers = contexts.where(F.pmod(F.xxhash64("unit", F.lit(sweep)), F.lit(_TURNS)) == turn)
+            moved, targets = _best_moves(movers, class_of, pairs)
+            class_of, pairs = _after_moves(movers, class_of, pairs, moved, targets)
+        if log_likelihood(pairs) - reached <= tolerance * pairs.sum():
+            return class_of, pairs
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -206,12 +205,30 @@ def _changes(state: tuple[np.ndarray, np.ndarray], contexts: pa.RecordBatch) ->
         yield np.where(precedes, other, own), np.where(precedes, own, other), signed
 
 
-def _proposal(movers: DataFrame, class_of: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The classes after each of the movers has gone where it alone would gain most."""
-    proposed = class_of.copy()
-    for moves in _collect(movers, _moves, (class_of, pairs), "units binary, to binary").to_pylist():
-        proposed[unpack(moves["units"])] = unpack(moves["to"])
-    return proposed
+def _best_moves(
+    movers: DataFrame, class_of: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The units that would gain by moving alone, the greatest gain first, and their new classes."""
+    parts = _collect(movers, _moves, (class_of, pairs), "moves binary")["moves"].to_pylist()
+    parts = [np.empty((3, 0), np.int64), *(unpack(part).reshape(3, -1) for part in parts)]
+    units, targets, gains = np.hstack(parts)
+    order = np.lexsort((units, -gains))
+    return units[order], targets[order]
+
+
+def _after_moves(
+    movers: DataFrame, class_of: np.ndarray, pairs: np.ndarray, units: np.ndarray, to: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The classes and their bigrams after all the moves, or after a first part that does good."""
+    made = len(units)
+    while made:
+        proposed = class_of.copy()
+        proposed[units[:made]] = to[:made]
+        proposed_pairs = pairs + _summed(movers, _changes, (class_of, proposed), len(pairs) - 1)
+        if log_likelihood(proposed_pairs) > log_likelihood(pairs):
+            return proposed, proposed_pairs
+        made //= 2
+    return class_of, pairs
 
 
 def _moves(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +243,10 @@ def _moves(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         gains = exchange_gains(pairs, class_of[units], *sums.reshape(2, -1, len(pairs)), doubled)
         gains[:, BOUNDARY] = 0
         moves = (gains.max(axis=1) > _LEAST_GAIN) & (units != BOUNDARY)
-        best = gains[moves].argmax(axis=1)
-        yield pa.record_batch({"units": [pack(units[moves])], "to": [pack(best)]})
+        units, gains = units[moves], gains[moves]
+        # As whole multiples of the least gain, gains pack like the other numbers.
+        best = np.concatenate([units, gains.argmax(axis=1), gains.max(axis=1) // _LEAST_GAIN])
+        yield pa.record_batch({"moves": [pack(best)]})
 
 
 def _rises(counts: np.ndarray, added: np.ndarray) -> np.ndarray:

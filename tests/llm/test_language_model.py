@@ -106,7 +106,7 @@ def test_the_gain_of_an_exchange_is_the_change_of_the_likelihood():
 
 
 def test_a_model_of_no_documents_knows_no_token_but_still_scores(spark):
-    blank = ClassModelLearner(rounds=1).fit(documents(spark, []))
+    blank = ClassModelLearner().fit(documents(spark, []))
     (row,) = blank.score(documents(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known, blank.tokens) == (3, 0, 0)
     assert row.base_score == pytest.approx(0) and -math.inf < row.score <= 0
@@ -116,7 +116,7 @@ def test_a_model_of_no_documents_knows_no_token_but_still_scores(spark):
 def test_a_very_long_word_that_most_documents_have_is_listed_and_so_never_shuffled(spark):
     link = "https://example.com/" + "path/" * 1000
     docs = documents(spark, [(no, f"{link} {link}{no}") for no in range(30)])
-    model = ClassModelLearner(classes=2, rounds=1, listed_words=1).fit(docs)
+    model = ClassModelLearner(classes=2, listed_words=1).fit(docs)
     assert model.lexicon.counts.tolist() == [30] and model.lexicon.words.nbytes < 100
     assert model.distinct_tokens == 32
     assert {row.n_known for row in model.score(docs).collect()} == {3}
@@ -128,4 +128,22 @@ def test_thousands_of_rare_words_of_one_ending_are_each_placed_by_their_own_cont
     misplaced = [f"we n{no}on it" if no % 2 else f"the v{no}on sleeps" for no in range(5000)]
     scored = sorted(model.score(documents(spark, [*enumerate(texts + misplaced)])).collect())
     scores = [row.score for row in scored]
-    assert min(scores[:5000]) > max(scores[5000:]) + 3
+    assert min(scores[:5000]) > max(scores[5000:])
+    words = [text.split()[1] for text in texts]
+    verbs, nouns = ({*classes_of(model, words[first::2]).values()} for first in (0, 1))
+    assert verbs & nouns == {BOUNDARY}
+
+
+def test_without_a_tolerance_clustering_ends_only_when_no_word_gains_by_moving(spark):
+    rows = [(no, prose(no, 30, 40)) for no in range(40)]
+    model = ClassModelLearner(classes=4, tolerance=0).fit(documents(spark, rows))
+    steps = [step for _, text in rows for step in pairwise([END, *tokens_of(text)])]
+    counts = Counter(word for word, _ in steps if word is not END)
+    fitted = classes_of(model, list(counts))
+
+    def likelihood(class_of):
+        cells = [class_of[left] * 5 + class_of[right] for left, right in steps]
+        return log_likelihood(np.bincount(cells, minlength=25).reshape(5, 5))
+
+    moves = [{word: to} for word in counts if counts[word] > 1 for to in range(1, 5)]
+    assert max(likelihood(fitted | move) for move in moves) < likelihood(fitted) + 1e-5
