@@ -13,20 +13,21 @@ class Template(NamedTuple):
     min_coverage: float = 0.7
 
 
-# Notices of one line. A single word tells them apart, so they must be found in full.
+# Notices of one line. They have only the name and the version, where a single word tells licenses
+# apart, so they must be found in full. How a text spells the version does not matter.
 _NOTICES = {
     "All-Rights-Reserved": ["All rights reserved"],
-    "MIT": ["under the MIT License", "under the terms of the MIT License"],
-    "ISC": ["under the ISC License"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
-    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2"],
-    "GPL-3.0": ["GNU General Public License, version 3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "Apache-2.0": ["Apache License 2.0", "Apache Software License 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
+    "GPL-2.0": ["GNU General Public License 2.0", "GPL 2.0"],
+    "GPL-3.0": ["GNU General Public License 3.0", "GPL 3.0"],
+    "LGPL-2.1": ["Lesser General Public License 2.1", "Lesser GPL 2.1", "LGPL 2.1"],
+    "LGPL-3.0": ["Lesser General Public License 3.0", "Lesser GPL 3.0", "LGPL 3.0"],
+    "AGPL-3.0": ["Affero General Public License 3.0", "Affero GPL 3.0", "AGPL 3.0"],
     "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],

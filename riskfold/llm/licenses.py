@@ -3,7 +3,8 @@
 Texts and templates are compared as words of letters and digits, with A-Z lower-cased, so comment
 marks and line breaks do not matter. The winnowed word n-grams of the templates form an inverted
 index, in which every n-gram of a document is looked up. A hit tells where the template would begin,
-and the template is aligned with the document in a band around that diagonal.
+and the template is aligned with the document in a band around that diagonal. Versions are
+brought to one spelling on both sides first.
 
 The index travels with the tasks, and the corpus is scanned once without any shuffle.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.corpus import doc_id, doc_text, text_function
 from riskfold.llm.license_templates import TEMPLATES, Template
+from riskfold.llm.license_words import LicenseWords
 from riskfold.llm.spans import span_fields
 from riskfold.llm.text import (
     LETTERS_AND_DIGITS,
@@ -53,7 +55,8 @@ class LicenseIndex:
 
     A document that has ``gram + winnow - 1`` consecutive words of a template, or all of a shorter
     one, is sure to be aligned with it. The alignment may drift by ``band`` inserted or missing
-    words, or by a quarter of the template if that is less.
+    words, or by a quarter of the template if that is less. Only a template that must be found in
+    full may be shorter than ``gram``.
     """
 
     def __init__(
@@ -64,18 +67,19 @@ class LicenseIndex:
         band: int = 16,
     ):
         texts = pa.array([template.text for template in templates], pa.string())
-        words = Words(texts, LETTERS_AND_DIGITS, lower=True)
-        if not templates or words.counts.min() < gram or len(words) > MAX_TEMPLATE_WORDS:
+        words = LicenseWords(Words(texts, LETTERS_AND_DIGITS, lower=True))
+        least = [1 if template.min_coverage == 1 else gram for template in templates]
+        if not templates or (words.counts < least).any() or len(words.hashes) > MAX_TEMPLATE_WORDS:
             raise ValueError(
                 f"Give templates of at least {gram} words each and {MAX_TEMPLATE_WORDS} in all."
             )
-        self._templates, self._gram = tuple(templates), gram
-        self._words = np.split(words.hashes(), words.bounds[1:-1])
+        self._templates, self._grams = tuple(templates), distinct(np.minimum(words.counts, gram))
+        self._words = np.split(words.hashes, words.bounds[1:-1])
         self._bands = np.clip(words.counts // 4, 1, band)
 
         postings = []
         for template, hashes in enumerate(self._words):
-            grams = window_hashes(hashes, gram)
+            grams = window_hashes(hashes, min(gram, len(hashes)))
             offsets = distinct(window_minima(grams, min(winnow, len(grams))))
             postings += [(grams.view(np.int64)[offset], template, offset) for offset in offsets]
         fingerprints, self._posted_templates, self._posted_offsets = np.array(sorted(postings)).T
@@ -87,7 +91,7 @@ class LicenseIndex:
         """The matches of each text, in its order. Of overlapping ones, the best aligned stays."""
         words = Words(texts, LETTERS_AND_DIGITS, lower=True)
         taken, found = np.zeros(len(words), np.bool_), []
-        for _, _, template, coverage, first, end in sorted(self._alignments(words)):
+        for *_, template, coverage, first, end in sorted(self._alignments(LicenseWords(words))):
             if not taken[first:end].any():
                 taken[first:end] = True
                 found.append((first, end, self._templates[template].license, coverage))
@@ -100,24 +104,25 @@ class LicenseIndex:
         )
         return grouped(matches, words.text_of(first), len(texts))
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+    def _candidates(self, words: LicenseWords, gram: int) -> np.ndarray:
         """Rows of template, text and the word where the template would begin, one per band."""
-        starts = words.window_starts(self._gram)
-        grams = window_hashes(hashes, self._gram)[starts].view(np.int64)
+        starts = ranges(words.bounds[:-1], np.maximum(words.counts - gram + 1, 0))
+        grams = window_hashes(words.hashes, gram)[starts].view(np.int64)
         entries = pc.index_in(grams, pa.array(self._fingerprints)).fill_null(-1).to_numpy()
         starts, entries = starts[entries >= 0], entries[entries >= 0]
         postings = ranges(self._first_postings[entries], self._postings[entries])
         starts = np.repeat(starts, self._postings[entries])
-        templates, texts = self._posted_templates[postings], words.text_of(starts)
+        templates = self._posted_templates[postings]
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
         diagonals = starts - self._posted_offsets[postings]
         bands = (diagonals - words.bounds[texts]) // self._bands[templates]
         _, firsts = np.unique(np.stack([templates, texts, bands]), axis=1, return_index=True)
         return np.stack([templates, texts, diagonals], axis=1)[firsts]
 
-    def _alignments(self, words: Words) -> Iterator[tuple]:
+    def _alignments(self, words: LicenseWords) -> Iterator[tuple]:
         """The alignments that cover enough of their template, as tuples that sort best first."""
-        hashes = words.hashes()
-        candidates = self._candidates(words, hashes)
+        hashes, origins = words.hashes, words.origins
+        candidates = np.concatenate([self._candidates(words, gram) for gram in self._grams])
         for template in distinct(candidates[:, 0]):
             own, pattern = candidates[candidates[:, 0] == template], self._words[template]
             for some in np.split(own, range(_ALIGNED_AT_ONCE, len(own), _ALIGNED_AT_ONCE)):
@@ -127,7 +132,8 @@ class LicenseIndex:
                 for score, matched, first, end in aligned.tolist():
                     coverage = matched / len(pattern)
                     if coverage >= self._templates[template].min_coverage:
-                        yield -score, -coverage, template, coverage, first, end
+                        span = origins[first], origins[end - 1] + 1
+                        yield -score, -coverage, template, coverage, *span
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:

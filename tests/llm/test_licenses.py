@@ -72,3 +72,23 @@ def test_every_row_is_scanned_to_its_end(spark):
 def test_a_template_too_short_for_a_fingerprint_is_refused():
     with pytest.raises(ValueError, match="at least 3 words"):
         LicenseIndex([Template("Short", "two words")])
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Apache License 2.0", "Apache-2.0"),
+        ("Apache Licence, v. 2", "Apache-2.0"),
+        ("Mozilla Public License 2.0", "MPL-2.0"),
+        ("GNU General Public License v3.0", "GPL-3.0"),
+        ("GNU General Public License, version 2", "GPL-2.0"),
+        ("GPLv3", "GPL-3.0"),
+        ("LGPLv2.1", "LGPL-2.1"),
+        ("MIT license", "MIT"),
+    ],
+)
+def test_a_notice_needs_only_its_name_and_its_version_in_any_spelling(notice, name):
+    text = f"Version 7, licensed under the {notice}. Enjoy."
+    (match,), other = matches_of(text, "GNU General Public License, version 2.1")
+    assert (match["license"], match["coverage"], match["first_word"]) == (name, 1, 5)
+    assert text[match["start"] : match["end"]] == notice and not other
