@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license, and the share of its words that a document must have in order."""
+    """A wording of a license, and the share of its words that a document must have in order.
+
+    That share of the ``opening``, if one is given, is enough to name the license. The coverage
+    is still that of the whole text.
+    """
 
     license: str
     text: str
     min_coverage: float = 0.7
+    opening: str = ""
 
 
 # Notices of one line. They have only the name and the version, where a single word tells licenses
@@ -43,18 +49,18 @@ _NOTICES = {
     ],
 }
 
-MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
-ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-or without fee is hereby granted, provided that the above copyright notice and this permission
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
-BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
@@ -80,16 +86,63 @@ GNU_HEADER = """is free software: you can redistribute it and/or modify it under
 GNU {} Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version."""
 
-UNLICENSE_TEXT = """This is free and unencumbered software released into the public domain. Anyone
+UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone
 is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+MIT_TEXT = f"""{MIT_GRANT}
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+ISC_TEXT = f"""{ISC_GRANT}
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+
+BSD_DISCLAIMER = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+UNLICENSE_TEXT = f"""{UNLICENSE_GRANT}
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/"""
+
+_BSD_GRANTS = {"BSD-2-Clause": BSD_GRANT, "BSD-3-Clause": BSD_GRANT + BSD_THIRD_CLAUSE}
+_LONG_LICENSES = ("Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0")
+
+
+def _long_text(name: str) -> str:
+    """A license from its first word to its last."""
+    return (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8").strip(" \n.>!")
+
+
 TEMPLATES = (
-    Template("MIT", MIT_TEXT),
-    Template("ISC", ISC_TEXT),
-    Template("BSD-2-Clause", BSD_TEXT),
-    Template("BSD-3-Clause", BSD_TEXT + BSD_THIRD_CLAUSE),
+    Template("MIT", MIT_TEXT, opening=MIT_GRANT),
+    Template("ISC", ISC_TEXT, opening=ISC_GRANT),
+    *(Template(name, grant + BSD_DISCLAIMER, opening=grant) for name, grant in _BSD_GRANTS.items()),
+    *(Template(name, _long_text(name)) for name in _LONG_LICENSES),
     Template("Apache-2.0", APACHE_HEADER),
     Template("MPL-2.0", MOZILLA_HEADER),
     Template("GPL-2.0", GNU_HEADER.format("General", "2")),
@@ -97,7 +150,7 @@ TEMPLATES = (
     Template("LGPL-2.1", GNU_HEADER.format("Lesser General", "2.1")),
     Template("LGPL-3.0", GNU_HEADER.format("Lesser General", "3")),
     Template("AGPL-3.0", GNU_HEADER.format("Affero General", "3")),
-    Template("Unlicense", UNLICENSE_TEXT),
+    Template("Unlicense", UNLICENSE_TEXT, opening=UNLICENSE_GRANT),
     *(Template(name, notice, 1.0) for name, notices in _NOTICES.items() for notice in notices),
     *(Template(name, f"SPDX-License-Identifier: {name}", 1.0) for name in _NOTICES),
 )

@@ -41,6 +41,7 @@ _MATCHES = (
     " first_word long, end_word long, start long, end long>>"
 )
 _ALIGNED_AT_ONCE = 4096
+_LONG_TEMPLATE_WORDS = 100
 
 # A cell of the alignment packs its score, its matched words and its first word into one integer, so
 # that taking the best of several cells carries all three along.
@@ -66,6 +67,10 @@ class LicenseIndex:
         winnow: int = 4,
         band: int = 16,
     ):
+        opened = [no for no, template in enumerate(templates) if template.opening]
+        wholes = [*range(len(templates)), *opened]
+        openings = [templates[no]._replace(text=templates[no].opening) for no in opened]
+        templates = [*templates, *openings]
         texts = pa.array([template.text for template in templates], pa.string())
         words = LicenseWords(Words(texts, LETTERS_AND_DIGITS, lower=True))
         least = [1 if template.min_coverage == 1 else gram for template in templates]
@@ -75,6 +80,7 @@ class LicenseIndex:
             )
         self._templates, self._grams = tuple(templates), distinct(np.minimum(words.counts, gram))
         self._words = np.split(words.hashes, words.bounds[1:-1])
+        self._whole_sizes = words.counts[wholes].tolist()
         self._bands = np.clip(words.counts // 4, 1, band)
 
         postings = []
@@ -119,19 +125,36 @@ class LicenseIndex:
         _, firsts = np.unique(np.stack([templates, texts, bands]), axis=1, return_index=True)
         return np.stack([templates, texts, diagonals], axis=1)[firsts]
 
+    def _within_reach(self, template: int, words: LicenseWords, candidates: np.ndarray) -> list:
+        """Whether each band has enough of the template's words in any order to be worth a try."""
+        pattern, band = self._words[template], self._bands[template]
+        used, counts = np.unique(pattern, return_counts=True)
+        places = pc.index_in(words.hashes, pa.array(used)).fill_null(len(used)).to_numpy()
+
+        def most(text: int, diagonal: int) -> float:
+            ends = [diagonal - band, diagonal + len(pattern) + band]
+            first, end = np.clip(ends, *words.bounds[text : text + 2])
+            present = np.bincount(places[first:end], minlength=len(used) + 1)[:-1]
+            return np.minimum(present, counts).sum() / len(pattern)
+
+        least = self._templates[template].min_coverage
+        return [most(text, diagonal) >= least for _, text, diagonal in candidates]
+
     def _alignments(self, words: LicenseWords) -> Iterator[tuple]:
         """The alignments that cover enough of their template, as tuples that sort best first."""
         hashes, origins = words.hashes, words.origins
         candidates = np.concatenate([self._candidates(words, gram) for gram in self._grams])
         for template in distinct(candidates[:, 0]):
             own, pattern = candidates[candidates[:, 0] == template], self._words[template]
-            for some in np.split(own, range(_ALIGNED_AT_ONCE, len(own), _ALIGNED_AT_ONCE)):
-                _, texts, diagonals = some.T
+            if len(pattern) > _LONG_TEMPLATE_WORDS:
+                own = own[self._within_reach(template, words, own)]
+            for done in range(0, len(own), _ALIGNED_AT_ONCE):
+                _, texts, diagonals = own[done : done + _ALIGNED_AT_ONCE].T
                 limits = words.bounds[texts], words.bounds[texts + 1]
                 aligned = align(pattern, hashes, diagonals, limits, self._bands[template])
                 for score, matched, first, end in aligned.tolist():
-                    coverage = matched / len(pattern)
-                    if coverage >= self._templates[template].min_coverage:
+                    if matched / len(pattern) >= self._templates[template].min_coverage:
+                        coverage = matched / self._whole_sizes[template]
                         span = origins[first], origins[end - 1] + 1
                         yield -score, -coverage, template, coverage, *span
 

@@ -92,3 +92,19 @@ def test_a_notice_needs_only_its_name_and_its_version_in_any_spelling(notice, na
     (match,), other = matches_of(text, "GNU General Public License, version 2.1")
     assert (match["license"], match["coverage"], match["first_word"]) == (name, 1, 5)
     assert text[match["start"] : match["end"]] == notice and not other
+
+
+def test_coverage_and_span_are_those_of_the_whole_license():
+    grant, start, rest = MIT_TEXT.partition("THE SOFTWARE IS PROVIDED")
+    (whole,), (half,), disclaimer = matches_of(MIT_TEXT, grant, start + rest)
+    assert whole["coverage"] == 1 and MIT_TEXT[: whole["end"]].endswith("DEALINGS IN THE SOFTWARE")
+    assert (half["license"], half["coverage"]) == ("MIT", half["end_word"] / whole["end_word"])
+    assert not disclaimer
+
+
+def test_a_long_license_without_its_appendix_is_one_match_of_less_coverage():
+    text = max((own.text for own in TEMPLATES if own.license == "GPL-3.0"), key=len)
+    terms = text[: text.index("END OF TERMS AND CONDITIONS")].rstrip(" \n.")
+    ((match,),) = matches_of(terms)
+    assert (match["license"], match["start"], match["end"]) == ("GPL-3.0", 0, len(terms))
+    assert 0.9 < match["coverage"] < 0.95
