@@ -6,14 +6,16 @@ what two terms mean together, such as a slur beside the name of a group, which n
 express. It also sees the size of a text's vocabulary, because a long text has a few suspect stems
 by chance, while a single one is telling in a short text.
 
-Spark hashes the labelled documents and tests every term against the label. The machine is fitted on
-the telling terms of a bounded sample, and then scores whole texts without any shuffle.
+Spark hashes the labelled documents and tests every term against the label, alone and in pairs. The
+machine is fitted on the telling terms of a bounded sample, and then scores whole texts without any
+shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ from riskfold.llm.text import (
     sets_of,
     window_hashes,
 )
+from riskfold.llm.word_classes import pack, unpack
 
 THRESHOLD = 0.7
 
@@ -41,6 +44,7 @@ _STEM_BYTES = (4, 5, 6, 7)
 _TERM_BITS = 30
 _SIGNATURE_WORDS = 5
 _RATE_SCALE = 2**40
+_TERM_SHARDS = 64
 
 # The terms below this stand for sizes: a text with at least 2**k distinct words has the first k.
 _FIRST_HASH = 32
@@ -68,12 +72,11 @@ class ToxicityLearner:
     """Settings of the fit.
 
     At most ``max_examples`` labelled documents are drawn, by a hash of their ids. Of their terms,
-    the ``max_terms`` that depend most on the label become features, but beyond the first
-    ``min_terms`` only those whose dependence is unlikely to be chance.
+    all become features whose dependence on the label, alone or in a pair, is unlikely to be chance,
+    and at least the ``min_terms`` that depend on it most.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 4096
     min_terms: int = 16
     machine: MachineLearner = MachineLearner()
 
@@ -84,8 +87,20 @@ class ToxicityLearner:
         same label count once, so that a much copied text cannot make its words look telling.
         """
         examples = store(self._examples(docs, labels), "examples")
-        terms = self._chosen_terms(examples)
-
+        rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+        terms, telling, tested = self._single_terms(examples, rows, toxic)
+        model = self._fitted(examples, terms)
+        if not (0 < toxic < rows and tested):
+            return model
+
+        # Two terms that only tell together leave toxic rows that have no telling term. To stand
+        # out from the overall rate, they need this many of them.
+        suspects = _suspects(examples, telling, max(math.log(tested, rows / toxic), 2))
+        anchors = np.union1d(terms, suspects)
+        paired = _paired_terms(examples, model, anchors[anchors >= _FIRST_HASH], tested)
+        return self._fitted(examples, np.union1d(terms, paired)) if len(paired) else model
+
+    def _fitted(self, examples: DataFrame, terms: np.ndarray) -> ToxicityModel:
         @F.arrow_udf("array<int>")
         def features(lists: pa.Array) -> pa.Array:
             owners = pc.list_parent_indices(lists).to_numpy()
@@ -113,18 +128,19 @@ class ToxicityLearner:
             .agg(F.min("text.terms").alias("terms"))
         )
 
-    def _chosen_terms(self, examples: DataFrame) -> np.ndarray:
-        """The sizes that recur, and the terms that depend most on the label."""
-        rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    def _single_terms(self, examples: DataFrame, rows: int, toxic: int) -> tuple:
+        """The sizes and terms of the first fit, the telling ones, and how many were tested."""
         recurring = store(_term_counts(examples).where("rows > 1"), "terms")
         is_size = F.col("term") < _FIRST_HASH
         sizes, tested = recurring.agg(F.count_if(is_size), F.count_if(~is_size)).first()
         best = recurring.where(~is_size).select("term", _evidence(rows, toxic).alias("evidence"))
-        best = best.orderBy(F.desc("evidence"), "term").limit(self.max_terms).toArrow()
         # If no term depended on the label, fewer than the root of their number would reach this.
         chance = math.log(max(tested, 1))
-        telling = np.count_nonzero(best["evidence"].to_numpy() > chance)
-        return np.append(np.arange(sizes), best["term"].to_numpy()[: max(telling, self.min_terms)])
+        telling = _collected(best.where(F.col("evidence") > chance))
+        alone = telling
+        if len(telling) < self.min_terms:
+            alone = _collected(best.orderBy(F.desc("evidence"), "term").limit(self.min_terms))
+        return np.append(np.arange(sizes), alone), telling, tested
 
 
 def score_toxicity(
@@ -170,6 +186,83 @@ def _evidence(all_rows: int, all_toxic: int) -> Column:
     )
 
 
+def _collected(rows: DataFrame) -> np.ndarray:
+    return np.unique(rows.select("term").toArrow()["term"].to_numpy())
+
+
+def _suspects(examples: DataFrame, telling: np.ndarray, least_rows: float) -> np.ndarray:
+    """The terms that recur in toxic rows without any telling term."""
+    known = F.from_json(F.lit(str(telling.tolist())), "array<int>")
+    unexplained = examples.where((F.col("toxic") == 1) & ~F.arrays_overlap("terms", known))
+    counts = unexplained.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return _collected(counts.where(F.col("count") >= least_rows))
+
+
+def _paired_terms(
+    examples: DataFrame, model: ToxicityModel, anchors: np.ndarray, tested: int
+) -> np.ndarray:
+    """Both terms of every pair of an anchor and a new term whose rows ``model`` gets wrong."""
+    # If no pair mattered, fewer than one would reach this.
+    chance = 2 * math.log(max(len(anchors), 1) * tested)
+    shards = examples.mapInArrow(
+        lambda batches: map(partial(_term_shards, model, anchors), batches),
+        "shard int, toxic binary, rates binary, counts binary, terms binary, anchored binary",
+    )
+
+    def test(shard: pa.Table) -> pa.Table:
+        return pa.table({"term": pa.array(_telling_pairs(shard, model.terms, chance), pa.int32())})
+
+    shards = shards.repartition(examples.sparkSession.sparkContext.defaultParallelism, "shard")
+    return _collected(shards.groupBy("shard").applyInArrow(test, "term int"))
+
+
+def _term_shards(
+    model: ToxicityModel, anchors: np.ndarray, examples: pa.RecordBatch
+) -> pa.RecordBatch:
+    """The examples once for each share of the terms, always with all their anchors."""
+    terms, count = examples["terms"].flatten().to_numpy(), len(examples)
+    owners = np.repeat(np.arange(count), examples["terms"].value_lengths())
+    is_size, is_anchor = terms < _FIRST_HASH, np.isin(terms, anchors)
+    shard_of = np.where(is_size, -1, terms % _TERM_SHARDS).astype(np.int8)
+    parts = [np.flatnonzero(shard_of == shard) for shard in range(_TERM_SHARDS)]
+    sets = _as_feature_sets(_features(model.terms, owners, pa.array(terms), count))
+    columns = {
+        "toxic": [examples["toxic"].to_numpy()] * _TERM_SHARDS,
+        "rates": [model.machine.probabilities(sets) * _RATE_SCALE] * _TERM_SHARDS,
+        "counts": [np.bincount(owners[part], minlength=count) for part in parts],
+        "terms": [terms[part] for part in parts],
+        "anchored": [np.append(terms[is_anchor], owners[is_anchor])] * _TERM_SHARDS,
+    }
+    packed = {name: [*map(pack, values)] for name, values in columns.items()}
+    return pa.record_batch({"shard": np.arange(_TERM_SHARDS, dtype=np.int32), **packed})
+
+
+def _telling_pairs(shard: pa.Table, known: np.ndarray, chance: float) -> list[int]:
+    """The test of :func:`_evidence` for the terms of a shard, within the rows of each anchor."""
+    *columns, anchored = ([*map(unpack, column.to_pylist())] for column in shard.columns[1:])
+    toxic, rates, counts, terms = map(np.concatenate, columns)
+    firsts = bounds_of([*map(len, columns[0])])
+    anchors, owners = np.hstack([a.reshape(2, -1) + [[0], [n]] for a, n in zip(anchored, firsts)])
+    terms, places = np.unique(terms, return_inverse=True)
+    sets, order, found = FeatureSets(places, bounds_of(counts)), np.argsort(anchors), set()
+    silent = ~np.isin(terms, known)
+    anchors, starts = np.unique(anchors[order], return_index=True)
+    for anchor, rows in zip(anchors.tolist(), np.split(owners[order], starts[1:])):
+        own = sets.take(rows)
+        uses = np.bincount(own.features, minlength=len(terms))
+        met = np.flatnonzero((uses > 1) & silent)
+        cells = []
+        for per_row in (toxic[rows], rates[rows] / _RATE_SCALE):
+            hits = np.bincount(own.features, np.repeat(per_row, counts[rows]))[met]
+            clean, others = uses[met] - hits, per_row.sum() - hits
+            cells.append(np.maximum([hits, clean, others, len(rows) - uses[met] - others], 1e-9))
+        seen, expected = cells
+        partners = terms[met[2 * (seen * np.log(seen / expected)).sum(axis=0) > chance]]
+        if len(partners):
+            found |= {anchor, *partners.tolist()}
+    return list(found)
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the term of every word, stem, stem that two words share, and size reached."""
     encoded = words.values().dictionary_encode()

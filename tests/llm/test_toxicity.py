@@ -124,3 +124,17 @@ def test_without_labels_every_score_is_one_half(spark, corpus):
     blank = ToxicityLearner().fit(corpus, labels(spark, []))
     assert set(bag(score_toxicity(corpus, blank), "score", "predicted")) == {(0.5, 0)}
     assert score_toxicity(documents(spark, []), blank).isEmpty()
+
+
+def test_a_pair_is_learnt_whose_members_tell_nothing_alone(spark):
+    # Each filler comes with all four pairs, so every single word is toxic in half of its rows.
+    def row(no):
+        insult, people = no % 2, no // 2 % 2
+        text = f"{prose(no // 4, 6, 300)} {INSULTS[insult]} {PEOPLES[people]}"
+        return no, text, int(insult == people)
+
+    rows = [row(no) for no in range(600)]
+    docs = documents(spark, [row[:2] for row in rows])
+    fitted = ToxicityLearner().fit(docs, labels(spark, [(no, y) for no, _, y in rows[:480]]))
+    scores = score_toxicity(docs.where("doc_id >= 480"), fitted)
+    assert bag(scores, "doc_id", "predicted") == Counter((no, y) for no, _, y in rows[480:])
