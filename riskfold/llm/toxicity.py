@@ -14,6 +14,7 @@ shuffle.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,6 +44,8 @@ THRESHOLD = 0.7
 _STEM_BYTES = (4, 5, 6, 7)
 _TERM_BITS = 30
 _SIGNATURE_WORDS = 5
+_BANDS, _BAND_HASHES = 8, 8
+_NEAR_COPY_SIMILARITY = 0.7
 _RATE_SCALE = 2**40
 _TERM_SHARDS = 64
 
@@ -86,7 +89,7 @@ class ToxicityLearner:
         Null labels and ids are ignored, and an id with both labels is toxic. Near copies with the
         same label count once, so that a much copied text cannot make its words look telling.
         """
-        examples = store(self._examples(docs, labels), "examples")
+        examples = _without_near_copies(store(self._examples(docs, labels), "examples"))
         rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         terms, telling, tested = self._single_terms(examples, rows, toxic)
         model = self._fitted(examples, terms)
@@ -112,20 +115,21 @@ class ToxicityLearner:
         return ToxicityModel(terms, self.machine.fit(sets, rows["toxic"].to_numpy(), len(terms)))
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """``signature, toxic, terms`` of the sample, with one row for a group of near copies."""
+        """``signature, toxic, sketch, terms`` of the sample, with one row for equal sketches."""
         known = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("int")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         # Only about twice the sample reaches the task that picks it, however many labels there are.
         draw = uniform_draw(self.machine.seed, "doc_id")
         likely = known.where(draw * known.count() < 2 * self.max_examples)
         drawn = likely.orderBy(draw, "doc_id").limit(self.max_examples)
-        describe = text_function(_describe, "signature long, terms array<int>")
+        describe = text_function(_describe, "sketch binary, terms array<int>")
         return (
             ids_and_texts(docs)
             .join(F.broadcast(drawn), "doc_id")
             .select("toxic", describe("text").alias("text"))
-            .groupBy("text.signature", "toxic")
+            .groupBy("text.sketch", "toxic")
             .agg(F.min("text.terms").alias("terms"))
+            .withColumn("signature", F.xxhash64("sketch", "toxic"))
         )
 
     def _single_terms(self, examples: DataFrame, rows: int, toxic: int) -> tuple:
@@ -156,6 +160,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(doc_text()) < threshold)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples, less those that share their label and most min-hashes with one that stays."""
+    rows = examples.select("signature", "toxic", "sketch").toArrow().sort_by("signature")
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<u2")
+    sketches = sketches.reshape(-1, _BANDS, _BAND_HASHES)
+    kept, is_copy = defaultdict(list), np.zeros(len(rows), np.bool_)
+    for row, (toxic, sketch) in enumerate(zip(rows["toxic"].to_pylist(), sketches)):
+        buckets = [kept[bytes([toxic, no]) + band.tobytes()] for no, band in enumerate(sketch)]
+        similarities = (sketches[list(set().union(*buckets))] == sketch).mean(axis=(1, 2))
+        is_copy[row] = (similarities >= _NEAR_COPY_SIMILARITY).any()
+        if not is_copy[row]:
+            for bucket in buckets:
+                bucket.append(row)
+    copies = pa.table({"signature": rows["signature"].to_numpy()[is_copy]})
+    copies = examples.sparkSession.createDataFrame(copies)
+    return examples.drop("sketch").join(F.broadcast(copies), "signature", "left_anti")
+
+
 def _term_counts(examples: DataFrame) -> DataFrame:
     """For each term its ``rows``, the ``toxic`` ones, and those ``expected`` from their sizes.
 
@@ -285,14 +307,19 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(texts: pa.Array) -> pa.Array:
-    """The distinct terms of each text, and a min-hash that its near copies are likely to share."""
+    """The distinct terms of each text, and the low bits of many min-hashes of its word windows."""
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
     hashes, starts = words.hashes(), words.window_starts(_SIGNATURE_WORDS)
-    owners, signatures = words.owners(), np.zeros(len(texts), np.uint64)
-    # The sum stands in for the min-hash of a text that is too short to have one.
-    np.add.at(signatures, owners, hashes)
-    np.minimum.at(signatures, owners[starts], window_hashes(hashes, _SIGNATURE_WORDS)[starts])
-    return records(signature=signatures.view(np.int64), terms=sets_of(*_terms(words), len(texts)))
+    windows, sums = window_hashes(hashes, _SIGNATURE_WORDS)[starts], np.zeros(len(texts), np.uint64)
+    filled, firsts = np.unique(words.owners()[starts], return_index=True)
+    # The sum stands in for the windows of a text that is too short to have one.
+    np.add.at(sums, words.owners(), hashes)
+    multipliers = mix(np.arange(_BANDS * _BAND_HASHES, dtype=np.uint64)) | 1
+    least = sums[:, None] * multipliers
+    for no, multiplier in enumerate(multipliers):
+        least[filled, no] = np.minimum.reduceat(windows * multiplier, firsts)
+    sketches = pa.array([row.tobytes() for row in mix(least).astype("<u2")], pa.binary())
+    return records(sketch=sketches, terms=sets_of(*_terms(words), len(texts)))
 
 
 def _features(chosen: np.ndarray, owners: np.ndarray, terms: pa.Array, count: int) -> pa.Array:

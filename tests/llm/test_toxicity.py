@@ -138,3 +138,13 @@ def test_a_pair_is_learnt_whose_members_tell_nothing_alone(spark):
     fitted = ToxicityLearner().fit(docs, labels(spark, [(no, y) for no, _, y in rows[:480]]))
     scores = score_toxicity(docs.where("doc_id >= 480"), fitted)
     assert bag(scores, "doc_id", "predicted") == Counter((no, y) for no, _, y in rows[480:])
+
+
+def test_texts_that_share_only_a_footer_all_count_and_near_copies_count_once(spark, monkeypatch):
+    footer, copied = prose(1000, 40, 10**6), prose(1001, 300, 10**6)
+    rows = [(no, f"{prose(no, 40, 10**6)} {footer}") for no in range(200)]
+    rows += [(no, f"{copied} {no}") for no in range(200, 250)]
+    fitted_rows = []
+    monkeypatch.setattr(MachineLearner, "fit", lambda _, sets, y, n: fitted_rows.append(len(y)))
+    ToxicityLearner().fit(documents(spark, rows), labels(spark, [(no, 0) for no, _ in rows]))
+    assert fitted_rows == [201]
