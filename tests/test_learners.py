@@ -1,5 +1,6 @@
 """Boosted trees and MLlib classifiers: what they learn, from which rows, and when they stop."""
 
+import gc
 import math
 import random
 from dataclasses import replace
@@ -8,12 +9,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskfold.models.binning import Binning
 from riskfold.models.boosting import BoostedModel, BoostedTrees
-from riskfold.models.growing import TreeGrower, feature_vector
+from riskfold.models.growing import TreeGrower, example_sql, feature_vector
 from riskfold.models.learning import Fit
 from riskfold.models.mllib import TREE_BUDGET, MLlibModel, RandomForest
 from riskfold.operators.features import with_model_inputs
@@ -187,6 +188,60 @@ def test_the_nodes_that_are_read_from_mllib_are_those_that_it_saves(spark, rows,
     assert read == [node.asDict(recursive=True) for node in saved] and len(read) > 9
 
 
+def test_a_boosted_tree_takes_one_job_per_level(spark, rows, monkeypatch):
+    grow, jobs, context = TreeGrower.grow, [], spark.sparkContext
+
+    def counted(grower, examples, seed):
+        context.setJobGroup(f"tree-{seed}", "One boosted tree")
+        nodes = grow(grower, examples, seed)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"tree-{seed}")))
+        return nodes
+
+    monkeypatch.setattr(TreeGrower, "grow", counted)
+    fit_against_holdout(rows, INPUTS, replace(IMPATIENT, max_rounds=2, max_depth=2))
+    assert jobs == [2, 2]
+
+
+def test_a_tree_grown_on_bins_is_the_one_that_the_estimator_fits(spark, rows):
+    binning = Binning.fit(rows, INPUTS, [], 16)
+    binned = rows.withColumns({"bins": binning.bins(rows), "w": F.expr("1D + pmod(record_id, 3)")})
+    estimator = RandomForestRegressor(
+        weightCol="w", numTrees=1, bootstrap=False, maxDepth=3, featureSubsetStrategy="0.6", seed=7
+    )
+    (tree,) = estimator.fit(binned.select(feature_vector("bins", binning), "label", "w")).trees
+    grower = TreeGrower(spark, binning, 3, 1, 0.6)
+    grown = grower.grow(binned.selectExpr(*example_sql("label", "bins", "w")), 7)
+
+    def without_thresholds(nodes):
+        return [node | {"split": node["split"]["featureIndex"]} for node in nodes]
+
+    assert without_thresholds(grown) == without_thresholds(grower.records(tree._java_obj))
+    assert len(grown) > 7
+
+
+def test_garbage_collection_does_not_take_the_estimator_from_a_grower(spark, monkeypatch):
+    to_java, made = RandomForestRegressor._to_java, []
+
+    def noted(estimator):
+        made.append(to_java(estimator))
+        return made[-1]
+
+    monkeypatch.setattr(RandomForestRegressor, "_to_java", noted)
+    grower = TreeGrower(spark, Binning(["x"], {"x": [0.0]}, {}), 3, 1, 1.0)
+    gc.collect()
+    assert made[0].getMaxDepth() == 3
+    (root,) = grower.grow(spark.range(1).selectExpr(*example_sql("2D", "array(1)", "1D")), 1)
+    assert root["prediction"] == 2
+
+
+def test_a_threshold_lies_midway_between_the_values_that_were_fitted_on(spark):
+    rows = learning_rows(spark, [(x * 1.0, int(x > 4)) for x in range(9)] * 10, "x double")
+    learner = BoostedTrees(min_leaf_rows=1, max_rounds=1, row_share=1)
+    ((_, model),) = learner.fit_all(rows, ["x"], [Fit(1, 1, rows.x.isin(0, 8), F.lit(False))])
+    assert model.trees[0][0]["threshold"] == 4.0
+
+
 def test_forests_share_one_budget_of_trees_and_score_the_same_under_it(spark, rows, monkeypatch):
     fit, growing = RandomForestClassifier._fit, []
     orders = [Fit(seed, 1, F.lit(True), F.lit(False)) for seed in (1, 2)]
