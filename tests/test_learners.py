@@ -265,6 +265,20 @@ def test_forests_share_one_budget_of_trees_and_score_the_same_under_it(spark, ro
     assert growing == [4] * 6
 
 
+def test_a_deep_forest_is_not_spread_thinner_than_its_histograms(spark, monkeypatch):
+    fit, tasks = RandomForestClassifier._fit, []
+
+    def noted(estimator, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", noted)
+    rows = learning_rows(spark, [(0.0, 0), (1.0, 1)] * 12_000, "x double")
+    for depth in (4, 15):
+        fit_against_holdout(rows, ["x"], RandomForest(trees=1, max_depth=depth, treatment=()))
+    assert tasks == [3, 1]
+
+
 def test_reloaded_models_score_exactly_like_the_fitted_ones(spark, rows, boosted, tmp_path):
     forest = fit_on_all(rows, INPUTS, RandomForest(trees=4, max_depth=4), label="label")
     for model, kind in ((boosted, BoostedModel), (forest, MLlibModel)):
