@@ -7,10 +7,13 @@ from statistics import fmean, pstdev
 
 import pytest
 
+from riskfold.operators.splits import GroupFolds
+from riskfold.plans.config import LOGISTIC_AGES
 from riskfold.plans.saved_runs import SavedRun
+from riskfold.plans.training import train_grid
 from riskfold.queries import declared_runs, saved_runs, training
 from riskfold.queries.custom_run import configured_train_run
-from riskfold.queries.populations import unlabelled_rows
+from riskfold.queries.populations import on_standard_tables, unlabelled_rows
 from riskfold.queries.streams import stream_score_fitted_model
 from riskfold.schema import ATTRIBUTES
 from tests.expected import assert_same_rows, auc_of, pairwise_auc, present, records, segment_of
@@ -156,6 +159,21 @@ def test_every_run_of_the_grid_scores_all_records(spark, portfolio):
         assert run.pooled_auc > GOOD_AUC
 
 
+def test_runs_that_differ_only_in_their_model_are_dealt_once(spark, portfolio, monkeypatch):
+    assign, dealt = GroupFolds.assign, []
+
+    def noted(splitter, *arguments):
+        dealt.append(splitter.folds)
+        return assign(splitter, *arguments)
+
+    monkeypatch.setattr(GroupFolds, "assign", noted)
+    short = LOGISTIC_AGES.override({"save_models": False, "model.max_iterations": 1})
+    grid = {"validation.splitter.folds": [2, 3], "model.c": [1, 2]}
+    runs = train_grid(spark, on_standard_tables(spark, portfolio.folder, short), grid)
+    assert sorted(dealt) == [2, 3] and len({run.folder for run in runs}) == 4
+    assert [len(run.report["cross_validation"]["fold_counts"]) for run in runs] == [2, 2, 3, 3]
+
+
 def test_a_run_made_of_the_users_own_parts_learns(spark, portfolio):
     found = records(configured_train_run(spark, portfolio.folder))
     assert len(found) == len(portfolio.train) + len(portfolio.test)
