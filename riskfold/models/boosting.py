@@ -32,7 +32,15 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from riskfold.models.binning import Binning, Levels, input_values
 from riskfold.models.growing import TreeGrower, example_sql, leaf, stored_tree
-from riskfold.models.learning import FITTED, WATCHED, Fit, derived_seed, in_learning_layout, role_in
+from riskfold.models.learning import (
+    FITTED,
+    WATCHED,
+    Fit,
+    derived_seed,
+    fits_at_once,
+    in_learning_layout,
+    role_in,
+)
 from riskfold.models.trees import Node, Tree, TreeArrays, as_lists, as_matrix, log_probabilities
 from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
 from riskfold.session import map_jobs
@@ -220,8 +228,8 @@ class BoostedTrees:
     inputs are split by sets of values, and a value that a model never saw scores like a missing
     one. Fitting ends when ``patience`` rounds in a row bring no new lowest loss on watched rows.
 
-    MLlib caches a working copy of the rows for each of the ``parallel_fits`` trees that grow at a
-    time, so choose fewer where a single fit already fills the cluster.
+    MLlib caches a working copy of the rows for each growing tree. Up to ``parallel_fits`` grow at
+    a time, and fewer where they already fill the cluster.
     """
 
     learning_rate: float = 0.05
@@ -250,6 +258,7 @@ class BoostedTrees:
             active = _start(state, fits, classes, binning)
             priors = [prior for model in active for prior in model.priors]
             state = stored.replace(state.mapInArrow(partial(_pack, priors), _BLOCKS))
+            at_once = fits_at_once(state, self.parallel_fits)
             # For each output, the trees that the stored margins do not include yet.
             recent: list[list[tuple]] = [[] for _ in priors]
 
@@ -265,7 +274,7 @@ class BoostedTrees:
                     active = list(filter(self._goes_on, active))
                     orders = [(model, output) for model in active for output in model.outputs]
                     grow = partial(self._grow, current, grower, binning)
-                    grown = list(map_jobs(spark, grow, orders, self.parallel_fits))
+                    grown = list(map_jobs(spark, grow, orders, at_once))
                 for (model, output), tree in zip(orders, grown):
                     model.trees.append(tree)
                     recent[output].append(_on_bins(tree, inputs))

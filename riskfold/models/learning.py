@@ -25,6 +25,9 @@ UNUSED, FITTED, WATCHED = 0, 1, 2
 ROWS_PER_PARTITION = 250_000
 MIN_ROWS_TO_SHARE = 6_000
 
+# Fits run side by side until each core has about this many of their partitions to work on.
+_PARTITIONS_PER_CORE = 6
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -81,3 +84,14 @@ def in_learning_layout(rows: DataFrame, min_rows: int = MIN_ROWS_TO_SHARE) -> Da
     count = rows.count()
     partitions = max(math.isqrt(count // min_rows), count // ROWS_PER_PARTITION) + 1
     return rows.repartition(partitions, RECORD_ID).sortWithinPartitions(RECORD_ID)
+
+
+def fits_at_once(stored: DataFrame, most: int) -> int:
+    """How many fits on the ``stored`` rows, up to ``most``, are worth running side by side.
+
+    Each caches a working copy of the rows. Once the cores are busy, more copies only push each
+    other out of memory. A second fit still fills the pauses between the jobs of the first.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    partitions = max(stored.rdd.getNumPartitions(), 1)
+    return min(most, max(2, _PARTITIONS_PER_CORE * cores // partitions))

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from riskfold.documents import from_document, import_path, to_document
 from riskfold.functions.numeric import number_sql, quoted
-from riskfold.models.learning import MIN_ROWS_TO_SHARE, Fit, derived_seed, in_learning_layout
+from riskfold.models.learning import (
+    MIN_ROWS_TO_SHARE,
+    Fit,
+    derived_seed,
+    fits_at_once,
+    in_learning_layout,
+)
 from riskfold.operators.features import replace_infinite
 from riskfold.operators.preprocessing import MedianImputer, Preprocessing, Step, fit_steps
 from riskfold.schema import RECORD_ID
@@ -34,6 +40,7 @@ from riskfold.sources.storage import checkpoint, read_json, write_json
 _L1_SHARES = {"l1": 1.0, "l2": 0.0}
 _ABOUT_FILE = "fit.json"
 _ROWS_PER_HISTOGRAM = 4
+_SHALLOW_DEPTH = 8
 
 
 class TreeBudget:
@@ -107,7 +114,7 @@ class MLlibModel:
 
 @dataclass(frozen=True, kw_only=True)
 class MLlibLearner(ABC):
-    """Fits ``parallel_fits`` models at a time, none of which stops early.
+    """Fits up to ``parallel_fits`` models at a time, none of which stops early.
 
     MLlib takes only finite numbers. So infinite inputs become 0, the ``treatment`` steps are fitted
     on each order's own rows, and what is still missing after them becomes 0 as well.
@@ -153,7 +160,7 @@ class MLlibLearner(ABC):
                 classifiers = tuple(map_jobs(spark, lambda one: one.fit(examples), estimators))
             return fits[slot], MLlibModel(tuple(inputs), treatment, classifiers)
 
-        return map_jobs(spark, fit_one, range(len(fits)), self.parallel_fits)
+        return map_jobs(spark, fit_one, range(len(fits)), fits_at_once(stored, self.parallel_fits))
 
 
 @dataclass(frozen=True)
@@ -192,8 +199,9 @@ class RandomForest(MLlibLearner):
                 minInstancesPerNode=self.min_leaf_rows,
                 maxBins=self.max_bins,
                 maxMemoryInMB=self.max_memory_mb,
-                # Otherwise every task of every level is sent all the trees grown so far.
-                cacheNodeIds=True,
+                # Otherwise every task of every level is sent all the trees grown so far. Shallow
+                # ones weigh less than two cached copies of every row's place in every tree.
+                cacheNodeIds=self.max_depth > _SHALLOW_DEPTH,
                 seed=derived_seed(seed, part),
             )
             for part in range(parts)

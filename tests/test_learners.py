@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskfold.models.binning import Binning
 from riskfold.models.boosting import BoostedModel, BoostedTrees
 from riskfold.models.growing import TreeGrower, example_sql, feature_vector
-from riskfold.models.learning import Fit
+from riskfold.models.learning import Fit, fits_at_once
 from riskfold.models.mllib import TREE_BUDGET, MLlibModel, RandomForest
 from riskfold.operators.features import with_model_inputs
 from riskfold.plans.validation import fit_against_holdout, fit_on_all, holdout_rows
@@ -279,6 +279,14 @@ def test_a_deep_forest_is_not_spread_thinner_than_its_histograms(spark, monkeypa
     assert tasks == [3, 1]
 
 
+def test_fits_keep_few_working_copies_of_a_large_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = (spark.range(10_000, numPartitions=count) for count in (1, 20 * cores))
+    assert [fits_at_once(small, 5), fits_at_once(large, 5), fits_at_once(large, 1)] == [5, 2, 1]
+    forests = [RandomForest(max_depth=depth).estimators(small, 1)[0] for depth in (8, 15)]
+    assert [forest.getCacheNodeIds() for forest in forests] == [False, True]
+
+
 def test_reloaded_models_score_exactly_like_the_fitted_ones(spark, rows, boosted, tmp_path):
     forest = fit_on_all(rows, INPUTS, RandomForest(trees=4, max_depth=4), label="label")
     for model, kind in ((boosted, BoostedModel), (forest, MLlibModel)):
