@@ -9,6 +9,10 @@ that reach a task without being converted one by one. Then, in each round:
 2. A model whose patience has run out is cut at its best round.
 3. MLlib fits a tree to the targets of each other model, or one per class if there are over two.
 
+No tree can tell apart rows that agree in all their bins. In all but small tables, such rows of a
+block form a *cell*, which has one margin and reaches MLlib as one example with their number and
+mean target. That leaves every gain, leaf value and cover as it is.
+
 The margins are stored every few rounds, so a lost executor replays only the trees since then.
 """
 
@@ -38,11 +42,11 @@ from riskfold.models.learning import (
     Fit,
     derived_seed,
     fits_at_once,
-    in_learning_layout,
+    learning_partitions,
     role_in,
 )
 from riskfold.models.trees import Node, Tree, TreeArrays, as_lists, as_matrix, log_probabilities
-from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, doubles, struct
+from riskfold.schema import BOOLEAN, DOUBLE, INT, RECORD_ID, TREE_NODES, struct
 from riskfold.session import map_jobs
 from riskfold.sources.storage import RollingCheckpoint, read_json, write_json
 from riskfold.sources.tables import small_table
@@ -54,6 +58,15 @@ _MIN_CURVATURE = 1e-6
 _MIN_ROWS_TO_SHARE = 18_000
 _BATCHES_PER_BLOCK = 3
 
+# Cells save nothing on fewer rows than this. Equal rows of that number are shared among all tasks.
+_MIN_ROWS_TO_MERGE = 18_000
+
+# About so many rows that join a cell cost as much as one more cell.
+_MERGED_ROWS_PER_CELL = 8
+
+# The role of a fitted row in a round that draws it.
+_DRAWN = WATCHED + 1
+
 _MODEL_FILE = "trees.json"
 _TREES = struct(tree_no=INT, nodes=TREE_NODES)
 _CURVE = struct(round_no=INT, fit_loss=DOUBLE, eval_loss=DOUBLE, is_best=BOOLEAN)
@@ -116,13 +129,17 @@ class BoostedModel:
 
 
 class _Block(NamedTuple):
-    """Many rows, with one column of the matrices for each. Spark holds a block as one row."""
+    """Many rows, which Spark holds as one. ``cells`` has the ascending number of each row's cell.
+
+    ``roles`` has a column for each row, and ``bins`` and ``margins`` have one for each cell.
+    """
 
     labels: np.ndarray
     weights: np.ndarray
     hashes: np.ndarray
-    bins: np.ndarray
+    cells: np.ndarray
     roles: np.ndarray
+    bins: np.ndarray
     margins: np.ndarray
 
     def packed(self) -> pa.RecordBatch:
@@ -131,8 +148,9 @@ class _Block(NamedTuple):
         return pa.record_batch(parts, names=self._fields)
 
 
-_BLOCK_TYPES = (np.int32, np.float64, np.uint64, np.int16, np.int8, np.float64)
+_BLOCK_TYPES = (np.int32, np.float64, np.uint64, np.int32, np.int8, np.int16, np.float64)
 _BLOCKS = struct(**dict.fromkeys(_Block._fields, BinaryType()))
+_EXAMPLE = {"target": DOUBLE, "weight": DOUBLE, "rows": INT}
 _TOTALS = {"sums": BinaryType(), "filled": BinaryType()}
 
 
@@ -147,7 +165,7 @@ class _Sums(NamedTuple):
 
 
 class _Round(NamedTuple):
-    """The rows with their targets, each output's sums, and the bins that each model's rows fill."""
+    """The cells with their targets, each output's sums, and the bins that each model fills."""
 
     targets: DataFrame
     sums: Sequence[_Sums]
@@ -254,10 +272,10 @@ class BoostedTrees:
         grower = TreeGrower(spark, binning, self.max_depth, self.min_leaf_rows, self.feature_share)
         bins_shape = len(fits), len(inputs), max(map(binning.missing_bin, inputs)) + 1
         with RollingCheckpoint() as stored:
-            state = stored.replace(_binned(rows, binning, fits))
-            active = _start(state, fits, classes, binning)
+            binned = stored.replace(_binned(rows, binning, fits))
+            active = _start(binned, fits, classes, binning)
             priors = [prior for model in active for prior in model.priors]
-            state = stored.replace(state.mapInArrow(partial(_pack, priors), _BLOCKS))
+            state = stored.replace(_in_blocks(binned, priors, _MIN_ROWS_TO_SHARE))
             at_once = fits_at_once(state, self.parallel_fits)
             # For each output, the trees that the stored margins do not include yet.
             recent: list[list[tuple]] = [[] for _ in priors]
@@ -293,7 +311,7 @@ class BoostedTrees:
         if own.rows <= max(2 * self.min_leaf_rows - 1, 1, *map(len, binning.levels.values())):
             step = own.gradient / own.curvature if own.curvature else 0.0
             return [leaf(self.learning_rate * step, int(own.rows))]
-        columns = example_sql(f"target_{output}", "bins", f"weight_{output}")
+        columns = example_sql(f"target_{output}", "bins", f"weight_{output}", f"rows_{output}")
         examples = current.targets.where(f"weight_{output} > 0").selectExpr(*columns)
         seed = derived_seed(model.fit.seed, len(model.trees) + model.outputs.index(output))
         records, filled = grower.grow(examples, seed), current.filled[model.slot]
@@ -304,15 +322,29 @@ class BoostedTrees:
 
 def _binned(rows: DataFrame, binning: Binning, fits: Sequence[Fit]) -> DataFrame:
     """The rows with the ``bins`` of their inputs, their ``roles`` in the fits and a ``hash``."""
-    packed = rows.select(
+    return rows.select(
         RECORD_ID,
         binning.bins(rows).alias("bins"),
         F.col("label").cast("int"),
         "fit_weight",
         F.array(*map(role_in, fits)).alias("roles"),
     )
-    laid_out = in_learning_layout(packed, _MIN_ROWS_TO_SHARE)
-    return laid_out.withColumn("hash", F.xxhash64(RECORD_ID)).drop(RECORD_ID)
+
+
+def _in_blocks(binned: DataFrame, priors: Sequence[float], min_rows: int) -> DataFrame:
+    """The binned rows as blocks, in a layout that follows from their bins and record ids alone."""
+    count, keys = binned.count(), [RECORD_ID]
+    merge, spread_by = count >= _MIN_ROWS_TO_MERGE, F.col(RECORD_ID)
+    if merge:
+        key, own = F.xxhash64("bins"), F.xxhash64(RECORD_ID)
+        sizes = binned.groupBy(key.alias("key")).count()
+        large = F.collect_list(F.when(F.col("count") >= _MIN_ROWS_TO_MERGE, F.col("key")))
+        crowded, cells = sizes.agg(large, F.count("*")).first()
+        count = cells + (count - cells) // _MERGED_ROWS_PER_CELL
+        keys, spread_by = ["bins", RECORD_ID], F.when(key.isin(crowded), own).otherwise(key)
+    laid_out = binned.repartition(learning_partitions(count, min_rows), spread_by)
+    hashed = laid_out.sortWithinPartitions(*keys).withColumn("hash", F.xxhash64(RECORD_ID))
+    return hashed.drop(RECORD_ID).mapInArrow(partial(_pack, priors, merge), _BLOCKS)
 
 
 def _start(
@@ -354,10 +386,15 @@ def _round(
     row_share: float,
     bins_shape: tuple[int, int, int],
 ) -> Iterator[_Round]:
-    """Cache the ``bins`` with each output's target and weight, in the job that also sums them."""
+    """Cache the cells as examples for each output, in the job that also sums them."""
     trees, turns = state.sparkSession.sparkContext.broadcast(recent), [m.turn() for m in models]
-    names = [f"{kind}_{no}" for t in turns for no in t.outputs for kind in ("target", "weight")]
-    schema = struct(bins=ArrayType(INT, False), **doubles(names), **_TOTALS)
+    columns = {
+        f"{name}_{output}": kind
+        for turn in turns
+        for output in turn.outputs
+        for name, kind in _EXAMPLE.items()
+    }
+    schema = struct(bins=ArrayType(INT, False), **columns, **_TOTALS)
     scan = partial(_scan, trees, turns, row_share, bins_shape)
     targets = state.mapInArrow(scan, schema).persist()
     try:
@@ -379,32 +416,30 @@ def _scan(
     bins_shape: tuple[int, int, int],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Give the rows their Newton targets. One more row, without any, carries the task's totals."""
+    """Give the cells their Newton targets. One more row, without any, has the task's totals."""
     sums, filled = np.zeros((len(trees.value), len(_Sums._fields))), np.zeros(bins_shape, bool)
     columns = {}
-    for labels, weights, hashes, bins, roles, margins in _blocks(batches, trees.value):
-        columns = {"bins": as_lists(np.ascontiguousarray(bins.T, np.int32))}
-        for slot, outputs, multiplier in turns:
-            used = np.flatnonzero(roles[slot])
-            own, role = labels[used], roles[slot, used]
-            logs = log_probabilities(margins[outputs].take(used, axis=1))
-            fitted, watched = (weights[used] * (role == kind) for kind in (FITTED, WATCHED))
-            losses = -logs[own, np.arange(len(own))]
-            drawn = fitted * (hashes[used] * np.uint64(multiplier) <= row_share * 2.0**64)
-            for flags, found in zip(filled[slot], bins.take(used[drawn > 0], axis=1)):
+    for block in _blocks(batches, trees.value):
+        columns = {"bins": as_lists(np.ascontiguousarray(block.bins.T, np.int32))}
+        for turn in turns:
+            outputs = turn.outputs
+            logs = log_probabilities(block.margins[outputs])
+            rows, by_role = _tally(block, turn, row_share, len(logs))
+            for flags, found in zip(filled[turn.slot], block.bins.take(rows.nonzero()[0], axis=1)):
                 flags.put(found, True)
+            sides = by_role[FITTED] + by_role[_DRAWN], by_role[WATCHED]
+            losses, drawn = [-(side * logs).sum() for side in sides], by_role[_DRAWN].sum(axis=0)
             # Several margins move at once, so each takes only its part of the step.
             damping = len(outputs) / max(len(outputs) - 1, 1)
             for label, output in enumerate(outputs, start=len(logs) - len(outputs)):
-                score = np.exp(logs[label])
+                score, share = np.exp(logs[label]), by_role[_DRAWN, label] / (drawn + (rows == 0))
                 curvature = np.maximum(damping * score * (1 - score), _MIN_CURVATURE)
-                target, weight = ((own == label) - score) / curvature, drawn * curvature
-                for name, values in ((f"target_{output}", target), (f"weight_{output}", weight)):
-                    columns[name] = np.zeros(len(labels))
-                    columns[name][used] = values
-                terms = fitted * losses, watched * losses, weight > 0, weight * target, weight
-                sums[output] += _Sums(*(term.sum() for term in terms))
-        blank = pa.nulls(len(labels), pa.binary())
+                target, weight = (share - score) / curvature, drawn * curvature
+                example = target, weight / np.maximum(rows, 1), rows
+                columns |= {f"{name}_{output}": own for name, own in zip(_EXAMPLE, example)}
+                terms = rows * (weight > 0), weight * target, weight
+                sums[output] += _Sums(*losses, *(term.sum() for term in terms))
+        blank = pa.nulls(len(columns["bins"]), pa.binary())
         yield pa.record_batch(columns | {"sums": blank, "filled": blank})
     if columns:
         blanks = {own.name: pa.nulls(1, own.type) for own in pa.record_batch(columns).schema}
@@ -412,13 +447,30 @@ def _scan(
         yield pa.record_batch(blanks | totals)
 
 
-def _pack(priors: Sequence[float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Binned rows as blocks, whose margins start at the ``priors``."""
+def _tally(
+    block: _Block, turn: _Turn, row_share: float, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows a turn draws from each cell, and the rows' weight by role, class and cell."""
+    role, cells = block.roles[turn.slot], block.bins.shape[1]
+    drawn = (role == FITTED) & (block.hashes * np.uint64(turn.multiplier) <= row_share * 2.0**64)
+    places = ((role + drawn * (_DRAWN - FITTED)) * classes + block.labels) * cells + block.cells
+    weights = np.bincount(places, block.weights, (_DRAWN + 1) * classes * cells)
+    return np.bincount(block.cells, drawn).astype(np.int32), weights.reshape(-1, classes, cells)
+
+
+def _pack(
+    priors: Sequence[float], merge: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Binned rows as blocks, with margins at the ``priors``. Equal neighbours may ``merge``."""
     for some in batched(batches, _BATCHES_PER_BLOCK):
         rows = pa.Table.from_batches(some)
         plain = (rows[name].to_numpy() for name in ("label", "fit_weight", "hash"))
-        matrices = (as_matrix(rows[name].combine_chunks()).T for name in ("bins", "roles"))
-        yield _Block(*plain, *matrices, np.outer(priors, np.ones(len(rows)))).packed()
+        bins, roles = (as_matrix(rows[name].combine_chunks()) for name in ("bins", "roles"))
+        starts = np.ones(len(rows), bool)
+        if merge:
+            starts[1:] = (bins[1:] != bins[:-1]).any(axis=1)
+        margins = np.outer(priors, np.ones(starts.sum()))
+        yield _Block(*plain, starts.cumsum() - 1, roles.T, bins[starts].T, margins).packed()
 
 
 def _repack(
@@ -433,12 +485,13 @@ def _blocks(
     """The stored blocks, with each output's margins moved on by its ``recent`` trees."""
     for row in (row for batch in batches for row in zip(*batch.columns)):
         flat = [np.frombuffer(own.as_py(), kind) for own, kind in zip(row, _BLOCK_TYPES)]
-        bins, roles, margins = (own.reshape(-1, len(flat[0])) for own in flat[3:])
+        *plain, cells, roles = flat[:-2]
+        bins, margins = (own.reshape(-1, cells[-1] + 1) for own in flat[-2:])
         moved = margins.copy()
         for own, trees in zip(moved, recent):
             for tree in trees:
                 own += TreeArrays(*tree).margins(bins.T)
-        yield _Block(*flat[:3], bins, roles, moved)
+        yield _Block(*plain, cells, roles.reshape(-1, len(cells)), bins, moved)
 
 
 def _on_bins(tree: Tree, inputs: Sequence[str]) -> tuple:

@@ -44,10 +44,13 @@ def feature_vector(bins: str, binning: Binning) -> Column:
     return array_to_vector(bins).alias("features", metadata=metadata)
 
 
-def example_sql(label: str, bins: str, weight: str) -> list[str]:
-    """The columns that :class:`TreeGrower` reads, from a target, an array of bins and a weight."""
+def example_sql(label: str, bins: str, weight: str, rows: str = "1") -> list[str]:
+    """The columns that :class:`TreeGrower` reads, from a target, an array of bins and a weight.
+
+    An example stands for so many ``rows``, each of which has that weight.
+    """
     point = f"named_struct('label', {label}, 'binnedFeatures', {bins}, 'weight', {weight})"
-    return [f"{point} AS datum", "array(1) AS subsampleCounts", f"{weight} AS sampleWeight"]
+    return [f"{point} AS datum", f"array({rows}) AS subsampleCounts", f"{weight} AS sampleWeight"]
 
 
 def leaf(value: float, cover: int) -> Node:

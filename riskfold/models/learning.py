@@ -75,14 +75,20 @@ def role_in(fit: Fit) -> Column:
     return F.when(fit.stops_on, WATCHED).when(fitted, FITTED).otherwise(UNUSED).cast("tinyint")
 
 
+def learning_partitions(count: int, min_rows: int) -> int:
+    """Into how many partitions ``count`` learning rows are cut: one below ``min_rows``.
+
+    Small tables get few partitions, because a fit consists of many short jobs.
+    """
+    return max(math.isqrt(count // min_rows), count // ROWS_PER_PARTITION) + 1
+
+
 def in_learning_layout(rows: DataFrame, min_rows: int = MIN_ROWS_TO_SHARE) -> DataFrame:
     """The rows in partitions and an order that follow from their record ids alone.
 
-    MLlib draws its row samples per partition, so only a fixed layout makes a fit repeatable. Small
-    tables get few partitions, because a fit consists of many short jobs: one below ``min_rows``.
+    MLlib draws its row samples per partition, so only a fixed layout makes a fit repeatable.
     """
-    count = rows.count()
-    partitions = max(math.isqrt(count // min_rows), count // ROWS_PER_PARTITION) + 1
+    partitions = learning_partitions(rows.count(), min_rows)
     return rows.repartition(partitions, RECORD_ID).sortWithinPartitions(RECORD_ID)
 
 

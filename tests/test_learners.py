@@ -12,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from riskfold.models import boosting
 from riskfold.models.binning import Binning
 from riskfold.models.boosting import BoostedModel, BoostedTrees
 from riskfold.models.growing import TreeGrower, example_sql, feature_vector
@@ -138,6 +139,38 @@ def test_a_rare_value_is_told_from_its_common_neighbours(spark, risky, others):
     assert all(expected.score(model.trees, {"x": other}) < 0.07 for other in others)
 
 
+def test_equal_rows_are_one_example_and_grow_the_same_trees(spark, monkeypatch):
+    rows = spark.range(160_000).selectExpr(
+        "id AS record_id",
+        "double(if(id < 120000, NULL, id % 20)) AS x",
+        "int(pmod(hash(id), 30) < coalesce(x, 4)) AS label",
+        "double(id % 7) AS fit_weight",
+        "false AS kicked",
+        "id % 11 = 0 AS is_holdout",
+    )
+    grow, handed = TreeGrower.grow, []
+
+    def noted(grower, examples, seed):
+        handed.append(examples.selectExpr("spark_partition_id()", "subsampleCounts[0]").collect())
+        return grow(grower, examples, seed)
+
+    learner = BoostedTrees(max_rounds=3, max_depth=3, checkpoint_every=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(TreeGrower, "grow", noted)
+        merged = fit_against_holdout(rows, ["x"], learner)
+    for tree, examples in zip(merged.trees, handed, strict=True):
+        by_task = np.bincount(*zip(*examples))
+        # One for each number, and one for the gaps in each of the three blocks of both tasks.
+        assert len(examples) == 20 + 2 * 3
+        assert by_task.max() < 0.7 * by_task.sum() and by_task.sum() == tree[0]["cover"]
+
+    monkeypatch.setattr(boosting, "_MIN_ROWS_TO_MERGE", math.inf)
+    single = fit_against_holdout(rows, ["x"], learner)
+    assert merged.trees == [[pytest.approx(node) for node in tree] for tree in single.trees]
+    assert merged.fit_losses == pytest.approx(single.fit_losses, rel=1e-12)
+    assert merged.eval_losses == pytest.approx(single.eval_losses, rel=1e-12)
+
+
 def test_a_tree_spends_its_leaves_on_the_best_splits_however_deep(spark):
     rates = [0] * 3 + [1, 3, 9, 27, 81]
     examples = [(x * 1.0, int(no < rate)) for x, rate in enumerate(rates) for no in range(100)]
