@@ -55,6 +55,7 @@ from riskfold.sources.tables import small_table
 _MIN_CURVATURE = 1e-6
 
 # Every task sends histograms for every level of a tree, so fewer rows than this get one task.
+# Folds keep the cores busy side by side, so with several it takes that many times the rows.
 _MIN_ROWS_TO_SHARE = 18_000
 _BATCHES_PER_BLOCK = 3
 
@@ -275,7 +276,8 @@ class BoostedTrees:
             binned = stored.replace(_binned(rows, binning, fits))
             active = _start(binned, fits, classes, binning)
             priors = [prior for model in active for prior in model.priors]
-            state = stored.replace(_in_blocks(binned, priors, _MIN_ROWS_TO_SHARE))
+            min_rows = _MIN_ROWS_TO_SHARE * max((fit.folds for fit in fits), default=1)
+            state = stored.replace(_in_blocks(binned, priors, min_rows))
             at_once = fits_at_once(state, self.parallel_fits)
             # For each output, the trees that the stored margins do not include yet.
             recent: list[list[tuple]] = [[] for _ in priors]

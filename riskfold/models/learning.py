@@ -31,12 +31,16 @@ _PARTITIONS_PER_CORE = 6
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """The order for one model: which rows it learns from, and which ones decide when it stops."""
+    """The order for one model: which rows it learns from, and which ones decide when it stops.
+
+    ``folds`` counts all those of its validation, so it stays the same when a run is resumed.
+    """
 
     seed: int
     fold: int
     learns_from: Column
     stops_on: Column
+    folds: int = 1
 
 
 class Model(Protocol):

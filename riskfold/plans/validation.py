@@ -60,13 +60,13 @@ class Validation:
         """The model seed of each repeat."""
         return [first + SEED_STEP * repeat for repeat in range(self.repeats)]
 
-    def order(self, seed: int, fold: int, held_out: Column) -> Fit:
+    def order(self, seed: int, fold: int, held_out: Column, folds: int = 1) -> Fit:
         """The order for a model that never learns from the ``held_out`` or kicked rows."""
         learns_from = ~held_out & ~F.col("kicked")
         if self.stopping_share is None:
-            return Fit(seed, fold, learns_from, stops_on=held_out)
+            return Fit(seed, fold, learns_from, stops_on=held_out, folds=folds)
         drawn = uniform_draw(seed, RECORD_ID, F.lit(fold)) < self.stopping_share
-        return Fit(seed, fold, learns_from, stops_on=learns_from & drawn)
+        return Fit(seed, fold, learns_from, stops_on=learns_from & drawn, folds=folds)
 
 
 def holdout_rows(
@@ -229,7 +229,7 @@ def cross_validate(
         raise ValueError("Cross-validation needs train rows in at least two folds.")
     seeds = validation.seeds(seed)
     orders = [
-        validation.order(model_seed, count["fold"], F.col("fold") == count["fold"])
+        validation.order(model_seed, count["fold"], F.col("fold") == count["fold"], len(counts))
         for model_seed in seeds
         for count in counts
     ]

@@ -19,7 +19,14 @@ from riskfold.models.growing import TreeGrower, example_sql, feature_vector
 from riskfold.models.learning import Fit, fits_at_once
 from riskfold.models.mllib import TREE_BUDGET, MLlibModel, RandomForest
 from riskfold.operators.features import with_model_inputs
-from riskfold.plans.validation import fit_against_holdout, fit_on_all, holdout_rows
+from riskfold.operators.splits import StratifiedFolds
+from riskfold.plans.validation import (
+    Validation,
+    cross_validate,
+    fit_against_holdout,
+    fit_on_all,
+    holdout_rows,
+)
 from riskfold.queries.populations import train_rows
 from riskfold.queries.training import logistic_l1_fit, logistic_l2_fit
 from riskfold.schema import AGES
@@ -236,6 +243,23 @@ def test_a_boosted_tree_takes_one_job_per_level(spark, rows, monkeypatch):
     assert jobs == [2, 2]
 
 
+def test_the_trees_of_folds_take_fewer_tasks_than_those_of_a_lone_model(spark, monkeypatch):
+    grow, tasks, inputs = TreeGrower.grow, [], ["x", "y"]
+    train = spark.range(20_000).selectExpr(
+        "id AS record_id", "id % 200D AS x", "id % 199D AS y", "int(x < 50) AS default_12m"
+    )
+
+    def noted(grower, examples, seed):
+        tasks.append(examples.rdd.getNumPartitions())
+        return grow(grower, examples, seed)
+
+    monkeypatch.setattr(TreeGrower, "grow", noted)
+    learner = BoostedTrees(max_rounds=1, max_depth=1)
+    fit_on_all(train, inputs, learner)
+    cross_validate(train, inputs, learner, Validation(splitter=StratifiedFolds(), repeats=1))
+    assert tasks == [2, 1, 1, 1, 1, 1]
+
+
 def test_a_tree_grown_on_bins_is_the_one_that_the_estimator_fits(spark, rows):
     binning = Binning.fit(rows, INPUTS, [], 16)
     binned = rows.withColumns({"bins": binning.bins(rows), "w": F.expr("1D + pmod(record_id, 3)")})
