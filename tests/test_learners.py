@@ -3,6 +3,7 @@
 import gc
 import math
 import random
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from riskfold.models import boosting
 from riskfold.models.binning import Binning
 from riskfold.models.boosting import BoostedModel, BoostedTrees
 from riskfold.models.growing import TreeGrower, example_sql, feature_vector
-from riskfold.models.learning import Fit, fits_at_once
+from riskfold.models.learning import Fit, derived_seed, fits_at_once
 from riskfold.models.mllib import TREE_BUDGET, MLlibModel, RandomForest
 from riskfold.operators.features import with_model_inputs
 from riskfold.operators.splits import StratifiedFolds
@@ -243,6 +244,52 @@ def test_a_boosted_tree_takes_one_job_per_level(spark, rows, monkeypatch):
     assert jobs == [2, 2]
 
 
+def test_a_round_takes_no_jobs_but_those_of_its_tree(spark, rows):
+    context = spark.sparkContext
+
+    def jobs(rounds):
+        context.setJobGroup(f"rounds-{rounds}", "One boosted model")
+        fit_against_holdout(rows, INPUTS, replace(IMPATIENT, max_rounds=rounds, max_depth=1))
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"rounds-{rounds}"))
+
+    assert jobs(5) - jobs(2) == 3
+
+
+def test_a_model_does_not_wait_for_the_trees_of_another(spark, monkeypatch):
+    grow, ahead = TreeGrower.grow, threading.Event()
+
+    def held_back(grower, examples, seed):
+        if seed == derived_seed(2, 2):
+            ahead.set()
+        assert seed != derived_seed(1, 0) or ahead.wait(60)
+        return grow(grower, examples, seed)
+
+    monkeypatch.setattr(TreeGrower, "grow", held_back)
+    rows = learning_rows(spark, [(0.0, 0), (1.0, 1)] * 5, "x double")
+    orders = [Fit(seed, 1, F.lit(True), F.lit(False)) for seed in (1, 2)]
+    learner = BoostedTrees(min_leaf_rows=1, row_share=1, max_rounds=3)
+    (_, slow), (_, fast) = learner.fit_all(rows, ["x"], orders)
+    assert slow == fast and len(slow.trees) == 3
+
+
+def test_empty_tasks_and_lost_totals_change_no_model(spark, monkeypatch):
+    rows = learning_rows(spark, [(0.0, 0), (1.0, 1)] * 2, "x double")
+    learner = BoostedTrees(min_leaf_rows=1, row_share=0.3, max_rounds=12)
+    model, totals = fit_against_holdout(rows, ["x"], learner), boosting._Scan.totals
+    assert min(tree[0]["cover"] for tree in model.trees) == 0
+
+    def after_a_loss(scan):
+        scan.reports.value.pop(scan.keys[0], None)
+        return totals(scan)
+
+    monkeypatch.setattr(boosting._Scan, "totals", after_a_loss)
+    monkeypatch.setattr(boosting, "learning_partitions", lambda *_: 6)
+    again = fit_against_holdout(rows, ["x"], learner)
+    assert again.trees == [[pytest.approx(node) for node in tree] for tree in model.trees]
+    assert again.fit_losses == pytest.approx(model.fit_losses, rel=1e-12)
+
+
 def test_the_trees_of_folds_take_fewer_tasks_than_those_of_a_lone_model(spark, monkeypatch):
     grow, tasks, inputs = TreeGrower.grow, [], ["x", "y"]
     train = spark.range(20_000).selectExpr(
