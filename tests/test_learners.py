@@ -290,6 +290,19 @@ def test_empty_tasks_and_lost_totals_change_no_model(spark, monkeypatch):
     assert again.fit_losses == pytest.approx(model.fit_losses, rel=1e-12)
 
 
+def test_a_scan_leaves_its_worker_few_objects_to_search_for_garbage(spark, monkeypatch):
+    scan = boosting._scan
+
+    def checked(*arguments):
+        yield from scan(*arguments)
+        if len(gc.get_objects()) > gc.get_freeze_count():
+            raise AssertionError("Most objects would be searched after every task.")
+
+    monkeypatch.setattr(boosting, "_scan", checked)
+    rows = learning_rows(spark, [(0.0, 0), (1.0, 1)], "x double")
+    assert len(fit_against_holdout(rows, ["x"], BoostedTrees(max_rounds=1)).trees) == 1
+
+
 def test_the_trees_of_folds_take_fewer_tasks_than_those_of_a_lone_model(spark, monkeypatch):
     grow, tasks, inputs = TreeGrower.grow, [], ["x", "y"]
     train = spark.range(20_000).selectExpr(
