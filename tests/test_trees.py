@@ -6,6 +6,7 @@ import numpy as np
 
 from riskfold.models import boosting
 from riskfold.models.growing import leaf
+from riskfold.models.trees import log_probabilities, margin_loss
 
 
 def staircase(steps):
@@ -35,3 +36,17 @@ def test_recent_trees_move_the_margins_of_all_classes_without_wide_copies():
     wanted = [1 + sum(np.minimum(x, steps) for steps in own) for own in sizes]
     assert np.array_equal(margins, wanted)
     assert peak - margins.nbytes < 24 * count
+
+
+def test_two_classes_share_one_logarithm_and_keep_their_exact_losses(monkeypatch):
+    margins = np.array([-np.inf, -800, -30, -0.3, 0, 1e-9, 2.5, 800, np.inf])
+    wanted = [-margin_loss(margins, label) for label in (0, 1)]
+    log1p, taken = np.log1p, []
+
+    def counted(values):
+        taken.append(values.size)
+        return log1p(values)
+
+    monkeypatch.setattr(np, "log1p", counted)
+    assert np.array_equal(log_probabilities(margins[None]), wanted)
+    assert sum(taken) == len(margins)
