@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators.splits import StratifiedFolds
-from riskfold.plans.validation import Validation, cross_validate
+from riskfold.plans.validation import Validation, cross_validate, score_holdout
 
 
 @dataclass
@@ -36,3 +36,14 @@ def test_fold_models_score_every_record_in_few_tasks(spark, count, tasks):
     right = validated.predictions().where("score = record_id % 8 / 8 AND models = 1 + test_flg")
     assert right.count() == 100 + count
     assert echo.tasks == [tasks] * 2
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(500, 1), (70_000, 2)])
+def test_a_holdout_is_shared_evenly_among_few_tasks(spark, count, tasks):
+    echo = Echo()
+    rows = scattered(spark, 5 * count).withColumn("is_holdout", F.col("record_id") < count)
+    scores = score_holdout(rows, echo).withColumn("task", F.spark_partition_id())
+    right = scores.groupBy("task").agg(F.expr("count_if(score = record_id % 8 / 8)"))
+    sizes = [size for _, size in right.collect()]
+    assert sum(sizes) == count and echo.tasks == [tasks]
+    assert sizes == pytest.approx([count / tasks] * tasks, rel=0.05)
