@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from riskfold.operators import quantiles
 from riskfold.operators.quantiles import (
     approximate_quantiles,
     bin_edges,
@@ -58,6 +59,32 @@ def test_bin_edges_put_each_value_in_the_bin_of_its_lowest_rank(rows, columns):
         assert (np.searchsorted(edges, ordered) == 7 * below // len(ordered)).all()
 
 
+@pytest.fixture
+def cells_by_scan(monkeypatch):
+    histogram, cells = quantiles._histogram, []
+
+    def counted(*arguments):
+        cells.append(histogram(*arguments).count())
+        return histogram(*arguments)
+
+    monkeypatch.setattr(quantiles, "_histogram", counted)
+    return cells
+
+
+def test_a_second_scan_settles_all_ranks_among_few_values(spark, cells_by_scan):
+    values = [10.0**power for power in range(-60, -2)]
+    found = order_statistics(frame(spark, zip(values), "x double"), {"x": range})["x"]
+    assert found.at_rank == dict(enumerate(values)) and len(cells_by_scan) == 2
+
+
+def test_many_ranks_of_a_long_column_are_found_in_few_cells(spark, cells_by_scan):
+    count, step = 1_000_000, 3_907
+    rows = spark.range(count).selectExpr("id / 8 AS x")
+    found = order_statistics(rows, {"x": lambda size: range(0, size, step)})["x"]
+    assert found.at_rank == {rank: rank / 8 for rank in range(0, count, step)}
+    assert len(cells_by_scan) == 3 and sum(cells_by_scan) < count / 3
+
+
 def test_sketched_quantiles_keep_their_rank_error(rows, columns):
     levels = even_levels(5)
     found = approximate_quantiles(rows, rows.columns, levels, rank_error=0.01)
